@@ -9,15 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A *([+-]?\d+)(?:\.0+)? *\z"
-_DECIMAL = r"\A *([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?) *\z"
+_INTEGER = r" *[+-]?\d+(\.0+)? *"
+_DECIMAL = r" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT = rf"\A({_DAY})(?:[T ]({_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|([+-]{_HOUR_MINUTE}))?)?\z"
+_HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
+_INSTANT = rf"{_DAY}([T ]{_HOUR_MINUTE}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_HOUR_MINUTE})?)?"
 
 _MICROS_PER_MINUTE = 60_000_000
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches. Unlike ``$``, this does not overlook a final line break."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def finite(number: Column) -> Column:
     """Turn NaN and the infinities into null. Spark ranks NaN above infinity."""
     return F.when(F.abs(number) < float("inf"), number)
@@ -25,23 +30,34 @@ def finite(number: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """Read a 64-bit whole number. `` 7 ``, ``+7`` and ``7.0`` are 7; ``3.5`` and ``1e3`` fail."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast("long")
+    return F.when(matches(text, _INTEGER), F.substring_index(text, ".", 1).try_cast("long"))
 
 
 def parse_decimal(text: Column) -> Column:
     """Read a finite number written with digits, an optional point and an optional exponent."""
-    return finite(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
+    return F.when(matches(text, _DECIMAL), finite(text.try_cast("double")))
 
 
 def parse_day(text: Column) -> Column:
     """Read a real calendar day written exactly as ``yyyy-MM-dd``."""
-    return F.regexp_extract(text, rf"\A{_DAY}\z", 0).try_cast("date")
+    return F.when(matches(text, _DAY), text.try_cast("date"))
 
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 day or time. A bare day is midnight, and no offset means UTC."""
-    day, clock, offset = (F.regexp_extract(text, _INSTANT, group) for group in (1, 2, 3))
-    clock = F.when(F.length(text) > 10, clock).otherwise("00:00:00")
-    as_if_utc = F.concat(day, F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
-    minutes_east = F.coalesce(offset.try_cast("interval hour to minute").cast("long"), F.lit(0))
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - minutes_east * _MICROS_PER_MINUTE)
+    tail = F.substring(text, -6, 6)
+    is_bare_day = F.length(text) == len("yyyy-MM-dd")
+    has_offset = tail.startswith("+") | tail.startswith("-")
+    # The offset is applied by hand, because a cast refuses one beyond 18 hours.
+    local = _read_as_utc(F.left(text, F.length(text) - 6))
+    offset = tail.cast("interval hour to minute").cast("long") * _MICROS_PER_MINUTE
+    instant = (
+        F.when(is_bare_day, _read_as_utc(F.concat(text, F.lit("T00:00:00"))))
+        .when(has_offset, F.timestamp_micros(F.unix_micros(local) - offset))
+        .otherwise(_read_as_utc(F.substring_index(text, "Z", 1)))
+    )
+    return F.when(matches(text, _INSTANT), instant)
+
+
+def _read_as_utc(local_time: Column) -> Column:
+    return F.concat(local_time, F.lit("Z")).try_cast("timestamp")

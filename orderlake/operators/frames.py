@@ -27,9 +27,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def greatest_instant(rows: DataFrame, instant: Column | str) -> datetime | None:
-    """The latest value of a timestamp column as a UTC time, or None if it has no value."""
-    micros = rows.agg(F.unix_micros(F.max(instant))).first()[0]
+def instant_of(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """A timestamp aggregate as a UTC time. Collected as it is, it would be a naive local time."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 

@@ -11,7 +11,7 @@ from orderlake.models.changes import change_time, changed_after, changed_by
 from orderlake.models.facts import order_facts
 from orderlake.models.staging import stage_orders
 from orderlake.models.star import Models
-from orderlake.operators.frames import greatest_instant
+from orderlake.operators.frames import instant_of
 from orderlake.sources.tables import PartitionedTable
 from orderlake.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def merge_recent_changes(warehouse: Warehouse, models: Models) -> None:
     warehouse.fact.merge(facts_from(recent, models), key="order_id")
 
     end_of_day = datetime.combine(models.as_of, time.max, UTC)
-    new_mark = greatest_instant(recent.where(changed_by(end_of_day)), change_time())
+    new_mark = instant_of(recent.where(changed_by(end_of_day)), F.max(change_time()))
     if new_mark is not None:
         warehouse.watermarks.set("fact_orders", new_mark)
 

@@ -7,7 +7,7 @@ from datetime import UTC
 from pyspark.sql import DataFrame
 
 from orderlake.models.changes import change_time, changed_after
-from orderlake.operators.frames import greatest_instant
+from orderlake.operators.frames import instant_of
 from orderlake.session import run_concurrently
 from orderlake.sources.warehouse import Warehouse
 from orderlake.sources.zones import Zone
@@ -50,5 +50,5 @@ def append_new_changes(warehouse: Warehouse, changes: DataFrame, run_id: str) ->
     batch = warehouse.raw("raw_orders").batch(f"{run_id}-from-{start}")
     appended = batch.replace(changes.where(changed_after(mark)))
     if appended:
-        warehouse.watermarks.set("raw_orders", greatest_instant(batch.read(), change_time()))
+        warehouse.watermarks.set("raw_orders", instant_of(batch.read(), F.max(change_time())))
     return appended

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.operators.frames import greatest_instant, small_frame
+from orderlake.operators.frames import instant_of, small_frame
 from orderlake.schemas import INSTANT, LONG, SUPPLIER_COLUMNS, TEXT, schema
 from orderlake.sources.files import Location
 
@@ -57,7 +57,7 @@ class DropFolder:
         files = self._as_text(self._scan)
         if only is not None:
             files = files.join(only, "file_name", "left_semi")
-            oldest = greatest_instant(files, "modificationTime")
+            oldest = instant_of(files, F.min("modificationTime"))
             files = files.where(F.col("modificationTime") >= F.lit(oldest))
         return files.select(*_TEXT_FILE.names)
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.frames import greatest_instant, small_frame
+from orderlake.operators.frames import instant_of, small_frame
 from orderlake.operators.latest import latest_per_key
 from orderlake.schemas import INSTANT, LONG, TEXT, WATERMARKS, schema
 from orderlake.sources.tables import Table
@@ -60,7 +60,7 @@ class Watermarks:
     def get(self, table_name: str) -> datetime | None:
         """The mark of a table, or None if nothing has been loaded into it."""
         mark = self.read().where(F.col("table_name") == table_name)
-        return greatest_instant(mark, "last_loaded_at")
+        return instant_of(mark, F.max("last_loaded_at"))
 
     def set(self, table_name: str, mark: datetime) -> None:
         """Set the mark of a table. An earlier time is allowed, and makes the next load go back."""

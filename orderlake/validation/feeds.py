@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from orderlake import schemas
+from orderlake.functions.parsing import matches
 from orderlake.schemas import DOUBLE, INSTANT, LONG, TEXT
 from orderlake.sources.warehouse import Warehouse
 from orderlake.validation.contract import Contract, Field, quarantine_schema
@@ -24,8 +25,8 @@ def _positive_number(name: str) -> Field:
 
 
 def _code(name: str, letters: int) -> Field:
-    pattern = rf"\A[A-Z]{{{letters}}}\z"
-    return Field(name, TEXT, f"{letters} capital letters", lambda value: value.rlike(pattern))
+    pattern = "[A-Z]" * letters
+    return Field(name, TEXT, f"{letters} capital letters", lambda value: matches(value, pattern))
 
 
 def _non_empty(name: str) -> Field:
