@@ -20,6 +20,11 @@ def _definitions() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in _PACKAGE.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL can state a query's result. Estimates and learned models have no fixed one."""
+    return name in _definitions()
+
+
 def sql_definition(name: str) -> str:
     """The definition of a query as one statement over the input tables."""
     return with_definitions(_definitions()[name])

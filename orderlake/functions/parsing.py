@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r" *[+-]?\d+(\.0+)? *"
-_DECIMAL = r" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *"
+_INTEGER = r" *[+-]?\d+(?:\.0+)? *"
+_DECIMAL = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
-_INSTANT = rf"{_DAY}([T ]{_HOUR_MINUTE}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_HOUR_MINUTE})?)?"
+_LOCAL_TIME = _DAY + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -45,19 +44,20 @@ def parse_day(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 day or time. A bare day is midnight, and no offset means UTC."""
-    tail = F.substring(text, -6, 6)
-    is_bare_day = F.length(text) == len("yyyy-MM-dd")
-    has_offset = tail.startswith("+") | tail.startswith("-")
-    # The offset is applied by hand, because a cast refuses one beyond 18 hours.
-    local = _read_as_utc(F.left(text, F.length(text) - 6))
-    offset = tail.cast("interval hour to minute").cast("long") * _MICROS_PER_MINUTE
-    instant = (
-        F.when(is_bare_day, _read_as_utc(F.concat(text, F.lit("T00:00:00"))))
-        .when(has_offset, F.timestamp_micros(F.unix_micros(local) - offset))
-        .otherwise(_read_as_utc(F.substring_index(text, "Z", 1)))
+    return (
+        F.when(matches(text, _LOCAL_TIME + r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"), _instant(text))
+        .when(matches(text, _LOCAL_TIME), _instant(F.concat(text, F.lit("Z"))))
+        .when(matches(text, _DAY), _instant(F.concat(text, F.lit("T00:00:00Z"))))
+        .when(matches(text, _LOCAL_TIME + r"[+-](?:1[89]|2[0-3]):[0-5]\d"), _far_from_utc(text))
     )
-    return F.when(matches(text, _INSTANT), instant)
 
 
-def _read_as_utc(local_time: Column) -> Column:
-    return F.concat(local_time, F.lit("Z")).try_cast("timestamp")
+def _instant(zoned_text: Column) -> Column:
+    return zoned_text.try_cast("timestamp")
+
+
+def _far_from_utc(text: Column) -> Column:
+    """Apply the offset by hand, since a cast refuses one beyond 18 hours."""
+    as_if_utc = _instant(F.regexp_replace(text, r".{6}\z", "Z"))
+    minutes = F.substring(text, -6, 6).try_cast("interval hour to minute").cast("long")
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - minutes * _MICROS_PER_MINUTE)

@@ -26,3 +26,8 @@ def clean_code(text: Column | str) -> Column:
 def clean_email(text: Column | str) -> Column:
     """Bring an email address to the form in which addresses are compared."""
     return F.lower(strip(text))
+
+
+def percent_decode(text: Column) -> Column:
+    """Undo the escapes in a part of a file's address. Unlike in a web form, a plus is a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

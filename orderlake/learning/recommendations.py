@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_day
 from orderlake.functions.text import strip
+from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import lookup
 from orderlake.operators.sequences import with_rank
 from orderlake.session import checkpoint
 
 # Everybody's taste counts as much as this many of a customer's own purchases.
-_PRIOR_PURCHASES = 3.0
+PRIOR_PURCHASES = 3.0
 _ALL_SHELVES = "all"
 
 
@@ -48,23 +49,21 @@ def recommend_products(
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        _scored_candidates(pairs.where("bought"), offers)
-        .join(pairs, ["customer_id", "product_id"], "left")
-        .where(~F.col("bought").eqNullSafe(True))
+        union_all([_scored_candidates(pairs.where("bought"), offers), pairs])
+        .groupBy("customer_id", "product_id")
+        .agg(
+            F.max("score").alias("score"),
+            *[F.bool_or(flag).eqNullSafe(True).alias(flag) for flag in ("bought", "bought_later")],
+        )
+        .where(F.col("score").isNotNull() & ~F.col("bought"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= offers)
-        .select(
-            "customer_id",
-            F.col("position").cast("long"),
-            "product_id",
-            "score",
-            F.col("bought_later").eqNullSafe(True).alias("bought_later"),
-        )
+        .select("customer_id", F.col("position").cast("long"), "product_id", "score", "bought_later")
     )
 
 
 def _scored_candidates(purchases: DataFrame, offers: int) -> DataFrame:
-    """Customers and products with their ``score``, including each customer's best new ones."""
+    """Scored products that include each customer's best new ones. Of two scores, the higher holds."""
     in_rankings = F.explode(F.array("shelf", F.lit(_ALL_SHELVES)))
     tastes = (
         purchases.withColumn("ranking", in_rankings)
@@ -82,8 +81,8 @@ def _scored_candidates(purchases: DataFrame, offers: int) -> DataFrame:
     # A product reached only through the overall ranking lacks its shelf term. If that term is not
     # zero, enough better products on its shelf are candidates, so it could not have been offered.
     on_shelf = F.when(F.col("ranking") != _ALL_SHELVES, F.col("own_purchases")).otherwise(0)
-    score = on_shelf * F.col("shelf_share") + _PRIOR_PURCHASES * F.col("overall_share")
-    return candidates.groupBy("customer_id", "product_id").agg(F.max(score).alias("score"))
+    score = on_shelf * F.col("shelf_share") + PRIOR_PURCHASES * F.col("overall_share")
+    return candidates.select("customer_id", "product_id", score.alias("score"))
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:

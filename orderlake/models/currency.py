@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import days_between
 from orderlake.functions.money import local_amount
-from orderlake.operators.latest import latest_per_key
 from orderlake.operators.lookup import lookup
 
 _RATE_KEY = ["_currency", "_day"]
 
 
 def daily_rates(staged_rates: DataFrame) -> DataFrame:
-    """Exactly one rate per currency and day, so that looking one up can never multiply rows."""
-    keys = ["currency_code", "rate_date"]
-    latest = latest_per_key(staged_rates, keys, ["fetched_at", "rate_to_usd"])
-    return latest.select(*keys, "rate_to_usd")
+    """Exactly one rate per currency and day, so that looking one up can never multiply rows.
+
+    As an aggregate this is also unique in the optimizer's eyes, which lets it drop the whole
+    lookup from queries that use no dollar amount.
+    """
+    latest = F.max_by("rate_to_usd", F.struct("fetched_at", "rate_to_usd"))
+    return staged_rates.groupBy("currency_code", "rate_date").agg(latest.alias("rate_to_usd"))
 
 
 def with_quoted_rate(

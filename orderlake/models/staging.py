@@ -27,16 +27,21 @@ SUPPLY_TERMS = ("brand", "supplier_id", "unit_cost")
 
 def stage_orders(raw_orders: DataFrame, as_of: date) -> DataFrame:
     """Collapse the change log to one cleaned row per order that exists on the as-of day."""
-    return live_orders(latest_per_key(raw_orders, ["order_id"], version_precedence()), as_of)
+    return live_orders(latest_versions(raw_orders), as_of)
 
 
-def live_orders(latest_versions: DataFrame, as_of: date) -> DataFrame:
+def latest_versions(raw_orders: DataFrame) -> DataFrame:
+    """The winning raw row of each order, even where that is a delete."""
+    return latest_per_key(raw_orders, ["order_id"], version_precedence())
+
+
+def live_orders(winners: DataFrame, as_of: date) -> DataFrame:
     """Clean each order's latest version, unless it is a delete, undated or dated in the future.
 
     Such an order is gone altogether: an older version does not take its place.
     """
     is_live = (operation() != "D") & (utc_day("order_date") <= as_of)
-    return latest_versions.where(is_live).select(
+    return winners.where(is_live).select(
         "order_id",
         "customer_id",
         "product_id",

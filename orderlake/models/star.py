@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from copy import copy
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.models import dimensions, facts, staging
 from orderlake.settings import DEFAULT_CALENDAR, Calendar
+from orderlake.sources.files import written_once
 
 STAGING_MODELS = (
     "stg_orders",
@@ -35,6 +36,7 @@ class Models:
         calendar: Calendar = DEFAULT_CALENDAR,
     ) -> None:
         self._read_raw = read_raw
+        self._stored: dict[str, DataFrame] = {}
         self.as_of = as_of
         self.calendar = calendar
 
@@ -42,11 +44,23 @@ class Models:
         return getattr(self, name)
 
     def using(self, stored: Mapping[str, DataFrame]) -> Models:
-        """A copy in which some models are read from given frames instead of being computed."""
-        models = copy(self)
-        vars(models).update(stored)
+        """A copy that takes some models from the given frames, and builds the later ones on them."""
+        models = Models(self.__getitem__, self.as_of, self.calendar)
+        models._stored = self._stored | dict(stored)
+        vars(models).update(models._stored)
         return models
 
+    @contextmanager
+    def materialized(self, *names: str) -> Iterator[Models]:
+        """Compute some models once, for a block in which many jobs read them.
+
+        They are written to shared scratch space, where they outlive any executor and each reader
+        pays only for the columns it needs.
+        """
+        frames = [self[name] for name in names]
+        with written_once(frames[0].sparkSession, *frames) as copies:
+            yield self.using(dict(zip(names, copies)))
+
     def publish_staging(self) -> None:
         """Make the staging models available to SQL, as temporary views under their names."""
         for name in STAGING_MODELS:

@@ -9,6 +9,7 @@ from dataclasses import astuple, dataclass, fields
 from datetime import UTC, datetime
 
 from orderlake.operators.frames import small_frame
+from orderlake.operators.latest import latest_per_key
 from orderlake.schemas import DOUBLE, INSTANT, LONG, TEXT, schema
 from orderlake.settings import Run
 from orderlake.sources.tables import Table
@@ -45,6 +46,11 @@ def audit_table(warehouse: Warehouse) -> Table:
     return warehouse.table("metadata/pipeline_runs", PIPELINE_RUNS)
 
 
+def last_attempts(warehouse: Warehouse) -> DataFrame:
+    """One audit row per run, so that a run whose retry succeeded counts as a success."""
+    return latest_per_key(audit_table(warehouse).read(), ["run_id"], ["start_time"])
+
+
 @contextmanager
 def audited(warehouse: Warehouse, run: Run) -> Iterator[RunCounts]:
     """Append an audit row when the block ends, and let any error of the block go on.

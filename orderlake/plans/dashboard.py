@@ -6,11 +6,10 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.models.star import Models
-from orderlake.operators.frames import cached
 from orderlake.reports import customers, health, products, sales
 from orderlake.session import run_concurrently
 from orderlake.sources.files import folder_name
@@ -59,8 +58,9 @@ def publish_dashboard(
 ) -> list[Publication]:
     """Store each report under ``reports/<name>``, replacing its previous result.
 
-    All reports read the same cached marts, so their figures agree and the fact table is scanned
-    once. A report that fails is returned with its error and does not stop the others.
+    Pass models whose marts are stored or materialized. Their lists of files are then fixed, so all
+    reports see the same state and their figures agree. A report that fails is returned with its
+    error and does not stop the others.
     """
 
     def publish(name: str) -> Publication:
@@ -70,13 +70,12 @@ def publish_dashboard(
             logger.exception("report %s could not be published", name)
             return Publication(name, error=str(error))
 
-    with cached(models.fact_orders, models.dim_customers, models.dim_products):
-        return run_concurrently(warehouse.spark, publish, reports)
+    return run_concurrently(warehouse.spark, publish, reports)
 
 
 def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> Publication:
-    revenue = next((F.col(c) for c in rows.columns if c in _REVENUE_COLUMNS), F.lit(None))
-    totals = Observation()
     table = warehouse.table(f"reports/{folder_name(name)}", rows.schema)
-    row_count = table.replace(rows.observe(totals, F.sum(revenue.cast("double")).alias("revenue")))
-    return Publication(name, row_count, totals.get["revenue"])
+    row_count = table.replace(rows)
+    revenue = next((column for column in rows.columns if column in _REVENUE_COLUMNS), None)
+    total = None if revenue is None else table.read().agg(F.sum(revenue)).first()[0]
+    return Publication(name, row_count, total)

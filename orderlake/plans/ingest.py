@@ -21,7 +21,6 @@ from orderlake.sources.drops import DropFolder, parse_lines
 from orderlake.sources.payloads import rate_quotes
 from orderlake.sources.warehouse import Warehouse
 from orderlake.sources.zones import JSON_LINES, PARQUET, FileFormat
-from orderlake.validation.contract import failed_fields
 from orderlake.validation.feeds import CATALOG, CUSTOMERS, FEEDS, ORDERS, RATES, Feed
 
 logger = logging.getLogger(__name__)
@@ -48,22 +47,20 @@ class Inbox:
 class Landing:
     """What became of one source's records in one run.
 
-    ``outcomes`` counts the records by their failing fields, with the valid ones under ``""``.
-    ``loaded`` and ``quarantined`` count the rows that were written to the two zones.
+    ``loaded`` and ``quarantined`` count the rows written to the two zones. A dry run writes none,
+    and instead fills ``outcomes``: the records per ``failed_fields``, the valid ones under ``""``.
     """
 
     source: str
-    outcomes: Mapping[str, int] = field(default_factory=dict)
+    extracted: int = 0
+    valid: int = 0
     loaded: int = 0
     quarantined: int = 0
+    outcomes: Mapping[str, int] = field(default_factory=dict)
 
-    @property
-    def extracted(self) -> int:
-        return sum(self.outcomes.values())
-
-    @property
-    def valid(self) -> int:
-        return self.outcomes.get("", 0)
+    @classmethod
+    def written(cls, source: str, loaded: int, quarantined: int) -> Landing:
+        return cls(source, loaded + quarantined, loaded, loaded, quarantined)
 
 
 def ingest(
@@ -97,24 +94,26 @@ class Ingestion:
     bronze_format: FileFormat = PARQUET
 
     def land(self, feed: Feed, records: DataFrame, load_day: Column | None = None) -> Landing:
-        """Send each record to exactly one zone, without a shuffle.
+        """Send each record to exactly one zone.
 
         The load day is the run's, unless an expression over ``raw_record`` gives one per record.
+        Each zone is written by its own pass over ``records``, with no shuffle. For Parquet input
+        that is cheaper than a cache; records that are costly to produce should be cached first.
         """
-        verdicts = feed.contract_at(self.run.now).judge(records)
+        verdicts = feed.judge(records, self.run.now)
         if self.dry_run:
-            return Landing(feed.name, _count_outcomes(verdicts.rows))
-
-        day = (F.lit(self.run.day) if load_day is None else load_day).alias("load_day")
-        bronze, quarantine, run = self.warehouse.bronze, self.warehouse.quarantine, self.run
-        with cached(verdicts.rows):
-            accepted, rejected = verdicts.accepted(run, day), verdicts.rejected(run, day)
-            outcomes, loaded, quarantined = self._side_by_side(
-                lambda: _count_outcomes(verdicts.rows),
-                lambda: bronze.land(feed.name, accepted, run.run_id, self.bronze_format),
-                lambda: quarantine.land(feed.name, rejected, run.run_id, JSON_LINES),
-            )
-        return Landing(feed.name, outcomes, loaded, quarantined)
+            # A contract of n fields allows at most 2**n outcomes, however many records there are.
+            outcomes = dict(verdicts.rows.groupBy("failed_fields").count().collect())
+            extracted, valid = sum(outcomes.values()), outcomes.get("", 0)
+            return Landing(feed.name, extracted, valid, outcomes=outcomes)
+
+        run, bronze, quarantine = self.run, self.warehouse.bronze, self.warehouse.quarantine
+        day = (F.lit(run.day) if load_day is None else load_day).alias("load_day")
+        loaded, quarantined = self._side_by_side(
+            lambda: bronze.land(feed.name, verdicts.accepted(run, day), run.run_id, self.bronze_format),
+            lambda: quarantine.land(feed.name, verdicts.rejected(run, day), run.run_id, JSON_LINES),
+        )
+        return Landing.written(feed.name, loaded, quarantined)
 
     def land_inbox(self, inbox: Inbox, counts: RunCounts) -> list[Landing]:
         """Land the four sources side by side, adding to ``counts`` as each one finishes."""
@@ -145,32 +144,31 @@ class Ingestion:
             return Landing(RATES.name)
         try:
             payloads = self._read(inbox, inbox.rate_payloads, RATE_PAYLOADS)
-            payloads.write.format("noop").mode("append").save()
+            quotes = checkpoint(rate_quotes(payloads, inbox.invert_quotes))
         except Exception:
             logger.exception("the rate source cannot be read and counts as empty")
             return Landing(RATES.name)
-        return self.land(RATES, rate_quotes(payloads, inbox.invert_quotes))
+        return self.land(RATES, quotes)
 
     def _land_files(self, folder: DropFolder | None) -> Landing:
         """Land the lines of all new files, and only then record the files as processed."""
-        manifest, run_id = self.warehouse.manifest, self.run.run_id
+        warehouse, run_id = self.warehouse, self.run.run_id
         if folder is None:
             return Landing(CATALOG.name)
-        if manifest.has_recorded(run_id):
-            return self._already_landed(CATALOG)
-        new_files = checkpoint(manifest.unprocessed(folder.names(), run_id))
-        landing = self.land(CATALOG, parse_lines(folder.files(only=new_files)))
+        if not self.dry_run and warehouse.manifest.has_recorded(run_id):
+            # An earlier attempt got this far, and its files may have left the folder since.
+            zones = (CATALOG.landed(warehouse, run_id), CATALOG.quarantined(warehouse, run_id))
+            return Landing.written(CATALOG.name, *[rows.count() for rows in zones])
+
+        listing = folder.listing()
+        new_files = checkpoint(warehouse.manifest.unprocessed(listing.names, run_id))
+        lines = parse_lines(listing.files_named(new_files))
+        with cached(lines):
+            landing = self.land(CATALOG, lines)
         if not self.dry_run:
-            manifest.record(new_files, run_id)
+            warehouse.manifest.record(new_files, run_id)
         return landing
 
-    def _already_landed(self, feed: Feed) -> Landing:
-        """Keep what an earlier attempt finished: its files may have left the folder since."""
-        loaded = feed.landed(self.warehouse, self.run.run_id).count()
-        rejects = _count_outcomes(feed.quarantined(self.warehouse, self.run.run_id))
-        outcomes = {"": loaded, **rejects} if loaded else rejects
-        return Landing(feed.name, outcomes, loaded, sum(rejects.values()))
-
     def _read(self, inbox: Inbox, path: str, declared: StructType) -> DataFrame:
         records = self.warehouse.spark.read.schema(declared).parquet(path)
         if inbox.received_from is not None:
@@ -201,8 +199,3 @@ def landed_per_run(warehouse: Warehouse) -> DataFrame:
         .groupBy(*key)
         .agg(*[F.count(zone).alias(zone) for zone in ("loaded", "quarantined")])
     )
-
-
-def _count_outcomes(judged: DataFrame) -> dict[str, int]:
-    """Records per combination of failing fields, of which a contract allows at most a few hundred."""
-    return dict(judged.groupBy(failed_fields()).count().collect())

@@ -26,7 +26,7 @@ from orderlake.settings import Run
 from orderlake.sources.snapshot import SNAPSHOT_DAY, SNAPSHOT_RUN, Snapshot
 from orderlake.sources.warehouse import MARTS, Warehouse
 from orderlake.sources.zones import JSON_LINES
-from orderlake.validation.contract import failed_fields
+from orderlake.validation.contract import fields_in_error
 from orderlake.validation.feeds import CATALOG, CUSTOMERS, ORDERS, RATES
 
 # The middle of the four weeks that an export's inboxes cover, and the load a week before its end.
@@ -115,7 +115,7 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the order feed and return the quarantined records, exactly as they were sent."""
     entries = ORDERS.quarantined(_with_orders_ingested(Snapshot(spark, data_dir)))
     envelope = ("contract", "pipeline_run_id", "quarantined_at")
-    flat = entries.select("raw_record.*", failed_fields().alias("failed_fields"), *envelope)
+    flat = entries.select("raw_record.*", fields_in_error(), *envelope)
     return flat.drop("received_at")
 
 
@@ -163,7 +163,7 @@ def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid order changes after the mark to the raw table; show the marks it leaves."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = restore_warehouse(snapshot, ["raw_orders", "etl_watermarks"])
-    verdicts = ORDERS.contract_at(SNAPSHOT_RUN.now).judge(snapshot.read("order_feed"))
+    verdicts = ORDERS.judge(snapshot.read("order_feed"), SNAPSHOT_RUN.now)
     appended = raw_loads.append_new_changes(
         warehouse, verdicts.accepted(SNAPSHOT_RUN), SNAPSHOT_RUN.run_id
     )
@@ -236,7 +236,12 @@ def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sixteen dashboard reports and return each one's control totals."""
-    published = publish_dashboard(Warehouse.in_scratch(spark), snapshot_models(spark, data_dir))
+    models = snapshot_models(spark, data_dir)
+    with (
+        models.materialized("stg_orders", "stg_exchange_rates", "dim_products") as staged,
+        staged.materialized("fact_orders", "dim_customers") as built,
+    ):
+        published = publish_dashboard(Warehouse.in_scratch(spark), built)
     return small_frame(
         spark,
         [(each.report, each.row_count, each.revenue_total) for each in published],

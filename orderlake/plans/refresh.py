@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from orderlake.models.star import Models
-from orderlake.operators.frames import cached
 from orderlake.plans.fact_loads import load_new_days
 from orderlake.quality.assertions import (
     AssertionReport,
@@ -64,13 +63,13 @@ def refresh(
     """
     models.publish_staging()
     gates = standard_gates(thresholds) if gates is None else gates
-    with cached(models.stg_orders, models.stg_customers, models.stg_exchange_rates):
-        gate_report = run_gates(models.stg_orders, models.as_of, gates)
+    with models.materialized("stg_orders", "stg_customers", "stg_exchange_rates") as staged:
+        gate_report = run_gates(staged.stg_orders, staged.as_of, gates)
         assertion_report = None
         try:
             gate_report.enforce()
-            _write_marts(warehouse, models, full_refresh)
-            assertion_report = run_assertions(warehouse.spark, with_stored_marts(models, warehouse))
+            _write_marts(warehouse, staged, full_refresh)
+            assertion_report = run_assertions(warehouse.spark, with_stored_marts(staged, warehouse))
             assertion_report.enforce()
         except (QualityGateError, DataAssertionError) as failure:
             raise RefreshError(failure, RefreshReport(gate_report, assertion_report)) from failure

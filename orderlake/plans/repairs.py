@@ -17,7 +17,7 @@ from orderlake.settings import Run
 from orderlake.sources.files import folder_name
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
-from orderlake.validation.contract import failed_fields, is_valid
+from orderlake.validation.contract import fields_in_error, is_valid
 from orderlake.validation.feeds import ORDERS
 
 FACT_DIFFERENCES = schema(order_id=LONG, action=TEXT, stored=FACT_ORDERS, correct=FACT_ORDERS)
@@ -130,12 +130,12 @@ def replay_quarantined_orders(
     if corrections is None:
         corrections = {"currency_code": clean_code("currency_code")}
     entries = ORDERS.quarantined(warehouse).select(
-        "raw_record.*", failed_fields().alias("failed_before"), "quarantined_at", "pipeline_run_id"
+        "raw_record.*", fields_in_error().alias("failed_before"), "quarantined_at", "pipeline_run_id"
     )
     records = latest_per_key(entries, ["record_id"], ["quarantined_at", "pipeline_run_id"])
-    verdicts = ORDERS.contract_at(run.now).judge(records.withColumns(dict(corrections)))
+    verdicts = ORDERS.judge(records.withColumns(dict(corrections)), run.now)
 
-    released = verdicts.accepted(run, F.lit(run.day).alias("load_day"))
+    released = verdicts.accepted(run).withColumn("load_day", F.lit(run.day))
     landed_before = ORDERS.landed(warehouse).where(F.col("pipeline_run_id") != run.run_id)
     new = checkpoint(released.join(landed_before, "record_id", "left_anti"))
     warehouse.bronze.land(ORDERS.name, new, run.run_id)
@@ -144,7 +144,7 @@ def replay_quarantined_orders(
     return verdicts.rows.select(
         "record_id",
         "raw_record.failed_before",
-        failed_fields().alias("failed_after"),
+        F.col("failed_fields").alias("failed_after"),
         is_valid().alias("released"),
         *[F.when(is_valid(), F.col(name)).alias(name) for name in typed],
     )

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from orderlake.models.star import Models
 from orderlake.operators.frames import union_all
@@ -19,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Assertion:
+class Assertion(ABC):
     """A named test of one column of one model."""
 
     model: str
@@ -31,16 +35,13 @@ class Assertion:
         names = {"model": self.model, "column_name": self.column, "test": self.test}
         return [F.lit(value).alias(name) for name, value in names.items()]
 
-    def scope(self) -> tuple:
-        """Assertions with equal scopes have the same ``basis`` and are counted in one pass."""
-        raise NotImplementedError
-
     def basis(self, models: Models) -> DataFrame:
-        """The rows over which ``failures`` aggregates."""
-        raise NotImplementedError
+        """The rows that ``failures`` aggregates. Each stands for ``occurrences`` of the model's."""
+        return models[self.model].groupBy(self.column).agg(F.count("*").alias("occurrences"))
 
+    @abstractmethod
     def failures(self) -> Column:
-        raise NotImplementedError
+        """The number of failures, as an aggregate over the basis."""
 
 
 @dataclass(frozen=True)
@@ -49,14 +50,11 @@ class RowRule(Assertion):
 
     broken: Callable[[Column], Column]
 
-    def scope(self) -> tuple:
-        return (self.model,)
-
     def basis(self, models: Models) -> DataFrame:
-        return models[self.model]
+        return models[self.model].withColumn("occurrences", F.lit(1))
 
     def failures(self) -> Column:
-        return F.count_if(self.broken(F.col(self.column)))
+        return _rows_where(self.broken(F.col(self.column)))
 
 
 @dataclass(frozen=True)
@@ -65,15 +63,11 @@ class Unique(Assertion):
 
     test: str = "unique"
 
-    def scope(self) -> tuple:
-        return (self.model, self.column)
-
-    def basis(self, models: Models) -> DataFrame:
-        counts = _value_counts(models[self.model], self.column)
-        return counts.where(F.col("key_value").isNotNull() & (F.col("occurrences") > 1))
+    def is_repeated(self) -> Column:
+        return F.isnotnull(self.column) & (F.col("occurrences") > 1)
 
     def failures(self) -> Column:
-        return F.count("*")
+        return F.count_if(self.is_repeated())
 
 
 @dataclass(frozen=True)
@@ -83,21 +77,14 @@ class Relationship(Assertion):
     parent: str
     null_fails: bool = False
 
-    def parent_keys(self, models: Models) -> DataFrame:
-        return models[self.parent].select(F.col(self.column).alias("key_value"))
-
-    def counts_as_failure(self) -> Column:
-        return F.col("key_value").isNotNull() | F.lit(self.null_fails)
-
-    def scope(self) -> tuple:
-        return (self.model, self.column, self.parent)
+    def is_checked(self) -> Column:
+        return F.isnotnull(self.column) | F.lit(self.null_fails)
 
     def basis(self, models: Models) -> DataFrame:
-        counts = _value_counts(models[self.model], self.column)
-        return counts.join(self.parent_keys(models), "key_value", "left_anti")
+        return super().basis(models).join(models[self.parent], self.column, "left_anti")
 
     def failures(self) -> Column:
-        return F.zeroifnull(F.sum(F.when(self.counts_as_failure(), F.col("occurrences"))))
+        return _rows_where(self.is_checked())
 
 
 def not_null(model: str, *columns: str) -> list[RowRule]:
@@ -202,48 +189,75 @@ def run_assertions(
             counts = [None]
         return [AssertionResult(a.model, a.column, a.test, n) for a, n in zip(batch, counts)]
 
-    batches = defaultdict(list)
-    for assertion in assertions:
-        batches[assertion.scope()].append(assertion)
-    counted = run_concurrently(spark, count, batches.values())
+    counted = run_concurrently(spark, count, _batches(assertions))
     return AssertionReport(tuple(result for batch in counted for result in batch))
 
 
+def _batches(assertions: Sequence[Assertion]) -> list[list[Assertion]]:
+    """Group assertions so that each group can be counted in one pass over its first one's basis."""
+    batches = defaultdict(list)
+    for each in sorted(assertions, key=lambda assertion: isinstance(assertion, RowRule)):
+        if isinstance(each, Relationship):
+            batches[each.model, each.column, each.parent].append(each)
+        elif isinstance(each, RowRule) and (each.model, each.column) not in batches:
+            batches[each.model].append(each)
+        else:
+            batches[each.model, each.column].append(each)
+    return list(batches.values())
+
+
 def broken_rows(models: Models, rules: Sequence[RowRule], row_id: str) -> DataFrame:
     """One row per broken rule and row, with the offending number. Each model is read once."""
 
-    def finding(rule: RowRule, rows: DataFrame) -> Column:
-        value = F.col(rule.column)
-        is_number = dict(rows.dtypes)[rule.column] in ("bigint", "double")
-        bad_value = (value if is_number else F.lit(None)).cast("double").alias("bad_value")
-        return F.when(rule.broken(value), F.struct(*rule.labels(), row_id, bad_value))
-
-    def findings(model: str) -> DataFrame:
+    def offenders(model: str) -> DataFrame:
         rows = models[model]
-        each = F.array(*[finding(rule, rows) for rule in rules if rule.model == model])
-        return rows.select(F.inline(each)).where(F.col("test").isNotNull())
+        offences = []
+        for rule in (rule for rule in rules if rule.model == model):
+            value = F.col(rule.column)
+            is_number = isinstance(rows.schema[rule.column].dataType, NumericType)
+            bad_value = (value if is_number else F.lit(None)).cast("double").alias("bad_value")
+            offences.append((rule.broken(value), F.struct(*rule.labels(), row_id, bad_value)))
+        return _findings(rows, offences)
 
-    return union_all(findings(model) for model in dict.fromkeys(rule.model for rule in rules))
+    return union_all(offenders(model) for model in dict.fromkeys(rule.model for rule in rules))
 
 
-def repeated_keys(models: Models, assertions: Sequence[Unique]) -> DataFrame:
+def repeated_keys(models: Models, checks: Sequence[Unique]) -> DataFrame:
     """One row per model and key value that is not unique, with its number of rows."""
     return union_all(
-        each.basis(models).select(F.lit(each.model).alias("model"), "*") for each in assertions
+        check.basis(models)
+        .where(check.is_repeated())
+        .select(F.lit(check.model), check.column, "occurrences")
+        .toDF("model", "key_value", "occurrences")
+        for check in checks
     )
 
 
-def orphan_rows(models: Models, assertions: Sequence[Relationship], row_id: str) -> DataFrame:
-    """One row per broken relationship and row, with the dangling key as text."""
+def orphan_rows(models: Models, checks: Sequence[Relationship], row_id: str) -> DataFrame:
+    """One row per broken relationship and row, with the dangling key. Each model is read once."""
+
+    def offenders(model: str) -> DataFrame:
+        rows = models[model]
+        offences = []
+        for check in (check for check in checks if check.model == model):
+            found = f"{check.column}_in_{check.parent}"
+            if found not in rows.columns:
+                keys = models[check.parent].select(check.column).distinct()
+                rows = lookup(rows, keys.withColumn(found, F.lit(True)), check.column)
+            key_value = F.col(check.column).cast("string").alias("key_value")
+            finding = F.struct(*check.labels(), row_id, key_value)
+            offences.append((F.isnull(found) & check.is_checked(), finding))
+        return _findings(rows, offences)
+
+    return union_all(offenders(model) for model in dict.fromkeys(check.model for check in checks))
 
-    def orphans(each: Relationship) -> DataFrame:
-        keys = models[each.model].select(row_id, F.col(each.column).alias("key_value"))
-        dangling = lookup(keys, each.parent_keys(models), "key_value", "left_anti")
-        as_text = F.col("key_value").cast("string")
-        return dangling.where(each.counts_as_failure()).select(*each.labels(), row_id, as_text)
 
-    return union_all(orphans(each) for each in assertions)
+def _findings(rows: DataFrame, offences: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """For each pair of a condition and a struct, that struct as a row wherever the condition holds."""
+    any_offence = reduce(or_, (condition for condition, _ in offences))
+    findings = F.array(*[F.when(condition, finding) for condition, finding in offences])
+    return rows.where(any_offence).select(F.inline(F.array_compact(findings)))
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("key_value")).agg(F.count("*").alias("occurrences"))
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("occurrences"))))

@@ -51,9 +51,8 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each of the standard assertions."""
-    models = snapshot_models(spark, data_dir)
-    shared = ("stg_orders", "stg_customers", "stg_products", "fact_orders", "dim_products")
-    with cached(*[models[name] for name in shared]):
+    shared = ("stg_orders", "stg_customers", "stg_exchange_rates", "dim_products")
+    with snapshot_models(spark, data_dir).materialized(*shared) as models:
         report = assertions.run_assertions(spark, models)
     return small_frame(
         spark,

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import utc_day
+from orderlake.functions.money import local_amount
+from orderlake.models.changes import operation
+from orderlake.models.staging import latest_versions
 from orderlake.models.star import Models
 from orderlake.operators.frames import union_all
 
@@ -44,6 +50,31 @@ def dedup_reconciliation(raw: DataFrame, staged: DataFrame, facts: DataFrame) ->
     return one_row.withColumn("removed_rows", F.col("raw_rows") - F.col("staged_rows"))
 
 
+def staging_outcomes(raw_orders: DataFrame, as_of: date) -> DataFrame:
+    """What staging does with the raw rows of each run, which explains ``removed_rows``.
+
+    A row is ``superseded`` by a later version or a repeat of itself. Otherwise it is its order's
+    winner and is ``deleted``, ``undated``, dated in the ``future``, or ``staged``.
+    """
+    fate = (
+        F.when(operation() == "D", "deleted")
+        .when(F.isnull("order_date"), "undated")
+        .when(utc_day("order_date") > as_of, "future")
+        .otherwise("staged")
+    )
+    fates = ("staged", "deleted", "undated", "future")
+    winners = latest_versions(raw_orders).select("pipeline_run_id", fate.alias("fate"))
+    return (
+        union_all([raw_orders.select("pipeline_run_id"), winners])
+        .groupBy("pipeline_run_id")
+        .agg(
+            F.count_if(F.isnull("fate")).alias("raw_rows"),
+            *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
+        )
+        .withColumn("superseded", F.col("raw_rows") - sum(F.col(name) for name in fates))
+    )
+
+
 def layer_row_counts(models: Models) -> DataFrame:
     """The number of rows in each of the main tables."""
     return union_all(
@@ -76,3 +107,30 @@ def fx_coverage(staged_rates: DataFrame) -> DataFrame:
         F.min("rate_date").alias("earliest_rate"),
         F.max("rate_date").alias("latest_rate"),
     )
+
+
+def fx_rate_gaps(facts: DataFrame) -> DataFrame:
+    """The spans for which rates must be fetched again, and how much business waits on each.
+
+    A gap is an unbroken series of a currency's order days on which its orders found no rate. The
+    window runs over one row per currency and day.
+    """
+    daily = (
+        facts.where(F.col("currency_code").isNotNull())
+        .groupBy("currency_code", "order_date", "rate_is_stale")
+        .agg(F.count("*").alias("orders"), F.sum(local_amount()).alias("amount_local"))
+    )
+    in_time = Window.partitionBy("currency_code").orderBy("order_date")
+    return (
+        daily.withColumn("rated_days_before", F.count_if(~F.col("rate_is_stale")).over(in_time))
+        .where("rate_is_stale")
+        .groupBy("currency_code", "rated_days_before")
+        .agg(
+            F.min("order_date").alias("first_day"),
+            F.max("order_date").alias("last_day"),
+            F.count("*").alias("order_days"),
+            F.sum("orders").alias("orders"),
+            F.sum("amount_local").alias("amount_local"),
+        )
+        .drop("rated_days_before")
+    )

@@ -20,6 +20,12 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_revenue(snapshot_models(spark, data_dir).fact_orders)
 
 
+def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue on every day of the date dimension so far, with zeros for idle days."""
+    models = snapshot_models(spark, data_dir)
+    return sales.sales_calendar(models.fact_orders, models.dim_date, models.as_of)
+
+
 def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten currencies with the highest unconverted takings."""
     return sales.revenue_by_currency(snapshot_models(spark, data_dir).fact_orders)
@@ -111,6 +117,12 @@ def dedup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.dedup_reconciliation(models.raw_orders, models.stg_orders, models.fact_orders)
 
 
+def staging_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loading run, how many raw order rows were staged and why the others were not."""
+    models = snapshot_models(spark, data_dir)
+    return health.staging_outcomes(models.raw_orders, models.as_of)
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the ten main tables."""
     return health.layer_row_counts(snapshot_models(spark, data_dir))
@@ -126,6 +138,11 @@ def fx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.fx_coverage(snapshot_models(spark, data_dir).stg_exchange_rates)
 
 
+def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of days in which a currency's orders were booked without a rate."""
+    return health.fx_rate_gaps(snapshot_models(spark, data_dir).fact_orders)
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per store, for each day and its trailing 30 days."""
     return estimates.active_customers(snapshot_models(spark, data_dir).stg_orders)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import local_amount, order_revenue, to_cents
 from orderlake.operators.lookup import lookup
 from orderlake.reports.products import category_label
 
+_CALENDAR = ("year", "quarter", "month")
+_PERIODS = {"month": _CALENDAR, "quarter": ("year", "quarter"), "year": ("year",), "all": ()}
+
 
 def revenue_kpis(facts: DataFrame) -> DataFrame:
     """The headline figures, in one row."""
@@ -34,6 +39,20 @@ def daily_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
+def sales_calendar(facts: DataFrame, dates: DataFrame, as_of: date) -> DataFrame:
+    """Every calendar day up to the as-of day with its week, weekday, orders and revenue.
+
+    Days without orders show zeros, so averages by weekday or week are not flattered by the gaps.
+    """
+    sales = facts.groupBy("date_key").agg(
+        F.count("*").alias("orders"), to_cents(F.sum(order_revenue())).alias("revenue")
+    )
+    past = dates.where(F.col("full_date") <= as_of)
+    return past.join(sales, "date_key", "left").withColumns(
+        {name: F.zeroifnull(name) for name in ("orders", "revenue")}
+    )
+
+
 def revenue_by_currency(facts: DataFrame, top: int = 10) -> DataFrame:
     """The currencies with the highest takings, each counted in its own money."""
     return (
@@ -60,27 +79,58 @@ def revenue_by_store(facts: DataFrame) -> DataFrame:
 def revenue_calendar_rollup(facts: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales by month, quarter, year and all time; per category, and with a null one for all.
 
-    Orders outside the calendar are left out. They are first totalled per month, category and
-    customer, so the eight groupings multiply that summary and not the fact table.
+    Orders outside the calendar are left out. Grouping sets with a distinct count would shuffle each
+    customer's purchases eight times. Instead a customer is counted only at their first purchase
+    within each total, which makes buyers additive, and the subtotals come from a small summary.
     """
-    calendar = ["year", "quarter", "month"]
-    dated = lookup(facts, dates.select("date_key", *calendar), "date_key", "inner")
-    monthly = (
+    dated = lookup(facts, dates.select("date_key", *_CALENDAR), "date_key", "inner")
+    purchases = (
         lookup(dated, products.select("product_id", "category"), "product_id")
-        .groupBy(*calendar, category_label(), "customer_id")
+        .groupBy(*_CALENDAR, category_label(), "customer_id")
         .agg(
             F.count("*").alias("orders"),
             F.sum("quantity").alias("units"),
             F.sum("total_amount_usd").alias("revenue"),
         )
     )
-    periods = [calendar[:depth] for depth in range(len(calendar) + 1)]
-    groupings = [[*period, *scope] for period in periods for scope in (["category"], [])]
-    totals = monthly.groupingSets(groupings, *calendar, "category").agg(
-        F.sum("orders").alias("orders"),
-        F.count_distinct("customer_id").alias("buyers"),
-        F.sum("units").alias("units"),
-        to_cents(F.sum("revenue")).alias("revenue"),
+    levels = {
+        f"buyers_{period}_{len(scope)}": (period, calendar, scope)
+        for scope in ((), ("category",))
+        for period, calendar in _PERIODS.items()
+    }
+    first_purchases = {
+        name: _is_first_purchase(calendar, scope).cast("int")
+        for name, (_, calendar, scope) in levels.items()
+    }
+    cell = (*_CALENDAR, "category")
+    summary = (
+        purchases.withColumns(first_purchases)
+        .groupBy(*cell)
+        .agg(*[F.sum(name).alias(name) for name in ("orders", "units", "revenue", *levels)])
     )
-    finest = [F.when(F.col(name).isNotNull(), name) for name in reversed(calendar)]
-    return totals.select(F.coalesce(*finest, F.lit("all")).alias("period"), "*")
+    totals = [
+        F.struct(
+            F.lit(period).alias("period"),
+            *[F.when(F.lit(name in calendar + scope), F.col(name)).alias(name) for name in cell],
+            F.col(buyers).alias("buyers"),
+        )
+        for buyers, (period, calendar, scope) in levels.items()
+    ]
+    return (
+        summary.select(F.inline(F.array(*totals)), "orders", "units", "revenue")
+        .groupBy("period", *cell)
+        .agg(*[F.sum(name).alias(name) for name in ("orders", "buyers", "units", "revenue")])
+        .withColumn("revenue", to_cents("revenue"))
+    )
+
+
+def _is_first_purchase(calendar: tuple[str, ...], scope: tuple[str, ...]) -> Column:
+    """Whether a customer's monthly total is their first in its period, overall or in its category.
+
+    A customer has one such row per month and category at most, however many orders they place.
+    """
+    in_time = Window.partitionBy("customer_id", *scope).orderBy(*_CALENDAR)
+    is_first = F.lag("year").over(in_time).isNull()
+    for name in calendar:
+        is_first |= F.lag(name).over(in_time) != F.col(name)
+    return F.col("customer_id").isNotNull() & is_first

@@ -17,13 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that can only be chosen before a session starts. None of them changes a result.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _CONCURRENT_ACTIONS = 8
 _scratch_lock = threading.Lock()
 
 
 def build_session(app_name: str = "orderlake") -> SparkSession:
     """Return a session for the command line; master and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     return apply_defaults(builder.getOrCreate())
 
 
@@ -32,6 +39,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Even a small load opens a file for each of its days, so keep its writers on all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         # Unlike INT96, this encoding has row-group statistics, so time filters skip data.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # List day folders in one wave of tasks instead of one task per folder.

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions.text import percent_decode
 from orderlake.operators.frames import instant_of, small_frame
-from orderlake.schemas import INSTANT, LONG, SUPPLIER_COLUMNS, TEXT, schema
-from orderlake.sources.files import Location
+from orderlake.schemas import FILE_MANIFEST, INSTANT, LONG, SUPPLIER_COLUMNS, TEXT, schema
+from orderlake.sources.files import FILES_OF_ANY_AGE, Location, listed_files
+
+CATALOG_PREFIX = "supplier_catalog_"
 
 # A quote opens a quoted part only at the start of a field. The quantifiers are possessive, so
 # matching takes linear time and constant stack on fields of any length.
@@ -24,65 +26,76 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 _BINARY_FILE = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=T.BinaryType())
-_TEXT_FILE = schema(file_name=TEXT, content=TEXT)
+_TEXT_FILE = schema(file_name=TEXT, content=TEXT, modified_at=INSTANT)
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """The matching files of a folder, as they were when it was first looked at.
-
-    Names and contents come from the same listing, so a file that arrives in the middle of a run
-    is neither read nor recorded. A folder that does not exist has no files.
-    """
+    """A folder in which the files called ``<prefix>*.csv`` count. Case matters."""
 
     spark: SparkSession
     path: str
-    pattern: str = "supplier_catalog_*.csv"
+    prefix: str = CATALOG_PREFIX
     names_are_percent_encoded: bool = False
 
-    def names(self) -> DataFrame:
-        """The ``file_name`` of every file. It comes from the listing, as scans skip empty files."""
-        addresses = [] if self._scan is None else self._scan.inputFiles()
-        listing = small_frame(self.spark, zip(addresses), schema(address=TEXT))
-        return listing.select(self._name(F.substring_index("address", "/", -1)))
-
-    def files(self, only: DataFrame | None = None) -> DataFrame:
-        """The ``file_name`` and ``content`` of all non-empty files, or of ``only`` those named.
-
-        Files older than the oldest one wanted are not opened, so a folder that keeps years of
-        processed files costs a listing and no more.
-        """
-        if self._scan is None:
-            return small_frame(self.spark, [], _TEXT_FILE)
-        files = self._as_text(self._scan)
-        if only is not None:
-            files = files.join(only, "file_name", "left_semi")
-            oldest = instant_of(files, F.min("modificationTime"))
-            files = files.where(F.col("modificationTime") >= F.lit(oldest))
-        return files.select(*_TEXT_FILE.names)
+    def listing(self) -> DropListing:
+        """The files that are there now. A folder that does not exist has none."""
+        if not Location(self.spark, self.path).exists():
+            return DropListing(
+                small_frame(self.spark, [], FILE_MANIFEST), small_frame(self.spark, [], _TEXT_FILE)
+            )
+        scan = self.spark.read.format("binaryFile").load(self.path, pathGlobFilter=self._pattern)
+        # A scan skips empty files, so the names are taken from the index that it was planned on.
+        addresses = small_frame(self.spark, zip(listed_files(scan)), schema(address=TEXT))
+        names = addresses.select(self._file_name(F.substring_index("address", "/", -1)))
+        return DropListing(names, self._as_text(scan))
 
     def stream(self) -> DataFrame:
         """The ``file_name`` and ``content`` of files as they arrive, each once."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        # By default a stream ignores files that are a week older than the newest it has seen.
-        scan = reader.options(pathGlobFilter=self.pattern, maxFileAge="36500d").load(self.path)
-        return self._as_text(scan).select(*_TEXT_FILE.names)
+        scan = reader.options(pathGlobFilter=self._pattern, **FILES_OF_ANY_AGE).load(self.path)
+        return self._as_text(scan)
 
-    @cached_property
-    def _scan(self) -> DataFrame | None:
-        if not Location(self.spark, self.path).exists():
-            return None
-        return self.spark.read.format("binaryFile").load(self.path, pathGlobFilter=self.pattern)
+    @property
+    def _pattern(self) -> str:
+        return f"{self.prefix}*.csv"
 
     def _as_text(self, scan: DataFrame) -> DataFrame:
-        text = F.make_valid_utf8(F.col("content").cast("string"))
         return scan.select(
-            self._name(F.col("_metadata.file_name")), text.alias("content"), "modificationTime"
+            self._file_name(F.col("_metadata.file_name")),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+            F.col("modificationTime").alias("modified_at"),
         )
 
-    def _name(self, in_address: Column) -> Column:
-        name = F.url_decode(F.replace(in_address, F.lit("+"), F.lit("%2B")))
-        return (F.url_decode(name) if self.names_are_percent_encoded else name).alias("file_name")
+    def _file_name(self, in_address: Column) -> Column:
+        name = percent_decode(in_address)
+        return (percent_decode(name) if self.names_are_percent_encoded else name).alias("file_name")
+
+
+@dataclass(frozen=True)
+class DropListing:
+    """One look at a drop folder, so that a file arriving mid-run is neither read nor recorded.
+
+    ``names`` has the ``file_name`` of every file, and ``files`` adds the ``content`` of those that
+    are not empty.
+    """
+
+    names: DataFrame
+    files: DataFrame
+
+    def files_named(self, wanted: DataFrame) -> DataFrame:
+        """Those of the files whose names are wanted.
+
+        Files older than the oldest wanted one are not opened, so a folder that keeps years of
+        processed files costs a listing and no more.
+        """
+        files = self.files.join(wanted, "file_name", "left_semi")
+        return files.where(F.col("modified_at") >= F.lit(instant_of(files, F.min("modified_at"))))
+
+
+def is_catalog_file(file_name: Column) -> Column:
+    """Whether a drop folder with the usual prefix would count a file of this name."""
+    return file_name.startswith(CATALOG_PREFIX) & file_name.endswith(".csv")
 
 
 def parse_lines(files: DataFrame, columns: Sequence[str] = SUPPLIER_COLUMNS) -> DataFrame:
@@ -113,24 +126,20 @@ def parse_lines(files: DataFrame, columns: Sequence[str] = SUPPLIER_COLUMNS) ->
     )
 
 
-def audit_headers(folder: DropFolder, columns: Sequence[str] = SUPPLIER_COLUMNS) -> DataFrame:
+def audit_headers(listing: DropListing, columns: Sequence[str] = SUPPLIER_COLUMNS) -> DataFrame:
     """For each file, the expected columns that its header lacks and its number of data lines."""
     expected = F.lit(list(columns))
-    findings = folder.files().select(
+    findings = listing.files.select(
         "file_name",
         F.array_except(expected, _header()).alias("missing"),
         F.size(_data_lines()).cast("long").alias("data_rows"),
     )
     missing = F.coalesce("missing", expected)
-    return (
-        folder.names()
-        .join(findings, "file_name", "left")
-        .select(
-            "file_name",
-            F.array_join(missing, ",").alias("missing_columns"),
-            (F.size(missing) == 0).alias("is_complete"),
-            F.zeroifnull("data_rows").alias("data_rows"),
-        )
+    return listing.names.join(findings, "file_name", "left").select(
+        "file_name",
+        F.array_join(missing, ",").alias("missing_columns"),
+        (F.size(missing) == 0).alias("is_complete"),
+        F.zeroifnull("data_rows").alias("data_rows"),
     )
 
 
@@ -156,7 +165,7 @@ def unpack_files(archive: DataFrame, path: str) -> DropFolder:
 
     Location(spark, path).make_folder()
     named = archive.where(~F.col("file_name").isin("", ".", ".."))
-    named.select(*_TEXT_FILE.names).foreachPartition(write_files)
+    named.select("file_name", "content").foreachPartition(write_files)
     return DropFolder(spark, path, names_are_percent_encoded=True)
 
 
@@ -175,7 +184,7 @@ def _data_lines() -> Column:
 
 def _fields(line: Column) -> Column:
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(written, _unquote)
+    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.session import scratch_folder
+from orderlake.session import run_concurrently, scratch_root
+
+# Without this, a stream ignores a file that is a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 _FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
@@ -64,26 +69,38 @@ class Location:
             stream.close()
 
     @contextmanager
-    def removed_after_use(self) -> Iterator[Location]:
-        """Create this folder for a block and remove it if the block succeeds.
-
-        A folder that exists already is refused, so nothing but the block's own files can be lost.
-        """
-        system, path = self._open()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        system.mkdirs(path)
-        yield self
-        system.delete(path, True)
+    def working_folder(self, keep_on_error: bool = False) -> Iterator[Location]:
+        """Create a subfolder with a new name for a block, and remove that subfolder afterwards."""
+        folder = self / uuid.uuid4().hex
+        folder.make_folder()
+        remove = not keep_on_error
+        try:
+            yield folder
+            remove = True
+        finally:
+            if remove:
+                system, path = folder._open()
+                system.delete(path, True)
 
     def _open(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, fetched from the JVM in one call instead of two for each file."""
+    mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+
+
 @contextmanager
-def written_once(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once into shared scratch space, and lend them to a block through ``spark``."""
-    with Location(spark, scratch_folder(spark, "rows")).removed_after_use() as folder:
-        rows.write.mode("append").parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+def written_once(spark: SparkSession, *frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Compute frames into shared scratch space, and lend the copies to a block through ``spark``."""
+    with Location(spark, scratch_root(spark)).working_folder() as folder:
+
+        def copy(number: int) -> DataFrame:
+            path = (folder / str(number)).path
+            frames[number].write.parquet(path)
+            return spark.read.schema(frames[number].schema).parquet(path)
+
+        yield run_concurrently(spark, copy, range(len(frames)))

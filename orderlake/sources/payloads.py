@@ -31,7 +31,7 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """
     answers = payloads.select("payload_id", "received_at", F.inline(_answer(F.col("body"))))
     seconds = F.zeroifnull("timestamp")
-    base_is_text = F.col("base").isNull() | (F.schema_of_variant("base") == "STRING")
+    base_is_text = F.col("base").isNull() | F.schema_of_variant("base").isin("STRING", "VOID")
     quotes = answers.where(base_is_text & seconds.between(*_EPOCH_SECONDS)).select(
         "payload_id",
         F.coalesce(F.col("base").cast("string"), F.lit("USD")).alias("base_currency"),

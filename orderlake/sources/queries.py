@@ -16,9 +16,9 @@ def fx_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all supplier files as text, each file read by its own header."""
-    return parse_lines(Snapshot(spark, data_dir).drop_folder().files())
+    return parse_lines(Snapshot(spark, data_dir).drop_folder().listing().files)
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each supplier file, the columns that it lacks and the number of lines affected."""
-    return audit_headers(Snapshot(spark, data_dir).drop_folder())
+    return audit_headers(Snapshot(spark, data_dir).drop_folder().listing())

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -85,15 +85,15 @@ class PartitionedTable(_ParquetFolder):
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its new number of rows."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
+        return self._write(rows, "static")["rows"]
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without touching the stored ones, and return how many there were."""
-        return self._write(rows, "append")["rows"]
+    def append_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add rows to an append-only table with a ``batch`` column. Repeating a batch replaces it."""
+        self._write(rows.withColumn("batch", F.lit(batch)), "dynamic", "batch")
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make ``rows`` the whole content of some partitions, even of those that get no row."""
-        filled = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")["partitions"]
+        filled = self._write(rows, "dynamic")["partitions"]
         for name in set(partitions) - set(filled):
             emptied = self.location / f"{self.partition_by}={name}"
             if emptied.exists():
@@ -108,7 +108,7 @@ class PartitionedTable(_ParquetFolder):
         """
         if not partitions:
             return
-        with (self.location / f"_pending/{uuid.uuid4().hex}").removed_after_use() as pending:
+        with (self.location / "_pending").working_folder(keep_on_error=True) as pending:
             rows.write.parquet((pending / "rows").path)
             (pending / "partitions").write_text("\n".join(partitions))
             (pending / "saved").write_text()
@@ -138,11 +138,10 @@ class PartitionedTable(_ParquetFolder):
             return
         self.recover()
         rows = rows.select(*self.schema.names)
-        with cached(rows):
-            keys = rows.select(key)
-            if deletes is not None:
-                keys = keys.union(deletes.select(key))
+        keys = rows.select(key) if deletes is None else rows.select(key).union(deletes.select(key))
+        with ExitStack() as held:
             if partitions is None:
+                held.enter_context(cached(rows))
                 old_copies = self.read().join(keys, key, "left_semi")
                 partitions = self.partitions_of(old_copies.unionByName(rows))
             kept = self.read_partitions(partitions).join(keys, key, "left_anti")
@@ -152,7 +151,7 @@ class PartitionedTable(_ParquetFolder):
         self.replace_partitions(self._reader().parquet((pending / "rows").path), partitions)
         (pending / "swapped").write_text()
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> dict:
+    def _write(self, rows: DataFrame, overwrite_mode: str, *subfolders: str) -> dict:
         # Unlike a repartition, a rebalance spreads one very large partition over many writers.
         written = Observation()
         (
@@ -164,9 +163,9 @@ class PartitionedTable(_ParquetFolder):
                 F.collect_set(self.partition_by).cast("array<string>").alias("partitions"),
             )
             .sortWithinPartitions(self.partition_by, *self.cluster_by)
-            .write.mode(mode)
-            .options(**options, **_MARK_SUCCESS)
-            .partitionBy(self.partition_by)
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode=overwrite_mode, **_MARK_SUCCESS)
+            .partitionBy(self.partition_by, *subfolders)
             .parquet(self.path)
         )
         return written.get

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.text import percent_decode
 from orderlake.operators.frames import small_frame, union_all
 from orderlake.schemas import DAY, TEXT, schema
 from orderlake.sources.files import Location, folder_name
@@ -117,7 +118,7 @@ class Zone:
                 dict.fromkeys(("rows", "bytes"), F.lit(None).cast("long"))
             )
         folders = F.split(F.parse_url("path", F.lit("PATH")), "/")
-        source = F.url_decode(F.replace(folders[zone.depth() + 1], F.lit("+"), F.lit("%2B")))
+        source = percent_decode(folders[zone.depth() + 1])
         load_day = _load_day("path")
         return (
             tallies.where(F.size(folders) > zone.depth() + 2)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
+from orderlake.operators.frames import cached
 from orderlake.operators.latest import latest_per_key
 from orderlake.plans.ingest import Ingestion
 from orderlake.schemas import BRONZE_CATALOG, LONG, SUPPLIER_COLUMNS
@@ -43,7 +44,9 @@ def maintain_catalog(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         run = batch_run(name, batch_id, now)
-        Ingestion(warehouse, run).land(CATALOG, parse_lines(batch))
+        sent = parse_lines(batch)
+        with cached(sent):
+            Ingestion(warehouse, run).land(CATALOG, sent)
         bucket = F.pmod(F.xxhash64("product_id"), _BUCKETS)
         lines = CATALOG.landed(warehouse, run.run_id).withColumn("bucket", bucket)
         buckets = catalog.partitions_of(lines)

@@ -118,7 +118,7 @@ def _on_winning_versions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Each action on a stateful batch would run the state update again, and without adaptive
         # execution. A stored copy is read by the warehouse's own session instead.
-        with written_once(warehouse.spark, batch) as stored:
+        with written_once(warehouse.spark, batch) as (stored,):
             apply(stored)
 
     return winners.writeStream.outputMode("update").foreachBatch(handle)

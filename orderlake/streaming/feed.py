@@ -17,7 +17,7 @@ from orderlake.sources.files import written_once
 from orderlake.sources.tables import PartitionedTable, Table
 from orderlake.sources.warehouse import Warehouse
 from orderlake.validation.contract import is_valid
-from orderlake.validation.feeds import ORDERS, order_contract
+from orderlake.validation.feeds import ORDERS
 
 _CHANGE = dict(
     order_id=LONG,
@@ -60,7 +60,8 @@ def land_orders(
 def distinct_changes_table(warehouse: Warehouse) -> PartitionedTable:
     """Where ``deduplicate_changes`` stores its output, by the day of the change."""
     path = f"{warehouse.root}/streams/order_changes"
-    return PartitionedTable(warehouse.spark, path, schema(**_CHANGE, change_day=DAY), "change_day")
+    columns = schema(**_CHANGE, change_day=DAY, batch=LONG)
+    return PartitionedTable(warehouse.spark, path, columns, "change_day")
 
 
 def deduplicate_changes(
@@ -70,22 +71,21 @@ def deduplicate_changes(
 
     Without a bound on lateness, ``dropDuplicates`` would keep every change in its state for ever,
     and would send all copies of one change to one task. Here the output is the memory: a batch is
-    made distinct and compared with just those stored days on which its changes fall. The same
-    comparison makes a replayed batch add only what the failed attempt had not.
+    made distinct and compared with just those stored days on which its changes fall.
     """
     table = distinct_changes_table(warehouse)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         changes = (
-            order_contract(now or datetime.now(UTC))
-            .judge(batch)
+            ORDERS.judge(batch, now or datetime.now(UTC))
             .rows.where(is_valid())
             .withColumns({"change_time": change_time(), "cdc_operation": operation()})
             .select(*_CHANGE, utc_day("change_time").alias("change_day"))
         )
-        with written_once(warehouse.spark, changes.distinct()) as delivered:
-            seen = table.read_partitions(table.partitions_of(delivered))
-            table.append(delivered.join(seen, list(_CHANGE), "left_anti"))
+        with written_once(warehouse.spark, changes.distinct()) as (delivered,):
+            same_days = table.read_partitions(table.partitions_of(delivered))
+            seen = same_days.where(F.col("batch") != batch_id)
+            table.append_batch(delivered.join(seen, list(_CHANGE), "left_anti"), batch_id)
 
     return records.writeStream.foreachBatch(append_unseen)
 
@@ -105,7 +105,7 @@ def watch_rejects(
 
     State and table hold one row per hour, under 9,000 a year, so each batch rewrites the table.
     """
-    judged = order_contract(now or F.current_timestamp()).judge(records).rows
+    judged = ORDERS.judge(records, now or F.current_timestamp()).rows
     hourly = (
         judged.select("raw_record.received_at", is_valid().alias("is_valid"))
         .groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))

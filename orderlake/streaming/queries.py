@@ -21,7 +21,7 @@ from orderlake.sources.snapshot import SNAPSHOT_RUN, Snapshot
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import catalog, facts, feed
 from orderlake.streaming.runner import catch_up, instalments, read_inbox
-from orderlake.validation.contract import failed_fields
+from orderlake.validation.contract import fields_in_error
 from orderlake.validation.feeds import ORDERS
 
 _NOW = SNAPSHOT_RUN.now
@@ -42,7 +42,7 @@ def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_record.record_id",
         F.lit("quarantine").alias("zone"),
         utc_day("raw_record.received_at").alias("load_day"),
-        failed_fields().alias("failed_fields"),
+        fields_in_error(),
     )
     return union_all([landed, quarantined])
 
@@ -50,7 +50,7 @@ def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid order change of the streamed feed, once."""
     warehouse = _replay_order_feed(Snapshot(spark, data_dir), feed.deduplicate_changes)
-    return feed.distinct_changes_table(warehouse).read().drop("change_day")
+    return feed.distinct_changes_table(warehouse).read().drop("change_day", "batch")
 
 
 def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderlake.sources.files import FILES_OF_ANY_AGE
+
 
 def read_inbox(
     spark: SparkSession, path: str, declared: StructType, max_batch_bytes: int | None = None
@@ -15,8 +17,7 @@ def read_inbox(
 
     ``max_batch_bytes`` splits a backlog into several batches; what does not fit waits for the next.
     """
-    # By default a stream ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.schema(declared).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(declared).options(**FILES_OF_ANY_AGE)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)

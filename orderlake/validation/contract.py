@@ -52,15 +52,19 @@ class Field:
             return sent.cast(self.kind)
         return _PARSERS[self.kind](sent.cast(TEXT))
 
+    def fails(self) -> Column:
+        """Whether the typed value, in the column of the field's name, breaks the contract."""
+        value = F.col(self.name)
+        if self.rule is None:
+            return value.isNull()
+        return value.isNull() | ~self.rule(value).eqNullSafe(True)
+
     def error(self, columns: T.StructType) -> Column:
         """The field's name and why it fails, or null if it passes."""
-        value = F.col(self.name)
-        passes = value.isNotNull()
-        if self.rule is not None:
-            passes &= self.rule(value).eqNullSafe(True)
         missing = self.sent(columns).isNull()
         reason = F.when(missing, "is missing").otherwise(f"must be {self.expected}")
-        return F.when(~passes, F.struct(F.lit(self.name).alias("field"), reason.alias("reason")))
+        error = F.struct(F.lit(self.name).alias("field"), reason.alias("reason"))
+        return F.when(self.fails(), error)
 
 
 @dataclass(frozen=True)
@@ -70,35 +74,48 @@ class Contract:
     name: str
     fields: tuple[Field, ...]
 
+    @property
+    def checked_fields(self) -> list[Field]:
+        """The fields that can fail, in alphabetical order."""
+        return sorted((field for field in self.fields if field.checked), key=lambda f: f.name)
+
     def judge(self, records: DataFrame) -> Verdicts:
         """Type and check every record. No record can make this fail, and nothing is shuffled."""
         columns = records.schema
-        checked = sorted((field for field in self.fields if field.checked), key=lambda f: f.name)
-        errors = F.array_compact(F.array(*[field.error(columns) for field in checked]))
+        values = F.struct(*[field.typed(columns).alias(field.name) for field in self.fields])
+        # Spark would copy the parsing of a plain projection into every filter on the verdict. It
+        # does not look through a generator, so each text is parsed once.
         typed = records.select(F.struct("*").alias("raw_record")).select(
-            "raw_record", *[field.typed(columns).alias(field.name) for field in self.fields]
+            "raw_record", F.inline(F.array(values))
         )
-        return Verdicts(self, typed.withColumn("errors", errors))
+        failing = [F.when(field.fails(), field.name) for field in self.checked_fields]
+        return Verdicts(self, typed.withColumn("failed_fields", F.concat_ws(",", *failing)))
 
 
 @dataclass(frozen=True)
 class Verdicts:
-    """Judged records: ``rows`` holds each ``raw_record``, its typed fields and its ``errors``."""
+    """Judged records.
+
+    ``rows`` holds each ``raw_record``, its typed fields and ``failed_fields``: the names of the
+    failing fields in alphabetical order, joined by commas.
+    """
 
     contract: Contract
     rows: DataFrame
 
     def accepted(self, run: Run, *also: Column) -> DataFrame:
-        """The records without errors, typed and stamped with the run."""
+        """The valid records, typed and stamped with the run."""
         fields = [field.name for field in self.contract.fields]
         stamp = F.lit(run.run_id).alias("pipeline_run_id")
         return self.rows.where(is_valid()).select(*fields, stamp, *also)
 
     def rejected(self, run: Run, *also: Column) -> DataFrame:
         """The other records as quarantine entries: whole and untouched, with every error."""
+        columns = self.rows.schema["raw_record"].dataType
+        errors = F.array(*[field.error(columns) for field in self.contract.checked_fields])
         return self.rows.where(~is_valid()).select(
             "raw_record",
-            "errors",
+            F.array_compact(errors).alias("errors"),
             F.lit(self.contract.name).alias("contract"),
             F.lit(run.run_id).alias("pipeline_run_id"),
             F.lit(run.now).alias("quarantined_at"),
@@ -107,13 +124,13 @@ class Verdicts:
 
 
 def is_valid() -> Column:
-    """Whether a judged record has no errors."""
-    return F.size("errors") == 0
+    """Whether a judged record keeps its contract."""
+    return F.col("failed_fields") == ""
 
 
-def failed_fields() -> Column:
-    """The failing fields of a judged or quarantined record, alphabetical and joined by commas."""
-    return F.array_join("errors.field", ",")
+def fields_in_error() -> Column:
+    """The ``failed_fields`` of a quarantine entry."""
+    return F.array_join("errors.field", ",").alias("failed_fields")
 
 
 def quarantine_schema(raw_record: T.StructType) -> T.StructType:

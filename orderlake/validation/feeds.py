@@ -13,7 +13,7 @@ from orderlake import schemas
 from orderlake.functions.parsing import matches
 from orderlake.schemas import DOUBLE, INSTANT, LONG, TEXT
 from orderlake.sources.warehouse import Warehouse
-from orderlake.validation.contract import Contract, Field, quarantine_schema
+from orderlake.validation.contract import Contract, Field, Verdicts, quarantine_schema
 
 
 def _positive_integer(name: str) -> Field:
@@ -110,11 +110,15 @@ class Feed:
     """A source: its folder name in the zones, its contract and its shape at each stage."""
 
     name: str
-    contract_at: Callable[[datetime], Contract]
+    contract_at: Callable[[datetime | Column], Contract]
     sent_schema: StructType
     bronze_schema: StructType
     raw_table: str
 
+    def judge(self, records: DataFrame, now: datetime | Column) -> Verdicts:
+        """Hold some of the source's records to its contract."""
+        return self.contract_at(now).judge(records)
+
     def landed(self, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
         """The source's rows in the bronze zone, from all runs or from one."""
         return warehouse.bronze.read(self.name, self.bronze_schema, run_id)

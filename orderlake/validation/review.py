@@ -9,13 +9,27 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_day, week_start
 from orderlake.operators.frames import union_all
-from orderlake.validation.contract import Verdicts, failed_fields, is_valid
+from orderlake.validation.contract import Verdicts, is_valid
 
 
 def record_verdicts(verdicts: Verdicts) -> DataFrame:
     """For each ``record_id``, whether the record is valid and which of its fields are not."""
-    return verdicts.rows.select(
-        "record_id", is_valid().alias("is_valid"), failed_fields().alias("failed_fields")
+    return verdicts.rows.select("record_id", is_valid().alias("is_valid"), "failed_fields")
+
+
+def failures_per_group(verdicts: Verdicts, group: str) -> DataFrame:
+    """Records, rejects and the fields at fault per value of a field, such as the file they came in.
+
+    This is the note that goes back to a sender: what to fix, and how much hangs on it.
+    """
+    at_fault = [
+        F.when(F.bool_or(field.fails()), field.name) for field in verdicts.contract.checked_fields
+    ]
+    return verdicts.rows.groupBy(group).agg(
+        F.count("*").alias("records"),
+        F.count_if(is_valid()).alias("valid"),
+        F.count_if(~is_valid()).alias("rejected"),
+        F.concat_ws(",", *at_fault).alias("fields_at_fault"),
     )
 
 
@@ -29,20 +43,22 @@ def weekly_failures(verdicts_by_source: Mapping[str, Verdicts]) -> DataFrame:
         verdicts.rows.select(
             week_start(utc_day("raw_record.received_at")).alias("week_start"),
             F.lit(source).alias("source"),
-            F.col("errors.field").alias("fields"),
+            "failed_fields",
         )
         for source, verdicts in verdicts_by_source.items()
     )
     week = ["week_start", "source"]
+    fails_alone = F.col("failed_fields") == F.col("field_name")
     return (
-        outcomes.groupBy(*week, "fields")
+        outcomes.groupBy(*week, "failed_fields")
         .agg(F.count("*").alias("records"))
         .withColumn("week_records", F.sum("records").over(Window.partitionBy(*week)))
-        .withColumn("field_name", F.explode("fields"))
+        .where(~is_valid())
+        .withColumn("field_name", F.explode(F.split("failed_fields", ",")))
         .groupBy(*week, "field_name")
         .agg(
             F.sum("records").alias("failed_records"),
-            F.sum(F.when(F.size("fields") == 1, F.col("records")).otherwise(0)).alias("only_failure"),
+            F.sum(F.when(fails_alone, F.col("records")).otherwise(0)).alias("only_failure"),
             F.max("week_records").alias("week_records"),
         )
         .withColumn("failure_rate", F.col("failed_records") / F.col("week_records"))

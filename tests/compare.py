@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -22,6 +24,18 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return _ordered(records(frame.select(*columns) if columns else frame))
 
 
+def plan_text(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the plan that adaptive execution settled on."""
+    frame.collect()
+    return plan_text(frame).partition("== Initial Plan ==")[0]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an export."""
     connection = duckdb.connect()
@@ -61,7 +75,7 @@ def _ordered(rows: list[dict]) -> list[tuple]:
 
     def rank(value) -> tuple:
         if isinstance(value, float):
-            return (2, 0) if math.isnan(value) else (1, round(value, 5))
+            return (2, 0) if math.isnan(value) else (1, float(f"{value:.9g}"))
         return (0, 0) if value is None else (1, value)
 
     plain = [tuple(map(comparable, row.values())) for row in rows]
