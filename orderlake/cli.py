@@ -122,7 +122,8 @@ def _merge(call: _Invocation) -> None:
 
 def _repair(call: _Invocation) -> None:
     """Find and mend what incremental loads of the fact table have missed."""
-    differences = repairs.repair_fact_drift(call.warehouse, call.models.fact_orders, call.run.run_id)
+    correct = call.models.fact_orders
+    differences = repairs.repair_fact_drift(call.warehouse, correct, call.run.run_id)
     differences.groupBy("action").count().show()
 
 
@@ -237,7 +238,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("--source", required=True, help="the folder to watch")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command.add_argument("--batch-bytes", type=int, help="split a backlog into batches of this size")
+    command.add_argument("--batch-bytes", type=int, help="split a backlog into batches this big")
     command = add(_query)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("--export", required=True, help="folder with a Parquet table per name")

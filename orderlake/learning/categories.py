@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import strip
 from orderlake.operators.lookup import lookup
-from orderlake.session import checkpoint
+from orderlake.scratch import checkpoint
 
 
 def propose_categories(products: DataFrame, held_out: Column) -> DataFrame:
@@ -20,7 +20,10 @@ def propose_categories(products: DataFrame, held_out: Column) -> DataFrame:
     split = F.when(known.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     examples = checkpoint(
         products.select(
-            "product_id", known.alias("known_category"), split.alias("split"), _clues().alias("clues")
+            "product_id",
+            known.alias("known_category"),
+            split.alias("split"),
+            _clues().alias("clues"),
         )
     )
     training = examples.where(F.col("split") == "train")
@@ -52,9 +55,9 @@ def _naive_bayes(training: DataFrame, examples: DataFrame) -> DataFrame:
     shares = sizes.select(
         "category", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("share")
     )
-    counts = training.select("category", F.explode("clues").alias("clue")).groupBy("clue", "category")
+    counts = training.withColumn("clue", F.explode("clues")).groupBy("clue", "category").count()
     # Fixed-point weights add up the same in any order, so equal products get equal predictions.
-    weights = lookup(counts.count(), shares, "category").select(
+    weights = lookup(counts, shares, "category").select(
         "clue",
         "category",
         F.log("share").cast("decimal(18, 9)").alias("prior"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import days_between
-from orderlake.session import checkpoint
+from orderlake.scratch import checkpoint
 
 
 def score_churn(facts: DataFrame, cutoff: date, horizon_days: int = 60) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import finite
-from orderlake.session import checkpoint, run_concurrently
+from orderlake.scratch import checkpoint
+from orderlake.session import run_concurrently
 
 _MEASURES = {
     "recency_z": "days_since_last_order",
@@ -50,9 +51,10 @@ def cluster_customers(customers: DataFrame, clusters: int = 4, starts: int = 3)
 
 
 def _standardised(rows: DataFrame) -> DataFrame:
-    summaries = rows.agg(
-        *[F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _MEASURES]
-    ).first()
+    def summary(name: str) -> Column:
+        return F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name))
+
+    summaries = rows.agg(*map(summary, _MEASURES)).first()
     return rows.withColumns(
         {
             name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)

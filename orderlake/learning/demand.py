@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import days_between, utc_day
 from orderlake.operators.lookup import lookup
-from orderlake.session import checkpoint
+from orderlake.scratch import checkpoint
 
-# A week counts this much as the week after it, which halves its weight in about two weeks.
+# The weight of a week relative to the week after it. Weights halve about every two weeks.
 _WEEKLY_DECAY = 0.7
 # A store's own weekday pattern counts as much as the chain's once it has this many orders.
 _PATTERN_PRIOR = 2_000
@@ -46,8 +46,11 @@ def forecast_demand(staged_orders: DataFrame, first_day: date, days: int = 28) -
         F.sum("on_weekday").alias("on_all_days"),
         (F.sum("decayed") / total_weight).alias("weekly_volume"),
     )
-    chain = by_weekday.groupBy("weekday").agg(F.sum("on_weekday").alias("orders"))
-    chain = chain.select("weekday", (orders / F.sum(orders).over(Window.partitionBy())).alias("usual"))
+    chain = (
+        by_weekday.groupBy("weekday")
+        .agg(F.sum("on_weekday").alias("usual"))
+        .withColumn("usual", F.col("usual") / by_weekday.agg(F.sum("on_weekday")).scalar())
+    )
 
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     grid = stores.withColumn("order_day", F.explode(horizon))

@@ -21,7 +21,7 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance, seen from 60 days ago, of not ordering since; and whether they did."""
+    """Each customer's chance, as seen 60 days ago, of not ordering since, beside the outcome."""
     models = snapshot_models(spark, data_dir)
     return score_churn(models.fact_orders, models.as_of - timedelta(days=60), horizon_days=60)
 

@@ -22,7 +22,7 @@ from orderlake.functions.text import strip
 from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import lookup
 from orderlake.operators.sequences import with_rank
-from orderlake.session import checkpoint
+from orderlake.scratch import checkpoint
 
 # Everybody's taste counts as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 3.0
@@ -58,12 +58,13 @@ def recommend_products(
         .where(F.col("score").isNotNull() & ~F.col("bought"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= offers)
-        .select("customer_id", F.col("position").cast("long"), "product_id", "score", "bought_later")
+        .withColumn("position", F.col("position").cast("long"))
+        .select("customer_id", "position", "product_id", "score", "bought_later")
     )
 
 
 def _scored_candidates(purchases: DataFrame, offers: int) -> DataFrame:
-    """Scored products that include each customer's best new ones. Of two scores, the higher holds."""
+    """Scored products, among them each customer's best. Of a pair's scores the higher holds."""
     in_rankings = F.explode(F.array("shelf", F.lit(_ALL_SHELVES)))
     tastes = (
         purchases.withColumn("ranking", in_rankings)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import utc_day
 from orderlake.schemas import RAW_TABLES
 
 
@@ -20,7 +21,7 @@ def operation() -> Column:
     return F.coalesce("cdc_operation", F.lit("I"))
 
 
-def version_precedence() -> list[Column]:
+def version_precedence() -> list[Column | str]:
     """The terms that rank an order's versions; the greatest is its current state.
 
     The later change wins. At the same instant a delete beats an update, which beats an insert.
@@ -30,10 +31,15 @@ def version_precedence() -> list[Column]:
     return [
         change_time().alias("change_time"),
         finality.alias("finality"),
-        *[F.col(name) for name in RAW_TABLES["raw_orders"].names if name != "order_id"],
+        *[name for name in RAW_TABLES["raw_orders"].names if name != "order_id"],
     ]
 
 
+def is_live(as_of: date) -> Column:
+    """Whether a winning version leaves its order standing: no delete, and dated by ``as_of``."""
+    return (operation() != "D") & (utc_day("order_date") <= as_of)
+
+
 def changed_after(mark: datetime | None) -> Column:
     """Whether a change is newer than a high-water mark. Without a mark, every row is.
 

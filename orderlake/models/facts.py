@@ -58,4 +58,5 @@ def customer_order_stats(facts: DataFrame) -> DataFrame:
 
 def customers_per_batch(raw_orders: DataFrame) -> DataFrame:
     """The customer ids that each run's orders mention, so each record is fetched once per run."""
-    return raw_orders.select("pipeline_run_id", "customer_id").dropna(subset="customer_id").distinct()
+    with_customer = raw_orders.where(F.col("customer_id").isNotNull())
+    return with_customer.select("pipeline_run_id", "customer_id").distinct()

@@ -11,10 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import utc_day
 from orderlake.functions.parsing import parse_day, parse_instant
 from orderlake.functions.text import clean_code, clean_email, strip
-from orderlake.models.changes import change_time, operation, version_precedence
+from orderlake.models.changes import change_time, is_live, operation, version_precedence
 from orderlake.operators.frames import union_all
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.lookup import lookup
@@ -40,8 +39,7 @@ def live_orders(winners: DataFrame, as_of: date) -> DataFrame:
 
     Such an order is gone altogether: an older version does not take its place.
     """
-    is_live = (operation() != "D") & (utc_day("order_date") <= as_of)
-    return winners.where(is_live).select(
+    return winners.where(is_live(as_of)).select(
         "order_id",
         "customer_id",
         "product_id",

@@ -10,8 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from orderlake.models import dimensions, facts, staging
+from orderlake.scratch import written_once
 from orderlake.settings import DEFAULT_CALENDAR, Calendar
-from orderlake.sources.files import written_once
 
 STAGING_MODELS = (
     "stg_orders",
@@ -44,7 +44,7 @@ class Models:
         return getattr(self, name)
 
     def using(self, stored: Mapping[str, DataFrame]) -> Models:
-        """A copy that takes some models from the given frames, and builds the later ones on them."""
+        """A copy that takes some models from given frames and builds the later ones on them."""
         models = Models(self.__getitem__, self.as_of, self.calendar)
         models._stored = self._stored | dict(stored)
         vars(models).update(models._stored)

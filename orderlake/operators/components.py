@@ -1,18 +1,20 @@
 """Connected components by repeated contraction.
 
-The method is the randomised contraction of Bögeholz, Brand and Todor, "In-database connected
-component analysis" (ICDE 2020). In each pass every node merges into the member of its
-neighbourhood with the smallest hash. That removes a constant share of the nodes, so the number of
-passes is logarithmic even for a chain, and each pass is cheaper than the one before.
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
+2020): in each pass every node merges into the nearby node with the smallest hash. That removes a
+constant share of the nodes, so even a chain needs only a logarithmic number of passes, each cheaper
+than the last. Nearby here means within two links, which collapses a hub and its spokes at once.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.lookup import lookup
-from orderlake.session import checkpoint
+from orderlake.scratch import checkpoint, written_once
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +22,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two id columns. A node that is linked only to itself gets no row.
     """
-    arcs = checkpoint(_both_ways(edges.toDF("node", "neighbour")))
-    merges = []
-    while not arcs.isEmpty():
-        merged = checkpoint(_merge_targets(arcs, seed=len(merges)))
-        merges.append(merged)
-        arcs = checkpoint(_contract(arcs, merged))
+    with ExitStack() as scratch:
+        # A checkpoint would hand its size estimate on to the next pass. Joins multiply estimates,
+        # and after a dozen passes the planner would spend its time on their digits.
+        def saved(frame: DataFrame) -> DataFrame:
+            return scratch.enter_context(written_once(edges.sparkSession, frame))[0]
+
+        arcs = saved(_both_ways(edges.toDF("node", "neighbour")))
+        merges = []
+        while not arcs.isEmpty():
+            merges.append(saved(_merge_targets(arcs, seed=len(merges))))
+            arcs = saved(_contract(arcs, merges[-1]))
 
-    labels = arcs.toDF("node", "component")
-    for merged in reversed(merges):
-        later = lookup(merged, labels.toDF("target", "component"), "target")
-        labels = later.select("node", F.coalesce("component", "target").alias("component"))
-    return labels
+        labels = arcs.toDF("node", "component")
+        for merged in reversed(merges):
+            later = lookup(merged, labels.toDF("target", "component"), "target")
+            labels = later.select("node", F.coalesce("component", "target").alias("component"))
+        return checkpoint(labels)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -42,9 +49,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
-    candidate = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
-    return arcs.groupBy("node").agg(F.min_by(candidate, F.least(own, other)).alias("target"))
+    """For each node, the ``target`` with the smallest hash among the nodes within two links."""
+
+    def smallest(rows: DataFrame, *columns: str) -> DataFrame:
+        candidates = rows.select("node", F.explode(F.array(*columns)).alias("target"))
+        target = F.min_by("target", F.xxhash64(F.lit(seed), "target"))
+        return candidates.groupBy("node").agg(target.alias("target"))
+
+    within_one = smallest(arcs, "node", "neighbour")
+    return smallest(lookup(arcs, within_one.toDF("neighbour", "target"), "neighbour"), "target")
 
 
 def _contract(arcs: DataFrame, merged: DataFrame) -> DataFrame:

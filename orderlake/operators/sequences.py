@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.session import checkpoint
+from orderlake.scratch import checkpoint
 
 
 def in_sequence(

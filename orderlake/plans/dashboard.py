@@ -28,7 +28,9 @@ DASHBOARD_REPORTS: dict[str, Callable[[Models], DataFrame]] = {
     "catalog_summary": lambda m: products.catalog_summary(m.dim_products),
     "customer_segments": lambda m: customers.customer_segments(m.dim_customers),
     "top_customers": lambda m: customers.top_customers(m.fact_orders, m.dim_customers),
-    "customers_by_country": lambda m: customers.customers_by_country(m.fact_orders, m.dim_customers),
+    "customers_by_country": lambda m: customers.customers_by_country(
+        m.fact_orders, m.dim_customers
+    ),
     "customer_list": lambda m: customers.customer_list(m.fact_orders, m.dim_customers),
     "dedup_reconciliation": lambda m: health.dedup_reconciliation(
         m.raw_orders, m.stg_orders, m.fact_orders
@@ -38,8 +40,6 @@ DASHBOARD_REPORTS: dict[str, Callable[[Models], DataFrame]] = {
     "fx_coverage": lambda m: health.fx_coverage(m.stg_exchange_rates),
 }
 
-_REVENUE_COLUMNS = {"total_revenue", "daily_revenue", "revenue_local", "revenue", "lifetime_revenue"}
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -76,6 +76,6 @@ def publish_dashboard(
 def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> Publication:
     table = warehouse.table(f"reports/{folder_name(name)}", rows.schema)
     row_count = table.replace(rows)
-    revenue = next((column for column in rows.columns if column in _REVENUE_COLUMNS), None)
+    revenue = next((column for column in rows.columns if "revenue" in column), None)
     total = None if revenue is None else table.read().agg(F.sum(revenue)).first()[0]
     return Publication(name, row_count, total)

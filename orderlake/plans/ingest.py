@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from orderlake.operators.frames import cached, union_all
 from orderlake.plans.audit import RunCounts, audit_table, audited
 from orderlake.schemas import RATE_PAYLOADS
-from orderlake.session import checkpoint, run_concurrently
+from orderlake.scratch import checkpoint
+from orderlake.session import run_concurrently
 from orderlake.settings import Run
 from orderlake.sources.drops import DropFolder, parse_lines
 from orderlake.sources.payloads import rate_quotes
@@ -109,9 +110,10 @@ class Ingestion:
 
         run, bronze, quarantine = self.run, self.warehouse.bronze, self.warehouse.quarantine
         day = (F.lit(run.day) if load_day is None else load_day).alias("load_day")
+        accepted, rejected = verdicts.accepted(run, day), verdicts.rejected(run, day)
         loaded, quarantined = self._side_by_side(
-            lambda: bronze.land(feed.name, verdicts.accepted(run, day), run.run_id, self.bronze_format),
-            lambda: quarantine.land(feed.name, verdicts.rejected(run, day), run.run_id, JSON_LINES),
+            lambda: bronze.land(feed.name, accepted, run.run_id, self.bronze_format),
+            lambda: quarantine.land(feed.name, rejected, run.run_id, JSON_LINES),
         )
         return Landing.written(feed.name, loaded, quarantined)
 

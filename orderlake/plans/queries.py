@@ -129,7 +129,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the customer feed and return the rows that reached the bronze zone."""
     warehouse = Warehouse.in_scratch(spark)
-    ingest(warehouse, Inbox(customers=Snapshot(spark, data_dir).path("customer_feed")), SNAPSHOT_RUN)
+    inbox = Inbox(customers=Snapshot(spark, data_dir).path("customer_feed"))
+    ingest(warehouse, inbox, SNAPSHOT_RUN)
     return CUSTOMERS.landed(warehouse)
 
 
@@ -154,8 +155,8 @@ def bronze_jsonl_write(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     orders = Snapshot(spark, data_dir).path("order_feed")
     ingest(warehouse, Inbox(orders, received_before=INBOX_MIDPOINT), SNAPSHOT_RUN)
-    later_run = replace(SNAPSHOT_RUN, run_id="run-2")
-    ingest(warehouse, Inbox(orders, received_from=INBOX_MIDPOINT), later_run, bronze_format=JSON_LINES)
+    later = Inbox(orders, received_from=INBOX_MIDPOINT)
+    ingest(warehouse, later, replace(SNAPSHOT_RUN, run_id="run-2"), bronze_format=JSON_LINES)
     return warehouse.bronze.read_with_origin(ORDERS.name, ORDERS.bronze_schema).drop("load_day")
 
 
@@ -195,8 +196,11 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             (day, mart, passed, size, failed[mart] if passed else None)
             for mart, size in zip(MARTS, sizes)
         ]
-    columns = schema(as_of=DAY, mart=TEXT, gates_passed=FLAG, row_count=LONG, failed_assertions=LONG)
-    return small_frame(spark, rows, columns)
+    return small_frame(
+        spark,
+        rows,
+        schema(as_of=DAY, mart=TEXT, gates_passed=FLAG, row_count=LONG, failed_assertions=LONG),
+    )
 
 
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

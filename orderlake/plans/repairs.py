@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import clean_code
-from orderlake.models.staging import stage_orders
+from orderlake.models.changes import is_live, version_precedence
+from orderlake.operators.frames import union_all
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.lookup import lookup
 from orderlake.schemas import FACT_ORDERS, LONG, RAW_TABLES, TEXT, schema
-from orderlake.session import checkpoint, run_concurrently
+from orderlake.scratch import checkpoint
+from orderlake.session import run_concurrently
 from orderlake.settings import Run
 from orderlake.sources.files import folder_name
 from orderlake.sources.tables import Table
@@ -71,10 +74,9 @@ def repair_fact_drift(warehouse: Warehouse, correct: DataFrame, run_id: str) ->
     )
 
 
-def rollback_tables(warehouse: Warehouse, run_id: str) -> tuple[Table, Table]:
-    """Where a rollback stores the order rows that it keeps, and those that it withdraws."""
-    folder, columns = f"rollbacks/{folder_name(run_id)}", RAW_TABLES["raw_orders"]
-    return warehouse.table(f"{folder}/kept", columns), warehouse.table(f"{folder}/withdrawn", columns)
+def rollback_table(warehouse: Warehouse, run_id: str, part: str) -> Table:
+    """The order rows that a rollback has ``kept``, or those that it has ``withdrawn``."""
+    return warehouse.table(f"rollbacks/{folder_name(run_id)}/{part}", RAW_TABLES["raw_orders"])
 
 
 def roll_back_failed_runs(
@@ -84,37 +86,37 @@ def roll_back_failed_runs(
 
     Both parts are stored and the log itself is left alone. Runs that were never logged count as
     good. Returns the staged orders that are ``removed``, ``restored`` or ``replaced`` as a result.
-    Only orders that lose a row are staged for that comparison.
     """
-    bad_runs = load_runs.where(F.col("status") != "SUCCESS").select(
-        F.col("run_id").alias("pipeline_run_id")
-    )
-    kept, withdrawn = rollback_tables(warehouse, run.run_id)
-    parts = {"left_anti": kept, "left_semi": withdrawn}
-    run_concurrently(
-        warehouse.spark,
-        lambda how: parts[how].replace(lookup(raw_orders, bad_runs, "pipeline_run_id", how)),
-        parts,
-    )
+    unsuccessful = load_runs.where(F.col("status") != "SUCCESS")
+    bad_runs = unsuccessful.select(F.col("run_id").alias("pipeline_run_id"))
+    joins = {"kept": "left_anti", "withdrawn": "left_semi"}
+
+    def store(part: str) -> DataFrame:
+        table = rollback_table(warehouse, run.run_id, part)
+        table.replace(lookup(raw_orders, bad_runs, "pipeline_run_id", joins[part]))
+        return table.read().withColumn("is_kept", F.lit(part == "kept"))
 
-    lost = withdrawn.read()
-    remaining = lookup(kept.read(), lost.select("order_id").distinct(), "order_id", "left_semi")
+    return _rollback_effects(union_all(run_concurrently(warehouse.spark, store, joins)), run.day)
 
-    def winners(versions: DataFrame, moment: str) -> DataFrame:
-        staged = stage_orders(versions, run.day).select("order_id", "pipeline_run_id", "updated_at")
-        return staged.toDF("order_id", f"run_{moment}", f"updated_{moment}")
 
-    effect = (
-        F.when(F.isnull("run_after"), "removed")
-        .when(F.isnull("run_before"), "restored")
-        .otherwise("replaced")
+def _rollback_effects(log: DataFrame, as_of: date) -> DataFrame:
+    """Find each order's winner with and without the withdrawn rows, in a single aggregation."""
+    version = F.struct(*version_precedence(), is_live(as_of).alias("is_live"))
+    before, after = (
+        F.when(winner.is_live, winner)
+        for winner in (F.max(version), F.max(F.when(F.col("is_kept"), version)))
     )
+    effect = F.when(before.isNull(), "restored").when(after.isNull(), "removed")
     return (
-        winners(remaining.unionByName(lost), "before")
-        .join(winners(remaining, "after"), "order_id", "full_outer")
+        log.groupBy("order_id")
+        .agg(
+            effect.otherwise("replaced").alias("effect"),
+            before.pipeline_run_id.alias("run_before"),
+            after.pipeline_run_id.alias("run_after"),
+            before.change_time.alias("updated_before"),
+            after.change_time.alias("updated_after"),
+        )
         .where(~F.col("run_before").eqNullSafe(F.col("run_after")))
-        .withColumn("effect", effect)
-        .select("order_id", "effect", "run_before", "run_after", "updated_before", "updated_after")
     )
 
 
@@ -129,10 +131,11 @@ def replay_quarantined_orders(
     """
     if corrections is None:
         corrections = {"currency_code": clean_code("currency_code")}
+    recency = ["quarantined_at", "pipeline_run_id"]
     entries = ORDERS.quarantined(warehouse).select(
-        "raw_record.*", fields_in_error().alias("failed_before"), "quarantined_at", "pipeline_run_id"
+        "raw_record.*", fields_in_error().alias("failed_before"), *recency
     )
-    records = latest_per_key(entries, ["record_id"], ["quarantined_at", "pipeline_run_id"])
+    records = latest_per_key(entries, ["record_id"], recency)
     verdicts = ORDERS.judge(records.withColumns(dict(corrections)), run.now)
 
     released = verdicts.accepted(run).withColumn("load_day", F.lit(run.day))

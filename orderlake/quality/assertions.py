@@ -253,7 +253,7 @@ def orphan_rows(models: Models, checks: Sequence[Relationship], row_id: str) ->
 
 
 def _findings(rows: DataFrame, offences: Sequence[tuple[Column, Column]]) -> DataFrame:
-    """For each pair of a condition and a struct, that struct as a row wherever the condition holds."""
+    """For pairs of a condition and a struct: the struct as a row wherever its condition holds."""
     any_offence = reduce(or_, (condition for condition, _ in offences))
     findings = F.array(*[F.when(condition, finding) for condition, finding in offences])
     return rows.where(any_offence).select(F.inline(F.array_compact(findings)))

@@ -82,23 +82,14 @@ def standard_gates(
     thresholds: Thresholds = DEFAULT_THRESHOLDS, severities: Mapping[str, Severity] | None = None
 ) -> tuple[Gate, ...]:
     """The four gates of the daily refresh. ``severities`` overrides a gate's default by name."""
-    gates = {
-        gate.name: gate
-        for gate in (
-            Gate("orders_not_empty", lambda orders: orders.agg(F.count("*")), lambda rows: rows > 0),
-            Gate(
-                "null_customer_rate_below_threshold",
-                lambda orders: orders.agg(F.avg(F.isnull("customer_id").cast("int"))),
-                lambda share: share < thresholds.null_customer_rate,
-            ),
-            Gate(
-                "revenue_sanity_check",
-                lambda orders: orders.agg(F.sum(local_amount())),
-                lambda takings: takings > 0,
-            ),
-            Gate("duplicate_order_ids", _repeated_ids, lambda ids: ids == 0, Severity.WARNING),
-        )
-    }
+    limit = thresholds.null_customer_rate
+    defaults = (
+        Gate("orders_not_empty", _order_count, lambda orders: orders > 0),
+        Gate("null_customer_rate_below_threshold", _null_share, lambda share: share < limit),
+        Gate("revenue_sanity_check", _takings, lambda takings: takings > 0),
+        Gate("duplicate_order_ids", _repeated_ids, lambda ids: ids == 0, Severity.WARNING),
+    )
+    gates = {gate.name: gate for gate in defaults}
     for name, severity in (severities or {}).items():
         gates[name] = replace(gates[name], severity=Severity(severity))
     return tuple(gates.values())
@@ -124,5 +115,17 @@ def _run(gate: Gate, orders: DataFrame) -> GateResult:
         return GateResult(gate.name, gate.severity, None, passed=False)
 
 
+def _order_count(orders: DataFrame) -> DataFrame:
+    return orders.agg(F.count("*"))
+
+
+def _null_share(orders: DataFrame) -> DataFrame:
+    return orders.agg(F.avg(F.isnull("customer_id").cast("int")))
+
+
+def _takings(orders: DataFrame) -> DataFrame:
+    return orders.agg(F.sum(local_amount()))
+
+
 def _repeated_ids(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").count().agg(F.count_if(F.col("count") > 1))

@@ -96,7 +96,9 @@ def store_freshness(
     )
 
 
-def late_arrivals(staged_orders: DataFrame, raw_orders: DataFrame, load_runs: DataFrame) -> DataFrame:
+def late_arrivals(
+    staged_orders: DataFrame, raw_orders: DataFrame, load_runs: DataFrame
+) -> DataFrame:
     """How many days after their order day orders were first loaded.
 
     ``cumulative_share`` tells what share an incremental load catches with that many days of

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,9 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     days = [SNAPSHOT_DAY + timedelta(days=offset) for offset in (-1, 0, 1)]
     orders = stage_orders(Snapshot(spark, data_dir).read("raw_orders"), as_of=days[-1])
     recent = orders.where(utc_day("order_date") >= days[0])
+    gates = standard_gates()
     with cached(recent):
-        reports = run_concurrently(spark, lambda day: run_gates(recent, day, standard_gates()), days)
+        reports = run_concurrently(spark, lambda day: run_gates(recent, day, gates), days)
     return small_frame(
         spark,
         [
@@ -56,7 +58,7 @@ def assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         report = assertions.run_assertions(spark, models)
     return small_frame(
         spark,
-        [(each.model, each.column, each.test, each.failures, each.passed) for each in report.results],
+        [(*astuple(result), result.passed) for result in report.results],
         schema(model=TEXT, column_name=TEXT, test=TEXT, failures=LONG, passed=FLAG),
     )
 

@@ -127,7 +127,7 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     """Score each of the ``rfm_measures`` from 1 to 5 by the share of customers who do worse.
 
     The scores are exact, and equal measures get equal scores. Instead of ranking every customer,
-    this finds the lowest measure that earns each score and compares customers with those twelve
+    this finds the lowest measure that earns each score and compares customers with those few
     numbers. ``measures`` is read twice.
     """
     names = ("recency", "frequency", "value")
@@ -135,14 +135,18 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     scores = {name: F.lit(1).cast("long") for name in names}
     for name, score, lowest in thresholds:
         scores[name] = F.greatest(scores[name], F.when(F.col(name) >= lowest, score))
-    scored = measures.select("customer_id", *[scores[name].alias(f"{name}_score") for name in names])
-    return scored.withColumn("rfm_code", F.concat_ws("", *scored.columns[1:]))
+    return measures.select(
+        "customer_id",
+        *[score.alias(f"{name}_score") for name, score in scores.items()],
+        F.concat_ws("", *scores.values()).alias("rfm_code"),
+    )
 
 
 def _score_thresholds(amounts: DataFrame) -> DataFrame:
     """For each measure and score, the lowest amount that gets it."""
     amount = F.col("amount")
     counted = amounts.groupBy("measure", amount).agg(F.count("*").alias("customers"))
+    # Blocks on a log scale: each spans amounts within 2% of each other, whatever their magnitude.
     size_class = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * 64)
     placed = in_sequence(counted, ["measure"], "amount", size_class, weight=F.col("customers"))
     everyone = counted.agg(F.sum("customers") / F.count_distinct("measure")).scalar()

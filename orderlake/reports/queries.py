@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.models.queries import snapshot_models
 from orderlake.reports import customers, estimates, health, products, sales
-from orderlake.session import checkpoint
+from orderlake.scratch import checkpoint
 from orderlake.sources.snapshot import Snapshot
 
 

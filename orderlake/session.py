@@ -1,18 +1,13 @@
-"""Session defaults, shared scratch space, and running independent Spark actions side by side."""
+"""Session defaults, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,7 +20,6 @@ STARTUP_SETTINGS = {
 }
 
 _CONCURRENT_ACTIONS = 8
-_scratch_lock = threading.Lock()
 
 
 def build_session(app_name: str = "orderlake") -> SparkSession:
@@ -57,36 +51,6 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave it unset. It then gets a temporary folder that lasts as long
-    as the process.
-    """
-    context = spark.sparkContext
-    with _scratch_lock:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not root:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="orderlake-")
-            atexit.register(shutil.rmtree, root, ignore_errors=True)
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Return a new, unused path in the shared scratch space."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame and cut its lineage, in shared storage so that it outlives any executor."""
-    scratch_root(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

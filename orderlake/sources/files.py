@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.session import run_concurrently, scratch_root
-
 # Without this, a stream ignores a file that is a week older than the newest one it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -91,16 +89,3 @@ def listed_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()``, fetched from the JVM in one call instead of two for each file."""
     mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
     return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
-
-
-@contextmanager
-def written_once(spark: SparkSession, *frames: DataFrame) -> Iterator[list[DataFrame]]:
-    """Compute frames into shared scratch space, and lend the copies to a block through ``spark``."""
-    with Location(spark, scratch_root(spark)).working_folder() as folder:
-
-        def copy(number: int) -> DataFrame:
-            path = (folder / str(number)).path
-            frames[number].write.parquet(path)
-            return spark.read.schema(frames[number].schema).parquet(path)
-
-        yield run_concurrently(spark, copy, range(len(frames)))

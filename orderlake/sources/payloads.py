@@ -74,6 +74,10 @@ def _answer(body: Column) -> Column:
     trailing text becomes a syntax error and a second object becomes a second element.
     """
     text = F.concat(F.lit('{"answers": ['), body, F.lit('], "complete": true}'))
+
+    def is_sound(envelope: Column) -> Column:
+        return envelope.complete & envelope.unreadable.isNull() & (F.size(envelope.answers) == 1)
+
+    # Filtering an array of one parses the text once, where a condition would do so for each field.
     parsed = F.array(F.from_json(text, _ENVELOPE, _JSON_OPTIONS))
-    sound = F.filter(parsed, lambda e: e.complete & e.unreadable.isNull() & (F.size(e.answers) == 1))
-    return F.get(sound, 0).answers
+    return F.get(F.filter(parsed, is_sound), 0).answers

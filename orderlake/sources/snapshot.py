@@ -12,7 +12,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
-from orderlake.session import apply_defaults, scratch_folder
+from orderlake.scratch import scratch_folder
+from orderlake.session import apply_defaults
 from orderlake.settings import Run
 from orderlake.sources.drops import DropFolder, unpack_files
 

@@ -88,7 +88,7 @@ class PartitionedTable(_ParquetFolder):
         return self._write(rows, "static")["rows"]
 
     def append_batch(self, rows: DataFrame, batch: int) -> None:
-        """Add rows to an append-only table with a ``batch`` column. Repeating a batch replaces it."""
+        """Add rows to an append-only table with a ``batch`` column; a repeat replaces its batch."""
         self._write(rows.withColumn("batch", F.lit(batch)), "dynamic", "batch")
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:

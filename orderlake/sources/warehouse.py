@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.schemas import DIMENSIONS, FACT_ORDERS, RAW_TABLES
-from orderlake.session import apply_defaults, scratch_folder
+from orderlake.scratch import scratch_folder
+from orderlake.session import apply_defaults
 from orderlake.sources.files import folder_name
 from orderlake.sources.progress import FileManifest, Watermarks
 from orderlake.sources.tables import PartitionedTable, Table

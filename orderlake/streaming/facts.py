@@ -20,8 +20,8 @@ from orderlake.models.changes import version_precedence
 from orderlake.models.facts import order_facts
 from orderlake.models.staging import live_orders
 from orderlake.schemas import DAY, DOUBLE, LONG, TEXT, schema
+from orderlake.scratch import written_once
 from orderlake.settings import DEFAULT_CALENDAR, Calendar
-from orderlake.sources.files import written_once
 from orderlake.sources.tables import PartitionedTable
 from orderlake.sources.warehouse import Warehouse
 

@@ -12,8 +12,8 @@ from orderlake.functions.dates import utc_day
 from orderlake.models.changes import change_time, operation
 from orderlake.plans.ingest import Ingestion
 from orderlake.schemas import DAY, DOUBLE, FLAG, INSTANT, LONG, TEXT, schema
+from orderlake.scratch import written_once
 from orderlake.settings import DEFAULT_THRESHOLDS, Run, Thresholds
-from orderlake.sources.files import written_once
 from orderlake.sources.tables import PartitionedTable, Table
 from orderlake.sources.warehouse import Warehouse
 from orderlake.validation.contract import is_valid
@@ -42,7 +42,10 @@ def batch_run(stream_name: str, batch_id: int, now: datetime | None) -> Run:
 
 
 def land_orders(
-    records: DataFrame, warehouse: Warehouse, name: str = "order-stream", now: datetime | None = None
+    records: DataFrame,
+    warehouse: Warehouse,
+    name: str = "order-stream",
+    now: datetime | None = None,
 ) -> DataStreamWriter:
     """Land each order record in the bronze or the quarantine zone, under the day it was received.
 

@@ -1,9 +1,10 @@
-"""A contract is a list of typed fields with rules, applied to a batch or a stream as a projection."""
+"""A contract is a list of typed fields with rules. It applies to batches and streams alike."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,22 +36,14 @@ class Field:
     default: str | None = None
 
     def sent(self, columns: T.StructType) -> Column:
-        """The value as it arrived."""
-        if self.name in columns.names:
-            return F.col("raw_record")[self.name]
-        return F.lit(self.default).cast(TEXT)
+        """The value as it arrived in records with the given columns."""
+        return _sent(self.name) if self.name in columns.names else F.lit(self.default).cast(TEXT)
 
     def typed(self, columns: T.StructType) -> Column:
         """The value as ``kind``, or null if it does not denote one."""
-        sent = self.sent(columns)
-        sent_as = columns[self.name].dataType if self.name in columns.names else TEXT
-        if self.kind == DOUBLE and isinstance(sent_as, T.NumericType):
-            return finite(sent.cast(DOUBLE))
-        if self.kind == LONG and isinstance(sent_as, T.NumericType):
-            return F.when(sent.try_cast(LONG) == sent, sent.try_cast(LONG))
-        if self.kind in (sent_as, TEXT):
-            return sent.cast(self.kind)
-        return _PARSERS[self.kind](sent.cast(TEXT))
+        if self.name in columns.names:
+            return _typed(self.name, columns[self.name].dataType, self.kind)
+        return F.lit(self.default).cast(self.kind).alias(self.name)
 
     def fails(self) -> Column:
         """Whether the typed value, in the column of the field's name, breaks the contract."""
@@ -82,7 +75,7 @@ class Contract:
     def judge(self, records: DataFrame) -> Verdicts:
         """Type and check every record. No record can make this fail, and nothing is shuffled."""
         columns = records.schema
-        values = F.struct(*[field.typed(columns).alias(field.name) for field in self.fields])
+        values = F.struct(*[field.typed(columns) for field in self.fields])
         # Spark would copy the parsing of a plain projection into every filter on the verdict. It
         # does not look through a generator, so each text is parsed once.
         typed = records.select(F.struct("*").alias("raw_record")).select(
@@ -142,3 +135,22 @@ def quarantine_schema(raw_record: T.StructType) -> T.StructType:
         pipeline_run_id=TEXT,
         quarantined_at=INSTANT,
     )
+
+
+def _sent(name: str) -> Column:
+    return F.col("raw_record")[name]
+
+
+@cache
+def _typed(name: str, sent_as: T.DataType, kind: T.DataType) -> Column:
+    """Cached, because a stream would otherwise build these large expressions for every batch."""
+    sent = _sent(name)
+    if kind == DOUBLE and isinstance(sent_as, T.NumericType):
+        value = finite(sent.cast(DOUBLE))
+    elif kind == LONG and isinstance(sent_as, T.NumericType):
+        value = F.when(sent.try_cast(LONG) == sent, sent.try_cast(LONG))
+    elif kind in (sent_as, TEXT):
+        value = sent.cast(kind)
+    else:
+        value = _PARSERS[kind](sent.cast(TEXT))
+    return value.alias(name)

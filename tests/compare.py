@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -25,9 +23,7 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_text(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan(frame: DataFrame) -> str:

@@ -116,7 +116,9 @@ def write_odd_export(folder: Path, seed: int = 0) -> str:
                 till_note=[None, "", 'said "no"\r\n\u2028\\🛒'],
             )
         ),
-        customer_feed=numbered(rows(30, received_at=_ARRIVALS, customer_id=whole_numbers, **person)),
+        customer_feed=numbered(
+            rows(30, received_at=_ARRIVALS, customer_id=whole_numbers, **person)
+        ),
         fx_payloads=[payload(number, body) for number, body in enumerate(bodies)],
         supplier_files=[
             {"file_name": f"{prefix}{n}.csv", "received_at": march(4 + 5 * n), "content": content}

@@ -134,7 +134,7 @@ def test_reload_fills_missing_columns_and_skips_unknown_sources(spark, warehouse
     assert tuples(warehouse.read_raw("raw_orders"), "cdc_operation") == [(None,), ("I",)]
 
 
-def test_changes_after_the_mark_are_appended_once_even_across_a_crash(spark, warehouse, monkeypatch):
+def test_changes_after_the_mark_are_appended_once_across_a_crash(spark, warehouse, monkeypatch):
     def changes(*rows):
         return frame(spark, "raw_orders", rows)
 

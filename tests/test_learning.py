@@ -1,4 +1,4 @@
-"""The learned models: accuracy on held-out data, no leaks from it, and inputs too small to learn."""
+"""The learned models: accuracy on held-out data, no leaks from it, and tiny inputs."""
 
 from __future__ import annotations
 
@@ -99,7 +99,8 @@ def test_a_steady_store_is_forecast_exactly_whatever_happens_next(spark):
 
 def test_most_held_out_products_get_their_category(spark, folder):
     rows = records(queries.product_category_fill(spark, folder))
-    hits = [row["predicted_category"] == row["known_category"] for row in rows if row["split"] == "test"]
+    held_out = [row for row in rows if row["split"] == "test"]
+    hits = [row["predicted_category"] == row["known_category"] for row in held_out]
     assert len(hits) >= 50 and np.mean(hits) >= 0.7
     taught = {row["known_category"] for row in rows if row["split"] == "train"}
     assert {row["predicted_category"] for row in rows} <= taught
@@ -140,7 +141,7 @@ def test_offers_equal_scoring_every_customer_against_every_product(spark):
             if product not in bought
         }
         best = sorted(scores, key=lambda product: (-scores[product], product))[:5]
-        expected += [(buyer, n, product, scores[product]) for n, product in enumerate(best, start=1)]
+        expected += [(buyer, n, offer, scores[offer]) for n, offer in enumerate(best, start=1)]
 
     log = [
         order(0, customer_id=buyer, product_id=product, order_date=march(1))
@@ -160,7 +161,8 @@ def test_offers_equal_scoring_every_customer_against_every_product(spark):
 
 
 def test_offers_are_taken_up_more_often_than_best_sellers(spark, folder):
-    sql = """SELECT customer_id, product_id, order_date < TIMESTAMPTZ '2026-03-01 00:00:00+00' AS old
+    sql = """SELECT customer_id, product_id,
+        order_date < TIMESTAMPTZ '2026-03-01 00:00:00+00' AS old
         FROM stg_orders WHERE customer_id IS NOT NULL AND product_id IS NOT NULL"""
     before, after = defaultdict(set), defaultdict(set)
     for row in sql_records(folder, sql):

@@ -131,7 +131,8 @@ def test_products_repeat_in_staging_but_not_in_the_dimension(spark):
 
 def test_customers_without_orders_have_zeros_and_no_dates(spark):
     log = [order(1, order_date=march(1)), order(2, order_date=march(21)), order(3, customer_id=9)]
-    dimension = models(spark, raw_orders=log, raw_customers=[customer(1), customer(2)]).dim_customers
+    known = [customer(1), customer(2)]
+    dimension = models(spark, raw_orders=log, raw_customers=known).dim_customers
     assert tuples(dimension, "customer_id", *dimension.columns[7:]) == [
         (1, 2, 40.0, date(2026, 3, 1), date(2026, 3, 21), 10),
         (2, 0, 0.0, None, None, None),

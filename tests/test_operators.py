@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import accumulate, pairwise
 
 import pytest
@@ -71,22 +72,29 @@ def test_with_rank_numbers_a_dominant_key_across_ranges(spark):
 
 def test_components_of_chains_stars_and_random_links(spark):
     chance = random.Random(2)
-    edges = list(pairwise(chance.sample(range(1000), 1000)))
+    edges = list(pairwise(chance.sample(range(10_000, 40_000), 30_000)))
     edges += [(2000, leaf) for leaf in range(2001, 2400)]
     edges += [(chance.randrange(3000, 3400), chance.randrange(3000, 3400)) for _ in range(200)]
     edges += [(-(2**63), 2**63 - 1), (2**63 - 1, -(2**63)), (5000, 5000)]
 
-    group_of: dict[int, frozenset] = {}
+    neighbours = defaultdict(set)
     for one, other in edges:
         if one != other:
-            joined = frozenset(group_of.get(one, {one}) | group_of.get(other, {other}))
-            group_of.update(dict.fromkeys(joined, joined))
+            neighbours[one].add(other)
+            neighbours[other].add(one)
+    expected = set()
+    while neighbours:
+        reached, frontier = set(), [next(iter(neighbours))]
+        while frontier:
+            reached.add(frontier[-1])
+            frontier += neighbours.pop(frontier.pop(), ())
+        expected.add(frozenset(reached))
 
     found: dict[int, set] = {}
     labelled = connected_components(small_frame(spark, edges, schema(a=LONG, b=LONG)))
     for node, component in tuples(labelled):
         found.setdefault(component, set()).add(node)
-    assert {frozenset(nodes) for nodes in found.values()} == set(group_of.values())
+    assert {frozenset(nodes) for nodes in found.values()} == expected
 
 
 def test_cached_releases_only_its_own_frames(spark):

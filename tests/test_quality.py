@@ -93,7 +93,8 @@ def test_an_assertion_that_raises_does_not_take_its_neighbours_with_it(spark):
 
 def test_zero_breaks_positive_but_not_non_negative(spark):
     log = [order(1, quantity=0), order(2, quantity=-1), order(3, quantity=None, store_key=" ")]
-    offenders = assertions.broken_rows(models(spark, raw_orders=log), assertions.ORDER_RULES, "order_id")
+    built = models(spark, raw_orders=log)
+    offenders = assertions.broken_rows(built, assertions.ORDER_RULES, "order_id")
     assert tuples(offenders, "order_id", "column_name", "test", "bad_value") == [
         (1, "quantity", "positive", 0.0),
         (2, "quantity", "positive", -1.0),
@@ -130,7 +131,7 @@ def test_volume_alerts_cover_days_without_orders(spark):
 def test_a_store_is_stale_once_its_silence_beats_its_longest_gap(spark):
     days = {"slow": (11, 21), "closed": (20, 21, 24), "new": (30,), "once": (29,)}
     visits = [(store, day) for store in days for day in days[store]]
-    log = [order(n, store_key=store, order_date=march(day)) for n, (store, day) in enumerate(visits)]
+    log = [order(n, store_key=key, order_date=march(day)) for n, (key, day) in enumerate(visits)]
     freshness = monitors.store_freshness(models(spark, raw_orders=log).stg_orders, TODAY)
     assert tuples(freshness, "store_key", "days_silent", "longest_gap_days", "is_stale") == [
         ("closed", 7, 3, True),
@@ -149,7 +150,8 @@ def test_lateness_counts_from_the_first_logged_arrival(spark):
     ]
     runs = [load_run("load-a", march(30), "FAILED"), load_run("load-b", march(31))]
     built = models(spark, raw_orders=log)
-    lags = monitors.late_arrivals(built.stg_orders, built.raw_orders, frame(spark, "load_runs", runs))
+    load_runs = frame(spark, "load_runs", runs)
+    lags = monitors.late_arrivals(built.stg_orders, built.raw_orders, load_runs)
     assert tuples(lags) == [(None, 1, None), (-1, 1, 0.5), (2, 1, 1.0)]
 
 
@@ -179,7 +181,8 @@ def test_profiles_tell_null_from_empty_text(spark):
 
 
 def test_sketch_profile_keeps_its_bounds_beyond_the_size_of_its_sketches(spark):
-    rows = spark.range(300_000).withColumn("hot", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    a_third_zero = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    rows = spark.range(300_000).withColumn("hot", a_third_zero)
     hot, unique = tuples(sketch_profile(rows, ["id", "hot"]))
     assert hot[3:] == (pytest.approx(200_001, rel=0.05), "0", pytest.approx(100_000, abs=300))
     assert unique[3] == pytest.approx(300_000, rel=0.05)

@@ -16,7 +16,7 @@ from tests.samples import CSV_HEADER, frame, payload
 
 
 def payloads(spark, *bodies):
-    return frame(spark, "fx_payloads", [payload(number, body) for number, body in enumerate(bodies)])
+    return frame(spark, "fx_payloads", [payload(*numbered) for numbered in enumerate(bodies)])
 
 
 def archive(spark, files: dict[str, str]):
@@ -70,8 +70,8 @@ def test_files_written_by_a_csv_library_read_back_exactly(spark, tmp_path):
         for _ in range(chance.randint(0, 8)):
             values = ["".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in header]
             writer.writerow(values)
-            bound = dict(zip(header, values))
-            expected.append({"file": name} | {key: bound.get(key) or None for key in SUPPLIER_COLUMNS})
+            bound = {key: value for key, value in zip(header, values) if value}
+            expected.append({"file": name} | {key: bound.get(key) for key in SUPPLIER_COLUMNS})
         files[name] = text.getvalue()
     folder = unpack_files(archive(spark, files), str(tmp_path / "drops"))
     assert_same_rows(records(parse_lines(folder.listing().files)), expected)

@@ -140,8 +140,10 @@ def test_a_rollback_shows_each_effect_and_loses_no_row(spark, warehouse):
     effects = repairs.roll_back_failed_runs(
         warehouse, frame(spark, "raw_orders", good + bad), frame(spark, "load_runs", runs), RUN
     )
-    assert tuples(effects, "order_id", "effect") == [(1, "removed"), (2, "restored"), (3, "replaced")]
-    for table, rows in zip(repairs.rollback_tables(warehouse, RUN.run_id), (good, bad)):
+    expected = [(1, "removed"), (2, "restored"), (3, "replaced")]
+    assert tuples(effects, "order_id", "effect") == expected
+    for part, rows in (("kept", good), ("withdrawn", bad)):
+        table = repairs.rollback_table(warehouse, RUN.run_id, part)
         assert tuples(table.read()) == tuples(frame(spark, "raw_orders", rows))
 
 

@@ -119,7 +119,8 @@ def test_reconciliation_sees_a_doubled_fact_row_and_explains_removed_rows(spark)
     doubled = built.fact_orders.union(built.fact_orders)
     counts = health.dedup_reconciliation(built.raw_orders, built.stg_orders, doubled)
     assert tuples(counts) == [(4, 1, 2, 1, 3)]
-    assert tuples(health.staging_outcomes(built.raw_orders, TODAY)) == [("load-a", 4, 1, 1, 1, 0, 1)]
+    outcomes = health.staging_outcomes(built.raw_orders, TODAY)
+    assert tuples(outcomes) == [("load-a", 4, 1, 1, 1, 0, 1)]
 
 
 def test_active_customer_estimates_hold_for_large_overlapping_days(spark):
@@ -150,7 +151,8 @@ def test_the_trailing_window_counts_days_and_not_rows(spark):
 def test_quantile_estimates_are_amounts_of_nearly_the_right_rank(spark, exports):
     folder = f"{exports}/sf0.01"
     amounts = defaultdict(list)
-    sql = "SELECT order_date, total_amount_usd AS usd FROM fact_orders WHERE usd NOTNULL ORDER BY usd"
+    sql = """SELECT order_date, total_amount_usd AS usd
+        FROM fact_orders WHERE usd IS NOT NULL ORDER BY usd"""
     for row in sql_records(folder, sql):
         for month in (row["order_date"].replace(day=1), None):
             amounts[month].append(row["usd"])

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from orderlake.session import apply_defaults, run_concurrently, scratch_folder, scratch_root
+from orderlake.scratch import scratch_folder, scratch_root
+from orderlake.session import apply_defaults, run_concurrently
 from orderlake.sources.files import Location, folder_name
 
 

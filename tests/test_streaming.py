@@ -38,7 +38,8 @@ def deliver(spark, warehouse, tmp_path):
 
     def deliver_to(job, table, rows):
         write_table(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
-        catch_up(job(read_inbox(spark, str(inbox), TABLES[table])), warehouse.stream_progress("job"))
+        stream = read_inbox(spark, str(inbox), TABLES[table])
+        catch_up(job(stream), warehouse.stream_progress("job"))
 
     return deliver_to
 
@@ -145,7 +146,8 @@ def test_neither_an_old_file_nor_a_bad_line_replaces_a_catalog_row(spark, wareho
         lines = [f"{product},a,b,c,d,7,{cost}" for product, cost in enumerate(costs, start=1)]
         path = tmp_path / "drops" / f"supplier_catalog_{number}.csv"
         path.write_text("\n".join([CSV_HEADER, *lines]))
-        catch_up(catalog.maintain_catalog(folder.stream(), warehouse), warehouse.stream_progress("c"))
+        job = catalog.maintain_catalog(folder.stream(), warehouse)
+        catch_up(job, warehouse.stream_progress("job"))
 
     drop(2, 2, 2)
     with dying_after(PartitionedTable, "replace_partitions"):

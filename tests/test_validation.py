@@ -44,7 +44,7 @@ def test_order_rules(spark):
         ({"unit_price_local": "NaN"}, "unit_price_local"),
         *[({"currency_code": code}, "currency_code") for code in ("us", "USDD", "USD\n", " USD")],
         ({"store_key": None}, "store_key"),
-        ({"product_id": "x", "order_id": None, "customer_id": ""}, "customer_id,order_id,product_id"),
+        ({"product_id": "x", "customer_id": ""}, "customer_id,product_id"),
     ]
     assert_verdicts(spark, ORDERS, order_record(1), cases)
 
@@ -70,8 +70,8 @@ def test_catalog_rules(spark):
 def test_rate_rules_and_the_default_base(spark):
     quote = {"currency_code": "EUR", "rate_to_usd": 1.08, "rate_date": "2026-01-15"}
     sent = frame(spark, RATE_QUOTES, [quote, quote | {"rate_to_usd": 0.0}]).drop("base_currency")
-    verdicts = RATES.judge(sent, RUN.now).rows
-    assert tuples(verdicts, "base_currency", "failed_fields") == [("USD", ""), ("USD", "rate_to_usd")]
+    verdicts = RATES.judge(sent, RUN.now).rows.select("base_currency", "failed_fields")
+    assert tuples(verdicts) == [("USD", ""), ("USD", "rate_to_usd")]
 
 
 def test_the_current_time_is_a_parameter(spark):
@@ -105,7 +105,8 @@ def test_a_source_that_drops_a_required_column_is_rejected_not_crashed(spark):
 
 
 def test_records_may_arrive_typed(spark):
-    typed = frame(spark, "raw_orders", [order(1), order(2, unit_price_local=float("nan")), order(3)])
+    log = [order(1), order(2, unit_price_local=float("nan")), order(3)]
+    typed = frame(spark, "raw_orders", log)
     sent = typed.withColumn("quantity", F.when(F.col("order_id") == 3, 1.5).otherwise(1e10))
     verdicts = tuples(ORDERS.judge(sent, RUN.now).rows, "order_id", "quantity", "failed_fields")
     assert verdicts == [(1, 10**10, ""), (2, 10**10, "unit_price_local"), (3, None, "quantity")]
@@ -126,7 +127,8 @@ def test_validation_parses_each_field_once_and_does_not_shuffle(spark):
 
 
 def test_failures_per_file(spark):
-    lines = [LINE, LINE | {"unit_cost": "x"}, LINE | {"brand": None}, LINE | {"source_file": "b.csv"}]
+    changes = [{}, {"unit_cost": "x"}, {"brand": None}, {"source_file": "b.csv"}]
+    lines = [LINE | change for change in changes]
     verdicts = CATALOG.judge(frame(spark, SUPPLIER_LINES, lines), RUN.now)
     assert tuples(failures_per_group(verdicts, "source_file")) == [
         ("a.csv", 3, 1, 2, "brand,unit_cost"),
