@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import astuple, dataclass
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.models.star import Models
+from orderlake.models.star import STAGING_MODELS, Models
 from orderlake.plans import fact_loads, raw_loads, repairs
 from orderlake.plans.audit import last_attempts
 from orderlake.plans.daily import run_daily
@@ -20,9 +20,9 @@ from orderlake.plans.refresh import RefreshError, refresh, with_stored_marts
 from orderlake.registry import all_queries
 from orderlake.schemas import ORDER_FEED, RAW_TABLES
 from orderlake.session import build_session
-from orderlake.settings import DEFAULT_THRESHOLDS, Run, Thresholds
+from orderlake.settings import DEFAULT_CALENDAR, DEFAULT_THRESHOLDS, Calendar, Run, Thresholds
 from orderlake.sources.drops import DropFolder
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import MARTS, Warehouse
 from orderlake.sources.zones import FILE_FORMATS, Zone
 from orderlake.streaming import catalog, facts, feed
 from orderlake.streaming.runner import catch_up, keep_running, read_inbox
@@ -64,9 +64,13 @@ class _Invocation:
     def run(self) -> Run:
         return Run(self.options.run_id, self.options.now)
 
+    @property
+    def calendar(self) -> Calendar:
+        return Calendar(*self.options.calendar)
+
     @property
     def models(self) -> Models:
-        return Models(self.warehouse.read_raw, self.run.day)
+        return Models(self.warehouse.read_raw, self.run.day, self.calendar)
 
     @property
     def thresholds(self) -> Thresholds:
@@ -88,8 +92,14 @@ class _Invocation:
 
 def _daily(call: _Invocation) -> None:
     """Ingest the sources, load the raw tables and refresh the marts."""
-    full = call.options.full_refresh
-    run_daily(call.warehouse, call.inbox, call.run, call.thresholds, full_refresh=full)
+    run_daily(
+        call.warehouse,
+        call.inbox,
+        call.run,
+        call.thresholds,
+        calendar=call.calendar,
+        full_refresh=call.options.full_refresh,
+    )
 
 
 def _ingest(call: _Invocation) -> None:
@@ -178,13 +188,23 @@ def _stream(call: _Invocation) -> None:
         keep_running(job, progress, options.every).awaitTermination()
 
 
+def _sql(call: _Invocation) -> None:
+    """Run a Spark SQL statement over the raw tables, the staging models and the stored marts."""
+    with_stored_marts(call.models, call.warehouse).publish(*RAW_TABLES, *STAGING_MODELS, *MARTS)
+    _deliver(call.spark.sql(call.options.statement), call.options.output)
+
+
 def _query(call: _Invocation) -> None:
-    """Run a named query over an export, and show or store its result."""
-    result = all_queries()[call.options.name](call.spark, call.options.export)
-    if call.options.output is None:
+    """Run a named query over an export."""
+    query = all_queries()[call.options.name]
+    _deliver(query(call.spark, call.options.export), call.options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
         result.show(truncate=False)
     else:
-        result.write.parquet(call.options.output)
+        result.write.parquet(output)
 
 
 def _instant(text: str) -> datetime:
@@ -198,6 +218,17 @@ def _parser() -> ArgumentParser:
     store.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     store.add_argument("--run-id", default=fresh.run_id, help="reuse an id to retry that run")
     store.add_argument("--now", type=_instant, default=fresh.now, help="ISO time, UTC by default")
+    store.add_argument(
+        "--calendar",
+        nargs=2,
+        type=date.fromisoformat,
+        default=astuple(DEFAULT_CALENDAR),
+        metavar="DAY",
+        help="first and last day of the date dimension",
+    )
+
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="store the result as Parquet in this new folder")
 
     inbox = ArgumentParser(add_help=False)
     inbox.add_argument("--orders", help="Parquet order records")
@@ -239,8 +270,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--source", required=True, help="the folder to watch")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command.add_argument("--batch-bytes", type=int, help="split a backlog into batches this big")
-    command = add(_query)
+    add(_sql, store, result).add_argument("statement")
+    command = add(_query, result)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("--export", required=True, help="folder with a Parquet table per name")
-    command.add_argument("--output", help="new folder for the result as Parquet")
     return parser

@@ -61,9 +61,9 @@ class Models:
         with written_once(frames[0].sparkSession, *frames) as copies:
             yield self.using(dict(zip(names, copies)))
 
-    def publish_staging(self) -> None:
-        """Make the staging models available to SQL, as temporary views under their names."""
-        for name in STAGING_MODELS:
+    def publish(self, *names: str) -> None:
+        """Make some models available to SQL, as temporary views under their names."""
+        for name in names:
             self[name].createOrReplaceTempView(name)
 
     @cached_property

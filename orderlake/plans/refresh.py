@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from orderlake.models.star import Models
+from orderlake.models.star import STAGING_MODELS, Models
 from orderlake.plans.fact_loads import load_new_days
 from orderlake.quality.assertions import (
     AssertionReport,
@@ -61,7 +61,7 @@ def refresh(
     The assertions then test what was stored; a failure there fails the refresh but undoes nothing.
     ``gates`` takes the place of the standard gates.
     """
-    models.publish_staging()
+    models.publish(*STAGING_MODELS)
     gates = standard_gates(thresholds) if gates is None else gates
     with models.materialized("stg_orders", "stg_customers", "stg_exchange_rates") as staged:
         gate_report = run_gates(staged.stg_orders, staged.as_of, gates)

@@ -7,11 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.sketches import distinct_sketch, frequent_values
 from orderlake.operators.frames import union_all
-from orderlake.reports.estimates import SKETCH_BITS
-
-# With this many counters, a frequency is off by at most about 0.02% of the rows.
-_FREQUENT_ITEMS = 10_000
 
 
 def sketch_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,19 +19,18 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def summary(name: str) -> Column:
         value = F.col(name)
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        frequent = F.call_function("approx_top_k", value, F.lit(2), F.lit(_FREQUENT_ITEMS))
+        frequent = frequent_values(value, how_many=2)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("distinct_estimate"),
+            F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
             frequent.cast("array<struct<item: string, count: bigint>>").alias("frequent"),
             F.min(value).cast("string").alias("least"),
         )
 
     top = F.get(F.filter("frequent", lambda entry: entry["item"].isNotNull()), 0)
-    # The sketch can end up empty when no value stands out. Any value is then as good as the best.
+    # Where no value stands out, any value is as good as the most frequent one.
     return (
         rows.agg(F.array(*[summary(name) for name in columns]).alias("summaries"))
         .select(F.inline("summaries"))

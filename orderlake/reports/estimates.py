@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start, utc_day
+from orderlake.functions.sketches import distinct_sketch
 
-# 2**14 HyperLogLog buckets give a standard error of about 0.8%.
-SKETCH_BITS = 14
 _TRAILING_DAYS = 30
 
 
@@ -23,7 +22,7 @@ def active_customers(staged_orders: DataFrame) -> DataFrame:
         .groupBy("store_key", utc_day("order_date").alias("order_day"))
         .agg(
             F.count("*").alias("orders"),
-            F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
+            distinct_sketch(F.col("customer_id")).alias("customers"),
         )
     )
     trailing = (

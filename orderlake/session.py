@@ -19,6 +19,22 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_DEFAULTS = {
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a small load opens a file for each of its days, so keep its writers on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Unlike INT96, this encoding has row-group statistics, so time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep a state row per order: hold it off the heap, save only what a batch changes, and
+    # do not read before each write just to count the rows.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _CONCURRENT_ACTIONS = 8
 
 
@@ -30,18 +46,9 @@ def build_session(app_name: str = "orderlake") -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the jobs are tuned for. A value the caller has set always wins."""
-    defaults = {
-        # Split a hot join key even where that costs the next step a shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Even a small load opens a file for each of its days, so keep its writers on all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
-        # Unlike INT96, this encoding has row-group statistics, so time filters skip data.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # List day folders in one wave of tasks instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
+    # List day folders in one wave of tasks instead of one task per folder.
+    one_wave = str(spark.sparkContext.defaultParallelism)
+    defaults = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": one_wave}
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
         # Compared with a join side's measured size, so it can be bolder than the planner's guess.
         defaults["spark.sql.adaptive.autoBroadcastJoinThreshold"] = "64MB"

@@ -142,11 +142,15 @@ class PartitionedTable(_ParquetFolder):
         with ExitStack() as held:
             if partitions is None:
                 held.enter_context(cached(rows))
-                old_copies = self.read().join(keys, key, "left_semi")
-                partitions = self.partitions_of(old_copies.unionByName(rows))
+                partitions = self.partitions_of(self._stored_copies(keys, key).unionByName(rows))
             kept = self.read_partitions(partitions).join(keys, key, "left_anti")
             self.rewrite_partitions(kept.unionByName(rows), partitions)
 
+    def _stored_copies(self, keys: DataFrame, key: str) -> DataFrame:
+        # Keys tend to grow with time, so their range lets Parquet skip most of an old table.
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        return self.read().where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+
     def _swap(self, pending: Location, partitions: Sequence[str]) -> None:
         self.replace_partitions(self._reader().parquet((pending / "rows").path), partitions)
         (pending / "swapped").write_text()

@@ -2,7 +2,7 @@
 
 Both rest on one streaming aggregation that holds each order's winning version in Spark's state
 store. Deletes stay there too, so that an older version arriving later cannot revive an order.
-The state grows with the number of orders; on a cluster, use the RocksDB state store.
+An order dated ahead of the current day enters with its next change, not by the passing of time.
 """
 
 from __future__ import annotations

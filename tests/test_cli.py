@@ -30,6 +30,8 @@ def test_a_day_of_batch_jobs(spark, warehouse, command, tmp_path, capsys):
         assert command(job) == 0
     kpis = spark.read.parquet(f"{warehouse.root}/reports/revenue_kpis")
     assert tuples(kpis, "total_orders", "total_revenue") == [(2, 40.0)]
+    assert command("sql", "SELECT name FROM fact_orders NATURAL JOIN stg_customers") == 0
+    assert capsys.readouterr().out.count("Ilo Venn") == 2
 
 
 def test_a_blocked_refresh_exits_with_an_error(command):
