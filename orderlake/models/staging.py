@@ -117,6 +117,17 @@ def stage_products(raw_orders: DataFrame, raw_catalog: DataFrame) -> DataFrame:
     return union_all([prefer_catalog(listed), unlisted])
 
 
+def staged_product_counts(raw_orders: DataFrame, raw_catalog: DataFrame) -> DataFrame:
+    """The ``occurrences`` of each product id in ``stage_products``, without forming its pairs."""
+    sides = {"described": product_descriptions(raw_orders), "listed": raw_catalog}
+    described, listed = (F.greatest(F.count(side), F.lit(1)) for side in sides)
+    return (
+        union_all(rows.select("product_id", F.lit(1).alias(side)) for side, rows in sides.items())
+        .groupBy("product_id")
+        .agg((described * listed).alias("occurrences"))
+    )
+
+
 def prefer_catalog(joined: DataFrame) -> DataFrame:
     """The product columns of a join between the aliases ``catalog`` and ``orders``."""
     return joined.select(

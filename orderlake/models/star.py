@@ -8,6 +8,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.models import dimensions, facts, staging
 from orderlake.scratch import written_once
@@ -61,6 +62,19 @@ class Models:
         with written_once(frames[0].sparkSession, *frames) as copies:
             yield self.using(dict(zip(names, copies)))
 
+    def value_counts(self, name: str, column: str) -> DataFrame:
+        """Each value of a model's column with its number of ``occurrences``."""
+        if (name, column) == ("stg_products", "product_id") and name not in self._stored:
+            return staging.staged_product_counts(self.raw_orders, self.raw_supplier_catalog)
+        return self[name].groupBy(column).agg(F.count("*").alias("occurrences"))
+
+    def row_count(self, name: str) -> DataFrame:
+        """A model's ``row_count``, as a lazy frame of one row."""
+        if name == "stg_products":
+            counts = self.value_counts(name, "product_id")
+            return counts.agg(F.zeroifnull(F.sum("occurrences")).alias("row_count"))
+        return self[name].agg(F.count("*").alias("row_count"))
+
     def publish(self, *names: str) -> None:
         """Make some models available to SQL, as temporary views under their names."""
         for name in names:

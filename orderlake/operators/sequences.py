@@ -12,9 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.sketches import frequent_values
 from orderlake.scratch import checkpoint
 
 
+def dominant_keys(rows: DataFrame, key: str, at_least: int) -> list:
+    """The keys with about ``at_least`` rows or more, from a sketch over one scan of their column.
+
+    No more than 5,000 are returned, which covers every key with over 0.02% of the rows.
+    """
+    frequent = rows.agg(frequent_values(F.col(key), how_many=5_000).alias("keys"))
+    large = frequent.select(F.inline("keys")).where(F.col("count") >= at_least)
+    return [row["item"] for row in large.collect()]
+
+
+def in_short_sequence(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """As ``in_sequence`` but with a plain window, for keys known not to be dominant."""
+    window = Window.partitionBy(*keys).orderBy(order_by)
+    preceding = F.row_number().over(window).cast("long") - 1
+    return rows.withColumns({"preceding": preceding, "successor": F.lead(order_by).over(window)})
+
+
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
 from threading import Lock
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -144,13 +147,16 @@ class Ingestion:
     def _land_rates(self, inbox: Inbox) -> Landing:
         if inbox.rate_payloads is None:
             return Landing(RATES.name)
-        try:
-            payloads = self._read(inbox, inbox.rate_payloads, RATE_PAYLOADS)
-            quotes = checkpoint(rate_quotes(payloads, inbox.invert_quotes))
-        except Exception:
-            logger.exception("the rate source cannot be read and counts as empty")
-            return Landing(RATES.name)
-        return self.land(RATES, quotes)
+        with ExitStack() as held:
+            try:
+                payloads = self._read(inbox, inbox.rate_payloads, RATE_PAYLOADS)
+                quotes = rate_quotes(payloads, inbox.invert_quotes)
+                held.enter_context(cached(quotes))
+                logger.info("read %d rate quotes", quotes.count())
+            except (PySparkException, Py4JJavaError):
+                logger.exception("the rate source cannot be read and counts as empty")
+                return Landing(RATES.name)
+            return self.land(RATES, quotes)
 
     def _land_files(self, folder: DropFolder | None) -> Landing:
         """Land the lines of all new files, and only then record the files as processed."""

@@ -37,7 +37,7 @@ class Assertion(ABC):
 
     def basis(self, models: Models) -> DataFrame:
         """The rows that ``failures`` aggregates. Each stands for ``occurrences`` of the model's."""
-        return models[self.model].groupBy(self.column).agg(F.count("*").alias("occurrences"))
+        return models.value_counts(self.model, self.column)
 
     @abstractmethod
     def failures(self) -> Column:

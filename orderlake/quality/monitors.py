@@ -110,14 +110,14 @@ def late_arrivals(
         .agg(F.min("loaded_at").alias("arrived_at"))
     )
     lag = days_between(utc_day("order_date"), utc_day("arrived_at")).alias("lag_days")
-    timed_orders = F.sum(F.when(F.col("lag_days").isNotNull(), F.col("orders")))
-    so_far = Window.orderBy("lag_days")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_lag = F.col("lag_days").isNotNull()
+    all_lags = Window.partitionBy(has_lag)
+    share = F.sum("orders").over(all_lags.orderBy("lag_days")) / F.sum("orders").over(all_lags)
     return (
         staged_orders.join(arrivals, "order_id")
         .groupBy(lag)
         .agg(F.count("*").alias("orders"))
-        .withColumn("cumulative_share", timed_orders.over(so_far) / timed_orders.over(overall))
+        .withColumn("cumulative_share", F.when(has_lag, share))
     )
 
 

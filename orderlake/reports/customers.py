@@ -147,7 +147,8 @@ def _score_thresholds(amounts: DataFrame) -> DataFrame:
     amount = F.col("amount")
     counted = amounts.groupBy("measure", amount).agg(F.count("*").alias("customers"))
     # Blocks on a log scale: each spans amounts within 2% of each other, whatever their magnitude.
-    size_class = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * 64)
+    magnitude = F.nanvl(F.signum(amount) * F.log1p(F.abs(amount)), F.lit(float("inf")))
+    size_class = F.floor(magnitude * 64)
     placed = in_sequence(counted, ["measure"], "amount", size_class, weight=F.col("customers"))
     everyone = counted.agg(F.sum("customers") / F.count_distinct("measure")).scalar()
     score = 1 + F.floor(_SCORES * F.col("preceding") / everyone)

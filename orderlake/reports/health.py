@@ -78,9 +78,7 @@ def staging_outcomes(raw_orders: DataFrame, as_of: date) -> DataFrame:
 def layer_row_counts(models: Models) -> DataFrame:
     """The number of rows in each of the main tables."""
     return union_all(
-        models[layer].select(
-            F.lit(layer).alias("layer"), F.lit(zone).alias("zone"), F.count("*").alias("row_count")
-        )
+        models.row_count(layer).select(F.lit(layer).alias("layer"), F.lit(zone).alias("zone"), "*")
         for zone, layers in LAYERS.items()
         for layer in layers
     )

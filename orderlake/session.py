@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
 _DEFAULTS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let cached frames be coalesced too, or a few cached rates would land as hundreds of files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Even a small load opens a file for each of its days, so keep its writers on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Unlike INT96, this encoding has row-group statistics, so time filters skip data.
@@ -46,9 +48,12 @@ def build_session(app_name: str = "orderlake") -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the jobs are tuned for. A value the caller has set always wins."""
+    cores = str(spark.sparkContext.defaultParallelism)
     # List day folders in one wave of tasks instead of one task per folder.
-    one_wave = str(spark.sparkContext.defaultParallelism)
-    defaults = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": one_wave}
+    defaults = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if spark.sparkContext.master.startswith("local"):
+        # A stateful stream opens a store per shuffle partition; 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = cores
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
         # Compared with a join side's measured size, so it can be bolder than the planner's guess.
         defaults["spark.sql.adaptive.autoBroadcastJoinThreshold"] = "64MB"

@@ -34,6 +34,7 @@ JSON_LINES = FileFormat(
         "ignoreNullFields": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
         "timeZone": "UTC",
+        "maxStringLen": str(2**31 - 1),
         "mode": "FAILFAST",
     },
 )

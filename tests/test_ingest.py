@@ -15,6 +15,7 @@ from orderlake.plans.raw_loads import append_new_changes, reload_raw_tables
 from orderlake.sources.drops import DropFolder
 from orderlake.sources.progress import FileManifest, Watermarks
 from orderlake.sources.tables import Table
+from orderlake.sources.warehouse import Warehouse
 from orderlake.validation.feeds import CATALOG, ORDERS
 from tests.compare import records, tuples
 from tests.samples import (
@@ -23,6 +24,7 @@ from tests.samples import (
     TODAY,
     crash,
     customer_record,
+    data_files,
     frame,
     march,
     order,
@@ -68,6 +70,16 @@ def test_a_dry_run_counts_faults_and_writes_nothing(warehouse, inbox):
     assert not Path(warehouse.root).exists()
 
 
+def test_a_few_rates_land_as_one_file_however_wide_the_shuffles(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    answers = [payload(number, '{"rates": {"EUR": 1.1}}') for number in range(100)]
+    path = write_table(tmp_path / "rates.parquet", "fx_payloads", answers)
+    ingest(warehouse, Inbox(rate_payloads=path), RUN)
+    assert len(data_files(warehouse.bronze.path)) == 1
+
+
 def test_adjacent_arrival_windows_share_no_record(warehouse, inbox):
     ingest(warehouse, Inbox(inbox.orders, received_before=march(31)), RUN)
     ingest(warehouse, Inbox(inbox.orders, received_from=march(31)), SECOND_RUN)

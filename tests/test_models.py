@@ -13,7 +13,8 @@ from orderlake.models.currency import convert_to_usd, restate_stale_orders
 from orderlake.models.dimensions import STORE_PLACES
 from orderlake.models.history import customer_segment_history, order_versions
 from orderlake.models.identity import identity_groups
-from orderlake.schemas import DIMENSIONS, FACT_ORDERS
+from orderlake.models.star import Models
+from orderlake.schemas import DIMENSIONS, FACT_ORDERS, RAW_TABLES
 from tests.compare import tuples
 from tests.samples import TODAY, catalog_line, customer, frame, load_run, march, models, order, rate
 
@@ -122,6 +123,7 @@ def test_products_repeat_in_staging_but_not_in_the_dimension(spark):
     built = models(spark, raw_orders=log, raw_supplier_catalog=catalog)
     staged = Counter(key for (key,) in tuples(built.stg_products, "product_id"))
     assert staged == {1: 6, 2: 1, 3: 1, None: 1}
+    assert dict(tuples(built.value_counts("stg_products", "product_id"))) == staged
     assert tuples(built.dim_products, "product_id", "product_name", "category", "brand") == [
         (1, "Steel Spade", "Yard", "Aro"),
         (2, "Spade", "Garden", None),
@@ -129,6 +131,13 @@ def test_products_repeat_in_staging_but_not_in_the_dimension(spark):
     ]
 
 
+def test_a_product_that_is_hot_on_both_sides_is_counted_without_pairing(spark):
+    name = F.col("id").cast("string").alias("product_name")
+    rows = spark.range(200_000).select(F.lit(1).alias("product_id"), name)
+    built = Models(lambda table: rows.to(RAW_TABLES[table]), TODAY)
+    assert tuples(built.row_count("stg_products")) == [(200_000**2,)]
+
+
 def test_customers_without_orders_have_zeros_and_no_dates(spark):
     log = [order(1, order_date=march(1)), order(2, order_date=march(21)), order(3, customer_id=9)]
     known = [customer(1), customer(2)]
@@ -161,11 +170,12 @@ def test_materialized_models_feed_the_later_ones(spark):
         assert tuples(staged.fact_orders, "order_id") == [(1,)]
 
 
-def test_versions_of_a_busy_order_leave_no_gaps(spark):
+@pytest.mark.parametrize("busy_from", [1, 100, 10_000])
+def test_versions_leave_no_gaps_whichever_orders_count_as_busy(spark, busy_from):
     times = [march(1) + timedelta(minutes=17 * step) for step in range(400)]
     log = [order(1, updated_at=time, cdc_operation=op) for time in times for op in "IU"]
     log += [version(2, 1, None), version(2, 2, "D"), order(3, order_date=None)]
-    history = order_versions(frame(spark, "raw_orders", log))
+    history = order_versions(frame(spark, "raw_orders", log), busy_from)
     assert tuples(history, *history.columns[:5], "is_current") == [
         *[
             (1, number, start, end, "U", end is None)

@@ -56,6 +56,13 @@ def test_json_lines_show_nulls_and_lie_under_source_day_and_run(spark, warehouse
     assert (written["updated_at"], written["order_date"]) == (None, "2026-03-31T12:00:00.000000Z")
 
 
+def test_json_lines_keep_a_huge_text_whole(spark, warehouse):
+    rows = landable(spark, [order(1)]).withColumn("category", F.repeat("category", 4_000_000))
+    warehouse.bronze.land("orders", rows, "run-1", JSON_LINES)
+    read = warehouse.bronze.read("orders", BRONZE_ORDERS)
+    assert tuples(read.select(F.length("category"))) == [(24_000_000,)]
+
+
 def test_empty_input_creates_nothing(spark, warehouse):
     assert warehouse.bronze.land("orders", landable(spark, []), "run-1") == 0
     assert not Path(warehouse.root).exists()
