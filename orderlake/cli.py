@@ -26,6 +26,7 @@ from orderlake.sources.warehouse import MARTS, Warehouse
 from orderlake.sources.zones import FILE_FORMATS, Zone
 from orderlake.streaming import catalog, facts, feed
 from orderlake.streaming.runner import catch_up, keep_running, read_inbox
+from orderlake.validation.feeds import ORDERS
 
 logger = logging.getLogger(__name__)
 
@@ -120,6 +121,12 @@ def _reload(call: _Invocation) -> None:
     print(raw_loads.reload_raw_tables(bronze, call.warehouse))
 
 
+def _append(call: _Invocation) -> None:
+    """Append the landed order changes that are newer than the raw table's high-water mark."""
+    changes = ORDERS.landed(call.warehouse)
+    print(raw_loads.append_new_changes(call.warehouse, changes, call.run.run_id), "rows appended")
+
+
 def _refresh(call: _Invocation) -> None:
     """Stage the raw tables, run the gates, write the marts and test them."""
     refresh(call.warehouse, call.models, call.thresholds, full_refresh=call.options.full_refresh)
@@ -263,7 +270,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     add(_reload, store).add_argument("--bronze", help="a bronze zone other than the warehouse's")
     add(_refresh, store, gated)
-    for job in (_merge, _repair, _rollback, _replay, _dashboard, _inventory):
+    for job in (_append, _merge, _repair, _rollback, _replay, _dashboard, _inventory):
         add(job, store)
     command = add(_stream, store)
     command.add_argument("name", choices=_STREAMS)

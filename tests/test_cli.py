@@ -34,6 +34,13 @@ def test_a_day_of_batch_jobs(spark, warehouse, command, tmp_path, capsys):
     assert capsys.readouterr().out.count("Ilo Venn") == 2
 
 
+def test_landed_changes_are_appended_once(warehouse, command, tmp_path):
+    orders = write_table(tmp_path / "orders.parquet", "order_feed", [order_record(1)])
+    assert command("ingest", "--orders", orders, "--format", "jsonl") == 0
+    assert [command("append"), command("append")] == [0, 0]
+    assert warehouse.read_raw("raw_orders").count() == 1
+
+
 def test_a_blocked_refresh_exits_with_an_error(command):
     assert command("refresh") == 1
 
