@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from orderlake.session import apply_defaults
+from orderlake.session import STARTUP_SETTINGS, apply_defaults
 from orderlake.sources.warehouse import Warehouse
 
 
@@ -16,7 +16,9 @@ def spark() -> SparkSession:
     """A session far from UTC and with summer time, so that any reliance on its zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")
