@@ -13,6 +13,6 @@ SELECT as_of, check_name, severity, result::DOUBLE AS result, if(passed, 'PASS',
 FROM measures, LATERAL (VALUES
     ('orders_not_empty', 'CRITICAL', orders, orders > 0),
     ('null_customer_rate_below_threshold', 'CRITICAL', null_rate, null_rate < 0.01),
-    ('revenue_sanity_check', 'CRITICAL', takings, takings > 0),
+    ('revenue_sanity_check', 'CRITICAL', takings, takings > 0 AND NOT isnan(takings)),
     ('duplicate_order_ids', 'WARNING', repeats, repeats = 0)
 ) AS checks(check_name, severity, result, passed)

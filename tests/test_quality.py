@@ -7,14 +7,26 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.definitions import sql_definition
 from orderlake.quality import assertions, monitors, queries
 from orderlake.quality.assertions import DataAssertionError, run_assertions
 from orderlake.quality.gates import Gate, QualityGateError, Severity, run_gates, standard_gates
 from orderlake.quality.profile import exact_profile, sketch_profile
 from orderlake.schemas import LONG, TEXT, schema
 from orderlake.settings import Thresholds
-from tests.compare import records, sql_records, tuples
-from tests.samples import TODAY, catalog_line, customer, frame, load_run, march, models, order, rate
+from tests.compare import assert_matches_sql, connect, records, sql_records, tuples
+from tests.samples import (
+    TODAY,
+    catalog_line,
+    customer,
+    frame,
+    load_run,
+    march,
+    models,
+    order,
+    rate,
+    write_export,
+)
 
 
 def gate_report(spark, orders, gates=None):
@@ -46,6 +58,14 @@ def test_the_null_customer_rate_must_be_strictly_below_its_threshold(spark):
     assert gate_report(spark, orders, lenient).critical_failures == []
 
 
+def test_takings_that_are_not_a_number_fail_the_revenue_gate(spark, tmp_path):
+    orders = [order(1), order(2, unit_price_local=float("nan"))]
+    assert gate_report(spark, orders).critical_failures == ["revenue_sanity_check"]
+    export = write_export(tmp_path, raw_orders=orders)
+    gates = queries.quality_gates(spark, export)
+    assert_matches_sql(gates, connect(export), sql_definition("quality_gates"))
+
+
 def test_duplicates_only_warn_unless_made_critical(spark):
     orders = [order(1)] * 3 + [order(2)]
     report = gate_report(spark, orders)
