@@ -48,10 +48,11 @@ def build_session(app_name: str = "orderlake") -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the jobs are tuned for. A value the caller has set always wins."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    # List day folders in one wave of tasks instead of one task per folder.
-    defaults = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    defaults = dict(_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
+        cores = str(spark.sparkContext.defaultParallelism)
+        # List day folders in one wave of tasks instead of one task per folder.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
         # A stateful stream opens a store per shuffle partition; 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = cores
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
