@@ -7,16 +7,18 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.session import run_concurrently
+from orderlake.session import run_concurrently, setting
 from orderlake.sources.files import Location
 
 _scratch_lock = threading.Lock()
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -48,6 +50,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """Create a folder in the shared scratch space that is removed when the application ends."""
+    folder = Location(spark, scratch_folder(spark, label))
+    folder.make_temporary_folder()
+    return folder.path
+
+
+def stored(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a frame as Parquet for the rest of the application, and return the copy.
+
+    The copy replaces the lineage, so the shuffle files behind it are freed at once instead of
+    piling up over the steps of a long job.
+    """
+    spark = frame.sparkSession
+    path = f"{session_folder(spark, label)}/rows"
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def written_once(spark: SparkSession, *frames: DataFrame) -> Iterator[list[DataFrame]]:
     """Write frames as Parquet, and lend the copies to a block through the session ``spark``.

@@ -43,6 +43,11 @@ class Location:
         system, path = self._open()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which a catalog entry needs."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     def depth(self) -> int:
         """The number of folder names between the root of the file system and here."""
         system, path = self._open()
@@ -58,6 +63,14 @@ class Location:
         system, path = self._open()
         system.mkdirs(path)
 
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        system, path = self._open()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
     def write_text(self, text: str = "") -> None:
         system, path = self._open()
         stream = system.create(path)
