@@ -153,15 +153,22 @@ def _exchange(
     good_share: float,
     settings: CoTraining,
 ) -> dict[str, pd.DataFrame]:
-    """Add to what each view was taught the new texts that the other view is surest of."""
+    """Add to what each view was taught the new texts that the other view is surest of.
+
+    A text of which the pupil is just as sure the other way is left out, as either may be wrong.
+    """
 
     def surest(request: tuple[str, int]) -> pd.DataFrame:
         teacher, label = request
-        odds = views[teacher].log_odds(F.col(teacher)) * (1 if label else -1)
+        pupil = PUPIL_OF[teacher]
+        odds, pupil_odds = (
+            views[view].log_odds(F.col(view)) * (1 if label else -1) for view in (teacher, pupil)
+        )
+        candidates = unlabelled.where(chance(-pupil_odds) < settings.confidence)
+        if passed_on := ",".join(map(str, taught[pupil]["variant"])):
+            candidates = candidates.where(f"variant NOT IN ({passed_on})")
         wanted = round(settings.per_exchange * (good_share if label else 1 - good_share))
-        passed_on = ",".join(map(str, taught[PUPIL_OF[teacher]]["variant"]))
-        fresh = unlabelled.where(f"variant NOT IN ({passed_on})") if passed_on else unlabelled
-        ranked = fresh.withColumn("odds", odds).orderBy(F.desc("odds"), "variant").limit(wanted)
+        ranked = candidates.withColumn("odds", odds).orderBy(F.desc("odds"), "variant").limit(wanted)
         sure = ranked.where(chance(F.col("odds")) >= settings.confidence).drop("odds")
         return sure.withColumn("label", F.lit(label)).toArrow().to_pandas()
 

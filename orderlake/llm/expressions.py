@@ -1,10 +1,8 @@
-"""Column expressions that the corpus operators share."""
+"""How the corpus operators split a text into words and lines."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space, which separates words. In Java's patterns it is exactly \s.
@@ -23,41 +21,3 @@ def word_count(text: Column) -> Column:
 def lines(text: Column) -> Column:
     """The pieces between line feeds; an empty text has one empty line."""
     return F.split(text, "\n")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once.
-
-    Spark would compute an expression anew for each element of an array whose lambda mentions it.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def fields_once(record: Column) -> Column:
-    """Select the fields of a struct so that a later filter cannot copy and repeat its work."""
-    return F.inline(F.array(record))
-
-
-def range_number(key: Column, cuts: Sequence) -> Column:
-    """How many of the ascending ``cuts`` are at or below ``key``, by binary search."""
-    if not cuts:
-        return F.lit(0)
-    table = F.lit(list(cuts))
-    steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-
-    def search(value: Column) -> Column:
-        def advance(count: Column, step: Column) -> Column:
-            return F.when(F.get(table, count + step - 1) <= value, count + step).otherwise(count)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return let(key, search)
-
-
-def even_cuts(rows: DataFrame, column: str, ranges: int) -> list:
-    """Ascending values that cut a numeric column into ranges of about equally many rows."""
-    if ranges < 2:
-        return []
-    shares = [number / ranges for number in range(1, ranges)]
-    cuts = rows.agg(F.percentile_approx(column, shares, max(1_000, 10 * ranges))).first()[0]
-    return sorted(set(cuts or []))

@@ -15,17 +15,17 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.binding import fields_once, let
 from orderlake.llm.corpus import ROW_KEY, Corpus
-from orderlake.llm.expressions import fields_once, let
 from orderlake.operators.lookup import lookup
 from orderlake.scratch import stored
 
 # Terms in at most one of 50 documents and at least one of 10,000.
 IDF_BAND = (log(50), log(10_000))
 
-# The share of the lexicon in each subset: all of it, then three each at 1/2 down to 1/256. Large
-# subsets notice small edits, and small ones still match after large edits.
-SUBSET_SHARES = (1.0, *(0.5**power for power in range(1, 9) for _ in range(3)))
+# The share of the lexicon in each subset: all of it, then six each at 1/2 down to 1/1024. Large
+# subsets notice small edits, and small ones still match after large edits of long texts.
+SUBSET_SHARES = (1.0, *(0.5**power for power in range(1, 11) for _ in range(6)))
 
 # A lexicon of up to this many terms, at 16 bytes each, is broadcast. A larger one is shuffled.
 BROADCAST_TERMS = 2_000_000

@@ -12,9 +12,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.binding import let
 from orderlake.llm.corpus import ROW_KEY, Corpus
-from orderlake.llm.expressions import WHITE_SPACE, even_cuts, let, lines, range_number
+from orderlake.llm.expressions import WHITE_SPACE, lines
 from orderlake.llm.line_index import LineIndex
+from orderlake.operators.ranges import even_cuts, range_number
 from orderlake.scratch import session_folder, stored
 from orderlake.session import shuffle_partitions
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +21,25 @@ class Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> Logistic:
-        """Newton's method on standardised features. The ridge keeps even one class finite."""
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, offset: ArrayLike = 0, penalty: float = 1.0
+    ) -> Logistic:
+        """Newton's method on standardised features, for what log-odds of ``offset`` leave open.
+
+        A ridge penalty keeps the weights finite if the classes are separable or one is missing.
+        """
         centre = features.mean(axis=0)
         spread = np.maximum(features.std(axis=0), _SMALLEST_SPREAD)
         design = np.column_stack([(features - centre) / spread, np.ones(len(labels))])
         ridge = penalty * np.eye(design.shape[1])
 
         def loss(point: np.ndarray) -> float:
-            odds = design @ point
+            odds = offset + design @ point
             return np.sum(np.logaddexp(0, odds) - labels * odds) + point @ ridge @ point / 2
 
         solution = np.zeros(design.shape[1])
         for _ in range(_NEWTON_STEPS):
-            chance = (1 + np.tanh(design @ solution / 2)) / 2
+            chance = (1 + np.tanh((offset + design @ solution) / 2)) / 2
             slope = design.T @ (chance - labels) + ridge @ solution
             step = np.linalg.solve((design.T * (chance * (1 - chance))) @ design + ridge, slope)
             while np.abs(step).max() > 1e-6 and loss(solution - step) > loss(solution):
@@ -45,12 +51,14 @@ class Logistic:
         return cls(weights, float(solution[-1] - weights @ centre))
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> Logistic:
-        """This model rescaled to match rows that it was not fitted on (Platt, 1999)."""
-        good, bad = labels.sum(), len(labels) - labels.sum()
-        softened = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-        scale = Logistic.fit((features @ self.weights + self.bias)[:, None], softened, 1e-3)
-        slope = float(scale.weights[0])
-        return Logistic(self.weights * slope, self.bias * slope + scale.bias)
+        """This model rescaled to match rows that it was not fitted on (Platt, 1999).
+
+        The penalty draws towards no rescaling, so that a few rows cannot undo a good model.
+        """
+        odds = features @ self.weights + self.bias
+        correction = Logistic.fit(odds[:, None], labels, offset=odds, penalty=0.1)
+        slope = 1 + float(correction.weights[0])
+        return Logistic(self.weights * slope, self.bias * slope + correction.bias)
 
     def log_odds(self, features: Column) -> Column:
         terms = F.zip_with(features, F.lit(self.weights.tolist()), lambda a, b: a * b)

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.binding import fields_once, let
 from orderlake.llm.corpus import Corpus
-from orderlake.llm.expressions import fields_once, let, lines, words
+from orderlake.llm.expressions import lines, words
 
 # Phrases of legal notices, consent banners and placeholder text.
 BOILERPLATE_PHRASES = (

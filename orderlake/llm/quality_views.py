@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.binding import let
 from orderlake.llm.batches import utf8
-from orderlake.llm.expressions import WHITE_SPACE, let, lines, words
+from orderlake.llm.expressions import WHITE_SPACE, lines, words
 
 # Kinds of bytes: lower case or not ASCII, upper case, digits, white space, sentence marks,
 # exclamations and separators. Every other byte is a symbol.

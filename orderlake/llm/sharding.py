@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import LARGEST_ID, Corpus
-from orderlake.llm.expressions import range_number
+from orderlake.operators.ranges import range_number
 from orderlake.scratch import written_once
 from orderlake.session import shuffle_partitions
 

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.binding import fields_once, let
 from orderlake.llm.corpus import ROW_KEY, Corpus
-from orderlake.llm.expressions import WHITE_SPACE, fields_once, let, word_count, words
+from orderlake.llm.expressions import WHITE_SPACE, word_count, words
 from orderlake.llm.winnowing import winnow
 from orderlake.operators.lookup import lookup
 from orderlake.scratch import stored, written_once
