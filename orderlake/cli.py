@@ -13,30 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.models.star import STAGING_MODELS, Models
 from orderlake.plans import fact_loads, raw_loads, repairs
 from orderlake.plans.audit import last_attempts
+from orderlake.plans.backfill import backfill_rates
 from orderlake.plans.daily import run_daily
-from orderlake.plans.dashboard import publish_dashboard
+from orderlake.plans.dashboard import DashboardError, ensure_published, publish_dashboard
 from orderlake.plans.ingest import Inbox, ingest
+from orderlake.plans.publish import publish_warehouse
+from orderlake.plans.recovery import recover_unfinished_runs
 from orderlake.plans.refresh import RefreshError, refresh, with_stored_marts
-from orderlake.registry import all_queries
-from orderlake.schemas import ORDER_FEED, RAW_TABLES
+from orderlake.registry import all_queries, run_query
+from orderlake.schemas import ORDER_FEED, RAW_TABLES, SUPPLIER_COLUMNS
 from orderlake.session import build_session
 from orderlake.settings import DEFAULT_CALENDAR, DEFAULT_THRESHOLDS, Calendar, Run, Thresholds
-from orderlake.sources.drops import DropFolder
+from orderlake.sources.drops import CATALOG_PREFIX, DropFolder
 from orderlake.sources.warehouse import MARTS, Warehouse
 from orderlake.sources.zones import FILE_FORMATS, Zone
 from orderlake.streaming import catalog, facts, feed
 from orderlake.streaming.runner import catch_up, keep_running, read_inbox
-from orderlake.validation.feeds import ORDERS
 
 logger = logging.getLogger(__name__)
 
 _STREAMS = ("orders", "changes", "rejects", "facts", "store-revenue", "catalog")
 
 
-class JobFailed(Exception):
-    """A job ran to its end but did not achieve all that it should."""
-
-
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -44,7 +42,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("orderlake").setLevel(logging.INFO)
     try:
         options.job(_Invocation(spark or build_session(), options))
-    except (RefreshError, JobFailed) as failure:
+    except (RefreshError, DashboardError) as failure:
         logger.error("%s", failure)
         return 1
     return 0
@@ -80,11 +78,12 @@ class _Invocation:
     @property
     def inbox(self) -> Inbox:
         drops = self.options.supplier_files
+        choice = self.options.file_prefix, tuple(self.options.expected_columns.split(","))
         return Inbox(
             orders=self.options.orders,
             customers=self.options.customers,
             rate_payloads=self.options.rates,
-            supplier_files=DropFolder(self.spark, drops) if drops else None,
+            supplier_files=DropFolder(self.spark, drops, *choice) if drops else None,
             received_from=self.options.received_from,
             received_before=self.options.received_before,
             invert_quotes=self.options.invert_quotes,
@@ -123,8 +122,7 @@ def _reload(call: _Invocation) -> None:
 
 def _append(call: _Invocation) -> None:
     """Append the landed order changes that are newer than the raw table's high-water mark."""
-    changes = ORDERS.landed(call.warehouse)
-    print(raw_loads.append_new_changes(call.warehouse, changes, call.run.run_id), "rows appended")
+    print(raw_loads.append_landed_changes(call.warehouse, call.run.run_id), "rows appended")
 
 
 def _refresh(call: _Invocation) -> None:
@@ -151,19 +149,35 @@ def _rollback(call: _Invocation) -> None:
     changes.groupBy("effect").count().show()
 
 
+def _recover(call: _Invocation) -> None:
+    """Withdraw the raw orders of runs that were killed, and close those runs as failed."""
+    recover_unfinished_runs(call.warehouse).select("run_id", "start_time").show(truncate=False)
+
+
 def _replay(call: _Invocation) -> None:
-    """Judge the quarantined orders again, and load those that now pass."""
-    verdicts = repairs.replay_quarantined_orders(call.warehouse, call.run)
+    """Judge the quarantined orders and customers again, and load those that now pass."""
+    for replay in (repairs.replay_quarantined_orders, repairs.replay_quarantined_customers):
+        replay(call.warehouse, call.run).groupBy("released").count().show()
     raw_loads.load_run(call.warehouse, call.run.run_id)
-    verdicts.groupBy("released").count().show()
+
+
+def _backfill(call: _Invocation) -> None:
+    """Load late exchange rates and revalue the stored orders whose rate they change."""
+    rates, invert = call.options.rates, call.options.invert_quotes
+    backfill_rates(call.warehouse, rates, call.run, invert).groupBy("currency_code").count().show()
+
+
+def _publish(call: _Invocation) -> None:
+    """Rebuild the marts, and name them, the raw tables and the staging views in the catalog."""
+    schemas = call.options.staging_schema, call.options.marts_schema
+    publish_warehouse(call.warehouse, call.run.day, *schemas, call.calendar)
 
 
 def _dashboard(call: _Invocation) -> None:
     """Publish the dashboard reports from the stored marts."""
     published = publish_dashboard(call.warehouse, with_stored_marts(call.models, call.warehouse))
     print(*published, sep="\n")
-    if failed := [each.report for each in published if each.error is not None]:
-        raise JobFailed(f"not published: {', '.join(failed)}")
+    ensure_published(published)
 
 
 def _inventory(call: _Invocation) -> None:
@@ -175,7 +189,8 @@ def _stream(call: _Invocation) -> None:
     """Run a streaming job over a folder, until it has caught up or at an interval."""
     spark, warehouse, options = call.spark, call.warehouse, call.options
     if options.name == "catalog":
-        job = catalog.maintain_catalog(DropFolder(spark, options.source).stream(), warehouse)
+        files = DropFolder(spark, options.source, options.file_prefix).stream()
+        job = catalog.maintain_catalog(files, warehouse, buckets=options.buckets)
     elif options.name in ("facts", "store-revenue"):
         changes = read_inbox(spark, options.source, RAW_TABLES["raw_orders"], options.batch_bytes)
         build = facts.merge_facts if options.name == "facts" else facts.total_store_revenue
@@ -203,8 +218,8 @@ def _sql(call: _Invocation) -> None:
 
 def _query(call: _Invocation) -> None:
     """Run a named query over an export."""
-    query = all_queries()[call.options.name]
-    _deliver(query(call.spark, call.options.export), call.options.output)
+    options = call.options
+    _deliver(run_query(call.spark, options.name, options.export, call.run), options.output)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -221,10 +236,12 @@ def _instant(text: str) -> datetime:
 
 def _parser() -> ArgumentParser:
     fresh = Run()
-    store = ArgumentParser(add_help=False)
+    timed = ArgumentParser(add_help=False)
+    timed.add_argument("--run-id", default=fresh.run_id, help="reuse an id to retry that run")
+    timed.add_argument("--now", type=_instant, default=fresh.now, help="ISO time, UTC by default")
+
+    store = ArgumentParser(add_help=False, parents=[timed])
     store.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    store.add_argument("--run-id", default=fresh.run_id, help="reuse an id to retry that run")
-    store.add_argument("--now", type=_instant, default=fresh.now, help="ISO time, UTC by default")
     store.add_argument(
         "--calendar",
         nargs=2,
@@ -237,14 +254,24 @@ def _parser() -> ArgumentParser:
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="store the result as Parquet in this new folder")
 
-    inbox = ArgumentParser(add_help=False)
+    drops = ArgumentParser(add_help=False)
+    drops.add_argument("--file-prefix", default=CATALOG_PREFIX, help="of the supplier files")
+
+    quotes = ArgumentParser(add_help=False)
+    quotes.add_argument("--invert-quotes", action="store_true", help="quotes are units per dollar")
+
+    inbox = ArgumentParser(add_help=False, parents=[drops, quotes])
     inbox.add_argument("--orders", help="Parquet order records")
     inbox.add_argument("--customers", help="Parquet customer records")
     inbox.add_argument("--rates", help="Parquet answers of the rate service")
     inbox.add_argument("--supplier-files", help="folder of supplier CSV files")
     inbox.add_argument("--received-from", type=_instant, help="skip records that arrived earlier")
     inbox.add_argument("--received-before", type=_instant, help="skip records from this time on")
-    inbox.add_argument("--invert-quotes", action="store_true", help="quotes are units per dollar")
+    inbox.add_argument(
+        "--expected-columns",
+        default=",".join(SUPPLIER_COLUMNS),
+        help="report supplier files whose header lacks one of these comma-separated names",
+    )
 
     gated = ArgumentParser(add_help=False)
     gated.add_argument("--full-refresh", action="store_true", help="rebuild the whole fact table")
@@ -270,15 +297,22 @@ def _parser() -> ArgumentParser:
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     add(_reload, store).add_argument("--bronze", help="a bronze zone other than the warehouse's")
     add(_refresh, store, gated)
-    for job in (_append, _merge, _repair, _rollback, _replay, _dashboard, _inventory):
+    for job in (_append, _merge, _repair, _rollback, _recover, _replay, _dashboard, _inventory):
         add(job, store)
-    command = add(_stream, store)
+    add(_backfill, store, quotes).add_argument("--rates", required=True, help="Parquet answers")
+    command = add(_publish, store)
+    command.add_argument("--staging-schema", default="staging")
+    command.add_argument("--marts-schema", default="marts")
+    command = add(_stream, store, drops)
+    command.add_argument(
+        "--buckets", type=int, default=catalog.CATALOG_BUCKETS, help="folders of the catalog table"
+    )
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("--source", required=True, help="the folder to watch")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command.add_argument("--batch-bytes", type=int, help="split a backlog into batches this big")
     add(_sql, store, result).add_argument("statement")
-    command = add(_query, result)
+    command = add(_query, timed, result)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("--export", required=True, help="folder with a Parquet table per name")
     return parser

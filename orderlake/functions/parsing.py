@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 _INTEGER = r" *[+-]?\d+(?:\.0+)? *"
 _DECIMAL = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_LOCAL_TIME = _DAY + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+LOCAL_TIME = DAY + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+ZONED_TIME = LOCAL_TIME + r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"
+FAR_ZONED_TIME = LOCAL_TIME + r"[+-](?:1[89]|2[0-3]):[0-5]\d"
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -39,16 +41,16 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """Read a real calendar day written exactly as ``yyyy-MM-dd``."""
-    return F.when(matches(text, _DAY), text.try_cast("date"))
+    return F.when(matches(text, DAY), text.try_cast("date"))
 
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 day or time. A bare day is midnight, and no offset means UTC."""
     return (
-        F.when(matches(text, _LOCAL_TIME + r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)"), _instant(text))
-        .when(matches(text, _LOCAL_TIME), _instant(F.concat(text, F.lit("Z"))))
-        .when(matches(text, _DAY), _instant(F.concat(text, F.lit("T00:00:00Z"))))
-        .when(matches(text, _LOCAL_TIME + r"[+-](?:1[89]|2[0-3]):[0-5]\d"), _far_from_utc(text))
+        F.when(matches(text, ZONED_TIME), _instant(text))
+        .when(matches(text, LOCAL_TIME), _instant(F.concat(text, F.lit("Z"))))
+        .when(matches(text, DAY), _instant(F.concat(text, F.lit("T00:00:00Z"))))
+        .when(matches(text, FAR_ZONED_TIME), _far_from_utc(text))
     )
 
 

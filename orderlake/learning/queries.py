@@ -13,32 +13,34 @@ from orderlake.learning.clusters import cluster_customers
 from orderlake.learning.demand import forecast_demand
 from orderlake.learning.recommendations import recommend_products
 from orderlake.models.queries import snapshot_models
+from orderlake.settings import Run
+from orderlake.sources.snapshot import SAMPLE_RUN
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_clusters(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Four customer segments by recency, order count and lifetime value."""
-    return cluster_customers(snapshot_models(spark, data_dir).dim_customers)
+    return cluster_customers(snapshot_models(spark, data_dir, run).dim_customers)
 
 
-def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_churn_scores(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Each customer's chance, as seen 60 days ago, of not ordering since, beside the outcome."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return score_churn(models.fact_orders, models.as_of - timedelta(days=60), horizon_days=60)
 
 
-def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_demand_forecast(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Forecast and actual orders per store for each day of the last four weeks."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return forecast_demand(models.stg_orders, models.as_of - timedelta(days=27), days=28)
 
 
-def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_fill(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """A predicted category for every product, with a fifth of the known ones kept for testing."""
-    products = snapshot_models(spark, data_dir).dim_products
+    products = snapshot_models(spark, data_dir, run).dim_products
     return propose_categories(products, held_out=F.col("product_id") % 5 == 0)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Five offers per customer as of the start of the last month, and which were then bought."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return recommend_products(models.stg_orders, models.dim_products, models.as_of.replace(day=1))

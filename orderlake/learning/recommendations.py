@@ -21,7 +21,7 @@ from orderlake.functions.dates import utc_day
 from orderlake.functions.text import strip
 from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import lookup
-from orderlake.operators.sequences import with_rank
+from orderlake.operators.sequences import counted_out, with_rank
 from orderlake.scratch import checkpoint
 
 # Everybody's taste counts as much as this many of a customer's own purchases.
@@ -76,8 +76,8 @@ def _scored_candidates(purchases: DataFrame, offers: int) -> DataFrame:
         keys=["ranking"],
         order_by=F.struct((-F.col("buyers")).alias("fewer_buyers"), "product_id"),
     )
-    depth = F.explode(F.sequence(F.lit(1), F.col("own_purchases") + offers))
-    candidates = lookup(tastes.withColumn("rank", depth), rankings, ["ranking", "rank"], "inner")
+    wanted = counted_out(tastes, F.col("own_purchases") + offers, "rank")
+    candidates = lookup(wanted, rankings, ["ranking", "rank"], "inner")
 
     # A product reached only through the overall ranking lacks its shelf term. If that term is not
     # zero, enough better products on its shelf are candidates, so it could not have been offered.

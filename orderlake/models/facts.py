@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import date_key, utc_day
-from orderlake.functions.money import local_amount
+from orderlake.functions.money import local_amount, order_revenue
 from orderlake.models.currency import applied_rate, with_quoted_rate
 from orderlake.schemas import FACT_ORDERS
 from orderlake.settings import DEFAULT_CALENDAR, Calendar
 
 
 def enrich_orders(staged_orders: DataFrame, staged_rates: DataFrame) -> DataFrame:
-    """Price orders in dollars at the rate of their day, and reduce the order date to that day.
+    """Reduce each order's date to its day, and price the order in dollars at that day's rate."""
+    by_day = staged_orders.withColumn("order_date", utc_day("order_date"))
+    return priced(by_day, staged_rates).drop("cdc_operation", "updated_at")
+
+
+def priced(orders: DataFrame, staged_rates: DataFrame) -> DataFrame:
+    """Set the rate and the dollar amounts of orders whose ``order_date`` is a day.
 
     An order without a rate is booked at 1.0 and flagged ``rate_is_stale``, so that it is neither
     lost nor silently trusted.
     """
-    by_day = staged_orders.withColumn("order_date", utc_day("order_date"))
-    rated = with_quoted_rate(by_day, staged_rates, F.col("currency_code"), F.col("order_date"))
+    rated = with_quoted_rate(orders, staged_rates, F.col("currency_code"), F.col("order_date"))
     rate = applied_rate()
     return rated.withColumns(
         {
@@ -28,7 +33,7 @@ def enrich_orders(staged_orders: DataFrame, staged_rates: DataFrame) -> DataFram
             "total_amount_usd": local_amount() * rate,
             "rate_is_stale": F.col("quoted_rate").isNull(),
         }
-    ).drop("quoted_rate", "cdc_operation", "updated_at")
+    ).drop("quoted_rate")
 
 
 def order_facts(
@@ -56,6 +61,13 @@ def customer_order_stats(facts: DataFrame) -> DataFrame:
     )
 
 
+def customer_spending(facts: DataFrame) -> DataFrame:
+    """Orders and revenue per customer id, as the customer reports count them."""
+    return facts.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum(order_revenue()).alias("revenue")
+    )
+
+
 def customers_per_batch(raw_orders: DataFrame) -> DataFrame:
     """The customer ids that each run's orders mention, so each record is fetched once per run."""
     with_customer = raw_orders.where(F.col("customer_id").isNotNull())

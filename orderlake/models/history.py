@@ -8,34 +8,27 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import strip
 from orderlake.models.changes import change_time, operation, version_precedence
 from orderlake.models.staging import customer_precedence
-from orderlake.operators.frames import union_all
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.lookup import lookup
-from orderlake.operators.sequences import dominant_keys, in_sequence, in_short_sequence
+from orderlake.operators.ranges import even_cuts, range_number
+from orderlake.operators.sequences import in_sequence
+from orderlake.session import shuffle_partitions
 
 
-def order_versions(raw_orders: DataFrame, busy_from: int = 10_000) -> DataFrame:
+def order_versions(raw_orders: DataFrame) -> DataFrame:
     """The change log as validity periods that neither overlap nor leave gaps.
 
-    There is one version per order and change time, deletes included. Ordinary orders take a single
-    shuffle. Those with about ``busy_from`` rows or more are numbered hour by hour instead, which
-    gives the same result without sorting a whole order in one task.
+    There is one version per order and change time, deletes included. Versions are numbered within
+    spans of time that each hold an equal share of the log. A burst gets spans as short as it needs,
+    so no task sorts more of one order than its fair share of all rows.
     """
-
-    def versions(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["order_id", "valid_from"], version_precedence())
-
     timed = raw_orders.withColumn("valid_from", change_time()).where(
         F.isnotnull("order_id") & F.isnotnull("valid_from")
     )
-    is_busy = F.col("order_id").isin(dominant_keys(timed, "order_id", busy_from))
-    ordinary = versions(timed.where(~is_busy).repartition("order_id"))
-    hour = F.floor(F.unix_seconds("valid_from") / 3600)
-    sequences = [
-        in_short_sequence(ordinary, ["order_id"], "valid_from"),
-        in_sequence(versions(timed.where(is_busy)), ["order_id"], "valid_from", block=hour),
-    ]
-    return union_all(sequences).select(
+    micros = F.unix_micros("valid_from")
+    span = range_number(micros, even_cuts(timed, micros, shuffle_partitions(timed.sparkSession)))
+    versions = latest_per_key(timed, ["order_id", "valid_from"], version_precedence())
+    return in_sequence(versions, ["order_id"], "valid_from", block=span).select(
         "order_id",
         (F.col("preceding") + 1).alias("version_no"),
         "valid_from",

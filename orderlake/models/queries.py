@@ -8,68 +8,69 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import utc_day
 from orderlake.models import currency, facts, history, identity
 from orderlake.models.star import Models
-from orderlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
+from orderlake.settings import Run
+from orderlake.sources.snapshot import SAMPLE_RUN, Snapshot
 from orderlake.sources.warehouse import Warehouse
 
 
-def snapshot_models(spark: SparkSession, data_dir: str) -> Models:
-    """The models over an export's raw tables, as of its last day."""
-    return Models(Snapshot(spark, data_dir).read, SNAPSHOT_DAY)
+def snapshot_models(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> Models:
+    """The models over an export's raw tables, as of the day of a run."""
+    return Models(Snapshot(spark, data_dir).read, run.day)
 
 
-def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_orders(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The cleaned current state of each order."""
-    return snapshot_models(spark, data_dir).stg_orders
+    return snapshot_models(spark, data_dir, run).stg_orders
 
 
-def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_customers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """One cleaned record per customer."""
-    return snapshot_models(spark, data_dir).stg_customers
+    return snapshot_models(spark, data_dir, run).stg_customers
 
 
-def stg_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_exchange_rates(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The latest fetch of each currency and day, typed."""
-    return snapshot_models(spark, data_dir).stg_exchange_rates
+    return snapshot_models(spark, data_dir, run).stg_exchange_rates
 
 
-def stg_supplier_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_supplier_catalog(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The cleaned catalog lines, each with the file and run it came from."""
-    return snapshot_models(spark, data_dir).stg_supplier_catalog
+    return snapshot_models(spark, data_dir, run).stg_supplier_catalog
 
 
-def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_products(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """All that orders and suppliers say about each product, conflicts included."""
-    return snapshot_models(spark, data_dir).stg_products
+    return snapshot_models(spark, data_dir, run).stg_products
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Build the whole fact table, store it by order day and return what was stored."""
-    return _rebuilt_mart(spark, data_dir, "fact_orders")
+    return _rebuilt_mart(spark, data_dir, run, "fact_orders")
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Store and return the customer dimension."""
-    return _rebuilt_mart(spark, data_dir, "dim_customers")
+    return _rebuilt_mart(spark, data_dir, run, "dim_customers")
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Store and return the product dimension."""
-    return _rebuilt_mart(spark, data_dir, "dim_products")
+    return _rebuilt_mart(spark, data_dir, run, "dim_products")
 
 
-def dim_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_currency(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Store and return the currency dimension."""
-    return _rebuilt_mart(spark, data_dir, "dim_currency")
+    return _rebuilt_mart(spark, data_dir, run, "dim_currency")
 
 
-def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_store(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Store and return the store dimension."""
-    return _rebuilt_mart(spark, data_dir, "dim_store")
+    return _rebuilt_mart(spark, data_dir, run, "dim_store")
 
 
-def convert_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_to_usd(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The unit price of every row of the change log in dollars."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return currency.convert_to_usd(
         models.raw_orders.select("order_id", "currency_code", "order_date", "unit_price_local"),
         models.stg_exchange_rates,
@@ -79,29 +80,31 @@ def convert_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fx_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rate_restatement(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The orders booked without a rate, revalued at the last rate known on their day."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     rates = models.stg_exchange_rates
     return currency.restate_stale_orders(models.fact_orders, rates, models.as_of)
 
 
-def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_order_stats(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Order totals for every customer id in the fact table, with or without a customer record."""
-    return facts.customer_order_stats(snapshot_models(spark, data_dir).fact_orders)
+    return facts.customer_order_stats(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def distinct_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_customer_keys(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The customers that each run's raw orders mention."""
     return facts.customers_per_batch(Snapshot(spark, data_dir).read("raw_orders"))
 
 
-def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_version_history(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Every version of every order, with the period in which it held."""
     return history.order_versions(Snapshot(spark, data_dir).read("raw_orders"))
 
 
-def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segment_history(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
     """Store and return the periods that each customer spent in one segment."""
     snapshot = Snapshot(spark, data_dir)
     periods = history.customer_segment_history(
@@ -112,12 +115,14 @@ def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_groups(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
     """Each customer id with the group of accounts that shared email addresses tie it to."""
     return identity.identity_groups(Snapshot(spark, data_dir).read("raw_customers"))
 
 
-def _rebuilt_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _rebuilt_mart(spark: SparkSession, data_dir: str, run: Run, name: str) -> DataFrame:
     table = Warehouse.in_scratch(spark).mart(name)
-    table.replace(snapshot_models(spark, data_dir)[name])
+    table.replace(snapshot_models(spark, data_dir, run)[name])
     return table.read()

@@ -6,9 +6,9 @@ the source really sent.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import parse_day, parse_instant
@@ -18,6 +18,7 @@ from orderlake.operators.frames import union_all
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.lookup import lookup
 from orderlake.schemas import RAW_TABLES
+from orderlake.scratch import stored
 
 # What both the tills and the suppliers say about a product, and what only the suppliers know.
 PRODUCT_TEXT = ("product_name", "category", "subcategory")
@@ -29,12 +30,31 @@ def stage_orders(raw_orders: DataFrame, as_of: date) -> DataFrame:
     return live_orders(latest_versions(raw_orders), as_of)
 
 
+def orders_ever_dated(raw_orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The ids of orders that some version dates in a span of days. Parquet can use the filter."""
+    span = datetime.combine(first_day, time.min, UTC), datetime.combine(last_day, time.max, UTC)
+    return raw_orders.where(F.col("order_date").between(*span)).select("order_id").distinct()
+
+
+def all_versions_of(raw_orders: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The rows of the change log that belong to some orders.
+
+    The ids are stored first. The planner then knows their true size, and their range lets Parquet
+    skip most of an old log.
+    """
+    extent = Observation()
+    bounds = F.min("order_id").alias("lowest"), F.max("order_id").alias("highest")
+    order_ids = stored(order_ids.observe(extent, *bounds), "order-ids")
+    in_range = F.col("order_id").between(extent.get["lowest"], extent.get["highest"])
+    return raw_orders.where(in_range).join(order_ids, "order_id", "left_semi")
+
+
 def latest_versions(raw_orders: DataFrame) -> DataFrame:
     """The winning raw row of each order, even where that is a delete."""
     return latest_per_key(raw_orders, ["order_id"], version_precedence())
 
 
-def live_orders(winners: DataFrame, as_of: date) -> DataFrame:
+def live_orders(winners: DataFrame, as_of: date, *also: str) -> DataFrame:
     """Clean each order's latest version, unless it is a delete, undated or dated in the future.
 
     Such an order is gone altogether: an older version does not take its place.
@@ -51,6 +71,7 @@ def live_orders(winners: DataFrame, as_of: date) -> DataFrame:
         operation().alias("cdc_operation"),
         change_time().alias("updated_at"),
         "pipeline_run_id",
+        *also,
     )
 
 

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import utc_day
 from orderlake.models import dimensions, facts, staging
 from orderlake.scratch import written_once
 from orderlake.settings import DEFAULT_CALENDAR, Calendar
@@ -62,6 +63,20 @@ class Models:
         with written_once(frames[0].sparkSession, *frames) as copies:
             yield self.using(dict(zip(names, copies)))
 
+    def since(self, first_day: date) -> Models:
+        """A copy with only the orders dated from a day on, at the cost of staging just those.
+
+        An order is ranked, with all its versions, if any of them is dated in these days. Filtering
+        the versions instead would revive an order that a later one has moved away.
+        """
+        if "stg_orders" in self._stored:
+            staged = self.stg_orders
+        else:
+            wanted = staging.orders_ever_dated(self.raw_orders, first_day, self.as_of)
+            versions = staging.all_versions_of(self.raw_orders, wanted)
+            staged = staging.stage_orders(versions, self.as_of)
+        return self.using({"stg_orders": staged.where(utc_day("order_date") >= first_day)})
+
     def value_counts(self, name: str, column: str) -> DataFrame:
         """Each value of a model's column with its number of ``occurrences``."""
         if (name, column) == ("stg_products", "product_id") and name not in self._stored:
@@ -120,6 +135,10 @@ class Models:
     def fact_orders(self) -> DataFrame:
         return facts.order_facts(self.stg_orders, self.stg_exchange_rates, self.calendar)
 
+    @cached_property
+    def spending(self) -> DataFrame:
+        return facts.customer_spending(self.fact_orders)
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return dimensions.customer_dimension(self.stg_customers, self.fact_orders, self.as_of)

@@ -12,25 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.sketches import frequent_values
 from orderlake.scratch import checkpoint
-
-
-def dominant_keys(rows: DataFrame, key: str, at_least: int) -> list:
-    """The keys with about ``at_least`` rows or more, from a sketch over one scan of their column.
-
-    No more than 5,000 are returned, which covers every key with over 0.02% of the rows.
-    """
-    frequent = rows.agg(frequent_values(F.col(key), how_many=5_000).alias("keys"))
-    large = frequent.select(F.inline("keys")).where(F.col("count") >= at_least)
-    return [row["item"] for row in large.collect()]
-
-
-def in_short_sequence(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """As ``in_sequence`` but with a plain window, for keys known not to be dominant."""
-    window = Window.partitionBy(*keys).orderBy(order_by)
-    preceding = F.row_number().over(window).cast("long") - 1
-    return rows.withColumns({"preceding": preceding, "successor": F.lead(order_by).over(window)})
+from orderlake.session import shuffle_partitions
 
 
 def in_sequence(
@@ -86,3 +69,15 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order_by: Column) -> DataFra
     )
     placed = in_sequence(ranged, keys, "_order", block=F.col("_range"))
     return placed.select(*rows.columns, (F.col("preceding") + 1).alias("rank"))
+
+
+def counted_out(rows: DataFrame, count: Column, name: str, block: int = 1_024) -> DataFrame:
+    """Repeat each row ``count`` times, at least once, with the numbers from 1 in column ``name``.
+
+    A row is first cut into blocks of numbers, which are dealt to different tasks and only there
+    counted out. One huge count therefore makes neither one huge array nor one long task.
+    """
+    firsts = F.explode(F.sequence(F.lit(1), count, F.lit(block)))
+    blocks = rows.withColumn("_first", firsts).repartition(shuffle_partitions(rows.sparkSession))
+    numbers = F.sequence("_first", F.least(F.col("_first") + block - 1, count))
+    return blocks.withColumn(name, F.explode(numbers)).drop("_first")

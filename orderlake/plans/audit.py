@@ -1,4 +1,4 @@
-"""The audit table: one row for every run, whether it succeeded or not."""
+"""The audit table: one row for every run, whether it is running, has succeeded or has failed."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from dataclasses import astuple, dataclass, fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators.frames import small_frame
 from orderlake.operators.latest import latest_per_key
@@ -43,9 +44,30 @@ PIPELINE_RUNS = schema(
 )
 
 
-def audit_table(warehouse: Warehouse) -> Table:
-    """The stored audit rows. A run that was retried has a row for each attempt."""
-    return warehouse.table("metadata/pipeline_runs", PIPELINE_RUNS)
+@dataclass(frozen=True)
+class AuditTable:
+    """The audit rows. Both parts are only appended to, so no crash can lose a row."""
+
+    started: Table
+    ended: Table
+
+    def read(self) -> DataFrame:
+        """One row for each attempt of each run: its final one, or until then its RUNNING one."""
+        ended = self.ended.read()
+        running = self.started.read().join(ended, ["run_id", "start_time"], "left_anti")
+        return ended.unionByName(running)
+
+    def adopt(self, runs: DataFrame) -> None:
+        """Take over a log of earlier runs. Counts that it lacks stay null."""
+        rows, is_running = runs.to(PIPELINE_RUNS), F.col("status").eqNullSafe("RUNNING")
+        self.started.append(rows.where(is_running))
+        self.ended.append(rows.where(~is_running))
+
+
+def audit_table(warehouse: Warehouse) -> AuditTable:
+    """The audit table of a warehouse."""
+    parts = ("metadata/pipeline_starts", "metadata/pipeline_runs")
+    return AuditTable(*(warehouse.table(part, PIPELINE_RUNS) for part in parts))
 
 
 def last_attempts(warehouse: Warehouse) -> DataFrame:
@@ -55,22 +77,26 @@ def last_attempts(warehouse: Warehouse) -> DataFrame:
 
 @contextmanager
 def audited(warehouse: Warehouse, run: Run) -> Iterator[RunCounts]:
-    """Append an audit row when the block ends, and let any error of the block go on.
+    """Log a run as RUNNING before the block, and with its outcome after it. Errors go on.
 
-    If the row cannot be written that is only logged: bookkeeping must not fail a good run.
+    A run that is killed or interrupted stays RUNNING. If a row cannot be written that is only
+    logged: bookkeeping must not fail a good run.
     """
-    counts = RunCounts()
-    start = datetime.now(UTC)
-    status = "FAILED"
-    try:
-        yield counts
-        status = "SUCCESS"
-    finally:
-        end = max(start, datetime.now(UTC))
-        seconds = (end - start).total_seconds()
+    table, counts, start = audit_table(warehouse), RunCounts(), datetime.now(UTC)
+
+    def log(part: Table, status: str, end: datetime | None = None) -> None:
+        seconds = end and (end - start).total_seconds()
         row = (run.run_id, run.schedule, start, end, status, *astuple(counts), seconds)
-        logger.info("run %s ended with %s after %.1f s: %s", run.run_id, status, seconds, counts)
+        logger.info("run %s: %s, %s", run.run_id, status, counts)
         try:
-            audit_table(warehouse).append(small_frame(warehouse.spark, [row], PIPELINE_RUNS))
+            part.append(small_frame(warehouse.spark, [row], PIPELINE_RUNS))
         except Exception:
             logger.exception("run %s could not be written to the audit table", run.run_id)
+
+    log(table.started, "RUNNING")
+    try:
+        yield counts
+    except Exception:
+        log(table.ended, "FAILED", max(start, datetime.now(UTC)))
+        raise
+    log(table.ended, "SUCCESS", max(start, datetime.now(UTC)))

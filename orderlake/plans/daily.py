@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from orderlake.models.star import Models
 from orderlake.plans.audit import RunCounts, audited
 from orderlake.plans.ingest import Inbox, Ingestion
@@ -23,8 +25,11 @@ def run_daily(
     """Land the sources, add them to the raw tables and refresh the marts, under one audit row.
 
     A failed gate or assertion raises ``RefreshError`` and marks the run FAILED. Every step is safe
-    to repeat, so a run that broke off anywhere is simply started again under the same id.
+    to repeat, so a run that broke off anywhere is simply started again under the same id, unless a
+    recovery has withdrawn it since.
     """
+    if not warehouse.withdrawn_runs.read().where(F.col("pipeline_run_id") == run.run_id).isEmpty():
+        raise ValueError(f"run {run.run_id} was withdrawn; offer its records under a new id")
     with audited(warehouse, run) as counts:
         Ingestion(warehouse, run).land_inbox(inbox, counts)
         load_run(warehouse, run.run_id)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.models.star import Models
+from orderlake.operators.frames import cached
 from orderlake.reports import customers, health, products, sales
 from orderlake.session import run_concurrently
 from orderlake.sources.files import folder_name
@@ -27,11 +28,9 @@ DASHBOARD_REPORTS: dict[str, Callable[[Models], DataFrame]] = {
     "revenue_by_category": lambda m: products.revenue_by_category(m.fact_orders, m.dim_products),
     "catalog_summary": lambda m: products.catalog_summary(m.dim_products),
     "customer_segments": lambda m: customers.customer_segments(m.dim_customers),
-    "top_customers": lambda m: customers.top_customers(m.fact_orders, m.dim_customers),
-    "customers_by_country": lambda m: customers.customers_by_country(
-        m.fact_orders, m.dim_customers
-    ),
-    "customer_list": lambda m: customers.customer_list(m.fact_orders, m.dim_customers),
+    "top_customers": lambda m: customers.top_customers(m.spending, m.dim_customers),
+    "customers_by_country": lambda m: customers.customers_by_country(m.spending, m.dim_customers),
+    "customer_list": lambda m: customers.customer_list(m.spending, m.dim_customers),
     "dedup_reconciliation": lambda m: health.dedup_reconciliation(
         m.raw_orders, m.stg_orders, m.fact_orders
     ),
@@ -51,6 +50,17 @@ class Publication:
     error: str | None = None
 
 
+class DashboardError(Exception):
+    """Some reports could not be stored. The others were, and these keep their last result."""
+
+
+def ensure_published(publications: Sequence[Publication]) -> None:
+    """Raise ``DashboardError`` if any report failed."""
+    failures = [f"{each.report}: {each.error}" for each in publications if each.error is not None]
+    if failures:
+        raise DashboardError("\n".join(["reports were not published:", *failures]))
+
+
 def publish_dashboard(
     warehouse: Warehouse,
     models: Models,
@@ -60,7 +70,7 @@ def publish_dashboard(
 
     Pass models whose marts are stored or materialized. Their lists of files are then fixed, so all
     reports see the same state and their figures agree. A report that fails is returned with its
-    error and does not stop the others.
+    error, keeps its previous result and does not stop the others.
     """
 
     def publish(name: str) -> Publication:
@@ -70,7 +80,8 @@ def publish_dashboard(
             logger.exception("report %s could not be published", name)
             return Publication(name, error=str(error))
 
-    return run_concurrently(warehouse.spark, publish, reports)
+    with cached(models.spending):
+        return run_concurrently(warehouse.spark, publish, reports)
 
 
 def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> Publication:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +16,19 @@ from orderlake.sources.tables import PartitionedTable
 from orderlake.sources.warehouse import Warehouse
 
 
-def load_new_days(table: PartitionedTable, facts: DataFrame) -> None:
+def load_new_days(table: PartitionedTable, models: Models) -> None:
     """Merge in the orders dated after the table's latest day, or all of them into a new table.
 
-    This is the cheap daily load. It misses late orders and changes to days already loaded.
+    This is the cheap daily load, which stages only orders that touch the new days. It misses late
+    orders and changes to days already loaded.
     """
-    if not table.is_complete():
-        table.replace(facts)
-        return
     table.recover()
-    latest_day = table.read().agg(F.max("order_date")).first()[0]
-    newer = facts if latest_day is None else facts.where(F.col("order_date") > latest_day)
-    table.merge(newer, key="order_id")
+    latest_day = table.last_partition() if table.is_complete() else None
+    if latest_day is None:
+        table.replace(models.fact_orders)
+    else:
+        newer = models.since(date.fromisoformat(latest_day) + timedelta(days=1))
+        table.merge(newer.fact_orders, key="order_id")
 
 
 def merge_recent_changes(warehouse: Warehouse, models: Models) -> None:
@@ -38,6 +39,7 @@ def merge_recent_changes(warehouse: Warehouse, models: Models) -> None:
     """
     recent = models.raw_orders.where(changed_after(warehouse.watermarks.get("fact_orders")))
     warehouse.fact.merge(facts_from(recent, models), key="order_id")
+    warehouse.note_refresh(models.as_of)
 
     end_of_day = datetime.combine(models.as_of, time.max, UTC)
     new_mark = instant_of(recent.where(changed_by(end_of_day)), F.max(change_time()))

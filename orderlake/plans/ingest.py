@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +21,19 @@ from orderlake.schemas import RATE_PAYLOADS
 from orderlake.scratch import checkpoint
 from orderlake.session import run_concurrently
 from orderlake.settings import Run
-from orderlake.sources.drops import DropFolder, parse_lines
+from orderlake.sources.csv_text import audit_headers, parse_lines
+from orderlake.sources.drops import DropFolder, read_pieces
 from orderlake.sources.payloads import rate_quotes
 from orderlake.sources.warehouse import Warehouse
 from orderlake.sources.zones import JSON_LINES, PARQUET, FileFormat
+from orderlake.validation.contract import is_valid
 from orderlake.validation.feeds import CATALOG, CUSTOMERS, FEEDS, ORDERS, RATES, Feed
 
 logger = logging.getLogger(__name__)
 
+# Spark's error conditions for a source that is not there and for a file that it cannot read.
+_READ_ERROR = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE)[.\]].*")
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -51,8 +56,10 @@ class Inbox:
 class Landing:
     """What became of one source's records in one run.
 
-    ``loaded`` and ``quarantined`` count the rows written to the two zones. A dry run writes none,
-    and instead fills ``outcomes``: the records per ``failed_fields``, the valid ones under ``""``.
+    ``extracted`` and ``valid`` are measured on the judged records, ``loaded`` and ``quarantined``
+    on the rows written to the two zones, so a lost record would show. A dry run writes none, and
+    instead fills ``outcomes``: the records per ``failed_fields``, the valid ones under ``""``.
+    ``warning`` tells of files that were skipped as unreadable or that lack columns.
     """
 
     source: str
@@ -61,10 +68,7 @@ class Landing:
     loaded: int = 0
     quarantined: int = 0
     outcomes: Mapping[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def written(cls, source: str, loaded: int, quarantined: int) -> Landing:
-        return cls(source, loaded + quarantined, loaded, loaded, quarantined)
+    warning: str | None = None
 
 
 def ingest(
@@ -77,9 +81,9 @@ def ingest(
 ) -> list[Landing]:
     """Ingest rates, orders, customers and supplier files under one run id, and audit the run.
 
-    An unreadable rate source counts as empty, since orders can be booked without fresh rates. Any
-    other failure fails the run; start it again under the same id and nothing is lost or doubled.
-    A dry run judges the same records and writes nothing to the warehouse.
+    Unreadable rate files count as empty and are reported, since orders can be booked without fresh
+    rates. Any other failure fails the run; start it again under the same id and nothing is lost or
+    doubled. A dry run judges the same records and writes nothing to the warehouse.
     """
     ingestion = Ingestion(warehouse, run, dry_run, bronze_format)
     if dry_run:
@@ -101,8 +105,9 @@ class Ingestion:
         """Send each record to exactly one zone.
 
         The load day is the run's, unless an expression over ``raw_record`` gives one per record.
-        Each zone is written by its own pass over ``records``, with no shuffle. For Parquet input
-        that is cheaper than a cache; records that are costly to produce should be cached first.
+        There is no shuffle, and a second pass over ``records`` only if some are rejected. For
+        Parquet that is cheaper than a cache; records that are costly to produce should be cached
+        first.
         """
         verdicts = feed.judge(records, self.run.now)
         if self.dry_run:
@@ -113,18 +118,26 @@ class Ingestion:
 
         run, bronze, quarantine = self.run, self.warehouse.bronze, self.warehouse.quarantine
         day = (F.lit(run.day) if load_day is None else load_day).alias("load_day")
-        accepted, rejected = verdicts.accepted(run, day), verdicts.rejected(run, day)
-        loaded, quarantined = self._side_by_side(
-            lambda: bronze.land(feed.name, accepted, run.run_id, self.bronze_format),
-            lambda: quarantine.land(feed.name, rejected, run.run_id, JSON_LINES),
-        )
-        return Landing.written(feed.name, loaded, quarantined)
+        measures = F.count("*").alias("extracted"), F.count_if(is_valid()).alias("valid")
+        judged = Observation()
+        observed = replace(verdicts, rows=verdicts.rows.observe(judged, *measures))
+        accepted = observed.accepted(run, day)
+
+        none_valid = verdicts.rows.where(is_valid()).isEmpty()
+        loaded = bronze.land(feed.name, accepted, run.run_id, self.bronze_format, none_valid)
+        counts = verdicts.rows.agg(*measures).first().asDict() if none_valid else judged.get
+        all_valid = counts["valid"] == counts["extracted"]
+        rejected = verdicts.rejected(run, day)
+        quarantined = quarantine.land(feed.name, rejected, run.run_id, JSON_LINES, all_valid)
+        return Landing(feed.name, **counts, loaded=loaded, quarantined=quarantined)
 
     def land_inbox(self, inbox: Inbox, counts: RunCounts) -> list[Landing]:
         """Land the four sources side by side, adding to ``counts`` as each one finishes."""
         counting = Lock()
 
         def counted(landing: Landing) -> Landing:
+            if landing.warning:
+                logger.warning("%s: %s", landing.source, landing.warning)
             with counting:
                 counts.records_extracted += landing.extracted
                 counts.records_validated += landing.valid
@@ -144,19 +157,21 @@ class Ingestion:
             return Landing(feed.name)
         return self.land(feed, self._read(inbox, path, feed.sent_schema))
 
-    def _land_rates(self, inbox: Inbox) -> Landing:
+    def _land_rates(self, inbox: Inbox, skip_corrupt: bool = False) -> Landing:
         if inbox.rate_payloads is None:
             return Landing(RATES.name)
-        with ExitStack() as held:
-            try:
-                payloads = self._read(inbox, inbox.rate_payloads, RATE_PAYLOADS)
-                quotes = rate_quotes(payloads, inbox.invert_quotes)
-                held.enter_context(cached(quotes))
-                logger.info("read %d rate quotes", quotes.count())
-            except (PySparkException, Py4JJavaError):
-                logger.exception("the rate source cannot be read and counts as empty")
-                return Landing(RATES.name)
-            return self.land(RATES, quotes)
+        try:
+            payloads = self._read(inbox, inbox.rate_payloads, RATE_PAYLOADS, skip_corrupt)
+            quotes = rate_quotes(payloads, inbox.invert_quotes)
+            with cached(quotes):
+                return self.land(RATES, quotes)
+        except (PySparkException, Py4JJavaError) as error:
+            unreadable = _READ_ERROR.search(str(error))
+            if skip_corrupt or not unreadable:
+                raise
+        if unreadable[1] == "PATH_NOT_FOUND":
+            return Landing(RATES.name, warning=unreadable[0])
+        return replace(self._land_rates(inbox, skip_corrupt=True), warning=unreadable[0])
 
     def _land_files(self, folder: DropFolder | None) -> Landing:
         """Land the lines of all new files, and only then record the files as processed."""
@@ -166,19 +181,33 @@ class Ingestion:
         if not self.dry_run and warehouse.manifest.has_recorded(run_id):
             # An earlier attempt got this far, and its files may have left the folder since.
             zones = (CATALOG.landed(warehouse, run_id), CATALOG.quarantined(warehouse, run_id))
-            return Landing.written(CATALOG.name, *[rows.count() for rows in zones])
-
-        listing = folder.listing()
-        new_files = checkpoint(warehouse.manifest.unprocessed(listing.names, run_id))
-        lines = parse_lines(listing.files_named(new_files))
-        with cached(lines):
-            landing = self.land(CATALOG, lines)
+            loaded, quarantined = (rows.count() for rows in zones)
+            read = warehouse.file_headers.batch(run_id).read().agg(F.sum("data_rows")).first()[0]
+            return Landing(CATALOG.name, read or 0, loaded, loaded, quarantined)
+
+        texts = checkpoint(read_pieces(warehouse.manifest.unprocessed(folder.listing(), run_id)))
+        landing, incomplete = self._side_by_side(
+            lambda: self.land(CATALOG, parse_lines(texts)),
+            lambda: self._report_headers(audit_headers(texts, folder.expected_columns)),
+        )
         if not self.dry_run:
-            warehouse.manifest.record(new_files, run_id)
-        return landing
+            warehouse.manifest.record(warehouse.file_headers.batch(run_id).read(), run_id)
+        warning = f"files that lack expected columns: {incomplete}" if incomplete else None
+        return replace(landing, warning=warning)
 
-    def _read(self, inbox: Inbox, path: str, declared: StructType) -> DataFrame:
-        records = self.warehouse.spark.read.schema(declared).parquet(path)
+    def _report_headers(self, findings: DataFrame) -> int:
+        """Store which columns each file lacks, and return the number of files that lack any."""
+        if not self.dry_run:
+            report = self.warehouse.file_headers.batch(self.run.run_id)
+            report.replace(findings.withColumn("pipeline_run_id", F.lit(self.run.run_id)))
+            findings = report.read()
+        return findings.where(F.col("missing_columns") != "").count()
+
+    def _read(
+        self, inbox: Inbox, path: str, declared: StructType, skip_corrupt: bool = False
+    ) -> DataFrame:
+        reader = self.warehouse.spark.read.option("ignoreCorruptFiles", skip_corrupt)
+        records = reader.schema(declared).parquet(path)
         if inbox.received_from is not None:
             records = records.where(F.col("received_at") >= inbox.received_from)
         if inbox.received_before is not None:
@@ -189,6 +218,19 @@ class Ingestion:
         return run_concurrently(self.warehouse.spark, lambda step: step(), steps)
 
 
+def landed_per_file(warehouse: Warehouse) -> DataFrame:
+    """For each supplier file read, the columns that it lacked and its lines in the two zones."""
+    report = warehouse.file_headers.read().drop("data_rows")
+    zones = {
+        "loaded": CATALOG.landed(warehouse),
+        "quarantined": CATALOG.quarantined(warehouse).select("raw_record.source_file"),
+    }
+    for zone, rows in zones.items():
+        counts = rows.groupBy("source_file").count().toDF("file_name", zone)
+        report = report.join(counts, "file_name", "left").withColumn(zone, F.zeroifnull(zone))
+    return report
+
+
 def landed_per_run(warehouse: Warehouse) -> DataFrame:
     """For each audited run and each source, the rows that the two zones really hold."""
     key = ["pipeline_run_id", "source"]

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +16,30 @@ from orderlake.models.queries import snapshot_models
 from orderlake.models.star import Models
 from orderlake.operators.frames import small_frame
 from orderlake.plans import fact_loads, raw_loads, repairs
+from orderlake.plans.audit import audit_table
+from orderlake.plans.backfill import backfill_rates
 from orderlake.plans.daily import run_daily
-from orderlake.plans.dashboard import publish_dashboard
-from orderlake.plans.ingest import Inbox, ingest
+from orderlake.plans.dashboard import ensure_published, publish_dashboard
+from orderlake.plans.ingest import Inbox, ingest, landed_per_file
+from orderlake.plans.publish import publish_warehouse, published_columns
 from orderlake.plans.refresh import RefreshError, refresh
 from orderlake.schemas import DAY, DOUBLE, FLAG, LONG, RAW_TABLES, TEXT, schema
-from orderlake.session import run_concurrently
+from orderlake.session import apply_defaults, run_concurrently
 from orderlake.settings import Run
-from orderlake.sources.snapshot import SNAPSHOT_DAY, SNAPSHOT_RUN, Snapshot
+from orderlake.sources.drops import DropFolder
+from orderlake.sources.snapshot import SAMPLE_RUN, Snapshot
 from orderlake.sources.warehouse import MARTS, Warehouse
 from orderlake.sources.zones import JSON_LINES
 from orderlake.validation.contract import fields_in_error
 from orderlake.validation.feeds import CATALOG, CUSTOMERS, ORDERS, RATES
 
-# The middle of the four weeks that an export's inboxes cover, and the load a week before its end.
-INBOX_MIDPOINT = datetime(2026, 3, 18, tzinfo=UTC)
-PREVIOUS_LOAD = datetime(2026, 3, 24, 6, tzinfo=UTC)
+# The files that share the drop folder with the catalogs, and the columns expected of them.
+PRICE_LISTS = {"prefix": "price_list_", "expected_columns": ("product_id", "unit_cost", "remarks")}
+
+
+def inbox_midpoint(run: Run) -> datetime:
+    """The middle of the four weeks that an export's inboxes cover."""
+    return datetime.combine(run.day - timedelta(days=13), time.min, UTC)
 
 
 def whole_inbox(snapshot: Snapshot) -> Inbox:
@@ -45,7 +53,7 @@ def whole_inbox(snapshot: Snapshot) -> Inbox:
 
 
 def restore_warehouse(snapshot: Snapshot, tables: Iterable[str]) -> Warehouse:
-    """A new warehouse with working copies of an export's raw tables, manifest or watermarks."""
+    """A new warehouse with working copies of an export's raw tables or stored progress."""
     warehouse = Warehouse.in_scratch(snapshot.spark)
 
     def restore(name: str) -> None:
@@ -53,14 +61,16 @@ def restore_warehouse(snapshot: Snapshot, tables: Iterable[str]) -> Warehouse:
             warehouse.manifest.record(snapshot.read(name), "restored")
         elif name == "etl_watermarks":
             warehouse.watermarks.upsert(snapshot.read(name))
+        elif name == "load_runs":
+            audit_table(warehouse).adopt(snapshot.read(name))
         else:
-            warehouse.raw(name).replace(snapshot.read(name))
+            warehouse.raw(name).batch("restored").replace(snapshot.read(name))
 
     run_concurrently(snapshot.spark, restore, tables)
     return warehouse
 
 
-def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_warehouse_run(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Run the whole daily job and return the fact table, which is empty if a gate blocked it.
 
     A failed check is not raised from here; it shows as the run's status in the audit table.
@@ -68,20 +78,20 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = restore_warehouse(snapshot, [*RAW_TABLES, "file_manifest"])
     with suppress(RefreshError):
-        run_daily(warehouse, whole_inbox(snapshot), SNAPSHOT_RUN)
+        run_daily(warehouse, whole_inbox(snapshot), run)
     return warehouse.fact.read()
 
 
-def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_sources(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Ingest all four sources in one run, and count what became of each one's records."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = restore_warehouse(snapshot, ["file_manifest"])
-    run_id = SNAPSHOT_RUN.run_id
+    run_id = run.run_id
     return small_frame(
         spark,
         [
             (each.source, run_id, each.extracted, each.valid, each.quarantined, each.loaded)
-            for each in ingest(warehouse, whole_inbox(snapshot), SNAPSHOT_RUN)
+            for each in ingest(warehouse, whole_inbox(snapshot), run)
         ],
         schema(
             source=TEXT,
@@ -91,7 +101,7 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_dry_run(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Judge all four sources without loading, and count records by the fields that they fail."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = restore_warehouse(snapshot, ["file_manifest"])
@@ -99,74 +109,93 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             (landing.source, fields, records, landing.extracted)
-            for landing in ingest(warehouse, whole_inbox(snapshot), SNAPSHOT_RUN, dry_run=True)
+            for landing in ingest(warehouse, whole_inbox(snapshot), run, dry_run=True)
             for fields, records in landing.outcomes.items()
         ],
         schema(source=TEXT, failed_fields=TEXT, records=LONG, source_records=LONG),
     )
 
 
-def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_orders(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Ingest the order feed and return the rows that reached the bronze zone."""
-    return ORDERS.landed(_with_orders_ingested(Snapshot(spark, data_dir)))
+    return ORDERS.landed(_with_orders_ingested(Snapshot(spark, data_dir), run))
 
 
-def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_orders(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Ingest the order feed and return the quarantined records, exactly as they were sent."""
-    entries = ORDERS.quarantined(_with_orders_ingested(Snapshot(spark, data_dir)))
+    entries = ORDERS.quarantined(_with_orders_ingested(Snapshot(spark, data_dir), run))
     envelope = ("contract", "pipeline_run_id", "quarantined_at")
     flat = entries.select("raw_record.*", fields_in_error(), *envelope)
     return flat.drop("received_at")
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_replay(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Ingest the order feed, replay its quarantine a week later and return both verdicts."""
-    warehouse = _with_orders_ingested(Snapshot(spark, data_dir))
-    replay = Run("replay-1", SNAPSHOT_RUN.now + timedelta(weeks=1))
+    warehouse = _with_orders_ingested(Snapshot(spark, data_dir), run)
+    replay = Run("replay-1", run.now + timedelta(weeks=1))
     return repairs.replay_quarantined_orders(warehouse, replay)
 
 
-def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_customers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Ingest the customer feed and return the rows that reached the bronze zone."""
     warehouse = Warehouse.in_scratch(spark)
     inbox = Inbox(customers=Snapshot(spark, data_dir).path("customer_feed"))
-    ingest(warehouse, inbox, SNAPSHOT_RUN)
+    ingest(warehouse, inbox, run)
     return CUSTOMERS.landed(warehouse)
 
 
-def ingest_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_replay_customers(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
+    """Ingest the customer feed, replay its quarantine with mended countries; show both verdicts."""
+    warehouse = Warehouse.in_scratch(spark)
+    ingest(warehouse, Inbox(customers=Snapshot(spark, data_dir).path("customer_feed")), run)
+    return repairs.replay_quarantined_customers(warehouse, replace(run, run_id="replay-1"))
+
+
+def ingest_exchange_rates(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Ingest the rate service's answers and return the rates that reached the bronze zone."""
     warehouse = Warehouse.in_scratch(spark)
     inbox = Inbox(rate_payloads=Snapshot(spark, data_dir).path("fx_payloads"))
-    ingest(warehouse, inbox, SNAPSHOT_RUN)
+    ingest(warehouse, inbox, run)
     return RATES.landed(warehouse)
 
 
-def ingest_supplier_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_supplier_files(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Ingest the supplier files that the manifest lacks and return the lines that were landed."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = restore_warehouse(snapshot, ["file_manifest"])
-    ingest(warehouse, Inbox(supplier_files=snapshot.drop_folder()), SNAPSHOT_RUN)
+    ingest(warehouse, Inbox(supplier_files=snapshot.drop_folder()), run)
     return CATALOG.landed(warehouse)
 
 
-def bronze_jsonl_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_configured_drops(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """Ingest the price lists and then the catalogs of one folder, and report on each file read."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = restore_warehouse(snapshot, ["file_manifest"])
+    shared = snapshot.drop_folder(prefix="").path
+    ingest(warehouse, Inbox(supplier_files=DropFolder(spark, shared, **PRICE_LISTS)), run)
+    ingest(warehouse, Inbox(supplier_files=DropFolder(spark, shared)), replace(run, run_id="run-2"))
+    return landed_per_file(warehouse)
+
+
+def bronze_jsonl_write(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Land the earlier orders as Parquet and the later as JSON lines; read both as one table."""
     warehouse = Warehouse.in_scratch(spark)
     orders = Snapshot(spark, data_dir).path("order_feed")
-    ingest(warehouse, Inbox(orders, received_before=INBOX_MIDPOINT), SNAPSHOT_RUN)
-    later = Inbox(orders, received_from=INBOX_MIDPOINT)
-    ingest(warehouse, later, replace(SNAPSHOT_RUN, run_id="run-2"), bronze_format=JSON_LINES)
+    ingest(warehouse, Inbox(orders, received_before=inbox_midpoint(run)), run)
+    later = Inbox(orders, received_from=inbox_midpoint(run))
+    ingest(warehouse, later, replace(run, run_id="run-2"), bronze_format=JSON_LINES)
     return warehouse.bronze.read_with_origin(ORDERS.name, ORDERS.bronze_schema).drop("load_day")
 
 
-def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_table_append(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Append the valid order changes after the mark to the raw table; show the marks it leaves."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = restore_warehouse(snapshot, ["raw_orders", "etl_watermarks"])
-    verdicts = ORDERS.judge(snapshot.read("order_feed"), SNAPSHOT_RUN.now)
+    verdicts = ORDERS.judge(snapshot.read("order_feed"), run.now)
     appended = raw_loads.append_new_changes(
-        warehouse, verdicts.accepted(SNAPSHOT_RUN), SNAPSHOT_RUN.run_id
+        warehouse, verdicts.accepted(run), run.run_id
     )
     counts = {"rows_appended": appended, "table_rows": warehouse.read_raw("raw_orders").count()}
     is_orders = F.col("table_name") == "raw_orders"
@@ -178,13 +207,13 @@ def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_refresh(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Refresh one warehouse on each of the last three days, and show the marts after each."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse.in_scratch(spark)
     rows = []
     for days_back in (2, 1, 0):
-        day = SNAPSHOT_DAY - timedelta(days=days_back)
+        day = run.day - timedelta(days=days_back)
         try:
             report = refresh(warehouse, Models(snapshot.read, day))
         except RefreshError as failure:
@@ -203,22 +232,24 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders_incremental(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The fact table after a full load a week ago and a load of the new days today."""
-    return _with_incremental_fact(Snapshot(spark, data_dir)).fact.read()
+    return _with_incremental_fact(Snapshot(spark, data_dir), run).fact.read()
 
 
-def fact_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_drift_repair(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Repair an incrementally loaded fact table, and list what the incremental load had missed."""
-    warehouse = _with_incremental_fact(Snapshot(spark, data_dir))
-    correct = snapshot_models(spark, data_dir).fact_orders
-    return repairs.repair_fact_drift(warehouse, correct, SNAPSHOT_RUN.run_id)
+    warehouse = _with_incremental_fact(Snapshot(spark, data_dir), run)
+    correct = snapshot_models(spark, data_dir, run).fact_orders
+    return repairs.repair_fact_drift(warehouse, correct, run.run_id)
 
 
-def fact_orders_watermark_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders_watermark_merge(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
     """The fact table as of its stored mark, with all later changes merged in."""
     warehouse = restore_warehouse(Snapshot(spark, data_dir), ["etl_watermarks"])
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     mark = warehouse.watermarks.get("fact_orders")
     if mark is not None:
         loaded = models.raw_orders.where(changed_by(mark))
@@ -227,25 +258,43 @@ def fact_orders_watermark_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.fact.read()
 
 
-def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rate_backfill(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """Load the waiting rates into a warehouse with a fact table, and list the orders revalued."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = restore_warehouse(snapshot, ["raw_exchange_rates"])
+    warehouse.fact.replace(snapshot_models(spark, data_dir, run).fact_orders)
+    return backfill_rates(warehouse, snapshot.path("fx_payloads"), run)
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """Publish a warehouse as ``staging`` and ``marts``, and show what a second session finds."""
+    publish_warehouse(restore_warehouse(Snapshot(spark, data_dir), RAW_TABLES), run.day)
+    return published_columns(apply_defaults(spark.newSession()), "staging", "marts")
+
+
+def failed_run_rollback(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Withdraw the order rows of failed and unfinished runs, and list the orders that change."""
     snapshot = Snapshot(spark, data_dir)
     return repairs.roll_back_failed_runs(
         Warehouse.in_scratch(spark),
         snapshot.read("raw_orders"),
         snapshot.read("load_runs"),
-        SNAPSHOT_RUN,
+        run,
     )
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sixteen dashboard reports and return each one's control totals."""
-    models = snapshot_models(spark, data_dir)
+def dashboard_refresh(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """Publish the sixteen dashboard reports and return each one's control totals.
+
+    If a report fails, ``DashboardError`` is raised once the others are stored.
+    """
+    models = snapshot_models(spark, data_dir, run)
     with (
-        models.materialized("stg_orders", "stg_exchange_rates", "dim_products") as staged,
-        staged.materialized("fact_orders", "dim_customers") as built,
+        models.materialized("fact_orders", "stg_customers", "dim_products") as staged,
+        staged.materialized("dim_customers") as built,
     ):
         published = publish_dashboard(Warehouse.in_scratch(spark), built)
+    ensure_published(published)
     return small_frame(
         spark,
         [(each.report, each.row_count, each.revenue_total) for each in published],
@@ -253,16 +302,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_orders_ingested(snapshot: Snapshot) -> Warehouse:
+def _with_orders_ingested(snapshot: Snapshot, run: Run) -> Warehouse:
     warehouse = Warehouse.in_scratch(snapshot.spark)
-    ingest(warehouse, Inbox(orders=snapshot.path("order_feed")), SNAPSHOT_RUN)
+    ingest(warehouse, Inbox(orders=snapshot.path("order_feed")), run)
     return warehouse
 
 
-def _with_incremental_fact(snapshot: Snapshot) -> Warehouse:
+def _with_incremental_fact(snapshot: Snapshot, run: Run) -> Warehouse:
     warehouse = Warehouse.in_scratch(snapshot.spark)
-    then = Models(snapshot.read, PREVIOUS_LOAD.date())
-    known_then = then.raw_orders.where(changed_by(PREVIOUS_LOAD))
-    fact_loads.load_new_days(warehouse.fact, fact_loads.facts_from(known_then, then))
-    fact_loads.load_new_days(warehouse.fact, Models(snapshot.read, SNAPSHOT_DAY).fact_orders)
+    a_week_ago = datetime.combine(run.day - timedelta(weeks=1), time(6), UTC)
+    known_then = {"raw_orders": snapshot.read("raw_orders").where(changed_by(a_week_ago))}
+    then = Models(snapshot.read, a_week_ago.date()).using(known_then)
+    fact_loads.load_new_days(warehouse.fact, then)
+    fact_loads.load_new_days(warehouse.fact, Models(snapshot.read, run.day))
     return warehouse

@@ -2,42 +2,67 @@
 
 from __future__ import annotations
 
-from datetime import UTC
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.models.changes import change_time, changed_after
 from orderlake.operators.frames import instant_of
+from orderlake.operators.lookup import lookup
 from orderlake.session import run_concurrently
 from orderlake.sources.warehouse import Warehouse
 from orderlake.sources.zones import Zone
-from orderlake.validation.feeds import FEEDS, Feed
+from orderlake.validation.feeds import FEEDS, ORDERS, Feed
 
 
 def reload_raw_tables(bronze: Zone, warehouse: Warehouse) -> dict[str, int]:
     """Replace each raw table by all bronze files of its source, and return the row counts.
 
     Files are read under the raw table's schema, so columns that old files lack become null.
-    Unknown sources are skipped, and a table whose source is absent is left as it is.
+    Unknown sources are skipped, and a table whose source is absent is left as it is. The orders of
+    withdrawn runs stay out.
     """
 
     def reload(feed: Feed) -> tuple[str, int]:
         table = warehouse.raw(feed.raw_table)
-        return feed.raw_table, table.replace(bronze.read(feed.name, table.schema))
+        rows = _not_withdrawn(warehouse, feed, bronze.read(feed.name, table.schema))
+        return feed.raw_table, table.replace(rows)
 
     present = [feed for feed in FEEDS if bronze.has(feed.name)]
     return dict(run_concurrently(warehouse.spark, reload, present))
 
 
-def load_run(warehouse: Warehouse, run_id: str) -> dict[str, int]:
-    """Add what one run landed to the raw tables. Loading the run again adds nothing."""
+def load_run(warehouse: Warehouse, run_id: str, feeds: Sequence[Feed] = FEEDS) -> dict[str, int]:
+    """Add what one run landed to the raw tables, as a batch of its own.
+
+    Loading the run again replaces that batch. Nothing is added to a table that got the run's rows
+    from a reload or an append, nor are the orders of a withdrawn run.
+    """
 
     def load(feed: Feed) -> tuple[str, int]:
-        batch = warehouse.raw(feed.raw_table).batch(run_id)
-        return feed.raw_table, batch.replace(feed.landed(warehouse, run_id))
+        table = warehouse.raw(feed.raw_table)
+        table.recover()
+        elsewhere = table.read_with_batch().where(~F.col("batch").eqNullSafe(run_id))
+        if not elsewhere.where(F.col("pipeline_run_id") == run_id).isEmpty():
+            return feed.raw_table, 0
+        rows = _not_withdrawn(warehouse, feed, feed.landed(warehouse, run_id))
+        return feed.raw_table, table.batch(run_id).replace(rows)
 
-    return dict(run_concurrently(warehouse.spark, load, FEEDS))
+    return dict(run_concurrently(warehouse.spark, load, feeds))
+
+
+def append_landed_changes(warehouse: Warehouse, run_id: str) -> int:
+    """``append_new_changes`` for the bronze orders of runs neither loaded nor withdrawn."""
+    table = warehouse.raw("raw_orders")
+    table.recover()
+    own_batch = _batch_name(run_id, warehouse.watermarks.get("raw_orders"))
+    elsewhere = table.read_with_batch().where(~F.col("batch").eqNullSafe(own_batch))
+    loaded_runs = elsewhere.select("pipeline_run_id").distinct()
+    landed = _not_withdrawn(warehouse, ORDERS, ORDERS.landed(warehouse))
+    new = lookup(landed, loaded_runs, "pipeline_run_id", "left_anti")
+    return append_new_changes(warehouse, new, run_id)
 
 
 def append_new_changes(warehouse: Warehouse, changes: DataFrame, run_id: str) -> int:
@@ -47,9 +72,19 @@ def append_new_changes(warehouse: Warehouse, changes: DataFrame, run_id: str) ->
     a retry after a crash between the two steps writes the same batch again instead of a second.
     """
     mark = warehouse.watermarks.get("raw_orders")
-    start = "start" if mark is None else f"{mark.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
-    batch = warehouse.raw("raw_orders").batch(f"{run_id}-from-{start}")
+    batch = warehouse.raw("raw_orders").batch(_batch_name(run_id, mark))
     appended = batch.replace(changes.where(changed_after(mark)))
     if appended:
         warehouse.watermarks.set("raw_orders", instant_of(batch.read(), F.max(change_time())))
     return appended
+
+
+def _batch_name(run_id: str, mark: datetime | None) -> str:
+    start = "start" if mark is None else f"{mark.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
+    return f"{run_id}-from-{start}"
+
+
+def _not_withdrawn(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
+    if feed is not ORDERS or not warehouse.withdrawn_runs.location.exists():
+        return rows
+    return lookup(rows, warehouse.withdrawn_runs.read(), "pipeline_run_id", "left_anti")

@@ -25,6 +25,8 @@ from orderlake.session import run_concurrently
 from orderlake.settings import DEFAULT_THRESHOLDS, Thresholds
 from orderlake.sources.warehouse import MARTS, Warehouse
 
+SHARED_BY_MARTS = ("stg_orders", "stg_customers", "stg_exchange_rates")
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -56,23 +58,24 @@ def refresh(
 ) -> RefreshReport:
     """Bring the marts up to the as-of day of ``models``, or raise ``RefreshError``.
 
-    If a critical gate fails no mart is written, and the next good refresh catches up. Otherwise the
-    dimensions are rebuilt and the fact table gets its new days, or is rebuilt on ``full_refresh``.
-    The assertions then test what was stored; a failure there fails the refresh but undoes nothing.
-    ``gates`` takes the place of the standard gates.
+    The gates stage only the day's orders. If a critical one fails, the history is not staged and no
+    mart is written; the next good refresh catches up. Otherwise the dimensions are rebuilt and the
+    fact table gets its new days, or is rebuilt on ``full_refresh``. The assertions then test what
+    was stored; a failure there fails the refresh but undoes nothing. ``gates`` takes the place of
+    the standard gates.
     """
     models.publish(*STAGING_MODELS)
     gates = standard_gates(thresholds) if gates is None else gates
-    with models.materialized("stg_orders", "stg_customers", "stg_exchange_rates") as staged:
-        gate_report = run_gates(staged.stg_orders, staged.as_of, gates)
-        assertion_report = None
-        try:
-            gate_report.enforce()
-            _write_marts(warehouse, staged, full_refresh)
+    gate_report = run_gates(models.since(models.as_of).stg_orders, models.as_of, gates)
+    assertion_report = None
+    try:
+        gate_report.enforce()
+        with models.materialized(*SHARED_BY_MARTS) as staged:
+            write_marts(warehouse, staged, full_refresh)
             assertion_report = run_assertions(warehouse.spark, with_stored_marts(staged, warehouse))
-            assertion_report.enforce()
-        except (QualityGateError, DataAssertionError) as failure:
-            raise RefreshError(failure, RefreshReport(gate_report, assertion_report)) from failure
+        assertion_report.enforce()
+    except (QualityGateError, DataAssertionError) as failure:
+        raise RefreshError(failure, RefreshReport(gate_report, assertion_report)) from failure
     return RefreshReport(gate_report, assertion_report)
 
 
@@ -81,13 +84,15 @@ def with_stored_marts(models: Models, warehouse: Warehouse) -> Models:
     return models.using({name: warehouse.mart(name).read() for name in MARTS})
 
 
-def _write_marts(warehouse: Warehouse, models: Models, full_refresh: bool) -> None:
+def write_marts(warehouse: Warehouse, models: Models, full_refresh: bool) -> None:
+    """Rebuild the dimensions, and the fact table too or only its new days, side by side."""
     marts = {name: models[name] for name in MARTS}
 
     def write(name: str) -> None:
         if name == "fact_orders" and not full_refresh:
-            load_new_days(warehouse.fact, marts[name])
+            load_new_days(warehouse.fact, models)
         else:
             warehouse.mart(name).replace(marts[name])
 
     run_concurrently(warehouse.spark, write, marts)
+    warehouse.note_refresh(models.as_of)

@@ -1,4 +1,4 @@
-"""Jobs that put things right: a drifted fact table, rows of failed runs, quarantined orders."""
+"""Jobs that put things right: a drifted fact table, rows of failed runs, quarantined records."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ from orderlake.settings import Run
 from orderlake.sources.files import folder_name
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
-from orderlake.validation.contract import fields_in_error, is_valid
-from orderlake.validation.feeds import ORDERS
+from orderlake.validation.contract import Verdicts, fields_in_error, is_valid
+from orderlake.validation.feeds import CUSTOMERS, ORDERS, Feed
 
 FACT_DIFFERENCES = schema(order_id=LONG, action=TEXT, stored=FACT_ORDERS, correct=FACT_ORDERS)
 
@@ -131,23 +131,48 @@ def replay_quarantined_orders(
     """
     if corrections is None:
         corrections = {"currency_code": clean_code("currency_code")}
+    verdicts = _replay(warehouse, ORDERS, run, corrections)
+    typed = ("order_id", "order_date", "currency_code")
+    if_released = [F.when(is_valid(), F.col(name)).alias(name) for name in typed]
+    return _both_verdicts(verdicts, *if_released)
+
+
+def replay_quarantined_customers(
+    warehouse: Warehouse, run: Run, corrections: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """As ``replay_quarantined_orders``; by default the spelling of the country is mended.
+
+    Beside both verdicts stands the row that the run landed for a released record.
+    """
+    if corrections is None:
+        corrections = {"country": clean_code("country")}
+    verdicts = _replay(warehouse, CUSTOMERS, run, corrections)
+    landed = CUSTOMERS.landed(warehouse, run.run_id)
+    return _both_verdicts(verdicts).join(landed, "record_id", "left")
+
+
+def _replay(
+    warehouse: Warehouse, feed: Feed, run: Run, corrections: Mapping[str, Column]
+) -> Verdicts:
     recency = ["quarantined_at", "pipeline_run_id"]
-    entries = ORDERS.quarantined(warehouse).select(
+    entries = feed.quarantined(warehouse).select(
         "raw_record.*", fields_in_error().alias("failed_before"), *recency
     )
     records = latest_per_key(entries, ["record_id"], recency)
-    verdicts = ORDERS.judge(records.withColumns(dict(corrections)), run.now)
+    verdicts = feed.judge(records.withColumns(dict(corrections)), run.now)
 
     released = verdicts.accepted(run).withColumn("load_day", F.lit(run.day))
-    landed_before = ORDERS.landed(warehouse).where(F.col("pipeline_run_id") != run.run_id)
+    landed_before = feed.landed(warehouse).where(F.col("pipeline_run_id") != run.run_id)
     new = checkpoint(released.join(landed_before, "record_id", "left_anti"))
-    warehouse.bronze.land(ORDERS.name, new, run.run_id)
+    warehouse.bronze.land(feed.name, new, run.run_id)
+    return verdicts
 
-    typed = ("order_id", "order_date", "currency_code")
+
+def _both_verdicts(verdicts: Verdicts, *also: Column) -> DataFrame:
     return verdicts.rows.select(
         "record_id",
         "raw_record.failed_before",
         F.col("failed_fields").alias("failed_after"),
         is_valid().alias("released"),
-        *[F.when(is_valid(), F.col(name)).alias(name) for name in typed],
+        *also,
     )

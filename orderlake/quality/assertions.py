@@ -35,8 +35,8 @@ class Assertion(ABC):
         names = {"model": self.model, "column_name": self.column, "test": self.test}
         return [F.lit(value).alias(name) for name, value in names.items()]
 
-    def basis(self, models: Models) -> DataFrame:
-        """The rows that ``failures`` aggregates. Each stands for ``occurrences`` of the model's."""
+    def basis(self, models: Models, batch: Sequence[Assertion] = ()) -> DataFrame:
+        """The rows that a batch aggregates. Each stands for ``occurrences`` of the model's."""
         return models.value_counts(self.model, self.column)
 
     @abstractmethod
@@ -50,7 +50,7 @@ class RowRule(Assertion):
 
     broken: Callable[[Column], Column]
 
-    def basis(self, models: Models) -> DataFrame:
+    def basis(self, models: Models, batch: Sequence[Assertion] = ()) -> DataFrame:
         return models[self.model].withColumn("occurrences", F.lit(1))
 
     def failures(self) -> Column:
@@ -77,14 +77,31 @@ class Relationship(Assertion):
     parent: str
     null_fails: bool = False
 
-    def is_checked(self) -> Column:
-        return F.isnotnull(self.column) | F.lit(self.null_fails)
-
-    def basis(self, models: Models) -> DataFrame:
-        return super().basis(models).join(models[self.parent], self.column, "left_anti")
+    @property
+    def marker(self) -> str:
+        return f"{self.column}_in_{self.parent}"
+
+    def marked(self, rows: DataFrame, models: Models) -> DataFrame:
+        """Add the ``marker`` column, which is null where the parent lacks a row's value."""
+        if self.marker in rows.columns:
+            return rows
+        keys = models[self.parent].select(self.column).distinct()
+        return lookup(rows, keys.withColumn(self.marker, F.lit(True)), self.column)
+
+    def is_broken(self) -> Column:
+        return F.isnull(self.marker) & (F.isnotnull(self.column) | F.lit(self.null_fails))
+
+    def basis(self, models: Models, batch: Sequence[Assertion] = ()) -> DataFrame:
+        """The values of all the batch's columns, counted in one pass over the model."""
+        checks = [self, *batch]
+        columns = list(dict.fromkeys(check.column for check in checks))
+        counted = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
+        rows = models[self.model].groupingSets([[name] for name in columns], *columns)
+        rows = rows.agg(F.count("*").alias("occurrences"), counted.alias("counted_column"))
+        return reduce(lambda so_far, check: check.marked(so_far, models), checks, rows)
 
     def failures(self) -> Column:
-        return _rows_where(self.is_checked())
+        return _rows_where((F.col("counted_column") == self.column) & self.is_broken())
 
 
 def not_null(model: str, *columns: str) -> list[RowRule]:
@@ -181,7 +198,7 @@ def run_assertions(
 
     def count(batch: Sequence[Assertion]) -> list[AssertionResult]:
         try:
-            counts = batch[0].basis(models).agg(*[each.failures() for each in batch]).first()
+            counts = batch[0].basis(models, batch).agg(*[each.failures() for each in batch]).first()
         except Exception:
             if len(batch) > 1:
                 return [result for each in batch for result in count([each])]
@@ -198,7 +215,7 @@ def _batches(assertions: Sequence[Assertion]) -> list[list[Assertion]]:
     batches = defaultdict(list)
     for each in sorted(assertions, key=lambda assertion: isinstance(assertion, RowRule)):
         if isinstance(each, Relationship):
-            batches[each.model, each.column, each.parent].append(each)
+            batches[each.model, Relationship].append(each)
         elif isinstance(each, RowRule) and (each.model, each.column) not in batches:
             batches[each.model].append(each)
         else:
@@ -240,13 +257,10 @@ def orphan_rows(models: Models, checks: Sequence[Relationship], row_id: str) ->
         rows = models[model]
         offences = []
         for check in (check for check in checks if check.model == model):
-            found = f"{check.column}_in_{check.parent}"
-            if found not in rows.columns:
-                keys = models[check.parent].select(check.column).distinct()
-                rows = lookup(rows, keys.withColumn(found, F.lit(True)), check.column)
+            rows = check.marked(rows, models)
             key_value = F.col(check.column).cast("string").alias("key_value")
             finding = F.struct(*check.labels(), row_id, key_value)
-            offences.append((F.isnull(found) & check.is_checked(), finding))
+            offences.append((check.is_broken(), finding))
         return _findings(rows, offences)
 
     return union_all(offenders(model) for model in dict.fromkeys(check.model for check in checks))

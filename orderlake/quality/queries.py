@@ -7,16 +7,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.functions.dates import utc_day
 from orderlake.models.queries import snapshot_models
-from orderlake.models.staging import stage_orders
+from orderlake.models.star import Models
 from orderlake.operators.frames import cached, small_frame
 from orderlake.quality import assertions, monitors
 from orderlake.quality.gates import run_gates, standard_gates
 from orderlake.quality.profile import sketch_profile
 from orderlake.schemas import DAY, DOUBLE, FLAG, LONG, TEXT, schema
 from orderlake.session import run_concurrently
-from orderlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
+from orderlake.settings import Run
+from orderlake.sources.snapshot import SAMPLE_RUN, Snapshot
 
 _PROFILED_COLUMNS = (
     "order_id",
@@ -32,11 +32,10 @@ _PROFILED_COLUMNS = (
 )
 
 
-def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of each gate for the export's last day, the day before and the day after."""
-    days = [SNAPSHOT_DAY + timedelta(days=offset) for offset in (-1, 0, 1)]
-    orders = stage_orders(Snapshot(spark, data_dir).read("raw_orders"), as_of=days[-1])
-    recent = orders.where(utc_day("order_date") >= days[0])
+def quality_gates(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """The result of each gate for the as-of day, the day before and the day after."""
+    days = [run.day + timedelta(days=offset) for offset in (-1, 0, 1)]
+    recent = Models(Snapshot(spark, data_dir).read, days[-1]).since(days[0]).stg_orders
     gates = standard_gates()
     with cached(recent):
         reports = run_concurrently(spark, lambda day: run_gates(recent, day, gates), days)
@@ -51,10 +50,10 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def assertion_suite(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The number of failures of each of the standard assertions."""
     shared = ("stg_orders", "stg_customers", "stg_exchange_rates", "dim_products")
-    with snapshot_models(spark, data_dir).materialized(*shared) as models:
+    with snapshot_models(spark, data_dir, run).materialized(*shared) as models:
         report = assertions.run_assertions(spark, models)
     return small_frame(
         spark,
@@ -63,13 +62,13 @@ def assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assert_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_row_rules(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The staged orders and fact rows with a missing, zero or negative value where none belongs."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return assertions.broken_rows(models, assertions.ORDER_RULES, row_id="order_id")
 
 
-def assert_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_unique_keys(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The order, customer and product ids that repeat, before and after deduplication."""
     checks = [
         assertions.Unique(model, key)
@@ -80,36 +79,36 @@ def assert_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for model in before_and_after
     ]
-    return assertions.repeated_keys(snapshot_models(spark, data_dir), checks)
+    return assertions.repeated_keys(snapshot_models(spark, data_dir, run), checks)
 
 
-def assert_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def assert_relationships(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The fact rows that point at no dimension row, and the orders without a known customer."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     orphans = assertions.orphan_rows(models, assertions.FACT_RELATIONSHIPS, row_id="order_id")
     return orphans.select("test", "column_name", "order_id", "key_value")
 
 
-def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_alerts(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Orders, revenue and the three volume alerts for every day of history."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return monitors.daily_volume_alerts(models.fact_orders, models.as_of)
 
 
-def store_freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_freshness_alerts(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Each store's current silence beside its longest earlier gap."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return monitors.store_freshness(models.stg_orders, models.as_of)
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The distribution of the days that orders take to reach the warehouse."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     load_runs = Snapshot(spark, data_dir).read("load_runs")
     return monitors.late_arrivals(models.stg_orders, models.raw_orders, load_runs)
 
 
-def run_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_lineage_audit(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Each run's rows in the four raw tables, flagged where the run did not succeed."""
     read = Snapshot(spark, data_dir).read
     tables = {
@@ -121,6 +120,6 @@ def run_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.run_lineage(read("load_runs"), tables)
 
 
-def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_raw_profile(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Nulls, estimated distinct values and the dominant value of the order log's ids and text."""
     return sketch_profile(Snapshot(spark, data_dir).read("raw_orders"), _PROFILED_COLUMNS)

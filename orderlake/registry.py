@@ -1,4 +1,4 @@
-"""Finding the queries that the packages offer."""
+"""Finding the queries that the packages offer, and running one by its name."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from orderlake.settings import Run
 
 _PACKAGES = (
     "sources",
@@ -22,9 +22,9 @@ _PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """By name, each function of a ``queries`` module that turns an export's folder into a frame."""
-    signature = {"spark": "SparkSession", "data_dir": "str", "return": "DataFrame"}
+    signature = {"spark": "SparkSession", "data_dir": "str", "run": "Run", "return": "DataFrame"}
     modules = [import_module(f"orderlake.{package}.queries") for package in _PACKAGES]
     return {
         name: function
@@ -32,3 +32,8 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if inspect.get_annotations(function) == signature
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Run a query over an export as of the time of ``run``, by default the present."""
+    return all_queries()[name](spark, data_dir, run or Run())

@@ -1,7 +1,7 @@
 """Who the customers are and what they spend.
 
-Orders are totalled per customer before they meet the customer dimension. The counter-sale account
-then joins as one row, and orders with a null or unknown customer drop out.
+The reports take orders as ``spending``, totalled per customer. The counter-sale account then joins
+as one row, and orders with a null or unknown customer drop out.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start
-from orderlake.functions.money import order_revenue, to_cents
+from orderlake.functions.money import to_cents
 from orderlake.operators.sequences import in_sequence
 
 _SCORES = 5
@@ -25,11 +25,11 @@ def customer_segments(customers: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(facts: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
+def top_customers(spending: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
     """The customers with the highest revenue. One without a name is shown by number."""
     by_number = F.concat(F.lit("Customer #"), F.col("customer_id").cast("string"))
     return (
-        customers.join(_spending(facts), "customer_id")
+        customers.join(spending, "customer_id")
         .select(
             "customer_id",
             F.coalesce("name", by_number).alias("customer_name"),
@@ -41,10 +41,10 @@ def top_customers(facts: DataFrame, customers: DataFrame, top: int = 10) -> Data
     )
 
 
-def customer_list(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_list(spending: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer with place, segment, orders and revenue, the highest revenue first."""
     return (
-        customers.join(_spending(facts), "customer_id", "left")
+        customers.join(spending, "customer_id", "left")
         .select(
             "customer_id",
             F.col("name").alias("customer_name"),
@@ -58,21 +58,21 @@ def customer_list(facts: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def customers_by_country(facts: DataFrame, customers: DataFrame, top: int = 15) -> DataFrame:
+def customers_by_country(spending: DataFrame, customers: DataFrame, top: int = 15) -> DataFrame:
     """The countries whose customers bring the most revenue, with their numbers of customers."""
     return (
-        _per_country(facts, customers)
+        _per_country(spending, customers)
         .select("country", "customers", to_cents("revenue").alias("total_revenue"))
         .orderBy(F.desc("total_revenue"), F.asc_nulls_last("country"))
         .limit(top)
     )
 
 
-def revenue_by_region(facts: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
+def revenue_by_region(spending: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
     """Customers, orders and revenue by region and country. Unlisted countries are 'Unknown'."""
     place = [F.coalesce(name, F.lit("Unknown")).alias(name) for name in ("region", "country_name")]
     return (
-        _per_country(facts, customers)
+        _per_country(spending, customers)
         .join(regions.withColumnRenamed("country_code", "country"), "country", "left")
         .groupBy(*place)
         .agg(
@@ -155,15 +155,9 @@ def _score_thresholds(amounts: DataFrame) -> DataFrame:
     return placed.withColumn("score", score).groupBy("measure", "score").agg(F.min(amount))
 
 
-def _spending(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("customer_id").agg(
-        F.count("*").alias("orders"), F.sum(order_revenue()).alias("revenue")
-    )
-
-
-def _per_country(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def _per_country(spending: DataFrame, customers: DataFrame) -> DataFrame:
     return (
-        customers.join(_spending(facts), "customer_id", "left")
+        customers.join(spending, "customer_id", "left")
         .groupBy("country")
         .agg(
             F.count("*").alias("customers"),

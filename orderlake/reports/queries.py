@@ -4,150 +4,174 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.models.history import customer_segment_history
 from orderlake.models.queries import snapshot_models
-from orderlake.reports import customers, estimates, health, products, sales
+from orderlake.reports import customers, estimates, health, history, products, sales
 from orderlake.scratch import checkpoint
-from orderlake.sources.snapshot import Snapshot
+from orderlake.settings import Run
+from orderlake.sources.snapshot import SAMPLE_RUN, Snapshot
 
 
-def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_kpis(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Orders, customers, revenue, average order value, currencies and stores, in one row."""
-    return sales.revenue_kpis(snapshot_models(spark, data_dir).fact_orders)
+    return sales.revenue_kpis(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Dollar revenue and orders per day."""
-    return sales.daily_revenue(snapshot_models(spark, data_dir).fact_orders)
+    return sales.daily_revenue(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_calendar(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Orders and revenue on every day of the date dimension so far, with zeros for idle days."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return sales.sales_calendar(models.fact_orders, models.dim_date, models.as_of)
 
 
-def revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_currency(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The ten currencies with the highest unconverted takings."""
-    return sales.revenue_by_currency(snapshot_models(spark, data_dir).fact_orders)
+    return sales.revenue_by_currency(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def revenue_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_store(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Revenue, orders and customers per store."""
-    return sales.revenue_by_store(snapshot_models(spark, data_dir).fact_orders)
+    return sales.revenue_by_store(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def revenue_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_calendar_rollup(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Sales by category and month, with subtotals for quarters, years and all categories."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return sales.revenue_calendar_rollup(models.fact_orders, models.dim_products, models.dim_date)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The ten products with the highest revenue."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return products.top_products(models.fact_orders, models.dim_products)
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Revenue, orders and buyers per product category."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return products.revenue_by_category(models.fact_orders, models.dim_products)
 
 
-def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_summary(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Products, brands and subcategories per category."""
-    return products.catalog_summary(snapshot_models(spark, data_dir).dim_products)
+    return products.catalog_summary(snapshot_models(spark, data_dir, run).dim_products)
 
 
-def supplier_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_margin(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Dollar sales, catalog cost and gross margin per supplier."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return products.supplier_margin(models.fact_orders, models.dim_products)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Customers per segment."""
-    return customers.customer_segments(snapshot_models(spark, data_dir).stg_customers)
+    return customers.customer_segments(snapshot_models(spark, data_dir, run).stg_customers)
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The ten customers with the highest revenue."""
-    models = snapshot_models(spark, data_dir)
-    return customers.top_customers(models.fact_orders, models.stg_customers)
+    models = snapshot_models(spark, data_dir, run)
+    return customers.top_customers(models.spending, models.stg_customers)
 
 
-def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_country(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The fifteen countries whose customers bring the most revenue."""
-    models = snapshot_models(spark, data_dir)
-    return customers.customers_by_country(models.fact_orders, models.stg_customers)
+    models = snapshot_models(spark, data_dir, run)
+    return customers.customers_by_country(models.spending, models.stg_customers)
 
 
-def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_list(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """All customers with their orders and revenue, the highest revenue first."""
-    models = snapshot_models(spark, data_dir)
-    return customers.customer_list(models.fact_orders, models.stg_customers)
+    models = snapshot_models(spark, data_dir, run)
+    return customers.customer_list(models.spending, models.stg_customers)
 
 
-def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_region(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Customers, orders and revenue per region and country."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     regions = Snapshot(spark, data_dir).read("country_regions")
-    return customers.revenue_by_region(models.fact_orders, models.stg_customers, regions)
+    return customers.revenue_by_region(models.spending, models.stg_customers, regions)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Returning customers and their spending, by first-order month and months since."""
-    return customers.cohort_retention(snapshot_models(spark, data_dir).fact_orders)
+    return customers.cohort_retention(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Recency, frequency and value scores from 1 to 5 for each customer with orders."""
-    measures = customers.rfm_measures(snapshot_models(spark, data_dir).dim_customers)
+    measures = customers.rfm_measures(snapshot_models(spark, data_dir, run).dim_customers)
     return customers.rfm_scores(checkpoint(measures))
 
 
-def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_freshness(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The range of days, the number of runs and the size of the fact table."""
-    return health.data_freshness(snapshot_models(spark, data_dir).fact_orders)
+    return health.data_freshness(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def dedup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_reconciliation(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Order counts in the raw, staging and mart layers, and the number of doubled orders."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return health.dedup_reconciliation(models.raw_orders, models.stg_orders, models.fact_orders)
 
 
-def staging_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_outcomes(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Per loading run, how many raw order rows were staged and why the others were not."""
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     return health.staging_outcomes(models.raw_orders, models.as_of)
 
 
-def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_row_counts(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The sizes of the ten main tables."""
-    return health.layer_row_counts(snapshot_models(spark, data_dir))
+    return health.layer_row_counts(snapshot_models(spark, data_dir, run))
 
 
-def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Fact rows and their range of days per loading run."""
-    return health.run_history(snapshot_models(spark, data_dir).fact_orders)
+    return health.run_history(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def fx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_coverage(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The number of staged daily rates and the days that they span."""
-    return health.fx_coverage(snapshot_models(spark, data_dir).stg_exchange_rates)
+    return health.fx_coverage(snapshot_models(spark, data_dir, run).stg_exchange_rates)
 
 
-def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rate_gaps(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The spans of days in which a currency's orders were booked without a rate."""
-    return health.fx_rate_gaps(snapshot_models(spark, data_dir).fact_orders)
+    return health.fx_rate_gaps(snapshot_models(spark, data_dir, run).fact_orders)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Estimated distinct customers per store, for each day and its trailing 30 days."""
-    return estimates.active_customers(snapshot_models(spark, data_dir).stg_orders)
+    return estimates.active_customers(snapshot_models(spark, data_dir, run).stg_orders)
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
     """Estimated percentiles of order value, per month and overall."""
-    return estimates.order_value_quantiles(snapshot_models(spark, data_dir).fact_orders)
+    return estimates.order_value_quantiles(snapshot_models(spark, data_dir, run).fact_orders)
+
+
+def month_close_reconciliation(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
+    """Each month's orders and revenue as known at its close and now, by what changed since."""
+    models = snapshot_models(spark, data_dir, run)
+    load_runs = Snapshot(spark, data_dir).read("load_runs")
+    rates = models.stg_exchange_rates
+    return history.month_close_differences(models.raw_orders, load_runs, rates, models.as_of)
+
+
+def segment_revenue_attribution(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
+    """Monthly sales by the customers' segment when they ordered and their segment now."""
+    models = snapshot_models(spark, data_dir, run)
+    load_runs = Snapshot(spark, data_dir).read("load_runs")
+    periods = customer_segment_history(models.raw_customers, load_runs)
+    return history.revenue_by_segment_then(models.stg_orders, models.stg_exchange_rates, periods)

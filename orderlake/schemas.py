@@ -124,6 +124,9 @@ DIMENSIONS = {
 
 # Progress and lookup tables.
 FILE_MANIFEST = schema(file_name=TEXT)
+FILE_HEADERS = schema(file_name=TEXT, pipeline_run_id=TEXT, missing_columns=TEXT, data_rows=LONG)
 WATERMARKS = schema(table_name=TEXT, last_loaded_at=INSTANT)
 LOAD_RUNS = schema(run_id=TEXT, dag_id=TEXT, start_time=INSTANT, end_time=INSTANT, status=TEXT)
+REFRESH_DAYS = schema(as_of=DAY, written_at=INSTANT)
+WITHDRAWN_RUNS = schema(pipeline_run_id=TEXT)
 COUNTRY_REGIONS = schema(country_code=TEXT, country_name=TEXT, region=TEXT)

@@ -18,6 +18,7 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.filesourceTableRelationCacheSize": "0",
 }
 
 _DEFAULTS = {
@@ -81,6 +82,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def forget_table_listings(spark: SparkSession) -> None:
+    """Make the session look for the files of its named tables again, after a write by path."""
+    spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

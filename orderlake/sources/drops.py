@@ -1,193 +1,145 @@
-"""The suppliers' drop folder: CSV files whose columns differ in order and number.
-
-Spark's CSV reader applies one header to all files and would silently swap reordered columns.
-Here every file is bound by its own header, in a single scan however many layouts there are.
-"""
+"""The suppliers' drop folder: finding its files, and reading them in pieces of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.text import percent_decode
-from orderlake.operators.frames import instant_of, small_frame
-from orderlake.schemas import FILE_MANIFEST, INSTANT, LONG, SUPPLIER_COLUMNS, TEXT, schema
-from orderlake.sources.files import FILES_OF_ANY_AGE, Location, listed_files
+from orderlake.operators.frames import small_frame
+from orderlake.schemas import INSTANT, LONG, SUPPLIER_COLUMNS, TEXT, schema
+from orderlake.sources.csv_text import CSV_FIELDS
+from orderlake.sources.files import FILES_OF_ANY_AGE, Location, indexed_files
+from orderlake.sources.tables import Table
 
 CATALOG_PREFIX = "supplier_catalog_"
-
-# A quote opens a quoted part only at the start of a field. The quantifiers are possessive, so
-# matching takes linear time and constant stack on fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+PIECE_BYTES = 8 << 20
 
 _BINARY_FILE = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=T.BinaryType())
-_TEXT_FILE = schema(file_name=TEXT, content=TEXT, modified_at=INSTANT)
+_RENAMED = schema(stored_as=TEXT, true_name=TEXT)
+_PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._-]{0,199}\z"
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """A folder in which the files called ``<prefix>*.csv`` count. Case matters."""
+    """A folder in which the files called ``<prefix>*.csv`` count. Case matters.
+
+    Ingestion reports which of the ``expected_columns`` each file lacks.
+    """
 
     spark: SparkSession
     path: str
     prefix: str = CATALOG_PREFIX
-    names_are_percent_encoded: bool = False
+    expected_columns: tuple[str, ...] = SUPPLIER_COLUMNS
+
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and ``address`` of the files that are there now, empty ones too.
 
-    def listing(self) -> DropListing:
-        """The files that are there now. A folder that does not exist has none."""
+        It is one look at the folder, so a file that arrives mid-run is neither read nor recorded.
+        A folder that does not exist has no files.
+        """
         if not Location(self.spark, self.path).exists():
-            return DropListing(
-                small_frame(self.spark, [], FILE_MANIFEST), small_frame(self.spark, [], _TEXT_FILE)
-            )
-        scan = self.spark.read.format("binaryFile").load(self.path, pathGlobFilter=self._pattern)
-        # A scan skips empty files, so the names are taken from the index that it was planned on.
-        addresses = small_frame(self.spark, zip(listed_files(scan)), schema(address=TEXT))
-        names = addresses.select(self._file_name(F.substring_index("address", "/", -1)))
-        return DropListing(names, self._as_text(scan))
+            return small_frame(self.spark, [], schema(file_name=TEXT, address=TEXT))
+        scan = self.spark.read.load(self.path, "binaryFile", pathGlobFilter="*.csv")
+        return self._named(indexed_files(scan))
 
     def stream(self) -> DataFrame:
-        """The ``file_name`` and ``content`` of files as they arrive, each once."""
+        """As ``listing``, for files as they arrive, each once."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        scan = reader.options(pathGlobFilter=self._pattern, **FILES_OF_ANY_AGE).load(self.path)
-        return self._as_text(scan)
+        scan = reader.options(pathGlobFilter="*.csv", **FILES_OF_ANY_AGE).load(self.path)
+        return self._named(scan.select(F.col("_metadata.file_path").alias("address")))
 
     @property
-    def _pattern(self) -> str:
-        return f"{self.prefix}*.csv"
+    def renamed(self) -> Table:
+        """The true names of the files that ``unpack_files`` had to store under another."""
+        return Table(self.spark, f"{self.path}/_renamed/names", _RENAMED)
 
-    def _as_text(self, scan: DataFrame) -> DataFrame:
-        return scan.select(
-            self._file_name(F.col("_metadata.file_name")),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-            F.col("modificationTime").alias("modified_at"),
-        )
+    def _named(self, addresses: DataFrame) -> DataFrame:
+        name = percent_decode(F.substring_index("address", "/", -1))
+        if self.renamed.location.exists():
+            true_names = self.renamed.read().distinct()
+            addresses = addresses.join(true_names, name == F.col("stored_as"), "left")
+            name = F.coalesce("true_name", name)
+        named = addresses.select(name.alias("file_name"), "address")
+        return named.where(counts_as_drop(F.col("file_name"), self.prefix))
 
-    def _file_name(self, in_address: Column) -> Column:
-        name = percent_decode(in_address)
-        return (percent_decode(name) if self.names_are_percent_encoded else name).alias("file_name")
 
+def counts_as_drop(file_name: Column, prefix: str = CATALOG_PREFIX) -> Column:
+    """Whether a drop folder with a prefix would count a file of this name."""
+    return file_name.startswith(prefix) & file_name.endswith(".csv")
 
-@dataclass(frozen=True)
-class DropListing:
-    """One look at a drop folder, so that a file arriving mid-run is neither read nor recorded.
-
-    ``names`` has the ``file_name`` of every file, and ``files`` adds the ``content`` of those that
-    are not empty.
-    """
 
-    names: DataFrame
-    files: DataFrame
+def read_pieces(listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The listed files as rows of ``file_name`` and ``content``, at least one for each file.
 
-    def files_named(self, wanted: DataFrame) -> DataFrame:
-        """Those of the files whose names are wanted.
-
-        Files older than the oldest wanted one are not opened, so a folder that keeps years of
-        processed files costs a listing and no more.
-        """
-        files = self.files.join(wanted, "file_name", "left_semi")
-        return files.where(F.col("modified_at") >= F.lit(instant_of(files, F.min("modified_at"))))
-
-
-def is_catalog_file(file_name: Column) -> Column:
-    """Whether a drop folder with the usual prefix would count a file of this name."""
-    return file_name.startswith(CATALOG_PREFIX) & file_name.endswith(".csv")
-
-
-def parse_lines(files: DataFrame, columns: Sequence[str] = SUPPLIER_COLUMNS) -> DataFrame:
-    """One row per data line of some CSV files: ``source_file`` and the wanted columns as text.
-
-    A value is null if it is empty, the line is too short or the header lacks the exact name. Of a
-    name that the header repeats, the last column counts. Empty lines are skipped.
-
-    Only the search for line ends has to see a file from its start. The lines are then spread
-    evenly, so that splitting, validating and writing one huge file is shared by many tasks.
+    A file is streamed and cut after whole CSV lines, never inside quotes, and each piece starts
+    with the file's header. So a file may be of any size, and many tasks can share its parsing.
     """
-    header = F.col("header")
-    from_end = [F.array_position(F.reverse(header), name) for name in columns]
-    places = F.array(*[F.when(found > 0, F.size(header) - found).cast("int") for found in from_end])
-    lines = (
-        files.select("file_name", "content", _header().alias("header"))
-        .select("file_name", "content", places.alias("places"))
-        .select("file_name", "places", F.explode(_data_lines()).alias("line"))
-        .hint("rebalance")
-        .select("file_name", "places", _fields(F.col("line")).alias("fields"))
-    )
-    return lines.select(
-        F.col("file_name").alias("source_file"),
-        *[
-            F.nullif(F.get("fields", F.col("places")[index]), F.lit("")).alias(name)
-            for index, name in enumerate(columns)
-        ],
-    )
-
-
-def audit_headers(listing: DropListing, columns: Sequence[str] = SUPPLIER_COLUMNS) -> DataFrame:
-    """For each file, the expected columns that its header lacks and its number of data lines."""
-    expected = F.lit(list(columns))
-    findings = listing.files.select(
-        "file_name",
-        F.array_except(expected, _header()).alias("missing"),
-        F.size(_data_lines()).cast("long").alias("data_rows"),
-    )
-    missing = F.coalesce("missing", expected)
-    return listing.names.join(findings, "file_name", "left").select(
-        "file_name",
-        F.array_join(missing, ",").alias("missing_columns"),
-        (F.size(missing) == 0).alias("is_complete"),
-        F.zeroifnull("data_rows").alias("data_rows"),
-    )
-
-
-def unpack_files(archive: DataFrame, path: str) -> DropFolder:
-    """Restore an archive table of ``file_name`` and ``content`` as real files in a folder.
-
-    The executors write the files. Names are percent-encoded on storage, so any name is legal on
-    any file system and none can lead out of the folder.
+    one_line = re.compile(rf"{CSV_FIELDS}\r?\n".encode())
+    whole_lines = re.compile(rb"(?:%b)*+" % one_line.pattern)
+
+    def cut(stream: pa.NativeFile) -> Iterator[bytes]:
+        header, held = b"", stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+        while True:
+            held += stream.read(min(max(piece_bytes, len(held)), stream.size() - stream.tell()))
+            if stream.tell() == stream.size():
+                yield header + held
+                return
+            if end := whole_lines.match(held).end():
+                yield header + held[:end]
+                header, held = header or one_line.match(held)[0], held[end:]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, size = [], 0
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            system, path = FileSystem.from_uri(file["address"].replace("s3a://", "s3://", 1))
+            with system.open_input_file(path) as stream:
+                for piece in cut(stream):
+                    pieces.append({"file_name": file["file_name"], "content": piece})
+                    size += len(piece) + len(file["file_name"])
+                    if size >= piece_bytes:
+                        yield pa.RecordBatch.from_pylist(pieces)
+                        pieces, size = [], 0
+        if pieces:
+            yield pa.RecordBatch.from_pylist(pieces)
+
+    pieces = listing.mapInArrow(read, "file_name string, content binary").hint("rebalance")
+    return pieces.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def unpack_files(archive: DataFrame, path: str, prefix: str = CATALOG_PREFIX) -> DropFolder:
+    """Restore the CSV files with a prefix from a table of ``file_name`` and ``content``.
+
+    The executors write the files. A name that some file system might refuse, or that could lead out
+    of the folder, is stored as its hash, and the folder's table of true names maps it back.
     """
-    spark = archive.sparkSession
-    address = Location(spark, path).address().replace("s3a://", "s3://", 1)
-
-    def write_files(rows) -> None:
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
-        system, folder = FileSystem.from_uri(address)
-        for name, content in rows:
-            target = f"{folder}/{quote(name, safe='')}"
-            with system.open_output_stream(target, compression=None) as stream:
-                stream.write(content.encode())
-
-    Location(spark, path).make_folder()
-    named = archive.where(~F.col("file_name").isin("", ".", ".."))
-    named.select("file_name", "content").foreachPartition(write_files)
-    return DropFolder(spark, path, names_are_percent_encoded=True)
-
-
-def _content() -> Column:
-    return F.regexp_replace("content", "\\A\ufeff", "")
-
-
-def _header() -> Column:
-    return _fields(F.regexp_extract(_content(), _LINE, 1))
-
-
-def _data_lines() -> Column:
-    lines = F.regexp_extract_all(_content(), F.lit(_LINE), 1)
-    return F.filter(lines, lambda line, number: (number > 0) & (line != ""))
-
-
-def _fields(line: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    folder = DropFolder(archive.sparkSession, path, prefix)
+    location = Location(folder.spark, path)
+    location.make_folder()
+    address = location.address()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, target = FileSystem.from_uri(address)
+        for batch in batches:
+            for name, content in zip(batch["stored_as"].to_pylist(), batch["content"]):
+                with system.open_output_stream(f"{target}/{name}", compression=None) as stream:
+                    stream.write(content.as_buffer())
+            yield batch.drop_columns("content")
+
+    name = F.col("file_name")
+    hashed = F.concat(F.lit("~"), F.sha2(name, 256), F.lit(".csv"))
+    files = archive.where(counts_as_drop(name, prefix)).select(
+        F.when(name.rlike(_PORTABLE_NAME), name).otherwise(hashed).alias("stored_as"),
+        name.alias("true_name"),
+        "content",
+    )
+    folder.renamed.append(files.mapInArrow(write, _RENAMED).where("stored_as <> true_name"))
+    return folder

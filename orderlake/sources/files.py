@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -39,9 +38,9 @@ class Location:
         return system.exists(path)
 
     def address(self) -> str:
-        """The full URI, with the scheme that a bare path takes from the cluster."""
+        """The full URI, as PyArrow's file systems take it in a task."""
         system, path = self._open()
-        return system.makeQualified(path).toUri().toASCIIString()
+        return system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which a catalog entry needs."""
@@ -53,12 +52,21 @@ class Location:
         system, path = self._open()
         return system.makeQualified(path).depth()
 
-    def glob(self, pattern: str) -> list[Location]:
+    def glob(self, pattern: str, non_empty: bool = False) -> list[Location]:
         """The entries below this folder that match a pattern, sorted by path."""
-        system, path = (self / pattern)._open()
-        found = sorted(entry.getPath().toString() for entry in system.globStatus(path) or [])
+        entries = (each for each in (self / pattern)._matches() if not non_empty or each.getLen())
+        found = sorted(entry.getPath().toString() for entry in entries)
         return [Location(self.spark, match) for match in found]
 
+    def has_match(self) -> bool:
+        """Whether this path, taken as a pattern, matches anything."""
+        return bool(self._matches())
+
+    def last_names_first(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a pattern, fetched one by one from the greatest."""
+        entries = (self / pattern)._matches()
+        return (entries[place].getPath().getName() for place in reversed(range(len(entries))))
+
     def make_folder(self) -> None:
         system, path = self._open()
         system.mkdirs(path)
@@ -79,26 +87,52 @@ class Location:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        system, path = self._open()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     @contextmanager
-    def working_folder(self, keep_on_error: bool = False) -> Iterator[Location]:
-        """Create a subfolder with a new name for a block, and remove that subfolder afterwards."""
+    def working_folder(
+        self, keep_on_error: Callable[[], bool] = lambda: False
+    ) -> Iterator[Location]:
+        """Create a subfolder with a new name for a block, and remove that subfolder afterwards.
+
+        If the block fails, ``keep_on_error`` is asked whether the subfolder is still needed.
+        """
         folder = self / uuid.uuid4().hex
         folder.make_folder()
-        remove = not keep_on_error
+        failed = True
         try:
             yield folder
-            remove = True
+            failed = False
         finally:
-            if remove:
+            if not (failed and keep_on_error()):
                 system, path = folder._open()
                 system.delete(path, True)
 
+    def _matches(self):
+        system, path = self._open()
+        return system.globStatus(path) or []
+
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, fetched from the JVM in one call instead of two for each file."""
-    mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """The ``address`` of each file in the index that a scan was planned on.
+
+    Unlike the scan itself this includes empty files. The index is dealt to tasks inside the JVM.
+    """
+    spark = scan.sparkSession
+    index = scan._jdf.inputFiles()
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(index)
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    tasks = min(max(addresses.length(), 1), spark.sparkContext.defaultParallelism)
+    spread = spark._jsc.sc().parallelize(addresses, tasks, as_text.clsTag())
+    dealt = spark._jsparkSession.createDataset(spread, as_text)
+    return DataFrame(dealt.toDF(), spark).toDF("address")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.binding import let
 from orderlake.functions.dates import utc_day, utc_text
 from orderlake.functions.parsing import parse_decimal
 from orderlake.operators.latest import latest_per_key
@@ -13,10 +14,13 @@ from orderlake.operators.latest import latest_per_key
 # variant, because a string column would accept a number or an object as well.
 _ENVELOPE = """
     answers array<struct<base: variant, timestamp: bigint, rates: map<string, string>>>,
-    complete boolean,
     unreadable string
 """
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "unreadable", "allowSingleQuotes": "false"}
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "unreadable",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Epoch seconds of the first and the last instant of the years 1 to 9999.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
@@ -25,7 +29,8 @@ _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """One row per answer and currency, with the quote as sent and its inverse.
 
-    An answer that is cut off, is no JSON object or has a member of the wrong type gives no rows.
+    An answer that is not exactly one object in strict JSON, where a bare NaN is an error, or that
+    has a member of the wrong type, gives no rows.
     A missing base means USD and a missing time means the epoch. A quote that is no finite number
     keeps its row with a null rate, and of a currency quoted twice the later quote counts.
     """
@@ -70,14 +75,17 @@ def rate_quotes(payloads: DataFrame, invert: bool = False) -> DataFrame:
 def _answer(body: Column) -> Column:
     """An array holding the body's one JSON object, or null if the body is anything else.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Inside an envelope,
-    trailing text becomes a syntax error and a second object becomes a second element.
+    ``from_json`` stops at the end of the first value and ignores what follows. So the body is put
+    in an array between two seals that hold its hash, which no body can supply for itself. Only if
+    the body is one whole value does the parser meet them as the first and the third element.
     """
-    text = F.concat(F.lit('{"answers": ['), body, F.lit('], "complete": true}'))
+    digest = F.sha2(body, 256)
+    seal = F.concat(F.lit('{"base": "'), digest, F.lit('"}'))
+    text = F.concat(F.lit('{"answers": ['), F.concat_ws(",", seal, body, seal), F.lit("]}"))
 
-    def is_sound(envelope: Column) -> Column:
-        return envelope.complete & envelope.unreadable.isNull() & (F.size(envelope.answers) == 1)
+    def unsealed(envelope: Column) -> Column:
+        first, third = (F.get(envelope.answers, at)["base"].cast("string") for at in (0, 2))
+        is_sound = envelope.unreadable.isNull() & (first == digest) & (third == digest)
+        return F.when(is_sound, F.slice(envelope.answers, 2, 1))
 
-    # Filtering an array of one parses the text once, where a condition would do so for each field.
-    parsed = F.array(F.from_json(text, _ENVELOPE, _JSON_OPTIONS))
-    return F.get(F.filter(parsed, is_sound), 0).answers
+    return let(F.from_json(text, _ENVELOPE, _STRICT_JSON), unsealed)

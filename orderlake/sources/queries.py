@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.drops import audit_headers, parse_lines
+from orderlake.settings import Run
+from orderlake.sources.csv_text import audit_headers, parse_lines
 from orderlake.sources.payloads import flatten_payloads
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import SAMPLE_RUN, Snapshot
 
 
-def fx_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_payload_flatten(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """One row per rate answer and currency, with the quote in both directions."""
     return flatten_payloads(Snapshot(spark, data_dir).read("fx_payloads"))
 
 
-def csv_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_drop_scan(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The lines of all supplier files as text, each file read by its own header."""
-    return parse_lines(Snapshot(spark, data_dir).drop_folder().listing().files)
+    return parse_lines(Snapshot(spark, data_dir).supplier_texts())
 
 
-def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_header_audit(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """For each supplier file, the columns that it lacks and the number of lines affected."""
-    return audit_headers(Snapshot(spark, data_dir).drop_folder().listing())
+    return audit_headers(Snapshot(spark, data_dir).supplier_texts())

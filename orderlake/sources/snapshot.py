@@ -15,11 +15,10 @@ from orderlake import schemas
 from orderlake.scratch import scratch_folder
 from orderlake.session import apply_defaults
 from orderlake.settings import Run
-from orderlake.sources.drops import DropFolder, unpack_files
+from orderlake.sources.drops import CATALOG_PREFIX, DropFolder, read_pieces, unpack_files
 
-# The moment at which an export is taken to end, and the run under which jobs process it.
-SNAPSHOT_RUN = Run("run-1", datetime(2026, 3, 31, 23, 59, 59, tzinfo=UTC))
-SNAPSHOT_DAY = SNAPSHOT_RUN.day
+# The run of a query function that is called without one: the end of the sample exports.
+SAMPLE_RUN = Run("run-1", datetime(2026, 3, 31, 23, 59, 59, tzinfo=UTC))
 
 TABLES = {
     **schemas.RAW_TABLES,
@@ -50,6 +49,11 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def drop_folder(self) -> DropFolder:
-        """The archived supplier files, restored as a drop folder in the scratch space."""
-        return unpack_files(self.read("supplier_files"), scratch_folder(self.spark, "drops"))
+    def drop_folder(self, prefix: str = CATALOG_PREFIX) -> DropFolder:
+        """The archived supplier files with a prefix, restored as a folder in the scratch space."""
+        folder = scratch_folder(self.spark, "drops")
+        return unpack_files(self.read("supplier_files"), folder, prefix)
+
+    def supplier_texts(self) -> DataFrame:
+        """The catalog files, read back from such a folder."""
+        return read_pieces(self.drop_folder().listing())

@@ -12,6 +12,7 @@ FROM (
         SELECT file_name, arg_min(fields, line_number) AS header,
             count(*) FILTER (line_number > 1 AND line <> '') AS data_rows
         FROM supplier_file_lines
+        WHERE file_name GLOB 'supplier_catalog_*'
         GROUP BY file_name
     )
 )

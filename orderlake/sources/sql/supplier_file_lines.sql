@@ -16,6 +16,6 @@ FROM (
             1
         ) AS lines
         FROM supplier_files
-        WHERE file_name GLOB 'supplier_catalog_*.csv'
+        WHERE file_name GLOB '*.csv'
     )
 )

@@ -1,9 +1,16 @@
-"""Parquet tables with a declared schema. Each table expects one writer at a time."""
+"""Parquet tables with a declared schema. Each table expects one writer at a time.
+
+Spark clears a folder before it overwrites it. So new content for a table that exists is first saved
+beside it and only then swapped in: a rebuild that fails leaves the last good rows, and a swap that
+breaks off is finished from the saved copy.
+"""
 
 from __future__ import annotations
 
+import json
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -11,13 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.frames import cached, small_frame
+from orderlake.session import forget_table_listings
 from orderlake.sources.files import Location, folder_name
 
+logger = logging.getLogger(__name__)
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
-class _ParquetFolder:
+class _ParquetFolder(ABC):
     spark: SparkSession
     path: str
     schema: StructType
@@ -36,31 +46,83 @@ class _ParquetFolder:
             return small_frame(self.spark, [], self.schema)
         return self._reader().parquet(self.path).select(*self.schema.names)
 
+    def replace(self, rows: DataFrame) -> int:
+        """Replace the whole table, even by rows computed from it, and return their number."""
+        if self.location.exists() or self._unfinished_swap():
+            return self._save_and_swap(rows, partitions=None)
+        return self._install(rows, partitions=None)
+
+    def recover(self) -> None:
+        """Finish a swap that was interrupted. Call it before acting on what the table holds."""
+        if swap := self._unfinished_swap():
+            self._swap(**swap)
+            logger.warning("%s was restored from %s, which can now go", self.path, swap["copy"])
+
+    @abstractmethod
+    def _install(self, rows: DataFrame, partitions: Sequence[str] | None) -> int:
+        """Overwrite the whole table, or some of its partitions."""
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.schema)
 
+    @property
+    def _pending(self) -> Location:
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return Location(self.spark, f"{parent or '.'}/_pending/{name}")
+
+    def _unfinished_swap(self) -> dict | None:
+        note = self._pending / "swap.json"
+        return json.loads(note.read_text() or "null") if note.exists() else None
+
+    def _save_and_swap(self, rows: DataFrame, partitions: Sequence[str] | None) -> int:
+        swap = {}
+        with self._pending.working_folder(keep_on_error=lambda: bool(swap)) as copy:
+            rows.select(*self.schema.names).write.mode("append").parquet(copy.path)
+            swap.update(copy=copy.path, partitions=partitions)
+            (self._pending / "swap.json").write_text(json.dumps(swap))
+            return self._swap(**swap)
+
+    def _swap(self, copy: str, partitions: Sequence[str] | None) -> int:
+        written = self._install(self._reader().parquet(copy), partitions)
+        (self._pending / "swap.json").write_text()
+        return written
+
 
 @dataclass(frozen=True)
 class Table(_ParquetFolder):
     """A table that is rebuilt or added to. Writes return the number of rows written."""
 
-    def replace(self, rows: DataFrame) -> int:
-        return self._write(rows, "overwrite")
-
     def append(self, rows: DataFrame) -> int:
+        self.recover()
         return self._write(rows, "append")
 
     def batch(self, name: str) -> Table:
         """A named part of the table. Replacing it is an append that is safe to repeat."""
         return Table(self.spark, f"{self.path}/batch={folder_name(name)}", self.schema)
 
+    def read_with_batch(self) -> DataFrame:
+        """As ``read``, with the name of the ``batch`` that holds each row, or null if none does."""
+        if not self.location.exists():
+            return self.read().withColumn("batch", F.lit(None).cast("string"))
+        name = F.regexp_extract("_metadata.file_path", "/batch=([^/]+)/[^/]+$", 1)
+        return self.read().withColumn("batch", F.nullif(name, F.lit("")))
+
+    def recover(self) -> None:
+        super().recover()
+        for note in self.location.glob("_pending/batch=*/swap.json", non_empty=True):
+            self.batch(note.path.split("/")[-2].removeprefix("batch=")).recover()
+
     def _reader(self) -> DataFrameReader:
         return super()._reader().option("recursiveFileLookup", True)
 
+    def _install(self, rows: DataFrame, partitions: None) -> int:
+        return self._write(rows, "overwrite")
+
     def _write(self, rows: DataFrame, mode: str) -> int:
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
         counted.write.mode(mode).options(**_MARK_SUCCESS).parquet(self.path)
+        forget_table_listings(self.spark)
         return written.get["rows"]
 
 
@@ -81,45 +143,39 @@ class PartitionedTable(_ParquetFolder):
         return sorted(name for (name,) in names.collect())
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        return self.read().where(F.col(self.partition_by).cast("string").isin(list(partitions)))
+        """The rows of some partitions. The files of the others are not even listed."""
+        folders = self.location / f"{self.partition_by}={{{','.join(partitions)}}}"
+        if not partitions or not folders.has_match():
+            return small_frame(self.spark, [], self.schema)
+        reader = self._reader().option("basePath", self.path)
+        return reader.parquet(folders.path).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table and return its new number of rows."""
-        return self._write(rows, "static")["rows"]
+    def last_partition(self) -> str | None:
+        """Of the partitions that hold a row, the one whose name sorts last."""
+        for folder in self.location.last_names_first(f"{self.partition_by}=*"):
+            name = folder.partition("=")[2]
+            if not self.read_partitions([name]).isEmpty():
+                return name
+        return None
 
     def append_batch(self, rows: DataFrame, batch: int) -> None:
         """Add rows to an append-only table with a ``batch`` column; a repeat replaces its batch."""
         self._write(rows.withColumn("batch", F.lit(batch)), "dynamic", "batch")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Make ``rows`` the whole content of some partitions, even of those that get no row."""
-        filled = self._write(rows, "dynamic")["partitions"]
-        for name in set(partitions) - set(filled):
+        written = self._write(rows, "dynamic")
+        for name in set(partitions) - set(written["partitions"]):
             emptied = self.location / f"{self.partition_by}={name}"
             if emptied.exists():
                 nothing = small_frame(self.spark, [], self.schema).drop(self.partition_by)
                 nothing.write.mode("overwrite").parquet(emptied.path)
+        return written["rows"]
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """As ``replace_partitions``, for rows that are computed from those very partitions.
-
-        Spark swaps partitions one after another, so a crash could destroy rows that a retry needs.
-        The new content is therefore saved first, and ``recover`` finishes the swap from that copy.
-        """
-        if not partitions:
-            return
-        with (self.location / "_pending").working_folder(keep_on_error=True) as pending:
-            rows.write.parquet((pending / "rows").path)
-            (pending / "partitions").write_text("\n".join(partitions))
-            (pending / "saved").write_text()
-            self._swap(pending, partitions)
-
-    def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Call it before acting on what the table holds."""
-        for pending in self.location.glob("_pending/*"):
-            if (pending / "saved").exists() and not (pending / "swapped").exists():
-                listing = self.spark.read.text((pending / "partitions").path)
-                self._swap(pending, [name for (name,) in listing.collect()])
+        """As ``replace_partitions``, for rows that are computed from those very partitions."""
+        if partitions:
+            self._save_and_swap(rows, partitions)
 
     def merge(
         self,
@@ -128,32 +184,39 @@ class PartitionedTable(_ParquetFolder):
         deletes: DataFrame | None = None,
         partitions: Sequence[str] | None = None,
     ) -> None:
-        """Take out the keys listed in ``deletes``, then upsert rows that are unique by ``key``.
+        """Replace the stored rows of each ``key`` in ``rows``, and take out those in ``deletes``.
 
         A row may move between partitions. To find where the old copies lie, the stored key column
-        is scanned, unless the caller names all ``partitions`` that hold an old or a new copy.
+        is scanned, unless the caller names all ``partitions`` that may hold one. Only partitions
+        whose content changes are rewritten, so repeating a merge writes nothing.
         """
+        self.recover()
         if not self.location.exists():
             self.replace(rows)
             return
-        self.recover()
         rows = rows.select(*self.schema.names)
         keys = rows.select(key) if deletes is None else rows.select(key).union(deletes.select(key))
-        with ExitStack() as held:
+        with cached(rows):
             if partitions is None:
-                held.enter_context(cached(rows))
-                partitions = self.partitions_of(self._stored_copies(keys, key).unionByName(rows))
-            kept = self.read_partitions(partitions).join(keys, key, "left_anti")
-            self.rewrite_partitions(kept.unionByName(rows), partitions)
+                searched = self._within_range(keys, key)
+            else:
+                searched = self.read_partitions(partitions)
+            changed = self.partitions_of(_unmatched(searched.join(keys, key, "left_semi"), rows))
+            is_changed = F.array_contains(
+                F.split(F.lit(",".join(changed)), ","), F.col(self.partition_by).cast("string")
+            )
+            kept = self.read_partitions(changed).join(keys, key, "left_anti")
+            self.rewrite_partitions(kept.unionByName(rows.where(is_changed)), changed)
 
-    def _stored_copies(self, keys: DataFrame, key: str) -> DataFrame:
+    def _within_range(self, keys: DataFrame, key: str) -> DataFrame:
         # Keys tend to grow with time, so their range lets Parquet skip most of an old table.
         lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-        return self.read().where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+        return self.read().where(F.col(key).between(lowest, highest))
 
-    def _swap(self, pending: Location, partitions: Sequence[str]) -> None:
-        self.replace_partitions(self._reader().parquet((pending / "rows").path), partitions)
-        (pending / "swapped").write_text()
+    def _install(self, rows: DataFrame, partitions: Sequence[str] | None) -> int:
+        if partitions is None:
+            return self._write(rows, "static")["rows"]
+        return self.replace_partitions(rows, partitions)
 
     def _write(self, rows: DataFrame, overwrite_mode: str, *subfolders: str) -> dict:
         # Unlike a repartition, a rebalance spreads one very large partition over many writers.
@@ -172,4 +235,12 @@ class PartitionedTable(_ParquetFolder):
             .partitionBy(self.partition_by, *subfolders)
             .parquet(self.path)
         )
+        forget_table_listings(self.spark)
         return written.get
+
+
+def _unmatched(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that one frame has more often than the other."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    balances = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where(F.col("_balance") != 0)

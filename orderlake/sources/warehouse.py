@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlake import schemas
+from orderlake.operators.frames import small_frame
 from orderlake.schemas import DIMENSIONS, FACT_ORDERS, RAW_TABLES
 from orderlake.scratch import scratch_folder
 from orderlake.session import apply_defaults
@@ -49,6 +52,30 @@ class Warehouse:
     def watermarks(self) -> Watermarks:
         return Watermarks(self.spark, f"{self.root}/metadata/etl_watermarks")
 
+    @property
+    def file_headers(self) -> Table:
+        """For each supplier file that a run has read, the expected columns that it lacked."""
+        return self.table("metadata/file_headers", schemas.FILE_HEADERS)
+
+    @property
+    def refresh_days(self) -> Table:
+        """The as-of days for which marts were written. Published views follow the latest entry."""
+        return self.table("metadata/refresh_days", schemas.REFRESH_DAYS)
+
+    def note_refresh(self, as_of: date) -> None:
+        entry = small_frame(self.spark, [(as_of, datetime.now(UTC))], schemas.REFRESH_DAYS)
+        self.refresh_days.append(entry)
+
+    @property
+    def withdrawn_runs(self) -> Table:
+        """The unfinished runs whose orders were taken back, and are never loaded again."""
+        return self.table("withdrawn/runs", schemas.WITHDRAWN_RUNS)
+
+    @property
+    def withdrawn_orders(self) -> Table:
+        """The raw order rows of the ``withdrawn_runs``."""
+        return self.table("withdrawn/raw_orders", RAW_TABLES["raw_orders"])
+
     @property
     def fact(self) -> PartitionedTable:
         """The order fact table: a folder per day, sorted so that store filters skip row groups."""

@@ -49,13 +49,18 @@ class Zone:
     path: str
 
     def land(
-        self, source: str, rows: DataFrame, run_id: str, file_format: FileFormat = PARQUET
+        self,
+        source: str,
+        rows: DataFrame,
+        run_id: str,
+        file_format: FileFormat = PARQUET,
+        is_empty: bool | None = None,
     ) -> int:
         """Make ``rows`` the output of a run for one source, and return how many there were.
 
         The column ``load_day`` picks each row's folder and is not stored. Empty input creates
-        nothing. A retry supersedes all that its earlier attempts wrote, also on days for which it
-        has no rows.
+        nothing; a caller who knows whether it ``is_empty`` saves a look at the rows. A retry
+        supersedes all that its earlier attempts wrote, also on days for which it has no rows.
         """
 
         def writer(frame: DataFrame):
@@ -63,8 +68,9 @@ class Zone:
             return overwriting.options(**file_format.options)
 
         for earlier_attempt in self._run_folders(source, run_id):
-            writer(rows.drop("load_day").limit(0)).save(earlier_attempt.path)
-        if rows.isEmpty():
+            nothing = small_frame(self.spark, [], rows.drop("load_day").schema)
+            writer(nothing).save(earlier_attempt.path)
+        if rows.isEmpty() if is_empty is None else is_empty:
             return 0
 
         written = Observation()

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from orderlake.operators.frames import cached
 from orderlake.operators.latest import latest_per_key
 from orderlake.plans.ingest import Ingestion
 from orderlake.schemas import BRONZE_CATALOG, LONG, SUPPLIER_COLUMNS
-from orderlake.sources.drops import parse_lines
+from orderlake.scratch import written_once
+from orderlake.sources.csv_text import parse_lines
+from orderlake.sources.drops import read_pieces
+from orderlake.sources.files import Location
 from orderlake.sources.tables import PartitionedTable
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.feed import batch_run
 from orderlake.validation.feeds import CATALOG
 
-_BUCKETS = 16
+CATALOG_BUCKETS = 128
 _CURRENT_CATALOG = StructType(
     [BRONZE_CATALOG[name] for name in (*SUPPLIER_COLUMNS, "source_file")]
     + [StructField("bucket", LONG)]
@@ -33,26 +35,36 @@ def current_catalog_table(warehouse: Warehouse) -> PartitionedTable:
 
 
 def maintain_catalog(
-    files: DataFrame, warehouse: Warehouse, name: str = "drop-stream", now: datetime | None = None
+    files: DataFrame,
+    warehouse: Warehouse,
+    name: str = "drop-stream",
+    now: datetime | None = None,
+    buckets: int = CATALOG_BUCKETS,
 ) -> DataStreamWriter:
     """Land or quarantine the lines of each new file, and upsert the valid ones into the catalog.
 
     File names sort by date, so the line from the greatest name wins. The stored row competes with
-    the new lines, which is why an old file that turns up late changes nothing.
+    the new lines, which is why an old file that turns up late changes nothing. Only buckets in
+    which a winner changes are rewritten. Their number is fixed when the catalog is first written.
     """
     catalog = current_catalog_table(warehouse)
+    layout = Location(warehouse.spark, f"{warehouse.root}/metadata/catalog_buckets")
+    if not layout.exists():
+        layout.write_text(str(buckets))
+    if layout.read_text() != str(buckets):
+        raise ValueError(f"the catalog has {layout.read_text()} buckets, not {buckets}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         run = batch_run(name, batch_id, now)
-        sent = parse_lines(batch)
-        with cached(sent):
+        with written_once(warehouse.spark, parse_lines(read_pieces(batch))) as (sent,):
             Ingestion(warehouse, run).land(CATALOG, sent)
-        bucket = F.pmod(F.xxhash64("product_id"), _BUCKETS)
+        bucket = F.pmod(F.xxhash64("product_id"), buckets)
         lines = CATALOG.landed(warehouse, run.run_id).withColumn("bucket", bucket)
-        buckets = catalog.partitions_of(lines)
+        touched = catalog.partitions_of(lines)
         catalog.recover()
-        contenders = catalog.read_partitions(buckets).unionByName(lines.drop("pipeline_run_id"))
+        holders = catalog.read_partitions(touched).join(lines, "product_id", "left_semi")
+        contenders = holders.unionByName(lines.drop("pipeline_run_id"))
         winners = latest_per_key(contenders, ["product_id"], ["source_file", *SUPPLIER_COLUMNS])
-        catalog.rewrite_partitions(winners, buckets)
+        catalog.merge(winners, key="product_id", partitions=touched)
 
     return files.writeStream.foreachBatch(upsert)

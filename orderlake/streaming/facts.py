@@ -2,7 +2,7 @@
 
 Both rest on one streaming aggregation that holds each order's winning version in Spark's state
 store. Deletes stay there too, so that an older version arriving later cannot revive an order.
-An order dated ahead of the current day enters with its next change, not by the passing of time.
+An order dated ahead of the clock waits, and enters with the first batch on or after its day.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.dates import month_start, utc_day
-from orderlake.models.changes import version_precedence
+from orderlake.models.changes import operation, version_precedence
 from orderlake.models.facts import order_facts
 from orderlake.models.staging import live_orders
 from orderlake.schemas import DAY, DOUBLE, LONG, TEXT, schema
@@ -25,7 +25,7 @@ from orderlake.settings import DEFAULT_CALENDAR, Calendar
 from orderlake.sources.tables import PartitionedTable
 from orderlake.sources.warehouse import Warehouse
 
-_LEDGER = schema(order_id=LONG, order_date=DAY, store_key=TEXT, total_amount_usd=DOUBLE, month=DAY)
+_LEDGER = schema(order_id=LONG, order_date=DAY, store_key=TEXT, total_amount_usd=DOUBLE)
 _STORE_REVENUE = schema(order_day=DAY, store_key=TEXT, orders=LONG, revenue=DOUBLE, month=DAY)
 
 
@@ -41,28 +41,24 @@ class Pricing:
     as_of: date | None = None
     calendar: Calendar = DEFAULT_CALENDAR
 
-    def facts(self, winners: DataFrame) -> DataFrame:
-        staged = live_orders(winners, self.as_of or datetime.now(UTC).date())
-        return order_facts(staged, self.staged_rates(), self.calendar)
+    def today(self) -> date:
+        return self.as_of or datetime.now(UTC).date()
+
+    def facts(self, winners: DataFrame, as_of: date) -> DataFrame:
+        return order_facts(live_orders(winners, as_of), self.staged_rates(), self.calendar)
 
 
 def merge_facts(changes: DataFrame, warehouse: Warehouse, pricing: Pricing) -> DataStreamWriter:
     """Apply inserts, updates and deletes to the fact table, in whatever order they arrive.
 
     The stream must be the table's only writer from the start. It knows on which days an order has
-    ever been, so a batch rewrites those days without searching the table for old copies.
+    ever been, so a batch looks for old copies only there, and rewrites only the days that change.
     """
 
-    def apply(winners: DataFrame) -> None:
-        days = winners.select(F.explode("days").alias("order_date"))
-        warehouse.fact.merge(
-            pricing.facts(winners),
-            key="order_id",
-            deletes=winners,
-            partitions=warehouse.fact.partitions_of(days),
-        )
+    def apply(winners: DataFrame, facts: DataFrame, days: list[str]) -> None:
+        warehouse.fact.merge(facts, key="order_id", deletes=winners, partitions=days)
 
-    return _on_winning_versions(changes, warehouse, apply)
+    return _on_winning_versions(changes, warehouse, pricing, "fact_orders", apply)
 
 
 def store_revenue_table(warehouse: Warehouse) -> PartitionedTable:
@@ -76,35 +72,40 @@ def total_store_revenue(
 ) -> DataStreamWriter:
     """Keep orders and revenue per day and store right while orders change, move and vanish.
 
-    A narrow ledger holds what each order contributes, and the months that a batch touches are
-    totalled anew from it. Adding and subtracting instead would let floating-point error pile up
-    and would count a replayed batch twice.
+    A narrow ledger holds what each order contributes, a folder per day, and the days that a batch
+    touches are totalled anew from it. Adding and subtracting instead would let floating-point error
+    pile up and would count a replayed batch twice.
     """
     path = f"{warehouse.root}/streams/store_revenue_ledger"
-    ledger = PartitionedTable(warehouse.spark, path, _LEDGER, "month")
+    ledger = PartitionedTable(warehouse.spark, path, _LEDGER, "order_date", ("store_key",))
+    table = store_revenue_table(warehouse)
 
-    def apply(winners: DataFrame) -> None:
-        days = winners.select(F.explode("days").alias("day"))
-        months = ledger.partitions_of(days.select(month_start("day").alias("month")))
-        entries = pricing.facts(winners).withColumn("month", month_start("order_date"))
-        ledger.merge(entries, key="order_id", deletes=winners, partitions=months)
+    def apply(winners: DataFrame, facts: DataFrame, days: list[str]) -> None:
+        ledger.merge(facts, key="order_id", deletes=winners, partitions=days)
         totals = (
-            ledger.read_partitions(months)
-            .groupBy("month", F.col("order_date").alias("order_day"), "store_key")
+            ledger.read_partitions(days)
+            .groupBy(F.col("order_date").alias("order_day"), "store_key")
             .agg(F.count("*").alias("orders"), F.sum("total_amount_usd").alias("revenue"))
+            .withColumn("month", month_start("order_day"))
         )
-        store_revenue_table(warehouse).replace_partitions(totals, months)
+        touched = winners.select(F.explode("days").alias("order_day")).distinct()
+        months = sorted({f"{day[:-2]}01" for day in days})
+        table.merge(totals, key="order_day", deletes=touched, partitions=months)
 
-    return _on_winning_versions(changes, warehouse, apply)
+    return _on_winning_versions(changes, warehouse, pricing, "store_revenue", apply)
 
 
 def _on_winning_versions(
-    changes: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None]
+    changes: DataFrame,
+    warehouse: Warehouse,
+    pricing: Pricing,
+    name: str,
+    apply: Callable[[DataFrame, DataFrame, list[str]], None],
 ) -> DataStreamWriter:
-    """Hand ``apply`` the current winner of each order that a batch mentions.
+    """Hand ``apply`` the current winners of a batch's orders, their fact rows and their days.
 
-    ``days`` lists the distinct order days of all its versions so far, which the calendar bounds.
-    Partial aggregation reduces an order with very many versions before the shuffle.
+    The days are those of all the orders' versions so far, which the calendar bounds. Partial
+    aggregation reduces an order with very many versions before the shuffle.
     """
     winners = (
         changes.groupBy("order_id")
@@ -115,10 +116,20 @@ def _on_winning_versions(
         .select("order_id", "winner.*", "days")
     )
 
+    waiting = warehouse.table(f"streams/{name}_waiting", winners.schema)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        today = pricing.today()
+        waiting.recover()
         # Each action on a stateful batch would run the state update again, and without adaptive
         # execution. A stored copy is read by the warehouse's own session instead.
-        with written_once(warehouse.spark, batch) as (stored,):
-            apply(stored)
+        with written_once(warehouse.spark, batch) as (current,):
+            if waiting.location.exists():
+                current = current.unionByName(waiting.read().join(current, "order_id", "left_anti"))
+            days = current.select(F.explode("days").alias("order_date"))
+            apply(current, pricing.facts(current, today), warehouse.fact.partitions_of(days))
+            if pricing.as_of is None:
+                is_ahead = (utc_day("order_date") > today) & (operation() != "D")
+                waiting.replace(current.where(is_ahead))
 
     return winners.writeStream.outputMode("update").foreachBatch(handle)

@@ -16,20 +16,19 @@ from orderlake.functions.dates import utc_day
 from orderlake.models.changes import change_time
 from orderlake.models.queries import snapshot_models
 from orderlake.operators.frames import cached, union_all
+from orderlake.settings import Run
 from orderlake.sources.drops import unpack_files
-from orderlake.sources.snapshot import SNAPSHOT_RUN, Snapshot
+from orderlake.sources.snapshot import SAMPLE_RUN, Snapshot
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import catalog, facts, feed
 from orderlake.streaming.runner import catch_up, instalments, read_inbox
 from orderlake.validation.contract import fields_in_error
 from orderlake.validation.feeds import ORDERS
 
-_NOW = SNAPSHOT_RUN.now
 
-
-def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_ingest(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The zone and load day in which each streamed order record ended up."""
-    warehouse = _replay_order_feed(Snapshot(spark, data_dir), feed.land_orders)
+    warehouse = _replay_order_feed(Snapshot(spark, data_dir), run, feed.land_orders)
     landed = warehouse.bronze.read_with_origin(ORDERS.name, ORDERS.bronze_schema).select(
         "record_id",
         F.lit("bronze").alias("zone"),
@@ -47,49 +46,55 @@ def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([landed, quarantined])
 
 
-def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_dedup(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Each distinct valid order change of the streamed feed, once."""
-    warehouse = _replay_order_feed(Snapshot(spark, data_dir), feed.deduplicate_changes)
+    warehouse = _replay_order_feed(Snapshot(spark, data_dir), run, feed.deduplicate_changes)
     return feed.distinct_changes_table(warehouse).read().drop("change_day", "batch")
 
 
-def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine_alerts(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
     """Records, rejects and the alert flag for each hour of the streamed feed."""
-    warehouse = _replay_order_feed(Snapshot(spark, data_dir), feed.watch_rejects)
+    warehouse = _replay_order_feed(Snapshot(spark, data_dir), run, feed.watch_rejects)
     return feed.hourly_rejects_table(warehouse).read()
 
 
-def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_merge(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The fact table that results from streaming the whole change log into an empty one."""
-    return _replay_change_log(spark, data_dir, facts.merge_facts).fact.read()
+    return _replay_change_log(spark, data_dir, run, facts.merge_facts).fact.read()
 
 
-def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_store_revenue(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
     """Orders and revenue per day and store after streaming the whole change log."""
-    warehouse = _replay_change_log(spark, data_dir, facts.total_store_revenue)
+    warehouse = _replay_change_log(spark, data_dir, run, facts.total_store_revenue)
     return facts.store_revenue_table(warehouse).read().drop("month")
 
 
-def stream_supplier_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_supplier_drops(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The current catalog after all supplier files have arrived in the drop folder."""
     warehouse = Warehouse.in_scratch(spark)
     archive = Snapshot(spark, data_dir).read("supplier_files")
     for delivery in _deliveries(archive, F.col("received_at")):
         folder = unpack_files(delivery, f"{warehouse.root}/inbox")
-        job = catalog.maintain_catalog(folder.stream(), warehouse, now=_NOW)
+        job = catalog.maintain_catalog(folder.stream(), warehouse, now=run.now)
         catch_up(job, warehouse.stream_progress("drops"))
     return catalog.current_catalog_table(warehouse).read().drop("bucket")
 
 
-def _replay_order_feed(snapshot: Snapshot, job: Callable[..., DataStreamWriter]) -> Warehouse:
+def _replay_order_feed(
+    snapshot: Snapshot, run: Run, job: Callable[..., DataStreamWriter]
+) -> Warehouse:
     records = snapshot.read("order_feed")
-    return _replay(records, F.col("received_at"), lambda *inputs: job(*inputs, now=_NOW))
+    return _replay(records, F.col("received_at"), lambda *inputs: job(*inputs, now=run.now))
 
 
 def _replay_change_log(
-    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]
+    spark: SparkSession, data_dir: str, run: Run, job: Callable[..., DataStreamWriter]
 ) -> Warehouse:
-    models = snapshot_models(spark, data_dir)
+    models = snapshot_models(spark, data_dir, run)
     pricing = facts.Pricing(lambda: models.stg_exchange_rates, models.as_of)
     with cached(models.stg_exchange_rates):
         return _replay(models.raw_orders, change_time(), lambda *inputs: job(*inputs, pricing))

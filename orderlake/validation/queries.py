@@ -5,37 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.lookup import lookup
-from orderlake.sources.drops import is_catalog_file, parse_lines
+from orderlake.settings import Run
+from orderlake.sources.csv_text import parse_lines
+from orderlake.sources.drops import counts_as_drop
 from orderlake.sources.payloads import rate_quotes
-from orderlake.sources.snapshot import SNAPSHOT_RUN, Snapshot
+from orderlake.sources.snapshot import SAMPLE_RUN, Snapshot
 from orderlake.validation import review
 from orderlake.validation.feeds import CATALOG, CUSTOMERS, ORDERS, RATES
 
 
-def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_orders(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """For each order record, whether it keeps the contract and which fields break it."""
     records = Snapshot(spark, data_dir).read("order_feed")
-    return review.record_verdicts(ORDERS.judge(records, SNAPSHOT_RUN.now))
+    return review.record_verdicts(ORDERS.judge(records, run.now))
 
 
-def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_customers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """For each customer record, whether it keeps the contract and which fields break it."""
     records = Snapshot(spark, data_dir).read("customer_feed")
-    return review.record_verdicts(CUSTOMERS.judge(records, SNAPSHOT_RUN.now))
+    return review.record_verdicts(CUSTOMERS.judge(records, run.now))
 
 
-def supplier_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_file_report(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """For each supplier file with lines, how many are rejected and which fields are at fault."""
-    lines = parse_lines(Snapshot(spark, data_dir).drop_folder().listing().files)
-    return review.failures_per_group(CATALOG.judge(lines, SNAPSHOT_RUN.now), "source_file")
+    lines = parse_lines(Snapshot(spark, data_dir).supplier_texts())
+    return review.failures_per_group(CATALOG.judge(lines, run.now), "source_file")
 
 
-def weekly_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_quarantine_report(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
     """Which fields made records fail, per week and source."""
     snapshot = Snapshot(spark, data_dir)
     processed = snapshot.read("file_manifest")
     new_files = snapshot.read("supplier_files").join(processed, "file_name", "left_anti")
-    files = new_files.where(is_catalog_file(new_files.file_name))
+    files = new_files.where(counts_as_drop(new_files.file_name))
     arrivals = files.select("file_name", "received_at").toDF("source_file", "received_at")
     records = (
         (RATES, rate_quotes(snapshot.read("fx_payloads"))),
@@ -44,5 +48,5 @@ def weekly_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (CATALOG, lookup(parse_lines(files), arrivals, "source_file")),
     )
     return review.weekly_failures(
-        {feed.name: feed.judge(rows, SNAPSHOT_RUN.now) for feed, rows in records}
+        {feed.name: feed.judge(rows, run.now) for feed, rows in records}
     )

@@ -10,7 +10,7 @@ SELECT product.as_integer AS product_id, product_name, category, subcategory, br
         if(supplier.as_integer > 0, NULL, 'supplier_id'),
         if(cost.as_decimal >= 0, NULL, 'unit_cost')
     ) AS failed_fields
-FROM csv_drop_scan AS sent
+FROM drop_lines AS sent
 LEFT JOIN numbers_in_text AS product ON product.text = sent.product_id
 LEFT JOIN numbers_in_text AS supplier ON supplier.text = sent.supplier_id
 LEFT JOIN numbers_in_text AS cost ON cost.text = sent.unit_cost

@@ -13,5 +13,5 @@ FROM (
     SELECT unnest([order_id, customer_id, product_id, quantity, unit_price_local]) AS text
     FROM order_feed
     UNION SELECT customer_id FROM customer_feed
-    UNION SELECT unnest([product_id, supplier_id, unit_cost]) FROM csv_drop_scan
+    UNION SELECT unnest([product_id, supplier_id, unit_cost]) FROM drop_lines
 )

@@ -32,6 +32,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def exports() -> str:
     """The folder that holds an export for each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from orderlake.cli import main
 from orderlake.streaming.feed import hourly_rejects_table
 from tests.compare import tuples
-from tests.samples import customer_record, march, order, order_record, write_export, write_table
+from tests.samples import (
+    customer_record,
+    march,
+    order,
+    order_record,
+    payload,
+    write_export,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -26,13 +36,19 @@ def test_a_day_of_batch_jobs(spark, warehouse, command, tmp_path, capsys):
     assert command("ingest", "--orders", orders, "--dry-run") == 0
     assert "'currency_code': 1" in capsys.readouterr().out
     assert command("daily", "--orders", orders, "--customers", customers) == 0
-    for job in ("replay", "reload", "merge", "repair", "rollback", "inventory", "dashboard"):
+    for job in "replay reload append merge repair rollback recover inventory dashboard".split():
         assert command(job) == 0
     kpis = spark.read.parquet(f"{warehouse.root}/reports/revenue_kpis")
     assert tuples(kpis, "total_orders", "total_revenue") == [(2, 40.0)]
     assert command("sql", "SELECT name FROM fact_orders NATURAL JOIN stg_customers") == 0
     assert capsys.readouterr().out.count("Ilo Venn") == 2
 
+    answer = payload(1, f'{{"timestamp": {march(31).timestamp():.0f}, "rates": {{"EUR": 2}}}}')
+    rates = write_table(tmp_path / "rates.parquet", "fx_payloads", [answer])
+    assert command("publish", "--staging-schema", "shop", "--marts-schema", "shop_marts") == 0
+    assert command("backfill", "--rates", rates) == 0
+    assert tuples(spark.table("shop_marts.fact_orders"), "total_amount_usd") == [(40.0,)] * 2
+
 
 def test_landed_changes_are_appended_once(warehouse, command, tmp_path):
     orders = write_table(tmp_path / "orders.parquet", "order_feed", [order_record(1)])
@@ -56,8 +72,11 @@ def test_streams_catch_up_by_the_clock(warehouse, command, tmp_path):
     assert tuples(hourly_rejects_table(warehouse).read(), "quarantined") == [(1,)]
 
 
-def test_a_query_result_can_be_stored(spark, tmp_path):
-    export = write_export(tmp_path / "export", raw_orders=[order(1)])
-    output = str(tmp_path / "result")
-    assert main(["query", "stg_orders", "--export", export, "--output", output], spark) == 0
-    assert tuples(spark.read.parquet(output), "order_id") == [(1,)]
+def test_a_query_runs_as_of_today_or_a_given_time_and_can_be_stored(spark, tmp_path):
+    now = datetime.now(UTC)
+    log = [order(days, order_date=now + timedelta(days=days)) for days in (0, 2)]
+    query = ["query", "stg_orders", "--export", write_export(tmp_path / "export", raw_orders=log)]
+    later = ["--now", (now + timedelta(days=2)).isoformat()]
+    for name, options, expected in (("today", [], [(0,)]), ("later", later, [(0,), (2,)])):
+        assert main([*query, *options, "--output", str(tmp_path / name)], spark) == 0
+        assert tuples(spark.read.parquet(str(tmp_path / name)), "order_id") == expected

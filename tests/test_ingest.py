@@ -6,16 +6,23 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.plans.audit import audit_table, audited, last_attempts
-from orderlake.plans.ingest import Inbox, ingest, landed_per_run
-from orderlake.plans.raw_loads import append_new_changes, reload_raw_tables
+from orderlake.plans.ingest import Inbox, ingest, landed_per_file, landed_per_run
+from orderlake.plans.raw_loads import (
+    append_landed_changes,
+    append_new_changes,
+    load_run,
+    reload_raw_tables,
+)
+from orderlake.session import setting
 from orderlake.sources.drops import DropFolder
 from orderlake.sources.progress import FileManifest, Watermarks
 from orderlake.sources.tables import Table
 from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.zones import Zone
 from orderlake.validation.feeds import CATALOG, ORDERS
 from tests.compare import records, tuples
 from tests.samples import (
@@ -160,3 +167,51 @@ def test_changes_after_the_mark_are_appended_once_across_a_crash(spark, warehous
     assert [append_new_changes(warehouse, later, "run-2") for _ in range(2)] == [1, 0]
     assert tuples(warehouse.read_raw("raw_orders"), "order_id") == [(1,), (2,)]
     assert warehouse.watermarks.get("raw_orders") == march(11)
+
+
+def test_a_run_is_loaded_once_by_any_mix_of_loads_appends_and_reloads(warehouse, inbox):
+    ingest(warehouse, Inbox(inbox.orders), RUN)
+    load_run(warehouse, RUN.run_id, [ORDERS])
+    assert append_landed_changes(warehouse, "append-1") == 0
+    reload_raw_tables(warehouse.bronze, warehouse)
+    assert load_run(warehouse, RUN.run_id, [ORDERS]) == {"raw_orders": 0}
+    assert warehouse.read_raw("raw_orders").count() == 1
+
+
+def test_a_record_that_is_lost_on_its_way_shows_in_the_counts(warehouse, inbox, monkeypatch):
+    land = Zone.land
+
+    def lose_rejects(zone, *arguments):
+        return 0 if zone == warehouse.quarantine else land(zone, *arguments)
+
+    monkeypatch.setattr(Zone, "land", lose_rejects)
+    orders = ingest(warehouse, Inbox(inbox.orders), RUN)[1]
+    assert (orders.extracted, orders.valid, orders.loaded, orders.quarantined) == (2, 1, 1, 0)
+
+
+def test_one_corrupt_rate_file_is_reported_and_the_others_land(warehouse, tmp_path, monkeypatch):
+    write_table(tmp_path / "rates/good.parquet", "fx_payloads", [payload(1, '{"rates":{"EUR":1}}')])
+    (tmp_path / "rates/corrupt.parquet").write_text("this is no Parquet file")
+    inbox = Inbox(rate_payloads=str(tmp_path / "rates"))
+    rates = ingest(warehouse, inbox, RUN)[0]
+    assert rates.loaded == 1 and "corrupt.parquet" in rates.warning
+
+    def lose_executor(*_arguments):
+        raise PySparkException("made-up loss of an executor")
+
+    monkeypatch.setattr(Zone, "land", lose_executor)
+    with pytest.raises(PySparkException, match="executor"):
+        ingest(warehouse, Inbox(rate_payloads=str(tmp_path / "rates/good.parquet")), SECOND_RUN)
+
+
+def test_prefix_and_columns_are_options_and_no_file_is_too_large(spark, warehouse, tmp_path):
+    for name in ("offer[1]_a.csv", "supplier_catalog_b.csv"):
+        (tmp_path / name).write_text(CSV_HEADER + "\n1,a,b,c,d,7,4.5" * 100 + "\n0")
+    folder = DropFolder(spark, str(tmp_path), "offer[1]_", ("remarks", "brand", "colour"))
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", "100"):
+        landing = ingest(warehouse, Inbox(supplier_files=folder), RUN)[3]
+    assert landing.warning == "files that lack expected columns: 1"
+    assert tuples(landed_per_file(warehouse)) == [
+        ("offer[1]_a.csv", "run-1", "remarks,colour", 100, 1)
+    ]
+    assert tuples(warehouse.manifest.read(), "file_name") == [("offer[1]_a.csv",)]

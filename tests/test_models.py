@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from orderlake.models.currency import convert_to_usd, restate_stale_orders
 from orderlake.models.dimensions import STORE_PLACES
+from orderlake.models.facts import customers_per_batch
 from orderlake.models.history import customer_segment_history, order_versions
 from orderlake.models.identity import identity_groups
 from orderlake.models.star import Models
 from orderlake.schemas import DIMENSIONS, FACT_ORDERS, RAW_TABLES
+from orderlake.session import setting
 from tests.compare import tuples
 from tests.samples import TODAY, catalog_line, customer, frame, load_run, march, models, order, rate
 
@@ -170,12 +172,12 @@ def test_materialized_models_feed_the_later_ones(spark):
         assert tuples(staged.fact_orders, "order_id") == [(1,)]
 
 
-@pytest.mark.parametrize("busy_from", [1, 100, 10_000])
-def test_versions_leave_no_gaps_whichever_orders_count_as_busy(spark, busy_from):
-    times = [march(1) + timedelta(minutes=17 * step) for step in range(400)]
+@pytest.mark.parametrize("pause", [timedelta(microseconds=1), timedelta(minutes=17)])
+def test_versions_leave_no_gaps_however_fast_they_follow(spark, pause):
+    times = [march(1) + pause * step for step in range(400)]
     log = [order(1, updated_at=time, cdc_operation=op) for time in times for op in "IU"]
     log += [version(2, 1, None), version(2, 2, "D"), order(3, order_date=None)]
-    history = order_versions(frame(spark, "raw_orders", log), busy_from)
+    history = order_versions(frame(spark, "raw_orders", log))
     assert tuples(history, *history.columns[:5], "is_current") == [
         *[
             (1, number, start, end, "U", end is None)
@@ -186,6 +188,35 @@ def test_versions_leave_no_gaps_whichever_orders_count_as_busy(spark, busy_from)
     ]
 
 
+def test_a_burst_of_versions_of_one_order_is_numbered_by_several_tasks(spark):
+    log = [order(1, updated_at=march(1) + timedelta(milliseconds=step)) for step in range(800)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        history = order_versions(frame(spark, "raw_orders", log))
+        numbered = tuples(history.select("version_no", F.spark_partition_id()))
+    assert [number for number, _ in numbered] == list(range(1, 801))
+    assert max(Counter(task for _, task in numbered).values()) <= 400
+
+
+def test_the_catalog_is_stripped_and_loses_only_lines_without_a_product(spark):
+    padded = catalog_line(1, brand="\u00a0Orn\t", category=" ")
+    lines = [padded, catalog_line(1), catalog_line(None)]
+    staged = models(spark, raw_supplier_catalog=lines).stg_supplier_catalog
+    assert tuples(staged, "category", "brand") == [("", "Orn"), ("Garden", "Orn")]
+
+
+def test_each_run_lists_its_customers_once_even_those_of_deleted_orders(spark):
+    log = [order(1), order(2), order(3, customer_id=None), order(4, pipeline_run_id="load-b")]
+    log.append(order(5, customer_id=7, cdc_operation="D"))
+    found = customers_per_batch(frame(spark, "raw_orders", log))
+    assert tuples(found) == [("load-a", 1), ("load-a", 7), ("load-b", 1)]
+
+
+def test_a_currency_shows_the_rate_of_its_newest_day_under_any_spelling(spark):
+    rates = [rate("2026-03-01", 1.0), rate("2026-03-02", 1.2, currency_code=" eur"), rate("?", 9.0)]
+    currencies = models(spark, raw_exchange_rates=rates).dim_currency
+    assert tuples(currencies) == [("EUR", 1.2, march(2).date())]
+
+
 def test_returning_to_a_segment_starts_a_new_period(spark):
     segments = [None, None, "Gold", " Gold", "gold", "Gold", "Unlogged"]
     raw = [

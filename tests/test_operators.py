@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
 from collections import defaultdict
 from itertools import accumulate, pairwise
 
@@ -13,7 +14,8 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.frames import cached, small_frame
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.lookup import lookup
-from orderlake.operators.sequences import in_sequence, with_rank
+from orderlake.operators.ranges import even_cuts, range_number
+from orderlake.operators.sequences import counted_out, in_sequence, with_rank
 from orderlake.schemas import DOUBLE, LONG, schema
 from tests.compare import final_plan, tuples
 
@@ -70,6 +72,22 @@ def test_with_rank_numbers_a_dominant_key_across_ranges(spark):
     assert tuples(ranked, "id", "rank") == expected
 
 
+def test_the_ranks_of_one_hot_customer_are_counted_out_by_all_tasks(spark):
+    wishes = small_frame(spark, [(1, 1_000), (2, 1)], schema(customer=LONG, ranks=LONG))
+    ranks = counted_out(wishes, F.col("ranks"), "rank", block=64)
+    found = tuples(ranks.select("customer", "rank", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [*((1, rank) for rank in range(1, 1_001)), (2, 1)]
+    assert len({task for customer, _, task in found if customer == 1}) == 8
+
+
+def test_range_numbers_equal_a_binary_search_of_even_cuts(spark):
+    squares = spark.range(600).select((F.col("id") * F.col("id")).alias("value"))
+    cuts = even_cuts(squares, "value", 6)
+    assert [round(cut**0.5, -1) for cut in cuts] == [100, 200, 300, 400, 500]
+    numbered = tuples(squares.select("value", range_number(F.col("value"), cuts)))
+    assert all(number == bisect_right(cuts, value) for value, number in numbered)
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     chance = random.Random(2)
     edges = list(pairwise(chance.sample(range(10_000, 40_000), 30_000)))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import csv
 import io
-import os
 import random
 from datetime import date
 
+import pytest
+
 from orderlake.schemas import SUPPLIER_COLUMNS
-from orderlake.sources.drops import DropFolder, audit_headers, parse_lines, unpack_files
+from orderlake.sources.csv_text import audit_headers, parse_lines
+from orderlake.sources.drops import PIECE_BYTES, DropFolder, read_pieces, unpack_files
 from orderlake.sources.payloads import flatten_payloads, rate_quotes
-from tests.compare import assert_same_rows, final_plan, records, tuples
+from tests.compare import assert_same_rows, records, tuples
 from tests.samples import CSV_HEADER, frame, payload
 
 
@@ -50,6 +52,13 @@ def test_unusable_answers_give_no_rows(spark):
     assert tuples(flatten_payloads(payloads(spark, good, *bodies)), "payload_id") == [(0,)]
 
 
+def test_a_body_cannot_close_its_envelope_and_must_be_strict_json(spark):
+    good = '{"rates":{"EUR":1.1}}'
+    endings = ('], "x": [1', '],"complete":true} <html>', f'], "answers": [{{}}, {good}', ", {}]}")
+    bodies = [good + ending for ending in endings] + ['{"rates":{"EUR":NaN,"GBP":1.2}}']
+    assert tuples(flatten_payloads(payloads(spark, good, *bodies)), "payload_id") == [(0,)]
+
+
 def test_quotes_per_dollar_can_be_inverted(spark):
     quotes = rate_quotes(payloads(spark, '{"rates": {"JPY": 160}}'), invert=True)
     assert tuples(quotes, "rate_to_usd", "rate_date", "fetched_at") == [
@@ -57,7 +66,8 @@ def test_quotes_per_dollar_can_be_inverted(spark):
     ]
 
 
-def test_files_written_by_a_csv_library_read_back_exactly(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 7])
+def test_files_written_by_a_csv_library_read_back_exactly(spark, tmp_path, piece_bytes):
     chance = random.Random(3)
     pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\\", "🛒", "1"]
     files, expected = {}, []
@@ -74,7 +84,7 @@ def test_files_written_by_a_csv_library_read_back_exactly(spark, tmp_path):
             expected.append({"file": name} | {key: bound.get(key) for key in SUPPLIER_COLUMNS})
         files[name] = text.getvalue()
     folder = unpack_files(archive(spark, files), str(tmp_path / "drops"))
-    assert_same_rows(records(parse_lines(folder.listing().files)), expected)
+    assert_same_rows(records(parse_lines(read_pieces(folder.listing(), piece_bytes))), expected)
 
 
 def test_ragged_lines_and_repeated_header_names(spark):
@@ -105,7 +115,7 @@ def test_header_audit_covers_empty_files_and_awkward_names(spark, tmp_path):
         "../price_list.csv": CSV_HEADER,
     }
     folder = unpack_files(archive(spark, files), str(tmp_path / "my drops"))
-    assert tuples(audit_headers(folder.listing())) == [
+    assert tuples(audit_headers(read_pieces(folder.listing()))) == [
         ("supplier_catalog_empty.csv", ",".join(SUPPLIER_COLUMNS), False, 0),
         ("supplier_catalog_header.csv", "", True, 0),
         (awkward, "brand", False, 2),
@@ -115,18 +125,34 @@ def test_header_audit_covers_empty_files_and_awkward_names(spark, tmp_path):
 
 def test_a_missing_or_empty_folder_has_no_lines(spark, tmp_path):
     for path in (tmp_path, tmp_path / "missing"):
-        listing = DropFolder(spark, str(path)).listing()
-        assert parse_lines(listing.files_named(listing.names)).count() == 0
-        assert audit_headers(listing).count() == 0
+        texts = read_pieces(DropFolder(spark, str(path)).listing())
+        assert parse_lines(texts).count() == audit_headers(texts).count() == 0
+
+
+def test_names_too_long_or_too_foreign_for_a_file_system_are_kept(spark, tmp_path):
+    middles = ("/../x", "a" * 300, "ж" * 40, "ж" * 400)
+    names = [f"supplier_catalog_{middle}.csv" for middle in middles]
+    files = dict.fromkeys([*names, "ж" * 400], "brand\nOrn\n")
+    folder = unpack_files(archive(spark, files), str(tmp_path))
+    lines = parse_lines(read_pieces(folder.listing()))
+    assert tuples(lines, "source_file", "brand") == [(name, "Orn") for name in names]
+    assert len(list(tmp_path.glob("*.csv"))) == len(names)
+
+
+def test_a_large_file_is_cut_into_small_pieces_that_each_have_its_header(spark, tmp_path):
+    lines = [f'{n},"two\r\nlines, ""{n}"""\r\n{n},12" pipe\n' for n in range(500)]
+    (tmp_path / "supplier_catalog_1.csv").write_text('\ufeff"product_id",brand\n' + "".join(lines))
+    pieces = read_pieces(DropFolder(spark, str(tmp_path)).listing(), piece_bytes=1_000)
+    sizes = [len(content) for (content,) in tuples(pieces, "content")]
+    assert len(sizes) > 15 and max(sizes) < 1_100
+    assert tuples(audit_headers(pieces, ["brand"]), "is_complete", "data_rows") == [(True, 1_000)]
+    assert ("499", 'two\r\nlines, "499"') in tuples(parse_lines(pieces), "product_id", "brand")
 
 
-def test_only_wanted_files_are_read_however_old(spark, tmp_path):
-    for age, name in enumerate("abcd"):
-        path = tmp_path / f"supplier_catalog_{name}+.csv"
-        path.write_text(name)
-        os.utime(path, (1000 * age, 1000 * age))
-    wanted = [{"file_name": f"supplier_catalog_{name}+.csv"} for name in "bd"]
+def test_only_wanted_files_are_opened(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"supplier_catalog_{name} +%41.csv").write_text(name)
     listing = DropFolder(spark, str(tmp_path)).listing()
-    files = listing.files_named(frame(spark, "file_manifest", wanted))
-    assert tuples(files, "content") == [("b",), ("d",)]
-    assert "GreaterThanOrEqual(modificationTime" in final_plan(files)
+    (tmp_path / "supplier_catalog_a +%41.csv").unlink()
+    wanted = listing.where("file_name = 'supplier_catalog_b +%41.csv'")
+    assert tuples(read_pieces(wanted), "content") == [("b",)]

@@ -9,15 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.definitions import sql_definition
+from orderlake.models.staging import orders_ever_dated
+from orderlake.models.star import Models
 from orderlake.plans import queries, repairs
 from orderlake.plans.audit import audit_table
 from orderlake.plans.daily import run_daily
-from orderlake.plans.dashboard import DASHBOARD_REPORTS, publish_dashboard
+from orderlake.plans.dashboard import (
+    DASHBOARD_REPORTS,
+    DashboardError,
+    ensure_published,
+    publish_dashboard,
+)
 from orderlake.plans.fact_loads import load_new_days, merge_recent_changes
 from orderlake.plans.ingest import Inbox, Ingestion
 from orderlake.plans.refresh import RefreshError, refresh
-from orderlake.validation.feeds import ORDERS
-from tests.compare import assert_matches_sql, connect, tuples
+from orderlake.validation.feeds import CUSTOMERS, ORDERS
+from tests.compare import assert_matches_sql, connect, plan_text, tuples
 from tests.samples import (
     RUN,
     TODAY,
@@ -101,10 +108,9 @@ def test_the_daily_run_equals_a_full_build_over_the_enlarged_raw_tables(spark, e
 
 
 def test_the_daily_load_takes_only_later_days_and_the_repair_mends_the_rest(spark, warehouse):
-    load_new_days(warehouse.fact, models(spark).fact_orders)
-    load_new_days(warehouse.fact, models(spark, raw_orders=LOADED).fact_orders)
+    for log in ([], LOADED, LOADED + CHANGES):
+        load_new_days(warehouse.fact, models(spark, raw_orders=log))
     correct = models(spark, raw_orders=LOADED + CHANGES).fact_orders
-    load_new_days(warehouse.fact, correct)
     assert quantities(warehouse) == {1: 2, 2: 2, 3: 2, 10: 2, 11: 2}
 
     untouched = data_files(f"{warehouse.fact.path}/order_date=2026-03-01")
@@ -179,7 +185,45 @@ def test_reports_replace_their_last_result_and_outlive_a_failing_neighbour(spark
     }
     for log in (LOADED, [order(1)]):
         broken, daily = publish_dashboard(warehouse, models(spark, raw_orders=log), reports)
-    assert broken.error is not None
+    with pytest.raises(DashboardError, match="broken: .*made-up fault"):
+        ensure_published([broken, daily])
     assert (daily.row_count, daily.revenue_total, daily.error) == (1, 20.0, None)
     stored = spark.read.parquet(f"{warehouse.root}/reports/daily_revenue")
     assert tuples(stored) == [(TODAY, 20.0, 1)]
+
+
+def test_staging_a_few_days_ranks_all_versions_of_only_the_orders_that_touch_them(spark, tmp_path):
+    def moved(order_id, before, after, operation="U"):
+        later = {"updated_at": march(31, 20), "cdc_operation": operation}
+        return [order(order_id, order_date=before), order(order_id, order_date=after, **later)]
+
+    midnight = march(30, 0)
+    just_before = midnight - timedelta(microseconds=1)
+    log = [order(1, order_date=just_before), order(2, order_date=midnight)]
+    log += moved(3, march(1), march(31)) + moved(4, march(31), march(1))
+    log += moved(5, march(31), march(31), "D") + moved(6, march(30), march(31) + timedelta(days=1))
+    raw = spark.read.parquet(write_table(tmp_path / "log.parquet", "raw_orders", log))
+
+    recent = Models(lambda name: raw, TODAY).since(midnight.date()).stg_orders
+    assert tuples(recent, "order_id") == [(2,), (3,)]
+    assert "GreaterThanOrEqual(order_id,2)" in plan_text(recent)
+    assert "GreaterThanOrEqual(order_date" in plan_text(orders_ever_dated(raw, TODAY, TODAY))
+
+
+def test_a_blocked_refresh_does_not_stage_the_history(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(Models, "materialized")
+    with pytest.raises(RefreshError, match="orders_not_empty"):
+        refresh(warehouse, models(spark, raw_orders=LOADED))
+
+
+def test_a_customer_replay_mends_only_the_spelling_of_a_country(spark, warehouse):
+    sent = [customer_record(n, country=code) for n, code in enumerate(["\u00a0xa", "xab", None], 1)]
+    Ingestion(warehouse, RUN).land(CUSTOMERS, frame(spark, "customer_feed", sent))
+    for _ in range(2):
+        verdicts = repairs.replay_quarantined_customers(warehouse, replace(RUN, run_id="replay-1"))
+    assert tuples(verdicts, "record_id", "failed_after", "country", "pipeline_run_id") == [
+        (1, "", "XA", "replay-1"),
+        (2, "country", None, None),
+        (3, "country", None, None),
+    ]
+    assert (CUSTOMERS.landed(warehouse).count(), CUSTOMERS.quarantined(warehouse).count()) == (1, 3)

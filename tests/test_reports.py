@@ -37,7 +37,7 @@ def test_customer_reports_keep_idle_customers_and_drop_unknown_ones(spark):
     known = [customer(1), customer(2, name=None, customer_segment=None)]
     log = [order(1, customer_id=2), order(2, customer_id=9), order(3, customer_id=None)]
     built = models(spark, raw_orders=log, raw_customers=known)
-    marts = (built.fact_orders, built.dim_customers)
+    marts = (built.spending, built.dim_customers)
     assert customers.top_customers(*marts).collect() == [(2, "Customer #2", 20.0, 1)]
     assert customers.customers_by_country(*marts).collect() == [("XA", 2, 20.0)]
     assert customers.customer_list(*marts).collect() == [

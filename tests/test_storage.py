@@ -8,14 +8,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from orderlake.schemas import BRONZE_ORDERS, FACT_ORDERS
-from orderlake.sources.tables import PartitionedTable
+from orderlake.sources.tables import PartitionedTable, Table
 from orderlake.sources.warehouse import Warehouse
 from orderlake.sources.zones import JSON_LINES, PARQUET, Zone
 from tests.compare import tuples
-from tests.samples import TODAY, data_files, frame, march, order
+from tests.samples import TODAY, crash, data_files, frame, march, order
 
 
 def landable(spark, rows, day=TODAY):
@@ -148,7 +149,8 @@ def test_merge_moves_rows_empties_days_and_leaves_other_days_untouched(spark, wa
         table.merge(delta, "order_id", deletes=facts(spark, (5, 4, 0)))
         assert stored(table) == [(1, 1, 0), (2, 5, 9), (3, 3, 9), (4, 3, 0), (6, 6, 9)]
     assert data_files(f"{table.path}/order_date=2026-03-01") == untouched
-    assert not list(Path(table.path).glob("_pending/*"))
+    assert not list(Path(table.path).parent.glob("_pending/fact_orders/*/"))
+    assert table.last_partition() == "2026-03-06"
 
 
 def test_a_merge_that_dies_with_a_day_wiped_is_finished_by_its_retry(spark, warehouse, monkeypatch):
@@ -173,6 +175,47 @@ def test_a_merge_that_dies_with_a_day_wiped_is_finished_by_its_retry(spark, ware
     assert stored(table) == [(1, 1, 5), (2, 3, 9), (3, 3, 9)]
 
 
+def test_a_merge_rewrites_only_days_that_change_and_lists_only_days_it_is_told(spark, warehouse):
+    table = warehouse.fact
+    table.replace(facts(spark, (1, 1, 0), (2, 2, 0), (3, 3, 0)))
+    before = data_files(table.path)
+    days = ["2026-03-01", "2026-03-02", "2026-03-09"]
+    table.merge(facts(spark, (1, 1, 0), (2, 2, 7)), "order_id", partitions=days)
+    rewritten = before ^ data_files(table.path)
+    assert {path.parent.name for path in rewritten} == {"order_date=2026-03-02"}
+    assert len(table.read_partitions(days).inputFiles()) == 2
+
+    table.merge(facts(spark), "order_id", deletes=facts(spark, (3, 3, 0)))
+    assert table.last_partition() == "2026-03-02"
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_failed_rebuild_leaves_the_last_good_rows_and_no_copy(spark, warehouse, partitioned):
+    table = warehouse.fact if partitioned else warehouse.table("marts/plain", FACT_ORDERS)
+    table.replace(facts(spark, (1, 1, 0)))
+    fault = F.raise_error(F.lit("made-up fault")).cast("long")
+    with pytest.raises(SparkRuntimeException, match="made-up fault"):
+        table.replace(table.read().withColumn("quantity", fault))
+    assert stored(table) == [(1, 1, 0)]
+    assert not list(Path(warehouse.root).glob("marts/_pending/*/*/"))
+
+
+def test_a_batch_that_is_wiped_during_its_swap_is_restored(spark, warehouse, monkeypatch):
+    table = warehouse.table("plain", FACT_ORDERS)
+    table.batch("a").replace(facts(spark, (1, 1, 0)))
+    write = Table._write
+
+    def wipe_and_die(self, rows, mode):
+        crash(write(self, rows.limit(0), mode))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_write", wipe_and_die)
+        table.batch("a").replace(facts(spark, (2, 1, 0)))
+    assert stored(table) == []
+    table.recover()
+    assert stored(table) == [(2, 1, 0)]
+
+
 def test_a_mark_can_be_inserted_and_moved_back_without_touching_others(warehouse):
     marks = warehouse.watermarks
     precise = march(8, 2).replace(microsecond=7)

@@ -22,6 +22,7 @@ from tests.samples import (
     RUN,
     TODAY,
     crash,
+    data_files,
     frame,
     march,
     models,
@@ -138,6 +139,33 @@ def test_revenue_leaves_a_month_with_its_order_even_across_a_crash(spark, wareho
     ]
 
 
+@pytest.mark.parametrize("build", [facts.merge_facts, facts.total_store_revenue])
+def test_a_change_rewrites_only_its_old_and_new_day(spark, warehouse, deliver, build):
+    def rewritten_by(*versions):
+        before = data_files(warehouse.root)
+        deliver(lambda changes: build(changes, warehouse, pricing(spark)), "raw_orders", versions)
+        return {path.parent.name for path in before ^ data_files(warehouse.root)}
+
+    others = version(2, 1), version(3, 1, placed_on=4)
+    rewritten_by(version(1, 1), version(1, 2, placed_on=2), *others)
+    move = version(1, 3, placed_on=3)
+    days = rewritten_by(move) - {"month=2026-03-01"}
+    assert days == {"order_date=2026-03-02", "order_date=2026-03-03"}
+    assert rewritten_by(move, version(1, 2, quantity=9)) == set()
+
+
+def test_an_order_dated_tomorrow_enters_when_tomorrow_comes(spark, warehouse, deliver, monkeypatch):
+    def stored_on(day, *versions):
+        monkeypatch.setattr(facts.Pricing, "today", lambda self: date(2026, 3, day))
+        live = facts.Pricing(pricing(spark).staged_rates)
+        deliver(lambda changes: facts.merge_facts(changes, warehouse, live), "raw_orders", versions)
+        return [order_id for (order_id,) in tuples(warehouse.fact.read(), "order_id")]
+
+    ahead = version(2, 1, placed_on=2), version(3, 1, placed_on=2)
+    assert stored_on(1, version(1, 1), *ahead) == [1]
+    assert stored_on(2, version(3, 2, "D")) == [1, 2]
+
+
 def test_neither_an_old_file_nor_a_bad_line_replaces_a_catalog_row(spark, warehouse, tmp_path):
     folder = DropFolder(spark, str(tmp_path / "drops"))
     (tmp_path / "drops").mkdir()
@@ -157,6 +185,12 @@ def test_neither_an_old_file_nor_a_bad_line_replaces_a_catalog_row(spark, wareho
     assert tuples(current, "product_id", "unit_cost") == [(1, 3.0), (2, 2.0), (3, 1.0)]
     assert tuples(CATALOG.quarantined(warehouse), "raw_record.unit_cost") == [("-3",)]
 
+    before = data_files(catalog.current_catalog_table(warehouse).path)
+    drop(0, 9, 9, 9)
+    assert data_files(catalog.current_catalog_table(warehouse).path) == before
+    with pytest.raises(ValueError, match="buckets"):
+        catalog.maintain_catalog(folder.stream(), warehouse, buckets=3)
+
 
 def test_instalments_hold_every_row_once(spark):
     log = [order(day, order_date=march(day)) for day in range(1, 31)] + [order(0, order_date=None)]
