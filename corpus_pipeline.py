@@ -1,8 +1,8 @@
 """From raw documents to training sequences: clean, deduplicate, mix and pack.
 
 Each stage takes what the one before kept, and all but the last return rows of the documents table.
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``; ``TOKENIZER_DIR`` names the folder
-of the tokenizer file.
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``; ``TOKENIZER_DIR`` names the
+folder of the tokenizer file.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: cleaning, deduplication, mixing, packing.
 
-The operators take a table with a ``doc_id`` and a ``text`` column. ``corpus`` states how all of them
-treat nulls, repeated rows and further columns. Nothing else in the library depends on this package.
+The operators take a table with a ``doc_id`` and a ``text`` column. ``corpus`` states how all of
+them treat nulls, repeated rows and further columns. Nothing else in the library depends on this
+package.
 """
 
 import sys

@@ -1,8 +1,8 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
-One classifier reads the text and one the page's metadata. In each exchange both score all unlabelled
-documents, and those that one is surest of join the training rows of the other. Both are then
-calibrated on held-out labels, and their evidence is added as that of independent witnesses.
+One classifier reads the text and one the page's metadata. In each exchange both score all
+unlabelled documents, and those that one is surest of join the training rows of the other. Both are
+then calibrated on held-out labels, and their evidence is added as that of independent witnesses.
 
 Features and scores cover the whole corpus in Spark. Only the training rows, which ``CoTraining``
 bounds, are fitted on the submitting machine.
@@ -168,8 +168,8 @@ def _exchange(
         if passed_on := ",".join(map(str, taught[pupil]["variant"])):
             candidates = candidates.where(f"variant NOT IN ({passed_on})")
         wanted = round(settings.per_exchange * (good_share if label else 1 - good_share))
-        ranked = candidates.withColumn("odds", odds).orderBy(F.desc("odds"), "variant").limit(wanted)
-        sure = ranked.where(chance(F.col("odds")) >= settings.confidence).drop("odds")
+        ranked = candidates.withColumn("odds", odds).orderBy(F.desc("odds"), "variant")
+        sure = ranked.limit(wanted).where(chance(F.col("odds")) >= settings.confidence).drop("odds")
         return sure.withColumn("label", F.lit(label)).toArrow().to_pandas()
 
     requests = [(teacher, label) for teacher in PUPIL_OF for label in (0, 1)]
@@ -181,9 +181,8 @@ def _exchange(
 
 
 def _fit_views(given: pd.DataFrame, taught: dict[str, pd.DataFrame]) -> dict[str, Logistic]:
-    return {
-        view: Logistic.fit(*_arrays(pd.concat([given, rows]), view)) for view, rows in taught.items()
-    }
+    lessons = {view: pd.concat([given, rows]) for view, rows in taught.items()}
+    return {view: Logistic.fit(*_arrays(rows, view)) for view, rows in lessons.items()}
 
 
 def _arrays(rows: pd.DataFrame, view: str) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,9 @@
 """A fixity audit of WARC replicas by Merkle trees.
 
-Each file has a tree. A leaf is the hash of the records that start in one range of offsets, and every
-other node the hash of its children in order. Replicas are compared by their roots, and only below
-nodes that differ is the next level compared, down to the records. A tree can be built where its
-replica lies and kept, so that a later audit need not read a trusted copy again.
+Each file has a tree. A leaf is the hash of the records that start in one range of offsets, and
+every other node the hash of its children in order. Replicas are compared by their roots, and only
+below nodes that differ is the next level compared, down to the records. A tree can be built where
+its replica lies and kept, so that a later audit need not read a trusted copy again.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ _NODES = "file string, node long, digest binary, records long, level int"
 class MerkleForest:
     """The records and tree nodes of one replica, stored in ``folder``.
 
-    ``range_bits`` gives for each level, from the leaves up, the binary logarithm of the bytes that a
-    node covers: by default 64 KiB, 4 MiB and 256 MiB. A root per file lies above those.
+    ``range_bits`` gives for each level, from the leaves up, the binary logarithm of the bytes that
+    a node covers: by default 64 KiB, 4 MiB and 256 MiB. A root per file lies above those.
     """
 
     spark: SparkSession
@@ -95,8 +95,8 @@ def compare(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
         _side_by_side(primary.level(primary.height), replica.level(replica.height)), "roots"
     )
     leaves = mismatching_leaves(primary, replica, roots)
-    faults = _faults(*(_below(leaves, side, 0, side.records(), "offset") for side in (primary, replica)))
-    return roots.join(faults, "file", "left").select(
+    records = (_below(leaves, side, 0, side.records(), "offset") for side in (primary, replica))
+    return roots.join(_faults(*records), "file", "left").select(
         "file",
         F.coalesce("finding", F.lit("intact")).alias("finding"),
         "offset",
@@ -136,7 +136,8 @@ def _below(
     suspects: DataFrame, forest: MerkleForest, level: int, rows: DataFrame, offset: str
 ) -> DataFrame:
     placed = rows.withColumn("parent", forest.node_at(level, offset))
-    return placed.join(suspects.toDF("file", "parent"), ["file", "parent"], "left_semi").drop("parent")
+    parents = suspects.toDF("file", "parent")
+    return placed.join(parents, parents.columns, "left_semi").drop("parent")
 
 
 def _faults(primary: DataFrame, replica: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ the bits are read as k + 1 blocks in a ring. By the cycle lemma, any k errors le
 which the first j blocks hold fewer than j errors, for every j. There is one trie for each starting
 block, and its budget starts at 0 and rises by one with each block. No link is lost.
 
-Joins walk the top of the tries until each node pair has few enough fingerprints for one task, however
-densely they cluster. Tasks walk the rest.
+Joins walk the top of the tries until each node pair has few enough fingerprints for one task,
+however densely they cluster. Tasks walk the rest.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ def spanning_links(
 ) -> DataFrame:
     """Links (``fingerprint``, ``linked``) that connect exactly what the close pairs connect.
 
-    ``fingerprints`` has one distinct long ``fingerprint`` per row. Each task reduces its close pairs
-    to a forest, so a dense cluster gives links in proportion to its members, not to its pairs.
+    ``fingerprints`` has one distinct long ``fingerprint`` per row. Each task reduces its close
+    pairs to a forest, so a dense cluster gives links in proportion to its members, not to its
+    pairs.
     """
     if not 0 <= max_distance < BITS or task_size < 2:
         raise ValueError("max_distance must be from 0 to 63, and task_size at least 2")

@@ -1,8 +1,8 @@
 """Removing lines that an earlier document already has, batch by batch.
 
-A line's key is the line without white space at its ends and with A-Z in lower case. Keys are compared
-by a 128-bit hash. However many documents share a line, they claim it through a partial aggregate and
-learn the outcome through a join on hash and document, so no task gathers them.
+A line's key is the line without white space at its ends and with A-Z in lower case. Keys are
+compared by a 128-bit hash. However many documents share a line, they claim it through a partial
+aggregate and learn the outcome through a join on hash and document, so no task gathers them.
 """
 
 from __future__ import annotations

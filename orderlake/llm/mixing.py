@@ -2,8 +2,8 @@
 
 Each source is shuffled into one stream of words and cut into blocks of equal length. Slot ``t`` of
 the mix takes the ``t``-th van der Corput point, and the cumulative weights say whose point that is.
-The ``k``-th slot of a source is joined to its ``k``-th block. Every stretch of the mix, not only the
-whole, therefore has nearly the target proportions.
+The ``k``-th slot of a source is joined to its ``k``-th block. Every stretch of the mix, not only
+the whole, therefore has nearly the target proportions.
 
 Only ids and sizes are shuffled for the plan. Ranks and running totals are computed in two levels,
 so a source that holds most of the corpus is never sorted by one task.
@@ -92,9 +92,8 @@ class Mix:
         place = ["stream", "position", "size"]
         taken = self._spans.groupBy(*place).agg(F.sum("n_words").alias("taken"))
         sources = self._sources.select("stream", "source_size", "target")
-        return lookup(lookup(self._streams, taken, place), sources, "stream").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        usage = lookup(lookup(self._streams, taken, place), sources, "stream").fillna({"taken": 0})
+        return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
         """The mix as whole input rows in schedule order, a row for each time one is read.
@@ -189,7 +188,7 @@ def _targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def before(amount: Column) -> Column:
-        return F.coalesce(F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        return F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
     words_left = F.sum("source_size").over(whole) * float(volume) - before(supply)
     weight_left = F.sum(weight).over(whole) - before(weight)

@@ -1,7 +1,7 @@
 """Shards of equal bytes by histogram sort (Kalé and Krishnan, 1993).
 
-Sampling balances rows, not bytes, and differs from run to run. Here each pass counts the exact bytes
-below candidate boundaries, over a narrow table of keys. Only the key ranges that still hold a
+Sampling balances rows, not bytes, and differs from run to run. Here each pass counts the exact
+bytes below candidate boundaries, over a narrow table of keys. Only the key ranges that still hold a
 splitter outside its tolerance are probed again. The texts themselves are exchanged once.
 """
 
@@ -77,7 +77,7 @@ def assign_shards(
 
     shard_starts, part_starts = sorted(splitters[::per_shard]), sorted(splitters)
     shard_of = [bisect_right(shard_starts, start) - 1 for start in part_starts]
-    first_slots = [part.rows - shard_starts[shard].rows for part, shard in zip(part_starts, shard_of)]
+    first_slots = [start.rows - shard_starts[of].rows for start, of in zip(part_starts, shard_of)]
 
     part = range_number(F.col("key"), [start.key for start in part_starts[1:]])
     exchanged = keyed.withColumn("part", part).repartitionById(parts, "part")

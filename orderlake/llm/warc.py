@@ -52,9 +52,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> DataFram
     """Archive ``pages`` (``page_id``, ``url``, ``html``) in a new folder, a file per partition.
 
     Returns each ``file`` with its ``records`` and ``bytes``. Every row becomes a resource record,
-    repeated ones too. Null html is an empty block and a null URL is ``about:blank``. Further columns
-    are ignored, and an empty table gives an empty folder. A file gets its name only when it is
-    complete, so a lost task leaves no part of one.
+    repeated ones too. Null html is an empty block and a null URL is ``about:blank``. Further
+    columns are ignored, and an empty table gives an empty folder. A file gets its name only when it
+    is complete, so a lost task leaves no part of one.
     """
     location = Location(pages.sparkSession, folder)
     if location.exists():
@@ -93,7 +93,7 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for address, name in (row.values() for batch in batches for row in batch.to_pylist()):
-            system, path = FileSystem.from_uri(address)
+            system, path = FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
             with system.open_input_file(path) as stream:
                 for extent in _extents(BufferedReader(stream, _BUFFER_BYTES), stream.size()):
                     rows.append({"file": name, **extent})
@@ -128,7 +128,8 @@ def _resource_record(captured_at: datetime) -> Column:
     }
     header = (F.concat(F.lit(f"{field}: "), value) for field, value in fields.items())
     blank = F.lit("")
-    return F.concat_ws("\r\n", F.lit("WARC/1.1"), *header, blank, block, blank, blank).cast("binary")
+    lines = (F.lit("WARC/1.1"), *header, blank, block, blank, blank)
+    return F.concat_ws("\r\n", *lines).cast("binary")
 
 
 def _extents(stream: BinaryIO, size: int) -> Iterator[dict]:

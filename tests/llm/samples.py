@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "Two WORDS",
-    "no break space is\x1cno separator\x85here",
-    "ÉCOLE école İstanbul ΟΔΟΣ straße é ́x",
+    "no\u00a0break\u2003space is\x1cno separator\x85here",
+    "ÉCOLE école İstanbul ΟΔΟΣ straße e\u0301 \u0301x",
     "emoji 🙂🙂 and\x00nul \x00 <|endoftext|> it's 12.50€",
     "windows line\r\nWindows Line\r\n",
 ]

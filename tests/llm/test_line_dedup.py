@@ -39,7 +39,8 @@ def shared_lines(count: int) -> list[tuple]:
     draw = random.Random(count)
     pool = [
         *(f"Line number {number}" for number in range(count)),
-        *["  LINE NUMBER 1\r", "123456789", "1234567890", "🙂" * 9, "École de rue", "école de rue", ""],
+        *["  LINE NUMBER 1\r", "123456789", "1234567890", "🙂" * 9],
+        *["École de rue", "école de rue", ""],
     ]
     return [
         (number * 7 - 20, "\n".join(["the footer of every page", *draw.choices(pool, k=6)]))

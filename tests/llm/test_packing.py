@@ -19,7 +19,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_are_the_binary_digits_of_each_document_and_join_up_again(spark, name):
-    texts = [*ODD_TEXTS, "a " * 63, *(prose(seed, seed * 9) for seed in range(30)), prose(1, 30_000)]
+    texts = [*ODD_TEXTS, "a " * 63, "ÀÉÎõü ß ÿ, Þorn?! (x) 2×3 J\u030c", prose(1, 30_000)]
+    texts += [prose(seed, seed * 9) for seed in range(30)]
     packed = pack_documents(documents(spark, enumerate(texts)), tokenizer_file(name), 1, 64)
     pieces = sorted(packed.collect())
     assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
