@@ -1,7 +1,7 @@
 """Writing pages as WARC files (ISO 28500), and scanning such files into their records.
 
 Files are ``*.warc.gz`` with one gzip member per record, as crawlers write them. Tasks stream them
-through PyArrow's file systems, one task to a file, so a file may be of any size.
+through PyArrow's file systems, so a file may be of any size.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlake.scratch import stored
+from orderlake.session import shuffle_partitions
 from orderlake.sources.files import Location
 
 _GZIP_START = b"\x1f\x8b\x08"
@@ -81,22 +82,26 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> DataFram
     return stored(records.mapInArrow(write, from_arrow_schema(_FILES)), "warc-files")
 
 
-def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
+def scan_warc(spark: SparkSession, folder: str, split_bytes: int = 256 << 20) -> DataFrame:
     """Cut every WARC file below a folder into extents, each with the SHA-256 of its stored bytes.
 
     An extent is one record, with its ``record_id`` and ``url``, or else it is not ``readable`` and
     reaches to the next record that is. So every byte lies in exactly one, and damage never hides
     the records behind it. ``file`` is the path below the folder. An empty file has no extents.
+
+    A large file is shared by several tasks, each starting at the first record in its split. Only a
+    WARC file stored uncompressed inside a record can mislead that search, into overlapping extents.
     """
     depth = Location(spark, folder).depth()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for address, name in (row.values() for batch in batches for row in batch.to_pylist()):
-            system, path = FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            system, path = FileSystem.from_uri(split["file_path"].replace("s3a://", "s3://", 1))
             with system.open_input_file(path) as stream:
-                for extent in _extents(BufferedReader(stream, _BUFFER_BYTES), stream.size()):
-                    rows.append({"file": name, **extent})
+                buffered = BufferedReader(stream, _BUFFER_BYTES)
+                for extent in _extents(buffered, stream.size(), split["start"], split_bytes):
+                    rows.append({"file": split["file"], **extent})
                     if len(rows) == _ROWS_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(rows, _EXTENTS)
                         rows = []
@@ -106,8 +111,10 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
         folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
     below_folder = F.regexp_replace("path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    files = listing.select("_metadata.file_path", below_folder.alias("file"))
-    return files.mapInArrow(scan, from_arrow_schema(_EXTENTS))
+    starts = F.explode(F.sequence(F.lit(0), "length", F.lit(split_bytes))).alias("start")
+    splits = listing.select("_metadata.file_path", below_folder.alias("file"), starts)
+    dealt = splits.repartition(shuffle_partitions(spark), "file", "start")
+    return dealt.mapInArrow(scan, from_arrow_schema(_EXTENTS))
 
 
 def _resource_record(captured_at: datetime) -> Column:
@@ -132,10 +139,16 @@ def _resource_record(captured_at: datetime) -> Column:
     return F.concat_ws("\r\n", *lines).cast("binary")
 
 
-def _extents(stream: BinaryIO, size: int) -> Iterator[dict]:
-    offset = 0
+def _extents(stream: BinaryIO, size: int, start: int, length: int) -> Iterator[dict]:
+    """The extents from the first record of one split up to the first record of the next."""
+    offset = start
+    if 0 < start < size and not _record_at(stream, start):
+        offset += _damage_at(stream, start, size)["length"]
     while offset < size:
-        extent = _record_at(stream, offset) or _damage_at(stream, offset, size)
+        record = _record_at(stream, offset)
+        if record and offset >= start + length:
+            return
+        extent = record or _damage_at(stream, offset, size)
         yield extent
         offset += extent["length"]
 

@@ -95,6 +95,8 @@ def test_every_kind_of_fault_is_located(spark, tmp_path, primary):
     assert all((row.primary_root == row.replica_root) == (row.finding == "intact") for row in found)
     covered = dict(other.records().groupBy("file").sum("length").collect())
     assert covered == {name: len(data) for name, data in zip(FILES[:5], content)}
+    in_splits = scan_warc(spark, str(replica), split_bytes=500)
+    assert sorted(in_splits.collect()) == sorted(other.records().collect())
 
 
 def test_roots_equal_a_tree_built_by_hand(primary):
