@@ -27,6 +27,9 @@ _ID_BYTES = 4
 _TASK_BITS = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, place long"
 
+# Up to this many piles, at 16 bytes each, are broadcast: those of 100 TB read in splits of 128 MB.
+_BROADCAST_PILES = 10_000_000
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2_048
@@ -105,4 +108,5 @@ def _pieces(
 def _first_ids(pieces: DataFrame) -> DataFrame:
     piles = pieces.groupBy("pile").count()
     placed = in_sequence(piles, [], "pile", F.shiftright("pile", 12), weight=F.col("count"))
-    return stored(placed.select("pile", F.col("preceding").alias("first_id")), "piles")
+    first_ids = stored(placed.select("pile", F.col("preceding").alias("first_id")), "piles")
+    return F.broadcast(first_ids) if first_ids.count() <= _BROADCAST_PILES else first_ids

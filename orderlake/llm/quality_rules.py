@@ -6,6 +6,7 @@ All of it is one projection of built-in functions, with no shuffle and no Python
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -206,7 +207,7 @@ def _repeat_words(found: Column) -> Column:
     return let(F.sort_array(repeats["start"]), covered)
 
 
-def _sharing_a_key(items: Column, key) -> Column:
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too. Items must sort by that key first."""
 
     def with_equal_neighbour(ordered: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
+from math import ceil
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,9 @@ _ABOVE_ALL_KEYS = "~"
 # Inside a shard, splitters only even out the sorting tasks, so they may miss by this much of one.
 _PART_TOLERANCE = 0.25
 
+# More sorting tasks than this would only enlarge the histograms; each task then sorts more instead.
+_MAX_PARTS = 50_000
+
 
 @dataclass(frozen=True, order=True)
 class Splitter:
@@ -66,7 +70,7 @@ def assign_shards(
     size = F.octet_length(corpus.text).cast("long") + 1
     keyed = corpus.rows.withColumns({"key": _sort_key(corpus, order_by), "size": size})
 
-    per_shard = -(-shuffle_partitions(corpus.spark) // shards)
+    per_shard = ceil(min(shuffle_partitions(corpus.spark), _MAX_PARTS) / shards)
     parts = shards * per_shard
     wanted = [
         (number / parts, _PART_TOLERANCE / parts if number % per_shard else tolerance / shards)
