@@ -167,9 +167,9 @@ class Ingestion:
                 return self.land(RATES, quotes)
         except (PySparkException, Py4JJavaError) as error:
             unreadable = _READ_ERROR.search(str(error))
-            if skip_corrupt or not unreadable:
+            if not unreadable:
                 raise
-        if unreadable[1] == "PATH_NOT_FOUND":
+        if skip_corrupt or unreadable[1] == "PATH_NOT_FOUND":
             return Landing(RATES.name, warning=unreadable[0])
         return replace(self._land_rates(inbox, skip_corrupt=True), warning=unreadable[0])
 
