@@ -5,8 +5,8 @@ can grow to the threshold with, never with all that share its anchor:
 
 1. Inside a copied passage the seed's whole stretch has an earlier equal, which one hash shows.
 2. At the edges of a passage stretches differ. For each way to reach the threshold, so many words to
-   the left and so many to the right, the seed takes the earliest that agrees as a partner. The match
-   is then extended from the anchor word by word in both directions.
+   the left and so many to the right, the seed takes the earliest that agrees as a partner. The
+   match is then extended from the anchor word by word in both directions.
 
 Overlapping matches are merged into maximal repeats. Every repeated window is found, because equal
 windows have equal anchors. The earliest seed comes from a partial aggregate and goes back through a
@@ -22,6 +22,7 @@ from orderlake.functions.binding import fields_once, let
 from orderlake.llm.corpus import ROW_KEY, Corpus
 from orderlake.llm.expressions import WHITE_SPACE, word_count, words
 from orderlake.llm.winnowing import winnow
+from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import lookup
 from orderlake.scratch import stored, written_once
 
@@ -76,16 +77,19 @@ def remove_repeats(
 def _with_repeats(corpus: Corpus, min_words: int, anchor_words: int) -> DataFrame:
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be from 1 to min_words")
+    covered = (*_PLACE, (F.col("start") + F.col("length")).alias("end"))
     with written_once(corpus.spark, winnow(corpus, min_words, anchor_words)) as [seeds]:
-        shared = stored(_on_shared_anchors(seeds), "shared-seeds")
-    traced = stored(_with_earliest(shared, "stretch").drop("stretch"), "traced-seeds")
+        echoes = stored(seeds.where("echo").select(*covered), "echoes")
+        shared = stored(_on_shared_anchors(seeds.where("NOT echo").drop("echo")), "shared-seeds")
 
     is_copy = F.col("earliest") != F.struct(*_PLACE)
-    whole = traced.where(is_copy).select(*_PLACE, (F.col("start") + F.col("length")).alias("end"))
-    edges = stored(_with_words(_on_shared_anchors(traced.where(~is_copy)), corpus), "edge-seeds")
-    matches = whole.unionByName(_extended(edges, min_words))
+    traced = _with_earliest(shared, "stretch").withColumn("is_copy", is_copy)
+    traced = stored(traced.drop("stretch", "earliest"), "traced-seeds")
+    edges = stored(_with_words(_on_shared_anchors(traced.where("NOT is_copy")), corpus), "edges")
+    copies = traced.where("is_copy").select(*covered)
+    matches = union_all([echoes, copies, _extended(edges, min_words)])
 
-    joined = corpus.rows.join(_maximal(matches), ROW_KEY, "left")
+    joined = corpus.rows.join(stored(_maximal(matches), "repeats"), ROW_KEY, "left")
     return joined.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
@@ -115,7 +119,8 @@ def _with_words(seeds: DataFrame, corpus: Corpus) -> DataFrame:
         return F.transform("seeds", spelled)
 
     texts = corpus.rows.select(*ROW_KEY, corpus.text.alias("text")).join(wanted, ROW_KEY)
-    return texts.dropDuplicates(ROW_KEY).select(*ROW_KEY, F.inline(let(words(F.col("text")), fetch)))
+    fetched = F.inline(let(words(F.col("text")), fetch))
+    return texts.dropDuplicates(ROW_KEY).select(*ROW_KEY, fetched)
 
 
 def _extended(seeds: DataFrame, min_words: int) -> DataFrame:

@@ -7,7 +7,7 @@ place. Neighbouring windows mostly share theirs, which leaves few anchors per do
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,20 @@ from orderlake.llm.corpus import ROW_KEY, Corpus
 
 _CHUNK_BYTES = 256 << 10
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SEEDS = "doc long, variant long, anchor long, start int, length int, lead int, stretch long"
+_SEEDS = (
+    "doc long, variant long, anchor long, start int, length int, lead int, stretch long,"
+    " echo boolean"
+)
 
 
 def winnow(corpus: Corpus, window_words: int, anchor_words: int) -> DataFrame:
     """One seed for each place that is the ``anchor`` of some window.
 
-    The windows that chose it cover ``length`` words from ``start``. ``stretch`` is the hash of those
-    words, and ``lead`` of them stand before the anchor.
+    The windows that chose it cover ``length`` words from ``start``. ``stretch`` is the hash of
+    those words, and ``lead`` of them stand before the anchor.
+
+    A seed whose stretch the same document had before needs no join. It is marked as an ``echo``,
+    and a series of them comes as one row that covers them all.
     """
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,20 +57,32 @@ def _seeds(batch: pa.RecordBatch, window_words: int, anchor_words: int) -> pa.Re
     anchor, begin, end = chosen[opens], windows[opens], windows[closes] + window_words
 
     document = owner[begin]
-    stretches = map(memoryview(words).__getitem__, map(slice, begin.tolist(), end.tolist()))
+    spans = map(slice, begin.tolist(), end.tolist())
+    stretch = _hashes(map(memoryview(words).__getitem__, spans))
+    echo = _met_before(document, stretch)
+    opens = ~(echo & np.roll(echo, 1))
+    document, anchor, begin = document[opens], anchor[opens], begin[opens]
     return pa.record_batch(
         {
             **{name: batch[name].take(document) for name in ROW_KEY},
             "anchor": grams[anchor].view(np.int64),
             "start": (begin - (ends - sizes)[document]).astype(np.int32),
-            "length": (end - begin).astype(np.int32),
+            "length": (end[np.roll(opens, -1)] - begin).astype(np.int32),
             "lead": (anchor - begin).astype(np.int32),
-            "stretch": _hashes(stretches).view(np.int64),
+            "stretch": stretch[opens].view(np.int64),
+            "echo": echo[opens],
         }
     )
 
 
-def _hashes(items) -> np.ndarray:
+def _met_before(document: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    order = np.argsort(stretch, kind="stable")
+    met = np.zeros(len(order), bool)
+    met[order[1:]] = (np.diff(stretch[order]) == 0) & (np.diff(document[order]) == 0)
+    return met
+
+
+def _hashes(items: Iterable[bytes | memoryview]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, items), np.uint64)
 
 
