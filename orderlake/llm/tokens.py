@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,10 @@ from tokenizers import Tokenizer
 
 _IDS = pa.list_(pa.int32())
 _KNOWN_WORDS = 1_500_000
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x00"
+_WORDS_PER_STEP = 10_000
+
+# A run of Latin letters, perhaps with punctuation after it: nearly every word of such a script.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*)]*)")
 
 
 class TextEncoder:
@@ -27,8 +29,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_ends and not self._ids(" \n") and len(self._ids(_SEPARATOR)) == 1
+        self._model = self._tokenizer.model
+        self._by_word = getattr(self._model, "end_of_word_suffix", None) and not self._ids(" \n")
+        self._spelling = self._plain_spelling() if self._by_word else {}
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], _IDS)
 
@@ -41,11 +44,11 @@ class TextEncoder:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, split.values]))
-        fresh = (
-            self._encode_words(coded.dictionary.slice(first, _WORDS_PER_CALL).to_pylist())
-            for first in range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        )
-        word_ids = pa.concat_arrays(list(chain([self._word_ids], fresh)))
+        parts = [self._word_ids]
+        for first in range(known, len(coded.dictionary), _WORDS_PER_STEP):
+            new = coded.dictionary.slice(first, _WORDS_PER_STEP).to_numpy(zero_copy_only=False)
+            parts.append(pa.array(map(self._ids_of_word, new), _IDS))
+        word_ids = pa.concat_arrays(parts)
         self._words, self._word_ids = coded.dictionary[:_KNOWN_WORDS], word_ids[:_KNOWN_WORDS]
 
         per_word = word_ids.take(coded.indices[known:])
@@ -54,11 +57,29 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """Encode words in one call, with a separator word between them unless one contains it."""
-        if any(_SEPARATOR in word for word in words):
-            return pa.array(map(self._ids, words), _IDS)
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.int32)
-        is_separator = ids == ids[-1]
-        ends = np.flatnonzero(is_separator) - np.arange(len(words))
-        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~is_separator])
+    def _ids_of_word(self, word: str) -> list[int]:
+        """Normalising and splitting cost twice what the model does, so plain words skip them."""
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self._ids(word)
+        letters, marks = plain.groups()
+        tokens = self._model.tokenize(letters.translate(self._spelling))
+        if marks:
+            tokens += self._model.tokenize(marks)
+        return [token.id for token in tokens]
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """How each plain letter reaches the model, if words reach it letter by letter at all."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        plain = [chr(code) for code in range(256) if _PLAIN_WORD.fullmatch(f"a{chr(code)}")]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if None in (normalizer, splitter) or any(set(each.content) <= set(plain) for each in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        letters = "".join(filter(str.isalpha, plain))
+        marks = "".join(mark for mark in plain if mark not in letters)
+        spelling = {ord(letter): "".join(pieces(letter)) for letter in letters}
+        return spelling if pieces(letters + marks) == [letters.translate(spelling), marks] else {}
