@@ -26,17 +26,16 @@ from orderlake.scratch import stored, written_once
 from orderlake.session import run_concurrently
 
 PUPIL_OF = {"text": "page", "page": "text"}
-_HELD_OUT_EVERY = 5
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
 class CoTraining:
     """How to train.
 
-    At most ``max_labelled`` labelled texts are drawn, by hash, and a fifth of them calibrate. In
-    each of the ``exchanges`` a view passes on at most ``per_exchange`` texts, in the labels' class
-    ratio, and only those of which it is ``confidence`` sure. ``categories`` and ``numbers`` name
-    the metadata columns.
+    At most ``max_labelled`` labelled texts are drawn, by hash. In each of the ``exchanges`` a view
+    passes on at most ``per_exchange`` texts, in the labels' class ratio, and only those of which it
+    is ``confidence`` sure. ``categories`` and ``numbers`` name the metadata columns.
     """
 
     max_labelled: int = 20_000
@@ -115,22 +114,18 @@ def _stored_features(docs: DataFrame, settings: CoTraining) -> DataFrame:
 def _co_train(features: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     with written_once(features.sparkSession, _distinct_texts(features, labels)) as [texts]:
         labelled = texts.where(F.col("label").isNotNull())
-        sample = labelled.orderBy("variant").limit(settings.max_labelled).toArrow().to_pandas()
-        if sample.empty:
+        given = labelled.orderBy("variant").limit(settings.max_labelled).toArrow().to_pandas()
+        if given.empty:
             return QualityModel(settings, {}, 0.0, dict.fromkeys(PUPIL_OF, 0))
-        good_share = (sample["label"].sum() + 1) / (len(sample) + 2)
-        held_out = sample.groupby("label").cumcount() % _HELD_OUT_EVERY == _HELD_OUT_EVERY - 1
+        good_share = (given["label"].sum() + 1) / (len(given) + 2)
 
-        given = sample[~held_out]
         taught = dict.fromkeys(PUPIL_OF, given[:0])
         unlabelled = texts.where(F.col("label").isNull())
         for _ in range(settings.exchanges):
-            taught = _exchange(unlabelled, _fit_views(given, taught), taught, good_share, settings)
+            views = {view: _fit(view, given, rows) for view, rows in taught.items()}
+            taught = _exchange(unlabelled, views, taught, good_share, settings)
 
-    views = _fit_views(given, taught)
-    checks = sample[held_out]
-    if checks["label"].nunique() == 2:
-        views = {view: model.calibrated(*_arrays(checks, view)) for view, model in views.items()}
+    views = {view: _fit_calibrated(view, given, rows) for view, rows in taught.items()}
     counts = {view: len(rows) for view, rows in taught.items()}
     return QualityModel(settings, views, log(good_share / (1 - good_share)), counts)
 
@@ -180,9 +175,22 @@ def _exchange(
     }
 
 
-def _fit_views(given: pd.DataFrame, taught: dict[str, pd.DataFrame]) -> dict[str, Logistic]:
-    lessons = {view: pd.concat([given, rows]) for view, rows in taught.items()}
-    return {view: Logistic.fit(*_arrays(rows, view)) for view, rows in lessons.items()}
+def _fit(view: str, given: pd.DataFrame, taught: pd.DataFrame) -> Logistic:
+    return Logistic.fit(*_arrays(pd.concat([given, taught]), view))
+
+
+def _fit_calibrated(view: str, given: pd.DataFrame, taught: pd.DataFrame) -> Logistic:
+    """Fit on all rows, and calibrate on the given labels, each held out in turn with its fold."""
+    model = _fit(view, given, taught)
+    features, labels = _arrays(given, view)
+    if min(labels.sum(), len(labels) - labels.sum()) < _FOLDS:
+        return model
+    folds = given.groupby("label").cumcount().to_numpy() % _FOLDS
+    odds = np.empty(len(given))
+    for held_out in (folds == fold for fold in range(_FOLDS)):
+        blind = _fit(view, given[~held_out], taught)
+        odds[held_out] = features[held_out] @ blind.weights + blind.bias
+    return model.calibrated(odds, labels)
 
 
 def _arrays(rows: pd.DataFrame, view: str) -> tuple[np.ndarray, np.ndarray]:

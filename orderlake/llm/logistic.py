@@ -50,12 +50,11 @@ class Logistic:
         weights = solution[:-1] / spread
         return cls(weights, float(solution[-1] - weights @ centre))
 
-    def calibrated(self, features: np.ndarray, labels: np.ndarray) -> Logistic:
-        """This model rescaled to match rows that it was not fitted on (Platt, 1999).
+    def calibrated(self, odds: np.ndarray, labels: np.ndarray) -> Logistic:
+        """This model rescaled by how held-out log-odds match their labels (Platt, 1999).
 
         The penalty draws towards no rescaling, so that a few rows cannot undo a good model.
         """
-        odds = features @ self.weights + self.bias
         correction = Logistic.fit(odds[:, None], labels, offset=odds, penalty=0.1)
         slope = 1 + float(correction.weights[0])
         return Logistic(self.weights * slope, self.bias * slope + correction.bias)
