@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import by_text_size
 from orderlake.llm.corpus import Corpus
 from orderlake.llm.tokens import TextEncoder
 from orderlake.operators.sequences import in_sequence
 from orderlake.scratch import stored
+from orderlake.session import setting
 
-_CHUNK_BYTES = 16 << 20
+_BATCH_BYTES = 8 << 20
 _ID_BYTES = 4
 _TASK_BITS = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, place long"
@@ -56,8 +56,9 @@ def pack_documents(
         if "encoder" not in held:
             held["encoder"] = TextEncoder(held["json"])
         bucket_sizes = np.zeros(max_length.bit_length(), np.int64)
-        for batch in by_text_size(batches, _CHUNK_BYTES):
+        for batch in batches:
             ids, ends = held["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
             closed = np.insert(ids, ends, end_id).astype("<u4")
             yield _pieces(batch["doc_id"], closed, np.diff(ends, prepend=0) + 1, bucket_sizes)
 
@@ -66,7 +67,9 @@ def pack_documents(
     )
     # What one task adds to one bucket is a pile. Numbering the piles spares the tokens a sort.
     pile = F.shiftleft("length", _TASK_BITS) + F.spark_partition_id()
-    pieces = stored(texts.mapInArrow(cut, _PIECES).withColumn("pile", pile), "buckets", ["length"])
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("pile", pile)
+    with setting(corpus.spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        pieces = stored(pieces, "buckets", ["length"])
     return pieces.join(_first_ids(pieces), "pile").select(
         (F.col("first_id") + F.col("place")).alias("sequence_id"),
         "doc_id",

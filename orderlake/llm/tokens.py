@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _IDS = pa.list_(pa.int32())
-_KNOWN_WORDS = 1_500_000
+_KNOWN_WORDS = 900_000
 _WORDS_PER_STEP = 10_000
 
 # A run of Latin letters, perhaps with punctuation after it: nearly every word of such a script.
@@ -21,7 +21,7 @@ class TextEncoder:
     """A ``tokenizers`` definition applied to Arrow arrays, with no special tokens added.
 
     A vocabulary that marks word ends and drops white space gives a word the same ids wherever it
-    stands. Each distinct word is then encoded only once, and the first 1.5 million are remembered.
+    stands. Each distinct word is then encoded only once, and the first 900,000 are remembered.
     Any other tokenizer gets the texts whole.
     """
 
