@@ -1,15 +1,15 @@
 """I-Match fingerprints with randomised lexicons (Kołcz, Chowdhury and Alspector, 2004).
 
-Very common terms tell documents apart poorly and very rare ones are mostly noise, so only terms in a
-band of inverse document frequency count. A signature is the hash of a text's sorted distinct terms
-within a lexicon. One changed term breaks it; random subsets of the lexicon give further signatures,
-each of which survives the changes that miss its subset. Everything is built-in functions.
+Very common terms tell documents apart poorly and very rare ones are mostly noise, so only terms in
+a band of inverse document frequency count. A signature is the hash of a text's sorted distinct
+terms within a lexicon. One changed term breaks it; random subsets of the lexicon give further
+signatures, each of which survives the changes that miss its subset. Everything is built-in
+functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +23,6 @@ from orderlake.scratch import stored
 # Terms in at most one of 50 documents and at least one of 10,000.
 IDF_BAND = (log(50), log(10_000))
 
-# The share of the lexicon in each subset: all of it, then six each at 1/2 down to 1/1024. Large
-# subsets notice small edits, and small ones still match after large edits of long texts.
-SUBSET_SHARES = (1.0, *(0.5**power for power in range(1, 11) for _ in range(6)))
-
 # A lexicon of up to this many terms, at 16 bytes each, is broadcast. A larger one is shuffled.
 BROADCAST_TERMS = 2_000_000
 
@@ -39,74 +35,93 @@ class Lexicon:
     Terms are runs of letters and digits in lower case, held as 64-bit hashes. Every row counts as a
     document, null and repeated ones too. The band's upper end bounds the lexicon whatever the size
     of the corpus: it has at most e^idf times the distinct terms of an average document.
+
+    The subsets are the whole lexicon and, ``chains`` times over, a random half of it, a random half
+    of that, and so on for ``halvings`` steps. Large subsets notice small edits, and small ones
+    still match after large edits of long texts. Each term has a random ``code``, which sorts it and
+    has one bit for each halving.
     """
 
     def __init__(
         self,
         docs: DataFrame,
         idf_band: tuple[float, float] = IDF_BAND,
-        shares: Sequence[float] = SUBSET_SHARES,
+        chains: int = 6,
+        halvings: int = 10,
         seed: int = 0,
         broadcast_terms: int = BROADCAST_TERMS,
     ) -> None:
-        if not 1 <= len(shares) < 64:
-            raise ValueError("there must be from 1 to 63 subsets")
+        if min(chains, halvings) < 1 or chains * halvings > 63:
+            raise ValueError("there must be from 1 to 63 halvings in all")
         corpus = Corpus(docs)
         counts = corpus.rows.select(F.explode(_terms(corpus.text)).alias("term")).groupBy("term")
         idf = F.log(F.lit(docs.count()) / F.col("count"))
         in_band = counts.count().where(idf.between(*idf_band))
-        self.terms = stored(in_band.select("term", _membership(shares, seed)), "lexicon")
-        self._subsets = len(shares)
+        code = F.xxhash64(F.lit(seed), "term").alias("code")
+        self.terms = stored(in_band.select("term", code), "lexicon")
+        self._chains, self._halvings = chains, halvings
         self._fits_in_memory = self.terms.count() <= broadcast_terms
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
         """Add each text's ``signatures``, which need not come from the lexicon's corpus.
 
         There is one for each subset, null if the text has no term in it. A text with no term in
-        the first subset is signed there by its own hash, and so resembles only its copies; null
+        the lexicon gets its own hash as first signature, and so resembles only its copies; null
         and empty texts are such copies. Equal texts have equal signatures. See ``corpus`` for
         repeated rows and further columns.
         """
         corpus = Corpus(docs)
-        signed = self.signatures(corpus.rows, corpus.text, ROW_KEY)
+        signed = self.signatures(corpus.rows.select(*ROW_KEY, corpus.text.alias("text")), ROW_KEY)
         return corpus.result(corpus.rows.join(signed, ROW_KEY), signatures=F.col("signatures"))
 
-    def signatures(self, rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
-        """As ``fingerprint`` without moving the texts: one row per distinct ``keys`` and text."""
+    def signatures(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """As ``fingerprint``, but ``signatures`` replace the ``text``, which is not moved.
+
+        There is one row for each distinct ``keys`` and text. Other columns must follow from those.
+        """
+        others = [name for name in texts.columns if name != "text"]
         stand_ins = [f"key_{number}" for number in range(len(keys))]
-        texts = rows.select(*keys, F.coalesce(text, F.lit(""))).toDF(*stand_ins, "text")
-        # The null term matches nothing, and keeps a text without lexicon terms in the result.
+        text = F.coalesce("text", F.lit(""))
+        # A last, null term matches nothing. It keeps a text without lexicon terms in the result,
+        # and it alone carries the row.
         parsed = F.struct(
-            F.xxhash64("text").alias("whole"),
-            F.array_append(_terms(F.col("text")), F.lit(None).cast("long")).alias("terms"),
+            F.struct(*others).alias("row"),
+            F.xxhash64(text).alias("whole"),
+            F.array_append(_terms(text), F.lit(None).cast("long")).alias("terms"),
+        )
+        renamed = (F.col(key).alias(stand_in) for key, stand_in in zip(keys, stand_ins))
+        terms = (
+            texts.select(*renamed, fields_once(parsed))
+            .select(*stand_ins, "whole", "row", F.explode("terms").alias("term"))
+            .withColumn("row", F.when(F.isnull("term"), F.col("row")))
         )
-        terms = texts.select(*stand_ins, fields_once(parsed))
-        terms = terms.select(*stand_ins, "whole", F.explode("terms").alias("term"))
         if self._fits_in_memory:
             marked = terms.join(F.broadcast(self.terms), "term", "left")
         else:
             marked = lookup(terms, self.terms, "term")
 
-        known = F.col("subsets").isNotNull()
-        entries = F.collect_set(F.when(known, F.struct("term", "subsets")))
-        gathered = (
-            marked.where(known | F.col("term").isNull())
+        codes = F.array_distinct(F.sort_array(F.collect_list("code")))
+        return (
+            marked.where(F.col("code").isNotNull() | F.col("term").isNull())
             .groupBy(*stand_ins, "whole")
-            .agg(let(F.sort_array(entries), self._sign).alias("signatures"))
+            .agg(F.first("row", True).alias("row"), let(codes, self._sign).alias("signatures"))
+            .select("row.*", "signatures")
         )
-        return gathered.select(*stand_ins, "signatures").toDF(*keys, "signatures")
 
-    def _sign(self, entries: Column) -> Column:
+    def _sign(self, codes: Column) -> Column:
         def signature(subset: Column) -> Column:
-            inside = F.filter(entries, lambda entry: F.getbit(entry["subsets"], subset) == 1)
-            return let(
-                inside["term"],
-                lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)).when(
-                    subset == 0, F.col("whole")
-                ),
-            )
+            return F.when(F.size(subset) > 0, F.xxhash64(subset))
+
+        def chain(subset: Column, bit: Column, steps: int) -> Column:
+            def onward(half: Column) -> Column:
+                rest = [chain(half, bit + 1, steps - 1)] if steps > 1 else []
+                return F.concat(F.array(signature(half)), *rest)
 
-        return F.transform(F.lit(list(range(self._subsets))), signature)
+            return let(F.filter(subset, lambda code: F.getbit(code, bit) == 1), onward)
+
+        first_bits = F.lit([number * self._halvings for number in range(self._chains)])
+        chains = F.transform(first_bits, lambda bit: chain(codes, bit, self._halvings))
+        return F.concat(F.array(F.coalesce(signature(codes), "whole")), F.flatten(chains))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -126,14 +141,3 @@ def as_text(signatures: Column) -> Column:
 def _terms(text: Column) -> Column:
     found = F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
     return F.array_distinct(F.transform(found, lambda term: F.xxhash64(term)))
-
-
-def _membership(shares: Sequence[float], seed: int) -> Column:
-    """A bit for each subset, set if the term is drawn into it."""
-
-    def bit(subset: int, share: float) -> Column:
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(subset), "term"), 32)
-        return F.shiftleft((draw < int(share * 2**32)).cast("long"), subset)
-
-    bits = (bit(subset, share) for subset, share in enumerate(shares))
-    return reduce(lambda a, b: a.bitwiseOR(b), bits).alias("subsets")

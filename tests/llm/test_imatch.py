@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderlake.llm.imatch import SUBSET_SHARES, Lexicon, as_text, likeness
+from orderlake.llm.imatch import Lexicon, as_text, likeness
 from tests.llm.samples import (
     ODD_TEXTS,
     documents,
@@ -51,19 +51,17 @@ def test_signatures_equal_brute_force_with_either_join(spark, broadcast_terms):
     docs = documents(spark, enumerate(TEXTS))
     lexicon = Lexicon(docs, BAND, broadcast_terms=broadcast_terms)
     frequencies = Counter(term for text in TEXTS for term in terms_of(text))
-    subsets = dict(lexicon.terms.collect())
-    assert subsets.keys() == {term for term, count in frequencies.items() if 2 <= count <= 20}
+    codes = dict(lexicon.terms.collect())
+    assert codes.keys() == {term for term, count in frequencies.items() if 2 <= count <= 20}
 
     signed_docs = lexicon.fingerprint(docs)
     assert "Python" not in plan_of(signed_docs)
     for row in signed_docs.collect():
-        known = sorted(terms_of(row.text) & subsets.keys())
-        expected = [
-            hash_of([term for term in known if subsets[term] >> subset & 1])
-            for subset in range(len(SUBSET_SHARES))
-        ]
+        known = sorted(codes[term] for term in terms_of(row.text) & codes.keys())
+        masks = [2**steps - 1 << 10 * chain for chain in range(6) for steps in range(1, 11)]
+        partial = [hash_of([code for code in known if code & mask == mask]) for mask in masks]
         whole = signed(xxh64_intdigest((row.text or "").encode(), 42))
-        assert row.signatures == [expected[0] or whole, *expected[1:]]
+        assert row.signatures == [hash_of(known) or whole, *partial]
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
