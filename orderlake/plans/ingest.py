@@ -34,6 +34,9 @@ logger = logging.getLogger(__name__)
 # Spark's error conditions for a source that is not there and for a file that it cannot read.
 _READ_ERROR = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE)[.\]].*")
 
+# A reject among so many first records lets the quarantine be written without awaiting the count.
+_FIRST_LOOK = 500
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -121,14 +124,24 @@ class Ingestion:
         measures = F.count("*").alias("extracted"), F.count_if(is_valid()).alias("valid")
         judged = Observation()
         observed = replace(verdicts, rows=verdicts.rows.observe(judged, *measures))
-        accepted = observed.accepted(run, day)
-
-        none_valid = verdicts.rows.where(is_valid()).isEmpty()
-        loaded = bronze.land(feed.name, accepted, run.run_id, self.bronze_format, none_valid)
-        counts = verdicts.rows.agg(*measures).first().asDict() if none_valid else judged.get
-        all_valid = counts["valid"] == counts["extracted"]
-        rejected = verdicts.rejected(run, day)
-        quarantined = quarantine.land(feed.name, rejected, run.run_id, JSON_LINES, all_valid)
+        first_verdicts = {valid for (valid,) in verdicts.rows.select(is_valid()).take(_FIRST_LOOK)}
+        none_valid = True not in first_verdicts and verdicts.rows.where(is_valid()).isEmpty()
+
+        def accept() -> tuple[int, dict[str, int]]:
+            rows = observed.accepted(run, day)
+            loaded = bronze.land(feed.name, rows, run.run_id, self.bronze_format, none_valid)
+            counts = verdicts.rows.agg(*measures).first().asDict() if none_valid else judged.get
+            return loaded, counts
+
+        def reject(all_valid: bool = False) -> int:
+            rows = verdicts.rejected(run, day)
+            return quarantine.land(feed.name, rows, run.run_id, JSON_LINES, all_valid)
+
+        if False in first_verdicts:
+            (loaded, counts), quarantined = self._side_by_side(accept, reject)
+        else:
+            loaded, counts = accept()
+            quarantined = reject(all_valid=counts["valid"] == counts["extracted"])
         return Landing(feed.name, **counts, loaded=loaded, quarantined=quarantined)
 
     def land_inbox(self, inbox: Inbox, counts: RunCounts) -> list[Landing]:
