@@ -23,7 +23,7 @@ _RECORDS = (
     "file string, offset long, length long, digest binary, readable boolean,"
     " record_id string, url string"
 )
-_NODES = "file string, node long, digest binary, records long, level int"
+_NODES = "file string, node long, digest binary, records long, unreadable long, level int"
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,18 @@ class MerkleForest:
         """Read the WARC files below a folder once, and store their records and trees."""
         scan_warc(self.spark, archives).write.parquet(f"{self.folder}/records")
         nodes = self.records().select(
-            "file", F.col("offset").alias("node"), "digest", F.lit(1).alias("records")
+            "file",
+            F.col("offset").alias("node"),
+            "digest",
+            F.lit(1).alias("records"),
+            (~F.col("readable")).cast("long").alias("unreadable"),
         )
         levels = []
         for level in range(self.height + 1):
             nodes = nodes.groupBy("file", self.node_at(level, "node").alias("parent")).agg(
-                _hash_of_children().alias("digest"), F.sum("records").alias("records")
+                _hash_of_children().alias("digest"),
+                F.sum("records").alias("records"),
+                F.sum("unreadable").alias("unreadable"),
             )
             nodes = nodes.withColumnRenamed("parent", "node")
             levels.append(nodes.withColumn("level", F.lit(level)))
@@ -82,12 +88,16 @@ def audit_archives(spark: SparkSession, primary: str, replica: str) -> DataFrame
 
 
 def compare(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
-    """One row per intact file and one per fault of the replica, each with its file's two roots.
+    """One row per intact file and one per fault, each with its file's two roots.
 
     ``finding`` is ``intact``, or says what stands at ``offset`` instead of the primary's record:
     ``corrupt`` bytes that cannot be read, an ``altered`` record, or none, because it is ``missing``
     or was ``moved`` within the file. An ``unexpected`` record is one that the primary's file lacks.
     A file that one side lacks, or has empty, has a null root there and a row for each record.
+
+    The primary is not taken on trust. Where its own bytes cannot be read the finding is
+    ``primary_corrupt``, so that nobody repairs the replica from it, or ``both_corrupt`` if the
+    replica's cannot be read either. That includes damage that was copied, although the roots agree.
     """
     if primary.range_bits != replica.range_bits:
         raise ValueError("the two forests must have the same range_bits")
@@ -110,8 +120,11 @@ def compare(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
 
 
 def mismatching_leaves(primary: MerkleForest, replica: MerkleForest, roots: DataFrame) -> DataFrame:
-    """Descend from the roots that differ, comparing only the children of nodes that differ."""
-    differs = ~F.col("digest").eqNullSafe(F.col("replica_digest"))
+    """Descend from the roots, comparing only the children of nodes that differ.
+
+    A node over unreadable bytes differs from a sound one, even if both replicas have it.
+    """
+    differs = ~F.col("digest").eqNullSafe(F.col("replica_digest")) | (F.col("unreadable") > 0)
     suspects = roots.where(differs).select(*_NODE)
     for level in range(primary.height, 0, -1):
         children = (
@@ -144,14 +157,16 @@ def _faults(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Compare the records of mismatching leaves by their place, then by their content."""
 
     def misplaced(own: DataFrame, other: DataFrame) -> DataFrame:
-        return own.join(other, ["file", "offset", "digest"], "left_anti")
+        return own.join(other.where("readable"), ["file", "offset", "digest"], "left_anti")
 
     lost, strays = misplaced(primary, replica), misplaced(replica, primary)
     elsewhere = strays.select("file", "digest", F.lit(True).alias("moved")).distinct()
     expected = lost.join(elsewhere, ["file", "digest"], "left").alias("expected")
-    found = strays.join(lost, ["file", "digest"], "left_anti").alias("found")
+    found = strays.join(lost.where("readable"), ["file", "digest"], "left_anti").alias("found")
     finding = (
-        F.when(~F.col("found.readable"), "corrupt")
+        F.when(~F.col("expected.readable") & ~F.col("found.readable"), "both_corrupt")
+        .when(~F.col("expected.readable"), "primary_corrupt")
+        .when(~F.col("found.readable"), "corrupt")
         .when(F.col("expected.digest").isNull(), "unexpected")
         .when(F.col("found.readable"), "altered")
         .when(F.col("moved"), "moved")

@@ -1,7 +1,7 @@
 """Writing pages as WARC files (ISO 28500), and scanning such files into their records.
 
-Files are ``*.warc.gz`` with one gzip member per record, as crawlers write them. Tasks stream them
-through PyArrow's file systems, so a file may be of any size.
+Files are ``*.warc.gz`` with one gzip member per record, as crawlers write them, or plain
+``*.warc``. Tasks stream them through PyArrow's file systems, so a file may be of any size.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from io import BufferedReader
 from itertools import chain
@@ -29,11 +30,14 @@ from orderlake.session import shuffle_partitions
 from orderlake.sources.files import Location
 
 _GZIP_START = b"\x1f\x8b\x08"
+_RECORD_START = b"WARC/"
+_BLANK_LINE = b"\r\n\r\n"
 _BUFFER_BYTES = 4 << 20
 _READ_BYTES = 8 << 10
 _HEADER_BYTES = 64 << 10
 _ROWS_PER_BATCH = 4_096
 _HEADER_FIELD = re.compile(rb"^(WARC-Record-ID|WARC-Target-URI): *(.*?)\r?$", re.I | re.M)
+_BLOCK_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d{1,18})[ \t]*\r?$", re.I | re.M)
 
 _FILES = pa.schema({"file": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
 _EXTENTS = pa.schema(
@@ -89,6 +93,8 @@ def scan_warc(spark: SparkSession, folder: str, split_bytes: int = 256 << 20) ->
     reaches to the next record that is. So every byte lies in exactly one, and damage never hides
     the records behind it. ``file`` is the path below the folder. An empty file has no extents.
 
+    A plain record has no checksum: it is readable as long as its header and its length are right.
+
     A large file is shared by several tasks, each starting at the first record in its split. Only a
     WARC file stored uncompressed inside a record can mislead that search, into overlapping extents.
     """
@@ -100,7 +106,8 @@ def scan_warc(spark: SparkSession, folder: str, split_bytes: int = 256 << 20) ->
             system, path = FileSystem.from_uri(split["file_path"].replace("s3a://", "s3://", 1))
             with system.open_input_file(path) as stream:
                 buffered = BufferedReader(stream, _BUFFER_BYTES)
-                for extent in _extents(buffered, stream.size(), split["start"], split_bytes):
+                archive = _Archive(buffered, stream.size(), compressed=path.endswith(".gz"))
+                for extent in archive.extents(split["start"], split_bytes):
                     rows.append({"file": split["file"], **extent})
                     if len(rows) == _ROWS_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(rows, _EXTENTS)
@@ -108,7 +115,7 @@ def scan_warc(spark: SparkSession, folder: str, split_bytes: int = 256 << 20) ->
         yield pa.RecordBatch.from_pylist(rows, _EXTENTS)
 
     listing = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+        folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     below_folder = F.regexp_replace("path", rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
     starts = F.explode(F.sequence(F.lit(0), "length", F.lit(split_bytes))).alias("start")
@@ -139,58 +146,89 @@ def _resource_record(captured_at: datetime) -> Column:
     return F.concat_ws("\r\n", *lines).cast("binary")
 
 
-def _extents(stream: BinaryIO, size: int, start: int, length: int) -> Iterator[dict]:
-    """The extents from the first record of one split up to the first record of the next."""
-    offset = start
-    if 0 < start < size and not _record_at(stream, start):
-        offset += _damage_at(stream, start, size)["length"]
-    while offset < size:
-        record = _record_at(stream, offset)
-        if record and offset >= start + length:
-            return
-        extent = record or _damage_at(stream, offset, size)
-        yield extent
-        offset += extent["length"]
-
-
-def _record_at(stream: BinaryIO, offset: int) -> dict | None:
-    """The record that starts at an offset, if it is a whole gzip member with a WARC header."""
-    stream.seek(offset)
-    member, digest = zlib.decompressobj(wbits=31), hashlib.sha256()
-    length, opening = 0, b""
-    while not member.eof:
-        chunk = stream.read(_READ_BYTES)
-        try:
-            opening += member.decompress(chunk)[: _HEADER_BYTES - len(opening)]
-        except zlib.error:
+@dataclass(frozen=True)
+class _Archive:
+    """One open WARC file."""
+
+    stream: BinaryIO
+    size: int
+    compressed: bool
+
+    def extents(self, start: int, length: int) -> Iterator[dict]:
+        """The extents from the first record of one split up to the first record of the next."""
+        offset = start
+        if 0 < start < self.size and not self._record_at(start):
+            offset += self._damage_at(start)["length"]
+        while offset < self.size:
+            record = self._record_at(offset)
+            if record and offset >= start + length:
+                return
+            extent = record or self._damage_at(offset)
+            yield {"offset": offset, **extent}
+            offset += extent["length"]
+
+    def _record_at(self, offset: int) -> dict | None:
+        self.stream.seek(offset)
+        return self._gzip_member() if self.compressed else self._plain_record(offset)
+
+    def _gzip_member(self) -> dict | None:
+        """The record that starts here, if it is a whole gzip member with a WARC header."""
+        member, digest = zlib.decompressobj(wbits=31), hashlib.sha256()
+        length, opening = 0, b""
+        while not member.eof:
+            chunk = self.stream.read(_READ_BYTES)
+            try:
+                opening += member.decompress(chunk)[: _HEADER_BYTES - len(opening)]
+            except zlib.error:
+                return None
+            if not chunk:
+                return None
+            used = len(chunk) - len(member.unused_data)
+            digest.update(chunk[:used])
+            length += used
+        if not opening.startswith(_RECORD_START):
+            return None
+        return _described(opening.partition(_BLANK_LINE)[0], length, digest.digest())
+
+    def _plain_record(self, offset: int) -> dict | None:
+        """The record that starts here, if a blank line closes it where its header says."""
+        header, ended, _ = self.stream.read(_HEADER_BYTES).partition(_BLANK_LINE)
+        block = _BLOCK_LENGTH.search(header)
+        if not (header.startswith(_RECORD_START) and ended and block):
             return None
-        if not chunk:
+        length = len(header) + int(block[1]) + 2 * len(_BLANK_LINE)
+        if offset + length > self.size:
             return None
-        used = len(chunk) - len(member.unused_data)
-        digest.update(chunk[:used])
-        length += used
-    if not opening.startswith(b"WARC/"):
-        return None
-    header = _HEADER_FIELD.findall(opening.partition(b"\r\n\r\n")[0])
-    fields = {name.lower(): value.decode(errors="replace") for name, value in header}
+        self.stream.seek(offset + length - len(_BLANK_LINE))
+        if self.stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+            return None
+        self.stream.seek(offset)
+        digest = hashlib.sha256()
+        for done in range(0, length, _BUFFER_BYTES):
+            digest.update(self.stream.read(min(_BUFFER_BYTES, length - done)))
+        return _described(header, length, digest.digest())
+
+    def _damage_at(self, offset: int) -> dict:
+        """The bytes from an offset up to the next readable record, or to the end of the file."""
+        marker = _GZIP_START if self.compressed else _RECORD_START
+        digest, end = hashlib.sha256(), offset
+        while end == offset or (end < self.size and not self._record_at(end)):
+            self.stream.seek(end)
+            chunk = self.stream.read(_READ_BYTES + len(marker))
+            candidate = chunk.find(marker, 1)
+            skipped = chunk[: candidate if candidate > 0 else _READ_BYTES]
+            digest.update(skipped)
+            end += len(skipped)
+        return {"length": end - offset, "digest": digest.digest(), "readable": False}
+
+
+def _described(header: bytes, length: int, digest: bytes) -> dict:
+    found = _HEADER_FIELD.findall(header)
+    fields = {name.lower(): value.decode(errors="replace") for name, value in found}
     return {
-        "offset": offset,
         "length": length,
-        "digest": digest.digest(),
+        "digest": digest,
         "readable": True,
         "record_id": fields.get(b"warc-record-id"),
         "url": fields.get(b"warc-target-uri"),
     }
-
-
-def _damage_at(stream: BinaryIO, offset: int, size: int) -> dict:
-    """The bytes from an offset up to the next readable record, or to the end of the file."""
-    digest, end = hashlib.sha256(), offset
-    while end == offset or (end < size and not _record_at(stream, end)):
-        stream.seek(end)
-        chunk = stream.read(_READ_BYTES + len(_GZIP_START))
-        candidate = chunk.find(_GZIP_START, 1)
-        skipped = chunk[: candidate if candidate > 0 else _READ_BYTES]
-        digest.update(skipped)
-        end += len(skipped)
-    return {"offset": offset, "length": end - offset, "digest": digest.digest(), "readable": False}

@@ -99,6 +99,49 @@ def test_every_kind_of_fault_is_located(spark, tmp_path, primary):
     assert sorted(in_splits.collect()) == sorted(other.records().collect())
 
 
+def test_damage_to_the_primary_is_not_blamed_on_the_replica(spark, tmp_path, primary):
+    folder, _, records = primary
+    sides = [tmp_path / "primary", tmp_path / "replica"]
+    for side, damaged in zip(sides, ([3, 25], [25])):
+        content = bytearray((folder / FILES[0]).read_bytes())
+        for place in damaged:
+            content[records[0][place].offset + 100] ^= 1
+        side.mkdir()
+        (side / FILES[0]).write_bytes(content)
+        (side / FILES[1]).write_bytes((folder / FILES[1]).read_bytes()[:-1])
+
+    found = audit_archives(spark, *map(str, sides)).select("file", "offset", "finding")
+    assert sorted(found.collect()) == [
+        (FILES[0], records[0][3].offset, "primary_corrupt"),
+        (FILES[0], records[0][25].offset, "both_corrupt"),
+        (FILES[1], records[1][-1].offset, "both_corrupt"),
+    ]
+
+
+def test_uncompressed_files_are_audited_too(spark, tmp_path, primary):
+    folder, _, records = primary
+    content = bytearray(gzip.decompress((folder / FILES[0]).read_bytes()))
+    sound, replica = tmp_path / "primary", tmp_path / "replica"
+    sound.mkdir()
+    (sound / "pages.warc").write_bytes(content)
+    plain = sorted(scan_warc(spark, str(sound)).collect())
+    assert [row.record_id for row in plain] == [row.record_id for row in records[0]]
+    for row in plain:
+        assert row.digest == hashlib.sha256(content[row.offset :][: row.length]).digest()
+
+    content[plain[2].offset] ^= 1
+    content[plain[11].offset - 20] ^= 1
+    content[content.index(b"Content-Length: ", plain[20].offset) + 17] ^= 1
+    replica.mkdir()
+    (replica / "pages.warc").write_bytes(content[:-1])
+    found = audit_archives(spark, str(sound), str(replica)).select("offset", "finding")
+    expected = {2: "corrupt", 10: "altered", 20: "corrupt", -1: "corrupt"}
+    assert dict(found.collect()) == {plain[place].offset: kind for place, kind in expected.items()}
+    whole, in_splits = (scan_warc(spark, str(replica), size).collect() for size in (1 << 20, 500))
+    assert sorted(in_splits) == sorted(whole)
+    assert sum(row.length for row in whole) == len(content) - 1
+
+
 def test_roots_equal_a_tree_built_by_hand(primary):
     _, forest, records = primary
     nodes = {record.offset: bytes(record.digest) for record in records[0]}
