@@ -6,27 +6,28 @@ The ``k``-th slot of a source is joined to its ``k``-th block. Every stretch of
 the whole, therefore has nearly the target proportions.
 
 Only ids and sizes are shuffled for the plan. Ranks and running totals are computed in two levels,
-so a source that holds most of the corpus is never sorted by one task.
+so no task sorts a source that holds most of the corpus, nor all sources if there are very many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from math import isqrt
+from math import fsum, isqrt
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import ROW_KEY, Corpus
 from orderlake.llm.expressions import word_count
 from orderlake.operators.lookup import lookup
-from orderlake.operators.sequences import in_sequence
+from orderlake.operators.sequences import in_sequence, with_rank
 from orderlake.scratch import stored
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _MIN_GRID_CELLS = 4_096
+_SOURCES_PER_TASK = 65_536
 
 
 class Mix:
@@ -64,13 +65,14 @@ class Mix:
             word_count(corpus.text).alias("size"),
         )
         sizes = stored(sizes, "mix-sizes")
-        targets = _targets(sizes, weights, volume, max_epochs)
+        targets = _targets(_weighted_sources(sizes, weights), volume, max_epochs)
         self._sources = stored(_with_block_ranges(targets, block_words), "mix-sources")
         self._totals: Row = self._sources.agg(
             F.count("*").alias("sources"),
             F.zeroifnull(F.max("rows")).alias("most_rows"),
             F.zeroifnull(F.sum("blocks")).alias("blocks"),
         ).first()
+        self._slot_bits = max(self._totals.blocks - 1, 1).bit_length()
         self._streams = stored(_shuffled(sizes, self._totals.most_rows, seed), "mix-streams")
 
     def schedule(self) -> DataFrame:
@@ -110,8 +112,7 @@ class Mix:
         return self._corpus.result(mixed.orderBy("place"))
 
     def _schedule(self) -> DataFrame:
-        blocks = self._totals.blocks
-        bits = max(blocks - 1, 1).bit_length()
+        blocks, bits = self._totals.blocks, self._slot_bits
         mirrored = F.conv(F.reverse(F.lpad(F.bin("slot"), bits, "0")), 2, 10).cast("long")
         points = self._corpus.spark.range(1 << bits).toDF("slot").withColumn("point", mirrored)
 
@@ -170,41 +171,51 @@ def _weight(weights: Weights) -> Column:
     if isinstance(weights, Mapping):
         streams = F.array(*(_stream_name(F.lit(source)) for source in weights))
         return F.zeroifnull(F.try_element_at(F.map_from_arrays(streams, table), "stream"))
-    return table[(F.row_number().over(Window.orderBy("stream")) - 1) % len(values)]
+    return table[((F.col("rank") - 1) % len(values)).cast("int")]
 
 
-def _targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int) -> DataFrame:
-    """Share the words by water-filling, in windows over one row per source.
-
-    Take the sources in the order in which they run dry. If those before one are used up, the rest
-    get so many words per unit of weight. That figure rises as long as the assumption is true and
-    falls afterwards, so its maximum is the level that holds.
-    """
+def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """One row per source, with its words, its rows, its ``rank`` by name and its ``weight``."""
+    weight = _weight(weights)
     sources = sizes.groupBy("stream", "source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("rows")
     )
-    supply, weight = F.col("source_size") * max_epochs, F.col("weight")
-    order = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "stream")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = with_rank(sources, [], F.col("stream"))
+    return stored(ranked.withColumn("weight", weight), "mix-weights")
+
 
-    def before(amount: Column) -> Column:
-        return F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, 0)) - amount
+def _targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:
+    """Water-filling: a source gives its weight times one common level, or else all that it has."""
+    supply = F.col("source_size") * max_epochs
+    wanted = volume * sources.agg(F.zeroifnull(F.sum("source_size"))).first()[0]
+    level = _water_level(sources.where(F.col("weight") > 0), supply, wanted)
+    return sources.withColumn("target", F.least(supply.cast("double"), F.col("weight") * level))
 
-    words_left = F.sum("source_size").over(whole) * float(volume) - before(supply)
-    weight_left = F.sum(weight).over(whole) - before(weight)
-    level = F.when(weight > 0, F.try_divide(words_left, weight_left))
-    share = weight * F.coalesce(F.max("level").over(whole), F.lit(0.0))
-    levelled = sources.withColumn("weight", _weight(weights)).withColumn("level", level)
-    return levelled.withColumn("target", F.least(supply.cast("double"), share)).drop("level")
+
+def _water_level(sources: DataFrame, supply: Column, wanted: float) -> float:
+    """Raise the words per unit of weight until no further source runs dry.
+
+    This is Newton's method on a concave function, so it takes few passes. Each brings back one row
+    of whole numbers per distinct weight, which makes the level the same in every run.
+    """
+    level = 0.0
+    while True:
+        dry = supply <= F.col("weight") * level
+        given = F.zeroifnull(F.sum(F.when(dry, supply))).alias("given")
+        tiers = sources.groupBy("weight").agg(given, F.count_if(~dry).alias("open")).collect()
+        open_weight = fsum(tier.weight * tier.open for tier in tiers)
+        words_left = wanted - sum(tier.given for tier in tiers)
+        if not open_weight or words_left / open_weight <= level:
+            return level
+        level = words_left / open_weight
 
 
 def _with_block_ranges(targets: DataFrame, block_words: int) -> DataFrame:
-    so_far = Window.orderBy("stream").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        targets.withColumn("quota", F.round("target").cast("long"))
-        .withColumn("blocks", _div(F.col("quota") + block_words - 1, block_words))
-        .withColumn("blocks_before", F.sum("blocks").over(so_far) - F.col("blocks"))
+    counted = targets.withColumn("quota", F.round("target").cast("long")).withColumn(
+        "blocks", _div(F.col("quota") + block_words - 1, block_words)
     )
+    placed = in_sequence(counted, [], "rank", _div("rank", _SOURCES_PER_TASK), F.col("blocks"))
+    return placed.select(*counted.columns, F.col("preceding").alias("blocks_before"))
 
 
 def _shuffled(sizes: DataFrame, most_rows: int, seed: int) -> DataFrame:

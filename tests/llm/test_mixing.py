@@ -84,6 +84,15 @@ def test_documents_repeat_as_often_as_they_are_taken(mix):
         assert readings[row.doc_id] == (row.size and int(row.taken / row.size + 0.5))
 
 
+def test_thousands_of_sources_get_their_weights_by_name_and_run_dry_in_turn(spark):
+    draw = random.Random(8)
+    sizes = {f"host-{number}": int(draw.lognormvariate(2, 1.5)) for number in range(5_000)}
+    rows = [(number, "word " * sizes[name], name) for number, name in enumerate(sizes)]
+    usage = Mix(documents(spark, rows), [5, 2, 1], 1.5, 2, block_words=8).usage().collect()
+    assert {row.source: row.target for row in usage} == pytest.approx(targets_by_hand(sizes))
+    assert all(abs(row.taken - row.target) <= 0.5 for row in usage)
+
+
 def test_a_rerun_agrees_whatever_the_order_of_the_rows(spark, mix):
     again = Mix(documents(spark, skewed_rows()[::-1], 7), [5, 2, 1], 1.5, 2, block_words=32)
     assert set(again.spans().collect()) == set(mix.spans().collect())
