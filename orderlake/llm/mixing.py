@@ -23,6 +23,7 @@ from orderlake.llm.expressions import word_count
 from orderlake.operators.lookup import lookup
 from orderlake.operators.sequences import in_sequence, with_rank
 from orderlake.scratch import stored
+from orderlake.session import shuffle_partitions
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -100,7 +101,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix as whole input rows in schedule order, a row for each time one is read.
 
-        The one reading per source that its target cuts short counts if half of it is taken.
+        The one reading per source that its target cuts short counts if half of it is taken. The
+        partitions are equal ranges of slots, which need no sample and hold about equal words.
         """
         key = [*ROW_KEY, "stream"]
         readings = (
@@ -109,7 +111,9 @@ class Mix:
             .where(2 * F.col("taken") >= F.col("size"))
         )
         mixed = self._rows.dropDuplicates(key).join(readings.select(*key, "place"), key)
-        return self._corpus.result(mixed.orderBy("place"))
+        tasks = shuffle_partitions(self._corpus.spark)
+        task = F.shiftright(F.col("place.slot") * tasks, self._slot_bits).cast("int")
+        return self._corpus.result(mixed.repartitionById(tasks, task).sortWithinPartitions("place"))
 
     def _schedule(self) -> DataFrame:
         blocks, bits = self._totals.blocks, self._slot_bits

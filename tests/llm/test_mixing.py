@@ -13,6 +13,7 @@ from tests.llm.samples import (
     ODD_TEXTS,
     documents,
     passed_through,
+    plan_of,
     prose,
     split_words,
     with_clashing_columns,
@@ -84,6 +85,16 @@ def test_documents_repeat_as_often_as_they_are_taken(mix):
         assert readings[row.doc_id] == (row.size and int(row.taken / row.size + 0.5))
 
 
+def test_documents_come_in_schedule_order_without_a_sampling_pass(mix):
+    sizes = {row.doc_id: row.size for row in mix.usage().collect()}
+    taken = Counter()
+    for span in sorted(mix.spans().collect(), key=lambda span: (span.slot, span.offset)):
+        taken[span.doc_id, span.epoch] += span.n_words
+    expected = [doc_id for (doc_id, _), words in taken.items() if 2 * words >= sizes[doc_id]]
+    assert [row.doc_id for row in mix.documents().collect()] == expected
+    assert "rangepartitioning" not in plan_of(mix.documents())
+
+
 def test_thousands_of_sources_get_their_weights_by_name_and_run_dry_in_turn(spark):
     draw = random.Random(8)
     sizes = {f"host-{number}": int(draw.lognormvariate(2, 1.5)) for number in range(5_000)}
