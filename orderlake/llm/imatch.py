@@ -3,8 +3,8 @@
 Very common terms tell documents apart poorly and very rare ones are mostly noise, so only terms in
 a band of inverse document frequency count. A signature is the hash of a text's sorted distinct
 terms within a lexicon. One changed term breaks it; random subsets of the lexicon give further
-signatures, each of which survives the changes that miss its subset. Everything is built-in
-functions.
+signatures, each of which survives the changes that miss its subset. A text with too few terms in
+the band is topped up from a secondary lexicon. Everything is built-in functions.
 """
 
 from __future__ import annotations
@@ -20,21 +20,35 @@ from orderlake.llm.corpus import ROW_KEY, Corpus
 from orderlake.operators.lookup import lookup
 from orderlake.scratch import stored
 
-# Terms in at most one of 50 documents and at least one of 10,000.
+# Terms in at most one of 50 distinct texts and at least one of 10,000.
 IDF_BAND = (log(50), log(10_000))
 
+# A text is signed by at least this many of its distinct terms, and at least this share of them.
+MIN_TERMS = 8
+MIN_SHARE = 1 / 3
+
 # A lexicon of up to this many terms, at 16 bytes each, is broadcast. A larger one is shuffled.
 BROADCAST_TERMS = 2_000_000
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
+# Terms are taken by rank. Between these two come the common terms, ranked by their frequency.
+_IN_BAND, _RARE = 0, 2**63 - 1
+
 
 class Lexicon:
     """The terms of a corpus whose ln(documents / documents with the term) lies in ``idf_band``.
 
-    Terms are runs of letters and digits in lower case, held as 64-bit hashes. Every row counts as a
-    document, null and repeated ones too. The band's upper end bounds the lexicon whatever the size
-    of the corpus: it has at most e^idf times the distinct terms of an average document.
+    Terms are runs of letters and digits in lower case, held as 64-bit hashes. Equal texts count as
+    one document, so copies cannot push their own terms out of the band.
+
+    A large group of near copies still can. A text whose terms in the band fall short of
+    ``MIN_TERMS`` or ``MIN_SHARE`` therefore takes the missing ones from the secondary lexicon:
+    first the terms too common for the band, least frequent first, then rare and unknown ones.
+    Taking only what is missing keeps near copies alike on either side of that limit.
+
+    Rare terms are not stored, so the band's upper end bounds both lexicons whatever the size of the
+    corpus: they have at most e^idf times the distinct terms of an average document.
 
     The subsets are the whole lexicon and, ``chains`` times over, a random half of it, a random half
     of that, and so on for ``halvings`` steps. Large subsets notice small edits, and small ones
@@ -54,19 +68,23 @@ class Lexicon:
         if min(chains, halvings) < 1 or chains * halvings > 63:
             raise ValueError("there must be from 1 to 63 halvings in all")
         corpus = Corpus(docs)
-        counts = corpus.rows.select(F.explode(_terms(corpus.text)).alias("term")).groupBy("term")
-        idf = F.log(F.lit(docs.count()) / F.col("count"))
-        in_band = counts.count().where(idf.between(*idf_band))
-        code = F.xxhash64(F.lit(seed), "term").alias("code")
-        self.terms = stored(in_band.select("term", code), "lexicon")
+        texts = corpus.rows.select(corpus.text.alias("text")).distinct()
+        counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term")
+        total = corpus.rows.select("variant").distinct().count()
+        idf = F.log(F.lit(total) / F.col("count"))
+        lowest, highest = idf_band
+        rank = F.when(idf >= lowest, _IN_BAND).otherwise(F.col("count")).alias("rank")
+        self._ranks = stored(counts.count().where(idf <= highest).select("term", rank), "lexicon")
+        self._code = F.xxhash64(F.lit(seed), "term").alias("code")
+        self.terms = self._ranks.where(F.col("rank") == _IN_BAND).select("term", self._code)
         self._chains, self._halvings = chains, halvings
-        self._fits_in_memory = self.terms.count() <= broadcast_terms
+        self._fits_in_memory = self._ranks.count() <= broadcast_terms
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
         """Add each text's ``signatures``, which need not come from the lexicon's corpus.
 
-        There is one for each subset, null if the text has no term in it. A text with no term in
-        the lexicon gets its own hash as first signature, and so resembles only its copies; null
+        There is one for each subset, null if the text has no term in it. A text without any
+        letter or digit gets its own hash as first signature, and so resembles only its copies; null
         and empty texts are such copies. Equal texts have equal signatures. See ``corpus`` for
         repeated rows and further columns.
         """
@@ -82,8 +100,8 @@ class Lexicon:
         others = [name for name in texts.columns if name != "text"]
         stand_ins = [f"key_{number}" for number in range(len(keys))]
         text = F.coalesce("text", F.lit(""))
-        # A last, null term matches nothing. It keeps a text without lexicon terms in the result,
-        # and it alone carries the row.
+        # A last, null term matches nothing. It keeps a text without terms in the result, and it
+        # alone carries the row.
         parsed = F.struct(
             F.struct(*others).alias("row"),
             F.xxhash64(text).alias("whole"),
@@ -96,18 +114,30 @@ class Lexicon:
             .withColumn("row", F.when(F.isnull("term"), F.col("row")))
         )
         if self._fits_in_memory:
-            marked = terms.join(F.broadcast(self.terms), "term", "left")
+            marked = terms.join(F.broadcast(self._ranks), "term", "left")
         else:
-            marked = lookup(terms, self.terms, "term")
+            marked = lookup(terms, self._ranks, "term")
 
-        codes = F.array_distinct(F.sort_array(F.collect_list("code")))
+        signatures = let(self._chosen_codes(), self._sign)
         return (
-            marked.where(F.col("code").isNotNull() | F.col("term").isNull())
-            .groupBy(*stand_ins, "whole")
-            .agg(F.first("row", True).alias("row"), let(codes, self._sign).alias("signatures"))
+            marked.groupBy(*stand_ins, "whole")
+            .agg(F.first("row", True).alias("row"), signatures.alias("signatures"))
             .select("row.*", "signatures")
         )
 
+    def _chosen_codes(self) -> Column:
+        """Aggregate a text's ranked terms to the sorted codes of those that sign it."""
+        rank = F.when(F.isnotnull("term"), F.coalesce("rank", F.lit(_RARE)))
+        in_band = F.collect_list(F.when(rank == _IN_BAND, self._code))
+        spare = F.collect_list(F.when(rank != _IN_BAND, F.struct(rank, self._code)))
+
+        # A repeated row brings each of its terms again, the null one too.
+        repeats = F.count_if(F.isnull("term"))
+        wanted = F.greatest(F.ceil(F.count("term") / repeats * MIN_SHARE), F.lit(MIN_TERMS))
+        missing = (wanted * repeats - F.size(in_band)).cast("int")
+        topped_up = F.concat(in_band, F.slice(F.sort_array(spare), 1, missing)["code"])
+        return F.array_distinct(F.sort_array(F.when(missing > 0, topped_up).otherwise(in_band)))
+
     def _sign(self, codes: Column) -> Column:
         def signature(subset: Column) -> Column:
             return F.when(F.size(subset) > 0, F.xxhash64(subset))

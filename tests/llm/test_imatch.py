@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections import Counter
-from math import log
+from math import ceil, inf, log
 
 import pytest
 import regex
@@ -24,6 +24,10 @@ from tests.llm.samples import (
 TEXTS = [*(f"The {prose(seed, 300)}" for seed in range(60)), *ODD_TEXTS, prose(99, 50_000)]
 BAND = (log(len(TEXTS) / 20.5), log(len(TEXTS) / 1.5))
 
+# These texts, and the altered copies below, are made up for the tests.
+UNRELATED = [prose(seed, 120, vocabulary=8_000) for seed in range(400)]
+COPIED = prose(400, 120, vocabulary=8_000)
+
 
 def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
@@ -34,6 +38,11 @@ def terms_of(text: str | None) -> set[int]:
     return {signed(xxh64_intdigest(term.encode(), 42)) for term in found}
 
 
+def code_of(term: int) -> int:
+    seeded = xxh64_intdigest(struct.pack("<i", 0), 42)
+    return signed(xxh64_intdigest(struct.pack("<q", term), seeded))
+
+
 def hash_of(terms: list[int]) -> int | None:
     digest = 42
     for term in terms:
@@ -50,14 +59,21 @@ def lexicon(spark) -> Lexicon:
 def test_signatures_equal_brute_force_with_either_join(spark, broadcast_terms):
     docs = documents(spark, enumerate(TEXTS))
     lexicon = Lexicon(docs, BAND, broadcast_terms=broadcast_terms)
-    frequencies = Counter(term for text in TEXTS for term in terms_of(text))
+    frequencies = Counter(term for text in set(TEXTS) for term in terms_of(text))
     codes = dict(lexicon.terms.collect())
     assert codes.keys() == {term for term, count in frequencies.items() if 2 <= count <= 20}
 
     signed_docs = lexicon.fingerprint(docs)
     assert "Python" not in plan_of(signed_docs)
     for row in signed_docs.collect():
-        known = sorted(codes[term] for term in terms_of(row.text) & codes.keys())
+        terms = terms_of(row.text)
+        known = [codes[term] for term in terms & codes.keys()]
+        spare = sorted(
+            (frequencies[term] if frequencies[term] > 20 else inf, code_of(term))
+            for term in terms - codes.keys()
+        )
+        missing = max(0, 8 - len(known), ceil(len(terms) / 3) - len(known))
+        known = sorted(known + [code for _, code in spare[:missing]])
         masks = [2**steps - 1 << 10 * chain for chain in range(6) for steps in range(1, 11)]
         partial = [hash_of([code for code in known if code & mask == mask]) for mask in masks]
         whole = signed(xxh64_intdigest((row.text or "").encode(), 42))
@@ -80,6 +96,50 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert 1 == found[0] > found[1] > found[2] > found[3] == found[4] == 0
 
 
+def likeness_to(spark, lexicon: Lexicon, text: str, variants: list[str]) -> list[float]:
+    signed_docs = lexicon.fingerprint(documents(spark, enumerate([text, *variants])))
+    original = signed_docs.where("doc_id = 0").select(F.col("signatures").alias("known"))
+    pairs = signed_docs.where("doc_id > 0").crossJoin(original).orderBy("doc_id")
+    return [row[0] for row in pairs.select(likeness(F.col("signatures"), F.col("known"))).collect()]
+
+
+def test_exact_copies_leave_the_lexicon_as_it_is(spark):
+    alone = Lexicon(documents(spark, enumerate([*UNRELATED, COPIED])))
+    crowded = Lexicon(documents(spark, enumerate([*UNRELATED, *[COPIED] * 200])))
+    assert dict(crowded.terms.collect()) == dict(alone.terms.collect())
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_near_copies_match_when_their_group_holds_a_third_of_the_rows(spark, ending):
+    group = [COPIED + ending.format(number) for number in range(len(UNRELATED) // 2)]
+    lexicon = Lexicon(documents(spark, enumerate([*UNRELATED, *group])))
+    words = group[0].split()
+    variants = ["  ".join(words).upper(), group[1], " ".join(words[3:]), UNRELATED[0]]
+    recased, member, shortened, unrelated = likeness_to(spark, lexicon, group[0], variants)
+    assert recased == 1 and unrelated == 0
+    assert member > 0.5 and shortened > 0.5
+
+
+def test_a_text_of_unknown_terms_matches_its_near_copies(spark, lexicon):
+    words = [f"unseen{number}" for number in range(90)]
+    variants = [", ".join(words).upper(), " ".join(words[1:]), "likewise unheard"]
+    recased, shortened, unrelated = likeness_to(spark, lexicon, " ".join(words), variants)
+    assert recased == 1 and shortened > 0.5 and unrelated == 0
+
+
+def test_one_shared_term_of_the_band_does_not_make_long_texts_equal(spark, lexicon):
+    codes = dict(lexicon.terms.collect())
+    shared = next(word for word in TEXTS[0].split() if terms_of(word) <= codes.keys())
+    one, other = (" ".join([shared, *(f"{stem}{n}" for n in range(90))]) for stem in "xy")
+    assert likeness_to(spark, lexicon, one, [other])[0] < 0.1
+
+
+def test_repeated_rows_are_topped_up_like_single_ones(spark, lexicon):
+    text = " ".join(f"unseen{number}" for number in range(90))
+    found = lexicon.fingerprint(documents(spark, [(1, text)] * 3 + [(2, text)])).collect()
+    assert len(found) == 4 and len({tuple(row.signatures) for row in found}) == 1
+
+
 def test_odd_rows_and_columns(spark, lexicon):
     rows = [(None, None), (1, ""), (1, ""), (1, "?"), (2, "!")]
     docs = with_clashing_columns(documents(spark, rows))
