@@ -30,8 +30,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Unlike INT96, this encoding has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams keep a state row per order: hold it off the heap, save only what a batch changes, and
-    # do not read before each write just to count the rows.
+    # Hold a streaming aggregation's state off the heap, save only what a batch changes, and do not
+    # read before each write just to count the rows.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -11,6 +11,7 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -74,16 +75,21 @@ class _ParquetFolder(ABC):
         note = self._pending / "swap.json"
         return json.loads(note.read_text() or "null") if note.exists() else None
 
-    def _save_and_swap(self, rows: DataFrame, partitions: Sequence[str] | None) -> int:
+    def _save_and_swap(
+        self, rows: DataFrame, partitions: Sequence[str] | None, unsaved: DataFrame | None = None
+    ) -> int:
         swap = {}
         with self._pending.working_folder(keep_on_error=lambda: bool(swap)) as copy:
             rows.select(*self.schema.names).write.mode("append").parquet(copy.path)
             swap.update(copy=copy.path, partitions=partitions)
             (self._pending / "swap.json").write_text(json.dumps(swap))
-            return self._swap(**swap)
+            return self._swap(**swap, unsaved=unsaved)
 
-    def _swap(self, copy: str, partitions: Sequence[str] | None) -> int:
-        written = self._install(self._reader().parquet(copy), partitions)
+    def _swap(
+        self, copy: str, partitions: Sequence[str] | None, unsaved: DataFrame | None = None
+    ) -> int:
+        rows = self._reader().parquet(copy)
+        written = self._install(rows if unsaved is None else rows.unionByName(unsaved), partitions)
         (self._pending / "swap.json").write_text()
         return written
 
@@ -172,10 +178,15 @@ class PartitionedTable(_ParquetFolder):
                 nothing.write.mode("overwrite").parquet(emptied.path)
         return written["rows"]
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """As ``replace_partitions``, for rows that are computed from those very partitions."""
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: Sequence[str], unsaved: DataFrame | None = None
+    ) -> None:
+        """As ``replace_partitions``, for rows that are computed from those very partitions.
+
+        ``unsaved`` rows from elsewhere are written with them, but ``recover`` cannot restore those.
+        """
         if partitions:
-            self._save_and_swap(rows, partitions)
+            self._save_and_swap(rows, partitions, unsaved)
 
     def merge(
         self,
@@ -183,12 +194,17 @@ class PartitionedTable(_ParquetFolder):
         key: str,
         deletes: DataFrame | None = None,
         partitions: Sequence[str] | None = None,
+        replayable: bool = False,
     ) -> None:
         """Replace the stored rows of each ``key`` in ``rows``, and take out those in ``deletes``.
 
         A row may move between partitions. To find where the old copies lie, the stored key column
         is scanned, unless the caller names all ``partitions`` that may hold one. Only partitions
         whose content changes are rewritten, so repeating a merge writes nothing.
+
+        With ``replayable`` the caller promises that ``rows`` are read from files outside the table,
+        and that a merge that fails is repeated before any other, as a stream repeats its batch.
+        They are then neither cached nor saved beside the table, but written just once.
         """
         self.recover()
         if not self.location.exists():
@@ -196,17 +212,31 @@ class PartitionedTable(_ParquetFolder):
             return
         rows = rows.select(*self.schema.names)
         keys = rows.select(key) if deletes is None else rows.select(key).union(deletes.select(key))
-        with cached(rows):
+        with nullcontext() if replayable else cached(rows):
             if partitions is None:
                 searched = self._within_range(keys, key)
             else:
                 searched = self.read_partitions(partitions)
-            changed = self.partitions_of(_unmatched(searched.join(keys, key, "left_semi"), rows))
-            is_changed = F.array_contains(
-                F.split(F.lit(",".join(changed)), ","), F.col(self.partition_by).cast("string")
-            )
+            changed = self._differing_partitions(searched.join(keys, key, "left_semi"), rows)
+            if not changed:
+                return
             kept = self.read_partitions(changed).join(keys, key, "left_anti")
-            self.rewrite_partitions(kept.unionByName(rows.where(is_changed)), changed)
+            added = rows.where(F.col(self.partition_by).isin(changed))
+            if replayable:
+                self.rewrite_partitions(kept, changed, unsaved=added)
+            else:
+                self.rewrite_partitions(kept.unionByName(added), changed)
+
+    def _differing_partitions(self, old: DataFrame, new: DataFrame) -> list[str]:
+        """Where two frames differ. Whole rows are compared only where their numbers are equal."""
+        counted = _balances(old.select(self.partition_by), new.select(self.partition_by))
+        growth = counted.select(F.col(self.partition_by).cast("string"), "_balance").collect()
+        differing = [name for name, balance in growth if balance]
+        if even := [name for name, balance in growth if not balance]:
+            is_even = F.col(self.partition_by).isin(even)
+            compared = _balances(old.where(is_even), new.where(is_even))
+            differing += self.partitions_of(compared.where(F.col("_balance") != 0))
+        return sorted(differing)
 
     def _within_range(self, keys: DataFrame, key: str) -> DataFrame:
         # Keys tend to grow with time, so their range lets Parquet skip most of an old table.
@@ -239,8 +269,7 @@ class PartitionedTable(_ParquetFolder):
         return written.get
 
 
-def _unmatched(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that one frame has more often than the other."""
+def _balances(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row and its ``_balance``: its count in ``new`` less that in ``old``."""
     signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    balances = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_balance"))
-    return balances.where(F.col("_balance") != 0)
+    return signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_balance"))

@@ -1,7 +1,7 @@
 """Streaming jobs on the order change log: the fact table and store revenue, kept current.
 
-Both rest on one streaming aggregation that holds each order's winning version in Spark's state
-store. Deletes stay there too, so that an older version arriving later cannot revive an order.
+Both keep each order's winning version in Parquet, and rank a batch against it as staging would.
+Deletes stay there too, so that an older version arriving later cannot revive an order.
 An order dated ahead of the clock waits, and enters with the first batch on or after its day.
 """
 
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.dates import month_start, utc_day
-from orderlake.models.changes import operation, version_precedence
+from orderlake.models.changes import is_live, operation
 from orderlake.models.facts import order_facts
 from orderlake.models.staging import live_orders
-from orderlake.schemas import DAY, DOUBLE, LONG, TEXT, schema
-from orderlake.scratch import written_once
+from orderlake.operators.frames import small_frame
+from orderlake.schemas import DAY, DOUBLE, LONG, RAW_TABLES, TEXT, schema
 from orderlake.settings import DEFAULT_CALENDAR, Calendar
 from orderlake.sources.tables import PartitionedTable
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.winners import WinningVersions
 
 _LEDGER = schema(order_id=LONG, order_date=DAY, store_key=TEXT, total_amount_usd=DOUBLE)
 _STORE_REVENUE = schema(order_day=DAY, store_key=TEXT, orders=LONG, revenue=DOUBLE, month=DAY)
@@ -51,12 +52,12 @@ class Pricing:
 def merge_facts(changes: DataFrame, warehouse: Warehouse, pricing: Pricing) -> DataStreamWriter:
     """Apply inserts, updates and deletes to the fact table, in whatever order they arrive.
 
-    The stream must be the table's only writer from the start. It knows on which days an order has
-    ever been, so a batch looks for old copies only there, and rewrites only the days that change.
+    The stream must be the table's only writer from the start. It knows on which day each order
+    lies, so a batch looks for old copies only there, and rewrites only the days that change.
     """
 
-    def apply(winners: DataFrame, facts: DataFrame, days: list[str]) -> None:
-        warehouse.fact.merge(facts, key="order_id", deletes=winners, partitions=days)
+    def apply(gone: DataFrame, facts: DataFrame, days: list[str]) -> None:
+        warehouse.fact.merge(facts, key="order_id", deletes=gone, partitions=days, replayable=True)
 
     return _on_winning_versions(changes, warehouse, pricing, "fact_orders", apply)
 
@@ -80,15 +81,16 @@ def total_store_revenue(
     ledger = PartitionedTable(warehouse.spark, path, _LEDGER, "order_date", ("store_key",))
     table = store_revenue_table(warehouse)
 
-    def apply(winners: DataFrame, facts: DataFrame, days: list[str]) -> None:
-        ledger.merge(facts, key="order_id", deletes=winners, partitions=days)
+    def apply(gone: DataFrame, facts: DataFrame, days: list[str]) -> None:
+        ledger.merge(facts, key="order_id", deletes=gone, partitions=days)
         totals = (
             ledger.read_partitions(days)
             .groupBy(F.col("order_date").alias("order_day"), "store_key")
             .agg(F.count("*").alias("orders"), F.sum("total_amount_usd").alias("revenue"))
             .withColumn("month", month_start("order_day"))
         )
-        touched = winners.select(F.explode("days").alias("order_day")).distinct()
+        names = small_frame(warehouse.spark, zip(days), schema(order_day=TEXT))
+        touched = names.select(F.col("order_day").cast(DAY))
         months = sorted({f"{day[:-2]}01" for day in days})
         table.merge(totals, key="order_day", deletes=touched, partitions=months)
 
@@ -102,34 +104,28 @@ def _on_winning_versions(
     name: str,
     apply: Callable[[DataFrame, DataFrame, list[str]], None],
 ) -> DataStreamWriter:
-    """Hand ``apply`` the current winners of a batch's orders, their fact rows and their days.
+    """Hand ``apply`` a batch's orders that have no fact row, the others' rows, and their days.
 
-    The days are those of all the orders' versions so far, which the calendar bounds. Partial
-    aggregation reduces an order with very many versions before the shuffle.
+    The days are those of each order's previous and present winner. An order with very many
+    versions is reduced before the shuffle.
     """
-    winners = (
-        changes.groupBy("order_id")
-        .agg(
-            F.max(F.struct(*version_precedence())).alias("winner"),
-            F.collect_set(utc_day("order_date")).alias("days"),
-        )
-        .select("order_id", "winner.*", "days")
-    )
-
-    waiting = warehouse.table(f"streams/{name}_waiting", winners.schema)
+    winners = WinningVersions(warehouse.spark, warehouse.stream_progress(f"{name}_winners"))
+    waiting = warehouse.table(f"streams/{name}_waiting", RAW_TABLES["raw_orders"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         today = pricing.today()
         waiting.recover()
-        # Each action on a stateful batch would run the state update again, and without adaptive
-        # execution. A stored copy is read by the warehouse's own session instead.
-        with written_once(warehouse.spark, batch) as (current,):
+        with winners.before(batch, batch_id) as previous:
+            current = winners.add(previous.unionByName(batch), batch_id)
             if waiting.location.exists():
                 current = current.unionByName(waiting.read().join(current, "order_id", "left_anti"))
-            days = current.select(F.explode("days").alias("order_date"))
-            apply(current, pricing.facts(current, today), warehouse.fact.partitions_of(days))
-            if pricing.as_of is None:
-                is_ahead = (utc_day("order_date") > today) & (operation() != "D")
-                waiting.replace(current.where(is_ahead))
-
-    return winners.writeStream.outputMode("update").foreachBatch(handle)
+            dated = current.unionByName(previous).select(utc_day("order_date").alias("order_date"))
+            days = warehouse.fact.partitions_of(dated.distinct().dropna())
+        gone = current.where(~is_live(today).eqNullSafe(True))
+        apply(gone, pricing.facts(current, today), days)
+        if pricing.as_of is None:
+            is_ahead = (utc_day("order_date") > today) & (operation() != "D")
+            waiting.replace(current.where(is_ahead))
+
+    versions = changes.select(*RAW_TABLES["raw_orders"].names)
+    return versions.writeStream.foreachBatch(handle)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +15,7 @@ from orderlake.settings import Thresholds
 from orderlake.sources.drops import DropFolder
 from orderlake.sources.snapshot import TABLES
 from orderlake.sources.tables import PartitionedTable
-from orderlake.streaming import catalog, facts, feed
+from orderlake.streaming import catalog, facts, feed, winners
 from orderlake.streaming.runner import catch_up, instalments, keep_running, read_inbox
 from orderlake.validation.feeds import CATALOG, ORDERS
 from tests.compare import tuples
@@ -54,6 +56,24 @@ def dying_after(owner, method):
         yield
 
 
+@contextmanager
+def dying_with_days_wiped():
+    """Let a merge clear the days that it is about to rewrite, and then fail."""
+    replace = PartitionedTable.replace_partitions
+
+    def wipe_and_die(self, rows, partitions):
+        crash(replace(self, rows.where("order_id < 0"), partitions))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PartitionedTable, "replace_partitions", wipe_and_die)
+        yield
+
+
+def orders_saved_for_a_swap(warehouse):
+    copies = Path(warehouse.root).glob("*/_pending/*/*/part-*")
+    return sorted(each for copy in copies for each in pq.read_table(copy)["order_id"].to_pylist())
+
+
 def version(order_id, changed_on, operation="U", placed_on=1, **changes):
     times = {"updated_at": march(changed_on), "order_date": march(placed_on)}
     return order(order_id, cdc_operation=operation, **times, **changes)
@@ -124,6 +144,45 @@ def test_an_older_version_never_revives_or_overwrites_an_order(spark, warehouse,
     ]
 
 
+def test_a_batch_writes_its_facts_once_and_its_replay_restores_them(spark, warehouse, deliver):
+    def job(changes):
+        return facts.merge_facts(changes, warehouse, pricing(spark))
+
+    deliver(job, "raw_orders", [version(1, 1), version(2, 1), version(3, 1, placed_on=2)])
+    batch = [version(2, 2, quantity=9), version(3, 2, placed_on=3), version(4, 2, placed_on=3)]
+    with dying_with_days_wiped():
+        deliver(job, "raw_orders", batch)
+    assert orders_saved_for_a_swap(warehouse) == [1]
+    deliver(job, "raw_orders", [order(4, updated_at=march(3), order_date=None)])
+    assert tuples(warehouse.fact.read(), "order_id", "date_key", "quantity") == [
+        (1, 20260301, 2),
+        (2, 20260301, 9),
+        (3, 20260303, 2),
+    ]
+    assert not Path(warehouse.stream_progress("job"), "state").exists()
+
+
+def test_winners_outlast_the_folding_of_their_parts_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(winners, "_PARTS_PER_FOLD", 2)
+    stored = winners.WinningVersions(spark, str(tmp_path))
+
+    def quantities_around(batch_id, *versions):
+        batch = frame(spark, "raw_orders", list(versions))
+        with stored.before(batch, batch_id) as previous:
+            current = stored.add(previous.unionByName(batch), batch_id)
+            return [dict(tuples(each, "order_id", "quantity")) for each in (previous, current)]
+
+    assert quantities_around(0, version(1, 5), version(2, 5)) == [{}, {1: 2, 2: 2}]
+    for _ in range(2):
+        assert quantities_around(1, version(1, 6, quantity=6)) == [{1: 2}, {1: 6}]
+    for _ in range(2):
+        assert quantities_around(2, version(1, 7, quantity=7)) == [{1: 6}, {1: 7}]
+    assert quantities_around(3) == [{}, {}]
+    late = version(1, 4, quantity=4), version(2, 4, quantity=4)
+    assert quantities_around(4, *late) == [{1: 7, 2: 2}] * 2
+    assert {part.name for part in tmp_path.iterdir()} == {"1-0", "1-1", "2-0", "4-0"}
+
+
 def test_revenue_leaves_a_month_with_its_order_even_across_a_crash(spark, warehouse, deliver):
     def job(changes):
         return facts.total_store_revenue(changes, warehouse, pricing(spark))
