@@ -78,11 +78,11 @@ def total_store_revenue(
     pile up and would count a replayed batch twice.
     """
     path = f"{warehouse.root}/streams/store_revenue_ledger"
-    ledger = PartitionedTable(warehouse.spark, path, _LEDGER, "order_date", ("store_key",))
+    ledger = PartitionedTable(warehouse.spark, path, _LEDGER, "order_date")
     table = store_revenue_table(warehouse)
 
     def apply(gone: DataFrame, facts: DataFrame, days: list[str]) -> None:
-        ledger.merge(facts, key="order_id", deletes=gone, partitions=days)
+        ledger.merge(facts, key="order_id", deletes=gone, partitions=days, replayable=True)
         totals = (
             ledger.read_partitions(days)
             .groupBy(F.col("order_date").alias("order_day"), "store_key")

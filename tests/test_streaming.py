@@ -198,6 +198,21 @@ def test_revenue_leaves_a_month_with_its_order_even_across_a_crash(spark, wareho
     ]
 
 
+def test_a_batch_enters_the_ledger_once_and_its_replay_restores_it(spark, warehouse, deliver):
+    def job(changes):
+        return facts.total_store_revenue(changes, warehouse, pricing(spark))
+
+    deliver(job, "raw_orders", [version(1, 1), version(2, 1), version(3, 1, placed_on=2)])
+    with dying_with_days_wiped():
+        deliver(job, "raw_orders", [version(2, 2, quantity=9), version(3, 2, placed_on=3)])
+    assert orders_saved_for_a_swap(warehouse) == [1]
+    deliver(job, "raw_orders", [])
+    assert tuples(facts.store_revenue_table(warehouse).read().drop("month")) == [
+        (date(2026, 3, 1), "S-1", 2, 110.0),
+        (date(2026, 3, 3), "S-1", 1, 20.0),
+    ]
+
+
 @pytest.mark.parametrize("build", [facts.merge_facts, facts.total_store_revenue])
 def test_a_change_rewrites_only_its_old_and_new_day(spark, warehouse, deliver, build):
     def rewritten_by(*versions):
